@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 HISTORY = 10
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 SUFFICIENT_DECREASE = 1e-4
 LONGEST_STEP = 4.0
 

@@ -7,6 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark generates one Java method for a chain of operators, and the JVM merely interprets methods
+# of over 8,000 bytes. Work on more columns than this is several times faster when broken up.
+COLUMNS_PER_METHOD = 9
+
 
 def ident(name: str) -> str:
     """A column name as an identifier."""
@@ -14,8 +18,8 @@ def ident(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A Python string as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
 
 
 def array_of(items: Iterable[str]) -> str:
@@ -47,3 +51,8 @@ def with_costly_expression(rows: DataFrame, name: str, sql: str) -> DataFrame:
     leaves the output of a generator alone.
     """
     return rows.selectExpr("*", f"explode(array({sql})) AS {ident(name)}")
+
+
+def start_new_method(rows: DataFrame) -> DataFrame:
+    """End the generated method here. The partitions stay as they are, and nothing is shuffled."""
+    return rows.coalesce(2**31 - 1)

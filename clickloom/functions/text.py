@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from clickloom.functions.sql import literal
+from clickloom.functions.sql import COLUMNS_PER_METHOD, array_of, literal
 
 TAB = "\t"
 SPACE = " "
@@ -37,7 +37,7 @@ def parse_decimal(text: str) -> str:
 
 
 def split_line(line: str, separator: str) -> str:
-    """The fields of a line, still in their quotes, or null if its quoting is broken.
+    """The text of a line's fields, or null if its quoting is broken.
 
     A field that opens with a quote must end with the closing one. Lines without any quote, which
     are nearly all, skip the patterns.
@@ -46,9 +46,12 @@ def split_line(line: str, separator: str) -> str:
     field = f'({QUOTED_FIELD_PATTERN}|[^"{mark}][^{mark}]*+|){mark}'
     whole = rf"\A(?:{field})*+\z"
     closed = f"concat({line}, {literal(separator)})"
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, {literal(mark)}, -1)
-        WHEN {closed} RLIKE {literal(whole)} THEN regexp_extract_all({closed}, {literal(field)}, 1)
+        WHEN {closed} RLIKE {literal(whole)} THEN transform(
+            regexp_extract_all({closed}, {literal(field)}, 1),
+            field -> IF(startswith(field, '"'), {inner}, field))
     END"""
 
 
@@ -59,27 +62,18 @@ def split_records(content: str) -> str:
     return f"regexp_extract_all({content}, {literal(record)}, 1)"
 
 
-def unquote(field: str) -> str:
-    """The text of one field returned by :func:`split_line`."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def field_at(fields: str, position: int | str) -> str:
-    """The text of the field at a position counted from 0, or null if there is none."""
-    return unquote(f"get({fields}, {position})")
-
-
-def quote(value: str) -> str:
-    """A value as a tab-separated field: quoted only if it must be, and empty if null."""
-    text = f"CAST({value} AS STRING)"
+def quote(text: str) -> str:
+    """Text as a tab-separated field: quoted only if it must be, and empty if null."""
     special = " OR ".join(f"contains({text}, {literal(mark)})" for mark in '\t"\n\r')
     return f"""IF({special}, concat('"', replace({text}, '"', '""'), '"'), coalesce({text}, ''))"""
 
 
 def join_line(values: Iterable[str]) -> str:
     """The values as one tab-separated line."""
-    return f"concat_ws({literal(TAB)}, {', '.join(map(quote, values))})"
+    texts = [f"CAST({value} AS STRING)" for value in values]
+    if len(texts) <= COLUMNS_PER_METHOD:
+        return f"concat_ws({literal(TAB)}, {', '.join(map(quote, texts))})"
+    return f"concat_ws({literal(TAB)}, transform({array_of(texts)}, text -> {quote('text')}))"
 
 
 def json_member(document: str, key: str, data_type: str) -> str:

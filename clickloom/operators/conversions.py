@@ -44,7 +44,7 @@ def expand_conversions(
     """
     count = ident(count_column)
     rows = expanded_rows(count, extra_copy)
-    huge = f"{count} > {COPIES_PER_CHUNK}"
+    huge = f"{count} >= {COPIES_PER_CHUNK}"
     in_place = report.where(f"{count} IS NULL OR NOT {huge}").selectExpr("*", "0L AS _first")
     chunked = (
         report.where(huge)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickloom.functions.numeric import bucket, cross_bucket, geometric_boundaries, id_slot
-from clickloom.functions.sql import array_of, ident, literal, with_expressions
+from clickloom.functions.sql import ident, literal, with_expressions
 from clickloom.spec import MISSING_NUMBER, FeatureSpec, cross_name, id_column, slot_column
 
 
@@ -65,35 +64,48 @@ def vector_indices(spec: FeatureSpec) -> list[str]:
 
 
 def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "features") -> DataFrame:
-    """Add one MLlib sparse vector per row, of the spec's width, with 1 at every active index."""
-    active = f"array_compact({array_of(vector_indices(spec))})"
-    members = (
-        f"named_struct('type', 0, 'size', {spec.width}, 'indices', _active, "
-        "'values', array_repeat(1, size(_active)))"
+    """Add one MLlib vector per row, of the spec's width, with 1 at every active index."""
+
+    def sized(sql: str, name: str, **attributes: object) -> Column:
+        return F.expr(sql).alias(name, metadata={"ml_attr": attributes})
+
+    # With the sizes in the metadata, MLlib need not scan the data for them. An inactive feature
+    # takes an extra last category, which the encoder drops.
+    categories, one_hots, parts = (
+        [f"_{name}_{step}" for name in spec.features] for step in ("category", "one_hot", "part")
     )
-    # JSON is the only built-in way from a struct to a vector that stays in the JVM.
-    vector = F.from_json(
-        F.expr(f"to_json(named_struct('vector', {members}))"),
-        StructType().add("vector", VectorUDT()),
-    )["vector"]
-    return (
-        with_slots(encoded, spec)
-        .selectExpr("*", f"{active} AS _active")
-        .select(
-            *encoded.columns, vector.alias(output, metadata={"ml_attr": {"num_attrs": spec.width}})
-        )
+    slots = with_slots(encoded, spec).select(
+        *encoded.columns,
+        *(
+            sized(f"coalesce({ident(slot)}, {size})", name, type="nominal", num_vals=size + 1)
+            for name, slot, (_, _, size) in zip(categories, spec.slot_columns, spec.blocks)
+        ),
+    )
+    encoder = OneHotEncoder(inputCols=categories, outputCols=one_hots, dropLast=True).fit(slots)
+    blocks = encoder.transform(slots).select(
+        *encoded.columns,
+        *(
+            sized(ident(one_hot), name, num_attrs=block.size)
+            for name, one_hot, block in zip(parts, one_hots, spec.blocks)
+        ),
     )
+    return VectorAssembler(inputCols=parts, outputCol=output).transform(blocks).drop(*parts)
 
 
 def active_entries(
     vectors: DataFrame, spec: FeatureSpec, keys: Sequence[str], column: str = "features"
 ) -> DataFrame:
-    """List sparse vectors as rows: the keys, each ``feature_index`` and whose block it is in."""
+    """List one-hot vectors as rows: the keys, each ``feature_index`` and whose block it is in."""
     owner = " ".join(
         f"WHEN feature_index < {block.offset + block.size} THEN {literal(block.feature)}"
         for block in spec.blocks
     )
-    indices = F.explode(F.unwrap_udt(column)["indices"]).alias("feature_index")
-    return vectors.select(*keys, indices).selectExpr(
-        *map(ident, keys), "CAST(feature_index AS BIGINT)", f"CASE {owner} END AS feature"
+    # MLlib stores a very short vector densely, without indices.
+    index = "CAST(coalesce(_vector.indices[_entry], _entry) AS BIGINT) AS feature_index"
+    return (
+        vectors.select(*keys, F.unwrap_udt(column).alias("_vector"))
+        .selectExpr("*", "posexplode_outer(_vector.values) AS (_entry, _value)")
+        .where("_value <> 0")
+        .selectExpr(*map(ident, keys), index)
+        .selectExpr("*", f"CASE {owner} END AS feature")
     )

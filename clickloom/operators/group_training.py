@@ -21,11 +21,12 @@ from clickloom.operators.training import (
     DEFAULT_L2,
     WEIGHTS_SCHEMA,
     Support,
+    as_dataframe,
     pattern_coordinates,
     run_searches,
 )
 from clickloom.spec import BIAS, FeatureSpec
-from clickloom.workspace import checkpoint, materialize
+from clickloom.workspace import checkpoint
 
 # The most pattern entries (patterns times features) that are put into one task.
 TASK_ENTRIES = 400_000
@@ -133,7 +134,7 @@ def _fit_across_tasks(rows: DataFrame, spec: FeatureSpec, wave: Sequence[Row]) -
     with TrainingBlocks(rows, coordinates) as blocks:
         run_searches(searches, blocks.sum_losses)
     tables = [_weights_table(supports[model], searches[model].weights, model) for model in searches]
-    return materialize(rows.sparkSession.createDataFrame(pa.concat_tables(tables)))
+    return as_dataframe(rows.sparkSession, pa.concat_tables(tables))
 
 
 def _weights_table(support: Support, weights: np.ndarray, model: int) -> pa.Table:

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructType
 
-from clickloom.functions.sql import array_of, ident, named, text_array, with_expressions
+from clickloom.functions.sql import (
+    COLUMNS_PER_METHOD,
+    array_of,
+    ident,
+    named,
+    start_new_method,
+    text_array,
+    with_expressions,
+)
 from clickloom.workspace import checkpoint, materialize
 
 BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
@@ -104,7 +112,9 @@ class FeatureLookup:
         )
         entries = F.broadcast(entries)
         helpers = []
-        for number, (name, key) in probes.items():
+        for joined, (number, (name, key)) in enumerate(probes.items()):
+            if len(probes) > COLUMNS_PER_METHOD and joined % COLUMNS_PER_METHOD == 0:
+                rows = start_new_method(rows)
             left = [self._merged_key(number, key), *map(ident, self._by)]
             right = [f"_entry_{number}_{position}" for position in range(len(left))]
             match = " AND ".join(f"{ours} = {theirs}" for ours, theirs in zip(left, right))

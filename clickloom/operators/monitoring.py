@@ -6,20 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.numeric import id_slot
+from clickloom.functions.numeric import id_slot, probability
 from clickloom.functions.sql import array_of, ident, named, text_array
 from clickloom.operators.features import bucketize
 from clickloom.operators.metrics import evaluate_classifier, score_counts
 from clickloom.operators.profiling import with_blank_row
-from clickloom.operators.scoring import Model
+from clickloom.operators.scoring import Model, with_export_logits
 from clickloom.operators.vocabulary import Transform, melt_tokens, name_features, tally_tokens
 from clickloom.spec import slot_column
 
 
 def score_with_each(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
-    """Score every row once per export, in one scan; ``models`` is grouped by ``export_id``."""
+    """Repeat every row per export, with the ``export_id`` and the ``logit`` that it gives."""
     ids = f"CAST({array_of(f'{int(export_id)}L' for export_id in export_ids)} AS ARRAY<BIGINT>)"
-    return models.score(rows.selectExpr("*", f"explode({ids}) AS export_id"))
+    return (
+        with_export_logits(rows, models, export_ids)
+        .selectExpr("*", "posexplode(logits) AS (_position, logit)")
+        .selectExpr(*map(ident, rows.columns), f"get({ids}, _position) AS export_id", "logit")
+    )
 
 
 def compare_exports(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
@@ -37,20 +41,20 @@ def evaluate_by_segment(scored: DataFrame, label: str, columns: Sequence[str]) -
     return name_features(evaluate_classifier(counts, segment), columns)
 
 
-def score_shift(rows: DataFrame, old: Model, new: Model, by: Sequence[str]) -> DataFrame:
-    """Per group, how far the predictions for the same rows move from one model to another."""
-    scored = old.score(rows).selectExpr(
-        *map(ident, rows.columns), "probability AS old_probability", "predicted_class AS old_class"
-    )
+def score_shift(
+    rows: DataFrame, models: Model, old_id: int, new_id: int, by: Sequence[str]
+) -> DataFrame:
+    """Per group, how far the predictions for the same rows move from one export to another."""
+    old, new = probability("logits[0]"), probability("logits[1]")
     shifts = {
         "examples": "count(*)",
-        "old_mean": "avg(old_probability)",
-        "new_mean": "avg(probability)",
-        "mean_shift": "avg(abs(probability - old_probability))",
-        "max_shift": "max(abs(probability - old_probability))",
-        "class_flips": "count_if(predicted_class <> old_class)",
+        "old_mean": f"avg({old})",
+        "new_mean": f"avg({new})",
+        "mean_shift": f"avg(abs({new} - {old}))",
+        "max_shift": f"max(abs({new} - {old}))",
+        "class_flips": "count_if((logits[0] > 0) <> (logits[1] > 0))",
     }
-    return new.score(scored).groupBy(*by).agg(*named(shifts))
+    return with_export_logits(rows, models, [old_id, new_id]).groupBy(*by).agg(*named(shifts))
 
 
 def top_token_contributions(rows: DataFrame, model: Model, top: int = 50) -> DataFrame:

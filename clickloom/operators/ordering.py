@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from clickloom.functions.numeric import DRAW_RANGE, draw
 from clickloom.functions.sql import ident, named, with_expressions
 from clickloom.operators.ranking import totals_across_slices, totals_before
+from clickloom.workspace import spread
 
 DEFAULT_SEED = 42
 
@@ -21,7 +22,7 @@ TRAIN_STEPS = 1_000
 EVAL_STEPS = 100
 
 ROWS_PER_SHARD = 1_000_000
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 2_000
 QUANTILE_ACCURACY = 10_000
 
 
@@ -98,7 +99,8 @@ def assign_train_batches(
     passes_per_slice = max(ROWS_PER_SLICE // count, 1)
     slice_no = f"epoch DIV {passes_per_slice} * {slices_per_pass} + {_slice_of_draw(slices_per_pass)}"
     chain = (
-        examples.selectExpr(ident(key), f"explode(sequence(0L, {passes - 1}L)) AS epoch")
+        spread(examples.select(key))
+        .selectExpr("*", f"explode(sequence(0L, {passes - 1}L)) AS epoch")
         .selectExpr("*", f"{draw(seed, 'epoch', ident(key))} AS _draw")
         .selectExpr("*", f"{slice_no} AS _slice")
     )

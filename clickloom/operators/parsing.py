@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.sql import ident, literal, named, with_costly_expression, with_expressions
+from clickloom.functions.sql import ident, literal, with_costly_expression, with_expressions
 from clickloom.functions.text import (
     TAB,
-    field_at,
     is_filled,
     join_line,
     parse_decimal,
@@ -50,29 +49,27 @@ def conform_schema(rows: DataFrame, spec: FeatureSpec, labeled: bool = True) ->
 
 
 def parse_text_fields(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Type labelled rows whose fields are still text. The result is as in `parse_log_lines`."""
-    rejected_text = join_line(map(ident, spec.fields()))
-    return _type_fields(rows, spec, "true", "true", rejected_text)
+    """Type labelled rows whose fields are still text, with a status as in `parse_log_lines`."""
+    return _type_fields(rows, spec, "true", "true", join_line(map(ident, spec.fields())))
 
 
 def parse_log_lines(lines: DataFrame, spec: FeatureSpec, labeled: bool | str = True) -> DataFrame:
-    """Replace the tab-separated ``line`` by the spec's typed fields, with defaults filled.
+    """Replace the tab-separated ``line`` by the spec's typed fields; an empty number is -1.
 
     ``labeled`` says whether lines start with the label, or is SQL that tells for each line.
     ``status`` is the first of ``bad_fields``, ``missing_label``, ``bad_integer``, ``bad_float``
-    and ``ok`` that applies. A rejected line has null fields and is kept in ``rejected_text``.
+    and ``ok`` that applies. A rejected line is kept in ``rejected_text``; its fields mean nothing.
     """
-    unused = ["_fields", "line", *([] if labeled else [spec.label])]
+    unused = ["fields", "line", *([] if labeled else [spec.label])]
     labeled = f"({labeled})"
     first_feature = f"IF({labeled}, 1, 0)"
     features = spec.fields(labeled=False)
-    texts = {spec.label: f"IF({labeled}, {field_at('_fields', 0)}, NULL)"}
+    texts = {spec.label: f"IF({labeled}, get(fields, 0), NULL)"}
     for position, name in enumerate(features):
-        texts[name] = field_at("_fields", f"{first_feature} + {position}")
-    split = with_costly_expression(lines, "_fields", split_line("line", TAB))
-    complete = f"coalesce(size(_fields) = {first_feature} + {len(features)}, false)"
-    typed = _type_fields(with_expressions(split, texts), spec, labeled, complete, "line")
-    return typed.drop(*unused)
+        texts[name] = f"get(fields, {first_feature} + {position})"
+    split = with_costly_expression(lines, "fields", split_line("line", TAB))
+    complete = f"coalesce(size(fields) = {first_feature} + {len(features)}, false)"
+    return _type_fields(with_expressions(split, texts), spec, labeled, complete, "line").drop(*unused)
 
 
 def _type_fields(
@@ -82,8 +79,7 @@ def _type_fields(
     numbers = {spec.label: parse_integer(ident(spec.label))}
     for names, parse in ((spec.integers, parse_integer), (spec.floats, parse_decimal)):
         for name in names:
-            text = ident(name)
-            numbers[name] = f"IF({is_filled(text)}, {parse(text)}, {MISSING_NUMBER})"
+            numbers[name] = f"IF({ident(name)} <> '', {parse(ident(name))}, {MISSING_NUMBER})"
     members = ", ".join(f"{literal(name)}, {sql}" for name, sql in numbers.items())
     rows = with_costly_expression(rows, "_numbers", f"named_struct({members})")
 
@@ -99,11 +95,7 @@ def _type_fields(
         ELSE 'ok'
     END"""
     values = {name: f"_numbers.{ident(name)}" for name in numbers}
-    values |= {name: f"coalesce({ident(name)}, '')" for name in spec.categoricals}
-    others = [name for name in rows.columns if name not in values and name != "_numbers"]
-    return rows.selectExpr("*", f"{status} AS status").select(
-        *others,
-        "status",
-        *named({name: f"IF(status = 'ok', {sql}, NULL)" for name, sql in values.items()}),
-        *named({"rejected_text": f"IF(status = 'ok', NULL, {rejected_text})"}),
-    )
+    return with_expressions(
+        rows.selectExpr("*", f"{status} AS status"),
+        values | {"rejected_text": f"IF(status = 'ok', NULL, {rejected_text})"},
+    ).drop("_numbers")

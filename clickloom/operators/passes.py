@@ -24,9 +24,14 @@ FAN_IN = 32
 COLLECT_BYTES = 128 << 20
 
 
-def as_examples(patterns: pa.Table, coordinates: np.ndarray) -> Examples:
+def coordinate_matrix(patterns: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The column ``coordinates`` with a row per pattern and a column per feature."""
+    return pc.list_flatten(patterns["coordinates"]).to_numpy().reshape(len(patterns), -1)
+
+
+def as_examples(patterns: pa.Table | pa.RecordBatch, coordinates: np.ndarray) -> Examples:
     """Point the patterns' ``coordinates`` into weights that exist only for the given ones."""
-    matrix = pc.list_flatten(patterns["coordinates"]).to_numpy().reshape(len(patterns), -1)
+    matrix = coordinate_matrix(patterns)
     positions = np.where(matrix < 0, len(coordinates), np.searchsorted(coordinates, matrix))
     counts = (patterns[name].to_numpy().astype(np.float64) for name in ("examples", "positives"))
     return Examples(positions.astype(np.int32), *counts)
@@ -43,7 +48,7 @@ class TrainingBlocks:
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for model in pc.unique(batch["model"]).to_pylist():
-                    rows = pa.table(batch.filter(pc.equal(batch["model"], model)))
+                    rows = batch.filter(pc.equal(batch["model"], model))
                     block = as_examples(rows, shared.value[model])._asdict()
                     arrays = {name: [array.tobytes()] for name, array in block.items()}
                     yield pa.record_batch({"model": [model], **arrays})

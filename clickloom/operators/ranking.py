@@ -1,21 +1,19 @@
 """Ranks and running totals within groups of any size.
 
 A window over a group runs in one task. Here the order is first cut into slices. Each slice is
-summed by its own window, and starts from the totals of the slices before it.
+summed by its own window, and then shifted by the totals of the slices before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import ident, named, with_expressions
 from clickloom.workspace import checkpoint
 
-_EARLIER = (Window.unboundedPreceding, -1)
-
 
 def totals_before(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, str]
@@ -23,14 +21,18 @@ def totals_before(
     """Add, for each named amount, its sum over the earlier rows of the group.
 
     The amount ``1`` gives a rank from 0. The order must have no ties within a group. Slices follow
-    sampled ranges of the order; the checkpoint pins them, as a recomputation would sample anew.
+    sampled ranges of the order. A checkpoint pins them, as a second run would sample anew; it also
+    makes the result cheap to read many times.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    sliced = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    if sliced.rdd.getNumPartitions() <= 1:
-        # Adaptive execution has measured the rows and found that they fit one partition.
-        return _totals_within(sliced, [*by, "_slice"], order, amounts).drop("_slice")
-    return totals_across_slices(sliced, by, "_slice", order, amounts).drop("_slice")
+    sliced = rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
+    seen = Observation()
+    local = _totals_within(sliced, ["_slice", *by], order, amounts)
+    local = checkpoint(local.observe(seen, F.expr("max(_slice) AS last_slice")))
+    if not seen.get["last_slice"]:
+        return local.drop("_slice")
+    # Only a slice's first group can have begun earlier, so there is at most one row per slice.
+    carries = F.broadcast(_carries(local, by, "_slice", amounts))
+    return _add_carries(local, carries, by, "_slice", amounts).drop("_slice")
 
 
 def totals_across_slices(
@@ -40,31 +42,61 @@ def totals_across_slices(
     order: Sequence[Column | str],
     amounts: Mapping[str, str],
 ) -> DataFrame:
-    """:func:`totals_before` for rows with a repeatable slice number that rises with the order."""
-    # A struct key matches null groups, and lets the window and the join share one shuffle.
-    key = f"struct({', '.join(map(ident, [*by, slice_column]))}) AS _slice_key"
-    sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-    starts = {name: f"_{name}_start" for name in amounts}
-    offsets = _totals_within(
-        rows.groupBy(*by, slice_column).agg(*named(sums)),
-        by,
-        [slice_column],
-        {start: ident(name) for name, start in starts.items()},
-    ).selectExpr(key, *map(ident, starts.values()))
-    joined = _totals_within(rows.selectExpr("*", key), ["_slice_key"], order, amounts).join(
-        offsets, "_slice_key"
-    )
-    totals = {name: f"{ident(name)} + {ident(start)}" for name, start in starts.items()}
-    return with_expressions(joined, totals).drop("_slice_key", *starts.values())
+    """:func:`totals_before` for rows with a repeatable slice number that rises with the order.
+
+    This needs neither sample nor checkpoint, and shuffles the rows once.
+    """
+    local = _totals_within(rows.repartition(slice_column), [slice_column, *by], order, amounts)
+    return _add_carries(local, _carries(rows, by, slice_column, amounts), by, slice_column, amounts)
 
 
 def _totals_within(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(*_EARLIER)
+    window = Window.partitionBy(*by).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
         {
-            name: F.zeroifnull(F.expr(f"sum({amount})").over(earlier))
+            name: F.expr(f"sum({amount})").over(so_far) - F.expr(amount)
             for name, amount in amounts.items()
         }
     )
+
+
+def _carries(
+    rows: DataFrame, by: Sequence[str], slice_column: str, amounts: Mapping[str, str]
+) -> DataFrame:
+    """What a group has added up to before each of its slices but the first."""
+    sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+    before = {name: ident(name) for name in amounts} | {"_earlier_slices": "1"}
+    carries = (
+        _totals_within(rows.groupBy(*by, slice_column).agg(*named(sums)), by, [slice_column], before)
+        .where("_earlier_slices > 0")
+        .drop("_earlier_slices")
+    )
+    return carries.toDF(*map(_carried, carries.columns))
+
+
+def _add_carries(
+    rows: DataFrame,
+    carries: DataFrame,
+    by: Sequence[str],
+    slice_column: str,
+    amounts: Mapping[str, str],
+) -> DataFrame:
+    def theirs(name: str) -> str:
+        return ident(_carried(name))
+
+    # Spelled out like this, the slice stays the only join key and the rows need no new shuffle.
+    same_group = (
+        f"({ident(key)} = {theirs(key)} OR {ident(key)} IS NULL AND {theirs(key)} IS NULL)"
+        for key in by
+    )
+    match = " AND ".join([f"{ident(slice_column)} = {theirs(slice_column)}", *same_group])
+    totals = {name: f"{ident(name)} + coalesce({theirs(name)}, 0)" for name in amounts}
+    joined = rows.join(carries, F.expr(match), "left")
+    return with_expressions(joined, totals).drop(*carries.columns)
+
+
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

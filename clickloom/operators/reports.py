@@ -19,21 +19,13 @@ from clickloom.functions.sql import (
     with_costly_expression,
     with_expressions,
 )
-from clickloom.functions.text import (
-    DECIMAL_PATTERN,
-    SPACE,
-    field_at,
-    parse_integer,
-    split_line,
-    unquote,
-)
+from clickloom.functions.text import DECIMAL_PATTERN, SPACE, parse_integer, split_line
 from clickloom.operators.lookup import attach
 
 
 def report_headers(lines: DataFrame) -> DataFrame:
     """The header line of every file, with its column ``names``; null if its quoting is broken."""
-    names = f"transform({split_line('line', SPACE)}, field -> {unquote('field')})"
-    return with_costly_expression(lines.where("line_no = 0"), "names", names)
+    return with_costly_expression(lines.where("line_no = 0"), "names", split_line("line", SPACE))
 
 
 def header_position(name: str) -> str:
@@ -77,10 +69,7 @@ def parse_reports(
             f"{array_of(header_position(literal(name)) for name in columns)} AS positions",
         )
     )
-    values = {
-        name: f"nullif({field_at('fields', f'positions[{number}]')}, '')"
-        for number, name in enumerate(columns)
-    }
+    values = {name: f"nullif(get(fields, positions[{at}]), '')" for at, name in enumerate(columns)}
     rows = with_expressions(split_data_lines(lines, layouts), values)
     parsed = f"CAST({array_of(parse_integer(ident(name)) for name in integers)} AS ARRAY<BIGINT>)"
     numbers = {name: f"numbers[{number}]" for number, name in enumerate(integers)}
@@ -112,8 +101,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     seen = (
         split_data_lines(lines, layouts)
         .where("status = 'ok' AND line <> header")
-        .selectExpr("file_id", "posexplode(fields) AS (column_position, field)")
-        .selectExpr("file_id", "column_position", f"{unquote('field')} AS value")
+        .selectExpr("file_id", "posexplode(fields) AS (column_position, value)")
         .groupBy("file_id", "column_position")
         .agg(
             *named(

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.numeric import probability
-from clickloom.functions.sql import ident, literal
-from clickloom.operators.features import with_slots
-from clickloom.operators.lookup import FeatureLookup, attach
-from clickloom.operators.vocabulary import Transform, select_group
-from clickloom.spec import BIAS, FeatureSpec
+from clickloom.functions.numeric import id_slot, probability
+from clickloom.functions.sql import array_of, ident, literal, named
+from clickloom.operators.features import bucketize, with_slots
+from clickloom.operators.lookup import FeatureLookup
+from clickloom.operators.vocabulary import Transform, select_group, token_of
+from clickloom.spec import BIAS, FeatureSpec, slot_column
+from clickloom.workspace import checkpoint
 
 
 def reachable_weights(weights: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -22,32 +23,54 @@ def reachable_weights(weights: DataFrame, spec: FeatureSpec) -> DataFrame:
     return weights.where(f"slot >= 0 AND slot < CASE feature WHEN '{BIAS}' THEN 1 {sizes} END")
 
 
+def fetch_bucket_weights(
+    weights: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()
+) -> dict[tuple, float]:
+    """The handful of bias and bucket weights per model, keyed by ``(*by, feature, slot)``."""
+    few = reachable_weights(weights, spec).where(
+        f"feature IN ({', '.join(map(literal, [BIAS, *spec.numerics]))})"
+    )
+    rows = few.select(*by, "feature", "slot", "weight").collect()
+    return {tuple(key): weight for *key, weight in rows}
+
+
+def bucket_terms(fetched: Mapping[tuple, float], spec: FeatureSpec, group: tuple = ()) -> list[str]:
+    """SQL for one model's bias and each numeric feature's weight, as constants instead of joins."""
+
+    def weight(feature: str, slot: int) -> str:
+        return f"CAST('{fetched.get((*group, feature, slot), 0.0)!r}' AS DOUBLE)"
+
+    buckets = range(spec.boundary_count + 1)
+    return [weight(BIAS, 0)] + [
+        f"coalesce({array_of(weight(name, slot) for slot in buckets)}[{ident(slot_column(name))}], 0)"
+        for name in spec.numerics
+    ]
+
+
 class Weights:
     """The table ``(*by, feature, slot, weight)`` of one or many models. Absent slots weigh 0."""
 
     def __init__(self, table: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()):
-        self._spec, self._by = spec, list(by)
-        table = reachable_weights(table, spec)
-        self._biases = table.where(f"feature = '{BIAS}'").selectExpr(
-            *map(ident, by), "weight AS _bias"
-        )
+        slots = {name: ident(slot_column(name)) for name in spec.features}
+        if by:
+            self._constants, self._joined = [], {BIAS: "0"} | slots
+        else:
+            self._constants = bucket_terms(fetch_bucket_weights(table, spec), spec)
+            self._joined = {name: slot for name, slot in slots.items() if name not in spec.numerics}
         self._lookup = FeatureLookup(
-            table, spec.features, "slot", "weight", by, max_rows=None if by else spec.width
+            reachable_weights(table, spec),
+            list(self._joined),
+            "slot",
+            "weight",
+            by,
+            max_rows=None if by else spec.width,
         )
 
-    @cached_property
-    def _only_bias(self) -> float:
-        row = self._biases.first()
-        return row["_bias"] if row else 0.0
-
     def with_logit(self, slots: DataFrame) -> DataFrame:
         """Add the ``logit``: the bias plus the weight of each active slot, in feature order."""
-        probes = {f"_{name}_weight": ident(name) for name in self._spec.slot_columns}
+        probes = {f"_{name}_weight": slot for name, slot in self._joined.items()}
+        logit = " + ".join([*self._constants, *(f"coalesce({ident(name)}, 0)" for name in probes)])
         weighted = self._lookup.apply(slots, probes)
-        if self._by:
-            weighted = attach(weighted, self._biases, self._by)
-        terms = ["_bias" if self._by else f"{self._only_bias!r}D", *map(ident, probes)]
-        logit = " + ".join(f"coalesce({term}, 0D)" for term in terms)
         return weighted.selectExpr(*map(ident, slots.columns), f"{logit} AS logit")
 
 
@@ -87,3 +110,38 @@ class Model:
             f"{probability('logit')} AS probability",
             "IF(logit > 0, 1, 0) AS predicted_class",
         )
+
+
+def with_export_logits(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
+    """Add ``logits``, an array with the raw row's logit under each of the given exports.
+
+    ``models`` is grouped by ``export_id``. Each token is first given its weights under all the
+    exports, so a row needs one lookup per feature however many exports are compared.
+    """
+    spec = models.spec
+    if spec.crosses:
+        raise ValueError("a model with crosses has no weight per token; use Model.score")
+    if not export_ids:
+        return rows.selectExpr("*", "CAST(array() AS ARRAY<DOUBLE>) AS logits")
+    weights = models.weights.where(models.weights["export_id"].isin(*export_ids))
+    per_export = array_of(f"max(IF(export_id = {int(one)}, weight, NULL))" for one in export_ids)
+    token_weights = (
+        models.transform.known_tokens.selectExpr(
+            "*", f"{id_slot('token_index', spec.id_space)} AS slot"
+        )
+        .join(weights, ["export_id", "feature", "slot"])
+        .groupBy("feature", "token")
+        .agg(*named({"weights": per_export}))
+    )
+    probes = {f"_{name}_weights": token_of(name) for name in spec.categoricals}
+    lookup = FeatureLookup(checkpoint(token_weights), spec.categoricals, "token", "weights")
+    fetched = fetch_bucket_weights(weights, spec, ["export_id"])
+    logits = array_of(
+        " + ".join(
+            bucket_terms(fetched, spec, (export_id,))
+            + [f"coalesce({ident(name)}[{position}], 0)" for name in probes]
+        )
+        for position, export_id in enumerate(export_ids)
+    )
+    weighted = lookup.apply(bucketize(rows, spec.numerics, spec.boundary_count), probes)
+    return weighted.selectExpr(*map(ident, rows.columns), f"{logits} AS logits")

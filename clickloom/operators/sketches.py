@@ -45,10 +45,13 @@ def _sketch_each(
 def _distinct_count(first: str, second: str | None = None) -> str:
     """SQL for the size of a union of sketches.
 
-    A union, even with itself, is estimated from its registers alone, and so does not depend on the
-    order or repetition of rows.
+    Once united with itself, a sketch is estimated from its registers alone, so the result does not
+    depend on the order or repetition of rows.
     """
-    return f"hll_sketch_estimate(hll_union(hll_union_agg({first}), hll_union_agg({second or first})))"
+    union = f"hll_union_agg({first})"
+    if second:
+        union = f"hll_union({union}, hll_union_agg({second}))"
+    return f"hll_sketch_estimate(hll_union({union}, {union}))"
 
 
 def approx_distinct_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

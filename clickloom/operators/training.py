@@ -11,19 +11,21 @@ resume after a stop or fit many models in one pass.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.arrow import map_batches
 from clickloom.functions.logistic import Search
 from clickloom.functions.sql import array_of, ident, literal, named
 from clickloom.operators.features import vector_indices, with_slots
-from clickloom.operators.passes import TrainingBlocks
+from clickloom.operators.passes import TrainingBlocks, coordinate_matrix
 from clickloom.operators.scoring import reachable_weights
 from clickloom.spec import BIAS, FeatureSpec
+from clickloom.workspace import checkpoint
 
 DEFAULT_L2 = 60.0
 MAX_PASSES = 500
@@ -130,13 +132,38 @@ class Support:
 
 @dataclass(frozen=True)
 class Fit:
-    """Weights for the bias and every slot seen in training, and how the search ended."""
+    """A weight for the bias and every slot seen in training, and how the search ended."""
 
-    weights: DataFrame
+    support: Support
+    values: np.ndarray
     objective: float
     passes: int
     converged: bool
 
+    def weights(self, spark: SparkSession) -> DataFrame:
+        """The table of ``feature``, ``slot``, ``examples`` and ``weight``."""
+        return as_dataframe(spark, self.support.table(weight=self.values))
+
+    def with_logit(self, patterns: DataFrame) -> DataFrame:
+        """Add each pattern's ``logit``, straight from the weight vector."""
+        spec = self.support.spec
+        # The extra last entry is the zero that inactive features, at -1, pick up.
+        dense = np.zeros(spec.width + 2)
+        dense[self.support.coordinates] = self.values
+        shared = patterns.sparkSession.sparkContext.broadcast(dense)
+
+        def score(batch: pa.RecordBatch) -> Iterator[list]:
+            logits = shared.value[coordinate_matrix(batch)].sum(axis=1)
+            yield [*batch.drop_columns("coordinates").columns, logits]
+
+        located = patterns.selectExpr("*", pattern_coordinates(spec))
+        return map_batches(located, score, ["coordinates"], ["logit DOUBLE"])
+
+
+def as_dataframe(spark: SparkSession, weights: pa.Table) -> DataFrame:
+    """Hand weights back to Spark. Without the checkpoint, every plan would carry all the rows."""
+    return checkpoint(spark.createDataFrame(weights))
+
 
 def train_classifier(
     patterns: DataFrame,
@@ -165,8 +192,7 @@ def train_classifier(
             _log.info("pass %d: objective %.6f", passes, search.objective)
             if on_progress and search.objective < best:
                 on_progress(support.table(weight=search.weights))
-    weights = rows.sparkSession.createDataFrame(support.table(weight=search.weights))
-    return Fit(weights, search.objective, passes, search.converged)
+    return Fit(support, search.weights, search.objective, passes, search.converged)
 
 
 def update_weights(
@@ -188,7 +214,7 @@ def update_weights(
     with TrainingBlocks(rows, {0: support.coordinates}) as blocks:
         run_searches({0: search}, blocks.sum_losses)
     updated = support.table(weight=search.weights, evidence=evidence + search.curvature)
-    changed = rows.sparkSession.createDataFrame(updated.drop_columns("examples"))
+    changed = as_dataframe(rows.sparkSession, updated.drop_columns("examples"))
     return weights.join(changed, ["feature", "slot"], "anti").unionByName(changed)
 
 

@@ -21,9 +21,14 @@ from clickloom.spec import UNKNOWN_ID, FeatureSpec, id_column
 from clickloom.workspace import checkpoint
 
 
+def token_of(column: str) -> str:
+    """SQL for a column's value as a token; a missing one is the empty token."""
+    return f"coalesce(CAST({ident(column)} AS STRING), '')"
+
+
 def melt_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repeat each row per column, adding its ``feature_no`` and ``token``; null becomes empty."""
-    tokens = array_of(f"coalesce(CAST({ident(name)} AS STRING), '')" for name in columns)
+    """Repeat each row per column, adding its ``feature_no`` and ``token``."""
+    tokens = array_of(map(token_of, columns))
     return rows.selectExpr(
         "*", f"posexplode(CAST({tokens} AS ARRAY<STRING>)) AS (feature_no, token)"
     )
@@ -92,19 +97,21 @@ class Transform:
         cls, train: DataFrame, spec: FeatureSpec, by: Sequence[str] = (), copies: str = "1"
     ) -> Transform:
         """Learn the vocabularies now, so that using them never reads the training rows again."""
-        return cls(spec, checkpoint(fit_vocabulary(train, spec, by, copies)), tuple(by))
+        return cls(spec, fit_vocabulary(train, spec, by, copies), tuple(by))
+
+    @property
+    def known_tokens(self) -> DataFrame:
+        """The vocabulary entries that a row can match."""
+        return self.vocabulary if self.spec.keep_empty else self.vocabulary.where("token <> ''")
 
     @cached_property
     def _lookup(self) -> FeatureLookup:
-        known = self.vocabulary if self.spec.keep_empty else self.vocabulary.where("token <> ''")
-        return FeatureLookup(known, self.spec.categoricals, "token", "token_index", self.by)
+        features = self.spec.categoricals
+        return FeatureLookup(self.known_tokens, features, "token", "token_index", self.by)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add an ``<name>_id`` per categorical, null where the vocabulary lacks the token."""
-        probes = {
-            id_column(name): f"coalesce(CAST({ident(name)} AS STRING), '')"
-            for name in self.spec.categoricals
-        }
+        probes = {id_column(name): token_of(name) for name in self.spec.categoricals}
         return self._lookup.apply(rows, probes)
 
     def encode(self, rows: DataFrame) -> DataFrame:

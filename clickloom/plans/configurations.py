@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.sql import literal, named, text_array, with_expressions
-from clickloom.functions.text import field_at
 from clickloom.operators.conversions import report_to_click_log, weigh_conversions
 from clickloom.operators.factors import (
     FACTOR_KINDS,
@@ -176,12 +175,12 @@ def _bind_factors(lines: DataFrame, layouts: DataFrame, spec: FeatureSpec) -> Da
         .select("file_id", *named({"width": "size(names)", **columns}))
     )
 
-    texts = {spec.label: field_at("fields", "label_column")}
+    texts = {spec.label: "get(fields, label_column)"}
     groups: Sequence[Sequence[str]] = (spec.integers, spec.floats, spec.categoricals)
     for kind, names in zip(FACTOR_KINDS, groups):
         texts[f"{kind}_count"] = f"size({kind}_columns)"
         for position, name in enumerate(names):
-            texts[name] = field_at("fields", f"get({kind}_columns, {position})")
+            texts[name] = f"get(fields, get({kind}_columns, {position}))"
     bound = split_data_lines(lines, checkpoint(files)).select(
         "file_id", "line_no", "config_id", "split", *named({"line_status": "status", **texts})
     )

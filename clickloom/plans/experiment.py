@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.sql import ident, with_expressions
 from clickloom.operators.metrics import evaluate_classifier, merge_score_counts
-from clickloom.operators.scoring import Model, Weights
+from clickloom.operators.scoring import Model
 from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, count_patterns, train_classifier
 from clickloom.operators.vocabulary import Transform
 from clickloom.sources import files
@@ -71,10 +71,11 @@ def train_and_export(
     if fit is None or not fit.converged:
         return Outcome("paused" if fit else "lacks_label", None, held_out)
 
-    scored = Weights(fit.weights, spec).with_logit(patterns.where("split = 'eval'"))
+    scored = fit.with_logit(patterns.where("split = 'eval'"))
     metrics = evaluate_classifier(merge_score_counts(scored)).first().asDict()
     metrics |= {"l2": l2, "objective": fit.objective, "passes": fit.passes}
-    export_model(Model(transform, fit.weights, start and start.export_id), model_dir, metrics)
+    trained = Model(transform, fit.weights(spark), start and start.export_id)
+    export_model(trained, model_dir, metrics)
     return Outcome("exported", load_model(spark, model_dir), held_out)
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
-from clickloom.functions.sql import array_of, text_array
-from clickloom.functions.text import TAB, quote, split_line, unquote
+from clickloom.functions.sql import array_of, text_array, with_costly_expression, with_expressions
+from clickloom.functions.text import TAB, join_line, quote, split_line
 from clickloom.operators.conversions import (
     CLICK_LOG_SOURCES,
     conversion_label,
@@ -58,17 +59,14 @@ def rewrite_lines(lines: DataFrame, positions: Sequence[int] | None = None) -> D
 
     Nothing is validated: in a line with broken quoting, the quotes count as text.
     """
-    fields = (
-        f"coalesce(transform({split_line('line', TAB)}, field -> {unquote('field')}), "
-        r"split(line, '\t', -1))"
-    )
-    if positions is not None:
-        picked = array_of(f"get(fields, {int(position)})" for position in positions)
-        fields = f"transform(array({fields}), fields -> {picked})[0]"
-    line = rf"concat_ws('\t', transform({fields}, text -> {quote('text')}))"
+    fields = rf"coalesce({split_line('line', TAB)}, split(line, '\t', -1))"
     if positions is None:
-        line = rf"""IF(contains(line, '"') OR contains(line, '\r'), {line}, line)"""
-    return lines.selectExpr("* EXCEPT (line)", f"{line} AS line")
+        line = rf"concat_ws('\t', transform({fields}, text -> {quote('text')}))"
+        needs_quoting = r"""contains(line, '"') OR contains(line, '\r')"""
+        return with_expressions(lines, {"line": f"IF({needs_quoting}, {line}, line)"})
+    line = join_line(f"get(fields, {int(position)})" for position in positions)
+    split = with_costly_expression(lines, "fields", fields)
+    return with_expressions(split, {"line": line}).drop("fields")
 
 
 def rewrite_tsv(
@@ -116,22 +114,11 @@ def write_configured_logs(
             f"size(array_union({label}, integer_factors)) AS first_categorical",
         )
     )
-    field_numbers = f"transform(columns, name -> array_position({text_array(REPORT_FIELDS)}, name))"
-    rows = attach(
-        report,
-        layouts.selectExpr("config_id", "status AS config_status", f"{field_numbers} AS numbers"),
-        ["config_id"],
-    ).selectExpr("*", "coalesce(config_status, 'missing') AS status")
-
-    values = array_of(
-        quote(conversion_label(name) if name == LABEL_FACTOR else name) for name in REPORT_FIELDS
-    )
-    line = r"concat_ws('\t', transform(numbers, number -> element_at(texts, CAST(number AS INT))))"
-    lines = (
-        accepted(rows)
-        .selectExpr("*", f"explode(array({values})) AS texts")
-        .selectExpr("config_id", f"{FILE_OF_SPLIT} AS file_name", f"{line} AS line", LABEL_FACTOR)
+    field_number = f"CAST(array_position({text_array(REPORT_FIELDS)}, name) - 1 AS INT)"
+    picks = layouts.selectExpr(
+        "config_id", "status", f"transform(columns, name -> {field_number}) AS picks"
     )
+    rows = attach(report, picks, ["config_id"]).fillna({"status": "missing"})
     kind = """CASE
         WHEN position = 0 THEN 'label' WHEN position < first_categorical THEN 'integer'
         ELSE 'categorical'
@@ -142,12 +129,32 @@ def write_configured_logs(
         .selectExpr("config_id", "position", "name", f"{kind} AS kind")
     )
     with publish(report.sparkSession, output_root) as folder:
-        write_log_folders(expand_conversions(lines, LABEL_FACTOR), folder)
+        write_log_folders(_configured_lines(accepted(rows)), folder)
         write_quarantine(rejected(rows, *report.columns), folder)
         columns.write.parquet(f"{folder}/columns")
     return folder
 
 
+def _configured_lines(rows: DataFrame) -> DataFrame:
+    """Print the report fields numbered in ``picks`` once per row, and then repeat the lines."""
+
+    def printed(name: str) -> str:
+        if isinstance(rows.schema[name].dataType, StringType):
+            return quote(name)
+        value = conversion_label(name) if name == LABEL_FACTOR else name
+        return f"coalesce(CAST({value} AS STRING), '')"
+
+    # Beyond the last pick the fields are null, which joining them leaves out.
+    picked = ", ".join(f"get(texts, get(picks, {at}))" for at in range(len(REPORT_FIELDS)))
+    lines = with_costly_expression(rows, "texts", array_of(map(printed, REPORT_FIELDS))).selectExpr(
+        "config_id",
+        f"{FILE_OF_SPLIT} AS file_name",
+        rf"concat_ws('\t', {picked}) AS line",
+        LABEL_FACTOR,
+    )
+    return expand_conversions(lines, LABEL_FACTOR)
+
+
 def report_field_catalog(catalog: DataFrame) -> DataFrame:
     """The catalog entries of those factors that the typed ad report has a field for."""
     return catalog.where(catalog["factor"].isin(*REPORT_FIELDS))

@@ -16,7 +16,6 @@ from clickloom.functions.sql import ident, literal
 from clickloom.operators.ordering import DEFAULT_SEED
 from clickloom.operators.parsing import parse_log_lines, parse_text_fields
 from clickloom.operators.vocabulary import Transform
-from clickloom.sources import files
 from clickloom.sources.click_logs import (
     EVAL_LOG,
     SPLIT_OF_FILE,
@@ -86,14 +85,13 @@ def _preprocess(
         write_quarantine(rejected(rows, *by, *keep, "split", "rejected_text"), folder)
         transform = Transform.fit(accepted(rows).where("split = 'train'"), spec, by)
         save_transform(transform, folder)
-        if partition_by:
-            files.write_in_every_group(rows, partition_by, folder, schema_files(spec))
         write_examples(
             transform.encode(accepted(rows)),
             folder,
             [*keep, *spec.encoded_schema().names],
             partition_by=partition_by,
             shuffle_by=draw(seed, ident(key)),
+            group_files=schema_files(spec),
         )
     return folder
 

@@ -10,8 +10,7 @@ from clickloom.operators import sketches
 from clickloom.operators.metrics import score_counts
 from clickloom.operators.monitoring import score_with_each
 from clickloom.operators.uncertainty import approx_auc, bootstrap_intervals
-from clickloom.queries.evaluation import held_out_scores
-from clickloom.queries.inputs import wide_text
+from clickloom.queries.inputs import held_out_scores, wide_text
 from clickloom.sources.exports import newest_export_ids, stored_models
 from clickloom.sources.tables import read_table
 from clickloom.spec import WIDE_SPEC

@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import metrics, monitoring
 from clickloom.queries import sql_fragments as sql
-from clickloom.queries.inputs import labeled_split
+from clickloom.queries.inputs import held_out_scores, labeled_split
 from clickloom.sources.exports import load_model, newest_export_ids, stored_models
 from clickloom.sources.tables import read_table
 from clickloom.spec import DEFAULT_SPEC
 
-
-def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eval split, scored by the newest export."""
-    return load_model(spark, data_dir).score(labeled_split(spark, data_dir, "eval"))
-
-
 _HELD_OUT_SCORES = sql.scored(sql.HELD_OUT_ROWS)
 
 
@@ -133,10 +127,9 @@ def export_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "coalesce(categorical_feature_3, '') AS geo"
     )
     if len(export_ids) < 2:
-        rows, export_ids = rows.where("false"), [None, None]
-    models = stored_models(spark, data_dir)
-    new, old = (models.only(export_id=export_id) for export_id in export_ids)
-    return monitoring.score_shift(rows, old, new, ["geo"])
+        rows, export_ids = rows.where("false"), [0, 0]
+    new_id, old_id = export_ids
+    return monitoring.score_shift(rows, stored_models(spark, data_dir), old_id, new_id, ["geo"])
 
 
 _PREVIOUS_EXPORT = "(SELECT DISTINCT export_id FROM export_weights ORDER BY 1 DESC LIMIT 1 OFFSET 1)"

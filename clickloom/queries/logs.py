@@ -27,7 +27,8 @@ def read_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line as a typed row, with whether and why it is rejected."""
     lines = read_table(spark, data_dir, "log_lines")
     parsed = parsing.parse_log_lines(lines, DEFAULT_SPEC, labeled=f"file_name <> '{TEST_LOG}'")
-    return parsed.drop("rejected_text")
+    values = (f"IF(status = 'ok', {name}, NULL) AS {name}" for name in DEFAULT_SPEC.fields())
+    return parsed.selectExpr("line_id", "config_id", "file_name", "status", *values)
 
 
 PARSED_LINES_SQL = f"FROM {sql.PARSED_LOG_LINES}"

@@ -34,7 +34,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, _ = fit_transform(labeled_split(spark, data_dir, "train"), DEFAULT_SPEC)
     patterns = checkpoint(training.count_patterns(encoded, DEFAULT_SPEC))
     fit = training.train_classifier(patterns, DEFAULT_SPEC)
-    return fit.weights if fit else spark.createDataFrame([], training.WEIGHTS_SCHEMA)
+    return fit.weights(spark) if fit else spark.createDataFrame([], training.WEIGHTS_SCHEMA)
 
 
 def train_with_crosses(spark: SparkSession, data_dir: str) -> DataFrame:

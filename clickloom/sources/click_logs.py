@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import ident, literal, named, with_costly_expression, with_expressions
-from clickloom.functions.text import TAB, field_at, join_line, split_line, split_records
+from clickloom.functions.text import TAB, join_line, split_line, split_records
 from clickloom.operators.parsing import parse_log_lines
 from clickloom.sources import files
 from clickloom.sources.quarantine import require_accepted
@@ -147,8 +147,6 @@ def read_log_folders(
 
 def split_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``line`` by its fields as verbatim text, with null for an empty one."""
-    fields = {
-        name: f"nullif({field_at('_fields', position)}, '')" for position, name in enumerate(names)
-    }
+    fields = {name: f"nullif(get(_fields, {position}), '')" for position, name in enumerate(names)}
     split = with_costly_expression(lines, "_fields", split_line("line", TAB))
     return with_expressions(split, fields).drop("_fields", "line")

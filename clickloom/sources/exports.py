@@ -103,19 +103,10 @@ def newest_export_ids(spark: SparkSession, data_dir: str, count: int | None = No
     return [export_id for (export_id,) in candidates.orderBy(F.desc("export_id")).take(count)]
 
 
-def stored_models(
-    spark: SparkSession,
-    data_dir: str,
-    export_ids: Sequence[int] | None = None,
-    spec: FeatureSpec = DEFAULT_SPEC,
-) -> Model:
-    """The models in the export tables, or some of them, grouped by ``export_id``."""
-    vocabulary, weights = (
-        read_table(spark, data_dir, name).where(
-            F.lit(True) if export_ids is None else F.col("export_id").isin(list(export_ids))
-        )
-        for name in ("export_vocabulary", "export_weights")
-    )
+def stored_models(spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> Model:
+    """All models in the export tables, grouped by ``export_id``."""
+    vocabulary = read_table(spark, data_dir, "export_vocabulary")
+    weights = read_table(spark, data_dir, "export_weights")
     return Model(Transform(spec, vocabulary, ("export_id",)), weights)
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
 from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -36,6 +35,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into an existing folder, keeping its name."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a file and any missing folders. An existing file is an error, never replaced."""
     system, location = _locate(spark, path)
@@ -67,24 +79,6 @@ def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified_path))
 
 
-def write_in_every_group(
-    rows: DataFrame, column: str, folder: str, texts: Mapping[str, str]
-) -> None:
-    """Have tasks put the same small files into the :func:`group_folder` of every value."""
-    location = qualify(rows.sparkSession, folder)
-
-    def write(groups: Iterable[Row]) -> None:
-        system, root = task_file_system(location)
-        for (value,) in groups:
-            for path, text in texts.items():
-                target = f"{root}/{group_folder(column, value)}/{path}"
-                system.create_dir(target.rpartition("/")[0])
-                with system.open_output_stream(target) as stream:
-                    stream.write(text.encode())
-
-    rows.select(column).distinct().foreachPartition(write)
-
-
 def group_folder(column: str, value: str) -> str:
     """The name of the subfolder for one value of a column, safe for any value."""
     return f"{column}={quote(value, safe='')}"

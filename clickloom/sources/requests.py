@@ -15,6 +15,7 @@ from clickloom.functions.text import from_base64, json_member, to_base64, varian
 from clickloom.sources.shard_reader import feature_kinds, restore_types, stored_columns
 from clickloom.sources.shard_writer import encode_batch
 from clickloom.sources.tables import SCHEMAS, is_table
+from clickloom.sources.versions import resolve
 from clickloom.spec import FeatureSpec
 from clickloom.workspace import materialize
 
@@ -26,7 +27,9 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return spark.read.schema(SCHEMAS["prediction_requests"]).parquet(path).drop("sent_at")
-    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.{txt,json,jsonl}")
+    lines = spark.read.text(
+        resolve(spark, path), recursiveFileLookup=True, pathGlobFilter="*.{txt,json,jsonl}"
+    )
     return materialize(
         lines.selectExpr("monotonically_increasing_id() AS request_id", "value AS body")
     )

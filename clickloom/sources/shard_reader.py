@@ -32,6 +32,7 @@ from clickloom.sources.shard_writer import (
     record_name,
 )
 from clickloom.sources.tables import SCHEMAS, is_table
+from clickloom.sources.versions import resolve
 from clickloom.workspace import spread
 
 STATUSES = (*FRAME_FAULTS, "bad_gzip", "bad_example")
@@ -49,15 +50,13 @@ def find_shards(spark: SparkSession, path: str, prefixes: Sequence[str] = ("",))
     shard's id is then its path.
     """
     if is_table(path):
-        shards = spread(spark.read.schema(SCHEMAS["example_shards"]).parquet(path))
-    else:
-        reader = spark.read.format("binaryFile").options(
-            recursiveFileLookup=True, pathGlobFilter=f"*{SHARD_SUFFIX}"
-        )
-        shards = reader.load(path).selectExpr(
-            "path AS shard_id", "substring_index(path, '/', -1) AS file_name", "content"
-        )
-    return shards.where(" OR ".join(f"startswith(file_name, {literal(p)})" for p in prefixes))
+        wanted = " OR ".join(f"startswith(file_name, {literal(prefix)})" for prefix in prefixes)
+        return spread(spark.read.schema(SCHEMAS["example_shards"]).parquet(path).where(wanted))
+    names = "{" + ",".join(f"{prefix}*{SHARD_SUFFIX}" for prefix in prefixes) + "}"
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load(resolve(spark, path)).selectExpr(
+        "path AS shard_id", "substring_index(path, '/', -1) AS file_name", "content"
+    )
 
 
 def find_labeled_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -62,6 +63,7 @@ def write_examples(
     prefix: str = PREFIX_OF_SPLIT,
     partition_by: str | None = None,
     shuffle_by: str | None = None,
+    group_files: Mapping[str, str] | None = None,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Write one Example per row into a new folder, and the schema beside the shards.
@@ -71,6 +73,7 @@ def write_examples(
         prefix: SQL for the file name prefix of a row's set of shards.
         partition_by: A column whose values get a subfolder each.
         shuffle_by: SQL for a repeatable random number; if given, rows are dealt out in its order.
+        group_files: The paths and texts of small files that every subfolder gets.
 
     Returns:
         The ``path`` below the folder and the number of ``records`` of every shard.
@@ -112,12 +115,15 @@ def write_examples(
     shard_set = "OVER (PARTITION BY subfolder, prefix"
     manifest = checkpoint(written).selectExpr(
         "draft",
+        "subfolder",
+        "subfolder <> '' AND draft = min(draft) OVER (PARTITION BY subfolder) AS opens_group",
         f"""format_string('%s%s-%05d-of-%05d{SHARD_SUFFIX}', subfolder, url_encode(prefix),
             row_number() {shard_set} ORDER BY draft) - 1, count(*) {shard_set})) AS path""",
         "records",
     )
     renamed = manifest.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        lambda batches: _rename_files(batches, location), "path STRING, records BIGINT"
+        lambda batches: _finish_files(batches, location, group_files or {}),
+        "path STRING, records BIGINT",
     )
     return checkpoint(renamed)
 
@@ -165,7 +171,9 @@ def _write_files(
         )
 
 
-def _rename_files(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _finish_files(
+    batches: Iterable[pa.RecordBatch], location: str, group_files: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
     system, root = files.task_file_system(location)
     for batch in batches:
         for shard in batch.to_pylist():
@@ -173,4 +181,13 @@ def _rename_files(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[
             # An earlier attempt of this task may have got this far.
             if system.get_file_info(target).type == arrow_fs.FileType.NotFound:
                 system.move(f"{root}/{shard['draft']}", target)
-        yield batch.drop_columns("draft")
+            if shard["opens_group"]:
+                _write_texts(system, f"{root}/{shard['subfolder']}", group_files)
+        yield batch.select(["path", "records"])
+
+
+def _write_texts(system: arrow_fs.FileSystem, folder: str, texts: Mapping[str, str]) -> None:
+    for path, text in texts.items():
+        system.create_dir(posixpath.dirname(folder + path))
+        with system.open_output_stream(folder + path) as stream:
+            stream.write(text.encode())

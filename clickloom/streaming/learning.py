@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.functions.numeric import bucket
 from clickloom.functions.sql import ident
 from clickloom.operators.scoring import Model
 from clickloom.operators.training import count_patterns, update_weights
-from clickloom.sources import versions
+from clickloom.sources import files, versions
 from clickloom.streaming.sinks import start_batches
 from clickloom.workspace import checkpoint
 
@@ -59,16 +57,26 @@ def catch_up(
 ) -> DataFrame:
     """Feed the stream the rows that piled up since an export, oldest first; returns the weights.
 
-    The backlog is handed over in about equal parts, and the stream is resumed for each of them.
+    The backlog is cut once into about equal deliveries. They are moved into the stream's inbox one
+    by one, and the stream is resumed for each, so this too can be stopped and called again.
     """
-    spark, inbox = backlog.sparkSession, f"{output}/inbox"
-    time = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ident(order)})"
-    timed = backlog.selectExpr(*map(ident, deployed.spec.fields()), f"{time} AS _time")
-    shares = [part / batches for part in range(1, batches)]
-    borders = sorted(set(timed.approxQuantile("_time", shares, 0.001)))
-    for number, (after, until) in enumerate(pairwise([float("-inf"), *borders, float("inf")])):
-        part = timed.where((F.col("_time") > after) & (F.col("_time") <= until)).drop("_time")
-        part.write.parquet(f"{inbox}/part-{number}")
-        arrivals = spark.readStream.schema(part.schema).parquet(f"{inbox}/*")
+    spark, spec = backlog.sparkSession, deployed.spec
+    staged = versions.newest(spark, f"{output}/backlog")
+    if staged is None:
+        time = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ident(order)})"
+        timed = backlog.selectExpr(*map(ident, spec.fields()), f"{time} AS _time")
+        borders = timed.approxQuantile("_time", [part / batches for part in range(1, batches)], 0.001)
+        delivery = bucket("_time", borders) if borders else "0"
+        with versions.publish(spark, f"{output}/backlog") as staged:
+            numbered = timed.selectExpr("* EXCEPT (_time)", f"format_string('%05d', {delivery}) AS part")
+            numbered.write.partitionBy("part").parquet(f"{staged}/rows")
+
+    inbox = f"{output}/inbox"
+    files.make_folder(spark, inbox)
+    reader = spark.readStream.schema(backlog.select(*spec.fields()).schema)
+    arrivals = reader.parquet(inbox, recursiveFileLookup=True)
+    for waiting in files.find(spark, f"{staged}/rows/part=*") or [None]:
+        if waiting:
+            files.move_into(spark, waiting, inbox)
         start_online_training(arrivals, deployed, output).awaitTermination()
     return current_weights(deployed, output)
