@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,10 @@ from clickloom.operators.training import DEFAULT_L2, MAX_PASSES
 from clickloom.plans import configurations, experiment, prepare, preprocess, serve
 from clickloom.plans.report_to_model import report_to_model
 from clickloom.session import build_session
+from clickloom.sources.encoded_sets import ExampleFormat
 from clickloom.sources.exports import load_metrics
 from clickloom.sources.shard_reader import audit_shards, find_shards
+from clickloom.sources.tables import default_catalog, read_configs
 from clickloom.sources.versions import publish
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -44,7 +47,8 @@ def _rewrite(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _resolve(spark: SparkSession, args: argparse.Namespace) -> str:
     """Resolve stored configurations into the positions of their factors."""
-    configs, catalog = spark.read.parquet(args.configs), spark.read.parquet(args.catalog)
+    configs = read_configs(spark, args.configs, args.jdbc_url)
+    catalog = spark.read.parquet(args.catalog) if args.catalog else default_catalog(spark)
     positions = configurations.resolve_feature_positions(configs, catalog, args.ids)
     with publish(spark, args.output) as folder:
         positions.write.parquet(f"{folder}/positions")
@@ -54,7 +58,7 @@ def _resolve(spark: SparkSession, args: argparse.Namespace) -> str:
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> str:
     """Learn vocabularies and encode train and eval logs into shuffled record shards."""
     return preprocess.preprocess_click_logs(
-        spark, args.logs, args.output, args.frequency_threshold, _spec(args)
+        spark, args.logs, args.output, args.frequency_threshold, _spec(args), args.format
     )
 
 
@@ -114,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     job("prepare", _prepare, "reports", "output")
     rewrite = job("rewrite", _rewrite, "logs", "output")
-    resolve = job("resolve", _resolve, "configs", "catalog", "output")
+    resolve = job("resolve", _resolve, "configs", "output")
     encode = job("preprocess", _preprocess, "logs", "output")
     requests = job("requests", _requests, "logs", "output")
     job("audit", _audit, "shards", "output")
@@ -125,10 +129,13 @@ def build_parser() -> argparse.ArgumentParser:
     rewrite.add_argument("--positions", type=_numbers, help="fields to keep, like 0,1,14,15")
     rewrite.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
     resolve.add_argument("--ids", nargs="+", help="only these configurations")
+    resolve.add_argument("--jdbc-url", help="read the configurations from this database's table")
+    resolve.add_argument("--catalog", help="a table of factor kinds other than the report's")
     for command in (encode, requests):
         command.add_argument("--integers", type=_numbers, default="1", help="fields, like 1-13")
         command.add_argument("--categoricals", type=_numbers, default="2-3", help="like 14-39")
     encode.add_argument("--frequency-threshold", type=int, default=DEFAULT_SPEC.frequency_threshold)
+    encode.add_argument("--format", choices=get_args(ExampleFormat), default="tfrecord")
     for command in (train, chain):
         command.add_argument("--l2", type=float, default=DEFAULT_L2)
     train.add_argument("--config-id", help="the configuration to train")

@@ -1,11 +1,11 @@
-"""Swap some columns of a DataFrame for ones that are computed from Arrow batches."""
+"""Passing rows between DataFrames and Arrow."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,3 +30,10 @@ def map_batches(
                 yield pa.record_batch(arrays, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, or none, as a DataFrame. Sent as Arrow, they need no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

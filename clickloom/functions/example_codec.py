@@ -78,6 +78,11 @@ class _Fields(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
+    @classmethod
+    def whole(cls, starts: np.ndarray, ends: np.ndarray) -> _Fields:
+        numbers = np.arange(len(starts))
+        return cls(numbers, numbers, np.zeros_like(numbers), starts, ends)
+
     def where(self, keep: np.ndarray) -> _Fields:
         return self if keep.all() else _Fields(*(column[keep] for column in self))
 
@@ -88,38 +93,60 @@ class _Fields(NamedTuple):
 def decode_examples(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kinds: Mapping[str, int]
 ) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-    """Read the named features from the Example in every byte range.
+    """Read the named features from the Example in each of the ascending byte ranges.
 
     Returns a column per feature, null where it is absent, and two masks: records that are no
     complete Example, and records where a named feature is not exactly one value of its kind.
     """
-    records = np.arange(len(starts))
     malformed = np.zeros(len(starts), bool)
-    mistyped = np.zeros(len(starts), bool)
-
-    examples = _Fields(records, records, records, starts, ends)
-    maps = _children(data, examples, malformed).numbered(1)
+    maps = _children(data, _Fields.whole(starts, ends), malformed).numbered(1)
     entries = _children(data, maps, malformed).numbered(1)
-    members = _children(data, entries, malformed)
-    names, features = members.numbered(1), members.numbered(2)
-    kind_of, start_of, end_of = _single_values(data, features, len(entries.start), malformed)
-
-    columns = []
-    name_lengths = names.end - names.start
-    for name, kind in kinds.items():
-        key = name.encode()
-        alike = np.flatnonzero(name_lengths == len(key))
-        found = alike[read_at(data, names.start[alike], f"S{len(key)}") == key]
-        # The last entry of a name replaces earlier ones.
-        last = np.full(len(starts), -1)
-        np.maximum.at(last, names.record[found], names.parent[found])
-        usable = np.append(kind_of, 0)[last] == kind
-        mistyped |= (last >= 0) & ~usable
-        values = _read_values(data, start_of[last[usable]], end_of[last[usable]], kind)
-        columns.append(values.take(pa.array(np.cumsum(usable) - 1, mask=~usable)))
+
+    # Logs repeat their values, so each distinct map entry is taken apart once.
+    distinct, copy_of = _distinct_entries(data, entries)
+    broken = np.zeros(len(distinct.start), bool)
+    members = _children(data, distinct, broken)
+    kind_of, start_of, end_of = _single_values(data, members.numbered(2), broken)
+    column_of = _column_numbers(data, members.numbered(1), list(kinds), len(broken))
+    malformed[entries.record[broken[copy_of]]] = True
+
+    # The last entry of a name replaces earlier ones; -1 stands for none.
+    last = np.full((len(kinds) + 1) * len(starts), -1)
+    np.maximum.at(last, column_of[copy_of] * len(starts) + entries.record, np.arange(len(copy_of)))
+    chosen = np.append(copy_of, -1)[last].reshape(len(kinds) + 1, len(starts))
+
+    columns, mistyped = [], np.zeros(len(starts), bool)
+    for column, kind in enumerate(kinds.values()):
+        usable = np.flatnonzero((column_of == column) & (kind_of == kind))
+        places = np.full(len(broken) + 1, -1)
+        places[usable] = np.arange(len(usable))
+        places = places[chosen[column]]
+        mistyped |= (chosen[column] >= 0) & (places < 0)
+        values = _read_values(data, start_of[usable], end_of[usable], kind)
+        columns.append(values.take(pa.array(places, mask=places < 0)))
     return columns, malformed, mistyped
 
 
+def _distinct_entries(data: np.ndarray, entries: _Fields) -> tuple[_Fields, np.ndarray]:
+    """One of each group of equal byte ranges, and which of them every range is a copy of."""
+    bounds = np.concatenate([[0], np.column_stack([entries.start, entries.end]).ravel()])
+    ranges = binary_array(data, np.diff(bounds)).take(np.arange(1, len(bounds) - 1, 2))
+    encoded = ranges.dictionary_encode()
+    copy_of = encoded.indices.to_numpy().astype(np.intp)
+    one_each = np.empty(len(encoded.dictionary), np.intp)
+    one_each[copy_of] = np.arange(len(copy_of))
+    return _Fields.whole(entries.start[one_each], entries.end[one_each]), copy_of
+
+
+def _column_numbers(data: np.ndarray, names: _Fields, wanted: list[str], count: int) -> np.ndarray:
+    """Per map entry, where its name stands among the wanted ones, or one past the end."""
+    keys = pa.array([name.encode() for name in wanted], pa.large_binary())
+    found = pc.index_in(_read_values(data, names.start, names.end, BYTES_LIST), keys)
+    numbers = np.full(count, len(wanted))
+    numbers[names.parent] = found.fill_null(len(wanted)).to_numpy()
+    return numbers
+
+
 def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fields:
     """The fields of all messages, in byte order. Step k reads the k-th field of each message."""
     steps = [[np.empty(0, np.int64)] * 4]
@@ -148,9 +175,7 @@ def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fi
     return _Fields(messages.record[columns[0]], *columns)
 
 
-def _single_values(
-    data: np.ndarray, features: _Fields, entry_count: int, malformed: np.ndarray
-) -> np.ndarray:
+def _single_values(data: np.ndarray, features: _Fields, malformed: np.ndarray) -> np.ndarray:
     """Per map entry, the kind, start and end of its only value; kind 0 for none or several."""
     lists = _children(data, features, malformed)
     lists = lists.where((lists.tag & 7 == DELIMITED) & (lists.tag >> 3 <= INT64_LIST))
@@ -169,8 +194,8 @@ def _single_values(
     count = np.where(floats, size // 4, (kind == BYTES_LIST) & packed)
     alone = _read_varints(data, values.start[integers])[1] == values.end[integers]
     count[integers] = np.where(alone, 1, 2)
-    single = (count == 1) & (np.bincount(entry, count, entry_count)[entry] == 1)
-    result = np.zeros((3, entry_count), np.int64)
+    single = (count == 1) & (np.bincount(entry, count)[entry] == 1)
+    result = np.zeros((3, len(malformed)), np.int64)
     result[:, entry[single]] = kind[single], values.start[single], values.end[single]
     return result
 

@@ -97,7 +97,8 @@ class Search:
         self._propose(self._direction(coupling))
 
     def _propose(self, step: np.ndarray) -> None:
-        self.converged = bool(-(self._gradient @ step) <= self._tolerance * max(self.objective, 1.0))
+        expected_gain = -float(self._gradient @ step)
+        self.converged = expected_gain <= self._tolerance * max(self.objective, 1.0)
         reach = max(LONGEST_STEP, np.abs(self.weights).max())
         self.trial = self.weights + step * (reach / max(reach, np.abs(step).max()))
 

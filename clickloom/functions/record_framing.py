@@ -9,6 +9,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ CHECKSUM_OFFSET = 0xA282EAD8
 FRAME_FAULTS = ("ok", "truncated", "bad_checksum")
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
-INFLATE_BYTES = 4 << 20
+INFLATE_BYTES = 1 << 20
+FETCH_BYTES = 64
 
 
 def _crc_table(bits: int) -> np.ndarray:
@@ -44,12 +46,12 @@ _CRC_TABLES = [_crc_table(bits) for bits in (32, 24, 16, 8)]
 def spans(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of a binary array and where each value starts and ends in them.
 
-    The bytes are followed by zeros, so reading a fixed-size head of a short value is safe.
+    The bytes are followed by zeros, so that reading a little past a value's end is safe.
     """
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(32, np.uint8)])
+    data = np.pad(np.frombuffer(content or b"", np.uint8), (0, FETCH_BYTES))
     return data, bounds[:-1], bounds[1:]
 
 
@@ -80,12 +82,15 @@ def checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     order = np.argsort(ends - starts, kind="stable")
     starts, lengths = starts[order], (ends - starts)[order]
     crc = np.full(len(order), 0xFFFFFFFF, "<u4")
-    for done in range(0, int(lengths.max(initial=0)) - 3, 4):
-        live = slice(np.searchsorted(lengths, done + 4), None)
-        word = (crc[live] ^ read_at(data, starts[live] + done, "<u4")).view(np.uint8)
-        crc[live] = 0
-        for byte, table in enumerate(_CRC_TABLES):
-            crc[live] ^= table.take(word[byte::4])
+    front, back = ((high[:, None] ^ low).ravel() for low, high in batched(_CRC_TABLES, 2))
+    longest = int(lengths.max(initial=0))
+    for done in range(0, longest - 3, 4):
+        first = np.searchsorted(lengths, done + 4)
+        if done % FETCH_BYTES == 0:
+            fetched = read_at(data, starts[first:] + done, f"V{FETCH_BYTES}")
+            words = fetched.view("<u4").reshape(len(fetched), -1)
+        word = crc[first:] ^ words[first - len(crc) :, done % FETCH_BYTES // 4]
+        crc[first:] = front.take(word & 0xFFFF) ^ back.take(word >> 16)
     for left in (3, 2, 1):
         live = np.flatnonzero(lengths % 4 >= left)
         byte = data[starts[live] + lengths[live] - left]

@@ -50,7 +50,8 @@ def with_costly_expression(rows: DataFrame, name: str, sql: str) -> DataFrame:
     The optimizer copies a projected expression into every predicate that mentions it, but it
     leaves the output of a generator alone.
     """
-    return rows.selectExpr("*", f"explode(array({sql})) AS {ident(name)}")
+    computed = rows.selectExpr("*", f"{sql} AS _costly")
+    return computed.selectExpr("* EXCEPT (_costly)", f"explode(array(_costly)) AS {ident(name)}")
 
 
 def start_new_method(rows: DataFrame) -> DataFrame:

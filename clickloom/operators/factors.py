@@ -51,7 +51,10 @@ def parse_configs(configs: DataFrame, defaults: Sequence[str] = DEFAULT_FACTORS)
     """
     listed = json_member("config_json", "factors", "array<string>")
     typed = json_member("config_json", "factors", "array<variant>")
-    names = f"coalesce(transform({typed}, entry -> {variant_text('entry')}), listed)"
+    # The entries' types are parsed only if one of them reads like JSON other than a string.
+    in_doubt = r"exists(listed, entry -> entry RLIKE r'^(?:[-0-9\[{]|true$|false$)')"
+    strings = f"transform({typed}, entry -> {variant_text('entry')})"
+    names = f"coalesce(IF({in_doubt}, {strings}, NULL), listed)"
     return with_costly_expression(_one_row_per_id(configs), "listed", listed).selectExpr(
         "config_id",
         """CASE

@@ -65,6 +65,13 @@ def vector_indices(spec: FeatureSpec) -> list[str]:
 
 def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "features") -> DataFrame:
     """Add one MLlib vector per row, of the spec's width, with 1 at every active index."""
+    return assemble_slots(with_slots(encoded, spec), spec, encoded.columns, output)
+
+
+def assemble_slots(
+    slots: DataFrame, spec: FeatureSpec, keep: Sequence[str], output: str = "features"
+) -> DataFrame:
+    """The ``keep`` columns and the vector of rows that have their slots already."""
 
     def sized(sql: str, name: str, **attributes: object) -> Column:
         return F.expr(sql).alias(name, metadata={"ml_attr": attributes})
@@ -74,8 +81,8 @@ def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "feat
     categories, one_hots, parts = (
         [f"_{name}_{step}" for name in spec.features] for step in ("category", "one_hot", "part")
     )
-    slots = with_slots(encoded, spec).select(
-        *encoded.columns,
+    slots = slots.select(
+        *keep,
         *(
             sized(f"coalesce({ident(slot)}, {size})", name, type="nominal", num_vals=size + 1)
             for name, slot, (_, _, size) in zip(categories, spec.slot_columns, spec.blocks)
@@ -83,7 +90,7 @@ def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "feat
     )
     encoder = OneHotEncoder(inputCols=categories, outputCols=one_hots, dropLast=True).fit(slots)
     blocks = encoder.transform(slots).select(
-        *encoded.columns,
+        *keep,
         *(
             sized(ident(one_hot), name, num_attrs=block.size)
             for name, one_hot, block in zip(parts, one_hots, spec.blocks)

@@ -116,7 +116,10 @@ def _fit_within_tasks(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         run_searches({0: search}, lambda trials: {0: loss_sums(block, trials[0])})
         return _weights_table(support, search.weights, patterns["model"][0].as_py())
 
-    return rows.groupBy("model").applyInArrow(fit, f"{WEIGHTS_SCHEMA}, model BIGINT")
+    # Tiny models take time but hardly any bytes, so Spark must not merge their partitions.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    by_model = rows.repartition(tasks, "model").groupBy("model")
+    return by_model.applyInArrow(fit, f"{WEIGHTS_SCHEMA}, model BIGINT")
 
 
 def _fit_across_tasks(rows: DataFrame, spec: FeatureSpec, wave: Sequence[Row]) -> DataFrame:

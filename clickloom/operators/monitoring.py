@@ -28,7 +28,9 @@ def score_with_each(rows: DataFrame, models: Model, export_ids: Sequence[int]) -
 
 def compare_exports(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
     """Each export's metrics on the same rows, ranked from 1 by log loss; ties go to the newer."""
-    counts = score_counts(score_with_each(rows, models, export_ids), models.spec.label, ["export_id"])
+    scored = score_with_each(rows, models, export_ids)
+    counts = score_counts(scored, models.spec.label, ["export_id"])
+    # The window sees one row per export. Losses that differ only by summation order are ties.
     return evaluate_classifier(counts, ["export_id"]).selectExpr(
         "*", "row_number() OVER (ORDER BY bround(log_loss, 12), export_id DESC) AS loss_rank"
     )
@@ -62,7 +64,7 @@ def top_token_contributions(rows: DataFrame, model: Model, top: int = 50) -> Dat
     spec = model.spec
     traffic = tally_tokens(rows, spec.categoricals, {"token_rows": "count(*)"})
     # Spark applies the limit on the rank within every task before it shuffles.
-    rank = "row_number() OVER (PARTITION BY feature, direction ORDER BY abs(contribution) DESC, token)"
+    strongest = "PARTITION BY feature, direction ORDER BY abs(contribution) DESC, token"
     return (
         traffic.join(model.transform.vocabulary, ["feature", "token"])
         .selectExpr("*", f"{id_slot('token_index', spec.id_space)} AS slot")
@@ -74,7 +76,7 @@ def top_token_contributions(rows: DataFrame, model: Model, top: int = 50) -> Dat
         .selectExpr(
             "feature",
             "direction",
-            f"{rank} AS contribution_rank",
+            f"row_number() OVER ({strongest}) AS contribution_rank",
             "token",
             "weight",
             "token_rows",

@@ -39,7 +39,7 @@ def shuffle_rows(
     """
     if shards is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(cores, math.ceil(rows.count() / ROWS_PER_SHARD))
+        shards = max(2 * cores, math.ceil(rows.count() / ROWS_PER_SHARD))
     drawn = rows.selectExpr("*", f"{draw(seed, ident(key))} AS _draw").selectExpr(
         "*", f"{_slice_of_draw(shards)} AS shard"
     )
@@ -57,7 +57,9 @@ def assign_eval_batches(
         totals_before(keys, [], [F.asc(key)], {"place": "1"})
         .where(f"place < {places}")
         .selectExpr(
-            ident(key), f"place DIV {batch_size} AS batch_no", f"place % {batch_size} AS batch_offset"
+            ident(key),
+            f"place DIV {batch_size} AS batch_no",
+            f"place % {batch_size} AS batch_offset",
         )
     )
 
@@ -97,12 +99,12 @@ def assign_train_batches(
     # A slice is part of a long pass, or several short passes.
     slices_per_pass = math.ceil(count / ROWS_PER_SLICE)
     passes_per_slice = max(ROWS_PER_SLICE // count, 1)
-    slice_no = f"epoch DIV {passes_per_slice} * {slices_per_pass} + {_slice_of_draw(slices_per_pass)}"
+    first_slice = f"epoch DIV {passes_per_slice} * {slices_per_pass}"
     chain = (
         spread(examples.select(key))
         .selectExpr("*", f"explode(sequence(0L, {passes - 1}L)) AS epoch")
         .selectExpr("*", f"{draw(seed, 'epoch', ident(key))} AS _draw")
-        .selectExpr("*", f"{slice_no} AS _slice")
+        .selectExpr("*", f"{first_slice} + {_slice_of_draw(slices_per_pass)} AS _slice")
     )
     if count > 4 * places:
         # Only the start of the first pass is needed. Sort just that, once it is seen to suffice.

@@ -81,7 +81,8 @@ def feature_click_rates(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
         .agg(*named({"examples": "count(*)", "positives": f"count_if({label} = 1)"}))
     )
     # A feature has no more rows here than the spec gives it slots.
-    overall = "sum(positives) OVER (PARTITION BY feature) / sum(examples) OVER (PARTITION BY feature)"
+    all_slots = "OVER (PARTITION BY feature)"
+    overall = f"sum(positives) {all_slots} / sum(examples) {all_slots}"
     return name_features(counts, spec.features).selectExpr(
         "*",
         "positives / examples AS click_rate",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.sql import ident, named, with_expressions
@@ -25,10 +25,8 @@ def totals_before(
     makes the result cheap to read many times.
     """
     sliced = rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    seen = Observation()
-    local = _totals_within(sliced, ["_slice", *by], order, amounts)
-    local = checkpoint(local.observe(seen, F.expr("max(_slice) AS last_slice")))
-    if not seen.get["last_slice"]:
+    local = checkpoint(_totals_within(sliced, ["_slice", *by], order, amounts))
+    if local.where("_slice > 0").isEmpty():
         return local.drop("_slice")
     # Only a slice's first group can have begun earlier, so there is at most one row per slice.
     carries = F.broadcast(_carries(local, by, "_slice", amounts))
@@ -69,8 +67,9 @@ def _carries(
     """What a group has added up to before each of its slices but the first."""
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}
     before = {name: ident(name) for name in amounts} | {"_earlier_slices": "1"}
+    per_slice = rows.groupBy(*by, slice_column).agg(*named(sums))
     carries = (
-        _totals_within(rows.groupBy(*by, slice_column).agg(*named(sums)), by, [slice_column], before)
+        _totals_within(per_slice, by, [slice_column], before)
         .where("_earlier_slices > 0")
         .drop("_earlier_slices")
     )
@@ -89,7 +88,7 @@ def _add_carries(
 
     # Spelled out like this, the slice stays the only join key and the rows need no new shuffle.
     same_group = (
-        f"({ident(key)} = {theirs(key)} OR {ident(key)} IS NULL AND {theirs(key)} IS NULL)"
+        f"coalesce({ident(key)} = {theirs(key)}, {ident(key)} IS NULL AND {theirs(key)} IS NULL)"
         for key in by
     )
     match = " AND ".join([f"{ident(slice_column)} = {theirs(slice_column)}", *same_group])

@@ -40,11 +40,11 @@ def bucket_terms(fetched: Mapping[tuple, float], spec: FeatureSpec, group: tuple
     def weight(feature: str, slot: int) -> str:
         return f"CAST('{fetched.get((*group, feature, slot), 0.0)!r}' AS DOUBLE)"
 
-    buckets = range(spec.boundary_count + 1)
-    return [weight(BIAS, 0)] + [
-        f"coalesce({array_of(weight(name, slot) for slot in buckets)}[{ident(slot_column(name))}], 0)"
-        for name in spec.numerics
-    ]
+    terms = [weight(BIAS, 0)]
+    for name in spec.numerics:
+        by_bucket = array_of(weight(name, slot) for slot in range(spec.boundary_count + 1))
+        terms.append(f"coalesce({by_bucket}[{ident(slot_column(name))}], 0)")
+    return terms
 
 
 class Weights:
@@ -101,7 +101,8 @@ class Model:
 
     def only(self, **group: object) -> Model:
         """The model of one group, such as ``only(config_id="popunder")``."""
-        return Model(self.transform.only(**group), select_group(self.weights, group), self.export_id)
+        weights = select_group(self.weights, group)
+        return Model(self.transform.only(**group), weights, group.get("export_id", self.export_id))
 
     def _predict(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         return self._weights.with_logit(with_slots(encoded, self.spec)).selectExpr(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations, takewhile
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from clickloom.functions.numeric import geometric_boundaries
-from clickloom.functions.sql import array_of, ident, literal, named, text_array
+from clickloom.functions.sql import array_of, ident, literal, named
 from clickloom.operators.profiling import with_blank_row
 from clickloom.operators.vocabulary import name_features
 
@@ -58,10 +58,11 @@ def approx_distinct_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     """Per column, the exact ``filled_rows`` and the distinct tokens in train, eval and both."""
 
     def sketches(token: str) -> dict[str, str]:
-        return {"filled_rows": f"count_if({token} <> '')"} | {
-            split: f"hll_sketch_agg(IF(split = '{split}' AND {token} <> '', {token}, NULL), {HLL_BITS})"
-            for split in ("train", "eval")
-        }
+        aggregates = {"filled_rows": f"count_if({token} <> '')"}
+        for split in ("train", "eval"):
+            counted = f"IF(split = '{split}' AND {token} <> '', {token}, NULL)"
+            aggregates[split] = f"hll_sketch_agg({counted}, {HLL_BITS})"
+        return aggregates
 
     estimates = _sketch_each(
         with_blank_row(rows.where("split IN ('train', 'eval')")),
@@ -76,34 +77,6 @@ def approx_distinct_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return name_features(estimates, columns)
 
 
-def approx_cross_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per two columns, the exact ``filled_rows`` with both tokens and their ``distinct_pairs``."""
-    # Each token is hashed once, with its column, so that combining two hashes tells pairs apart.
-    hashes = with_blank_row(rows).selectExpr(
-        *(
-            f"IF({ident(name)} <> '', xxhash64({number}, {ident(name)}), NULL) AS {ident(name)}"
-            for number, name in enumerate(columns)
-        )
-    )
-    pairs = list(combinations(columns, 2))
-    combined = (f"{ident(first)} ^ {ident(second)}" for first, second in pairs)
-    estimates = _sketch_each(
-        hashes,
-        [
-            {"filled_rows": f"count({pair})", "pairs": f"hll_sketch_agg({pair}, {HLL_BITS})"}
-            for pair in combined
-        ],
-        {"filled_rows": "sum(filled_rows)", "distinct_pairs": _distinct_count("pairs")},
-    )
-    firsts, seconds = zip(*pairs)
-    return estimates.selectExpr(
-        f"{text_array(firsts)}[feature_no] AS feature_a",
-        f"{text_array(seconds)}[feature_no] AS feature_b",
-        "filled_rows",
-        "distinct_pairs",
-    )
-
-
 def approx_frequent_tokens(
     rows: DataFrame, columns: Sequence[str], share: float = 0.01
 ) -> DataFrame:

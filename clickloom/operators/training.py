@@ -4,24 +4,27 @@ The objective is the summed log loss plus ``l2 / 2`` times the summed squared no
 Examples that activate the same slots are first collapsed into one counted pattern, which shrinks
 a narrow log by orders of magnitude and does away with hot keys.
 
-MLlib's ``LogisticRegression`` reaches the same optimum, but cannot start from given weights,
-resume after a stop or fit many models in one pass.
+A plain fit is left to MLlib. That cannot start from given weights, resume after a stop or fit many
+models at once, so jobs that need any of this run their own passes over the patterns.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.arrow import map_batches
 from clickloom.functions.logistic import Search
 from clickloom.functions.sql import array_of, ident, literal, named
-from clickloom.operators.features import vector_indices, with_slots
+from clickloom.operators.features import assemble_slots, vector_indices, with_slots
 from clickloom.operators.passes import TrainingBlocks, coordinate_matrix
 from clickloom.operators.scoring import reachable_weights
 from clickloom.spec import BIAS, FeatureSpec
@@ -29,6 +32,8 @@ from clickloom.workspace import checkpoint
 
 DEFAULT_L2 = 60.0
 MAX_PASSES = 500
+PROGRESS_SECONDS = 5
+MLLIB_TOLERANCE = 1e-6
 # The next batch moves the weights again, so an online update need not be precise.
 ONLINE_TOLERANCE = 1e-4
 WEIGHTS_SCHEMA = "feature STRING, slot BIGINT, examples BIGINT, weight DOUBLE"
@@ -58,6 +63,10 @@ def pattern_coordinates(spec: FeatureSpec) -> str:
     return f"{array_of(['0', *shifted])} AS coordinates"
 
 
+def _first_coordinates(spec: FeatureSpec) -> np.ndarray:
+    return np.array([0, *(block.offset + 1 for block in spec.blocks)])
+
+
 @dataclass(frozen=True)
 class Support:
     """The coordinates that a model's examples activate, ascending, and their counts."""
@@ -92,11 +101,18 @@ class Support:
     @property
     def feature_of(self) -> np.ndarray:
         """Each coordinate's feature number, where the bias is 0."""
-        return np.searchsorted(self._offsets, self.coordinates, side="right") - 1
+        return np.searchsorted(_first_coordinates(self.spec), self.coordinates, side="right") - 1
 
     @property
-    def _offsets(self) -> np.ndarray:
-        return np.array([0, *(block.offset + 1 for block in self.spec.blocks)])
+    def slots(self) -> np.ndarray:
+        """Each coordinate's slot within its feature."""
+        return self.coordinates - _first_coordinates(self.spec)[self.feature_of]
+
+    def narrowed(self) -> Support:
+        """The same support under a spec whose id space ends after the last slot in use."""
+        spec = replace(self.spec, id_space=min(self.spec.id_space, int(self.slots.max()) + 1))
+        coordinates = _first_coordinates(spec)[self.feature_of] + self.slots
+        return replace(self, spec=spec, coordinates=coordinates)
 
     def search(self, l2: float, start: np.ndarray | None = None) -> Search:
         """A search from the given weights, or else from the overall click rate."""
@@ -107,11 +123,10 @@ class Support:
 
     def table(self, **columns: np.ndarray) -> pa.Table:
         """Values per coordinate as rows with ``feature``, ``slot`` and ``examples``."""
-        feature_of = self.feature_of
         return pa.table(
             {
-                "feature": pa.array([BIAS, *self.spec.features]).take(feature_of),
-                "slot": self.coordinates - self._offsets[feature_of],
+                "feature": pa.array([BIAS, *self.spec.features]).take(self.feature_of),
+                "slot": self.slots,
                 "examples": self.examples.astype(np.int64),
                 **columns,
             }
@@ -119,8 +134,8 @@ class Support:
 
     def gather(self, weights: DataFrame, *columns: str) -> list[np.ndarray]:
         """Columns of one model's weights table as values per coordinate, 0 where it has none."""
-        features = map(literal, [BIAS, *self.spec.features])
-        offset = " ".join(f"WHEN {name} THEN {at}" for name, at in zip(features, self._offsets))
+        firsts = zip([BIAS, *self.spec.features], _first_coordinates(self.spec))
+        offset = " ".join(f"WHEN {literal(name)} THEN {first}" for name, first in firsts)
         stored = reachable_weights(weights, self.spec).selectExpr(
             f"CASE feature {offset} END + slot", *columns
         )
@@ -165,7 +180,36 @@ def as_dataframe(spark: SparkSession, weights: pa.Table) -> DataFrame:
     return checkpoint(spark.createDataFrame(weights))
 
 
-def train_classifier(
+def train_classifier(patterns: DataFrame, spec: FeatureSpec, l2: float = DEFAULT_L2) -> Fit | None:
+    """Fit counted patterns from scratch with MLlib; None unless both labels occur.
+
+    The patterns are read several times, so checkpoint them first.
+    """
+    support = Support.count(_single_model(patterns, spec), spec).get(0)
+    if support is None or not support.has_both_labels:
+        return None
+    weighted = patterns.selectExpr(
+        "*", "stack(2, 1, positives, 0, examples - positives) AS (label, weight)"
+    ).where("weight > 0")
+    # MLlib's weights are dense, and its metadata on every slot would travel with each task.
+    narrow = support.narrowed()
+    vectors = assemble_slots(weighted, narrow.spec, ["label", "weight"])
+    vectors = checkpoint(vectors.withMetadata("features", {}))
+    # MLlib averages the loss, so the penalty is divided by the number of examples as well.
+    total = int(support.examples[0])
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=l2 / total,
+        standardization=False,
+        maxIter=MAX_PASSES,
+        tol=MLLIB_TOLERANCE,
+    ).fit(vectors)
+    values = np.append(model.intercept, model.coefficients.toArray())[narrow.coordinates]
+    passes, objective = model.summary.totalIterations, model.summary.objectiveHistory[-1] * total
+    return Fit(support, values, objective, passes, converged=passes < MAX_PASSES)
+
+
+def train_in_passes(
     patterns: DataFrame,
     spec: FeatureSpec,
     l2: float = DEFAULT_L2,
@@ -173,25 +217,26 @@ def train_classifier(
     max_passes: int = MAX_PASSES,
     on_progress: Callable[[pa.Table], None] | None = None,
 ) -> Fit | None:
-    """Fit the model to counted patterns; None unless both labels occur.
+    """Reach the same minimum as :func:`train_classifier` in a way that can stop and resume.
 
-    The patterns are read twice, so checkpoint them first. ``start`` is a weights table to begin
-    from. ``on_progress`` receives the weights after every pass that improved them.
+    ``start`` is a weights table to begin from. ``on_progress`` receives the best weights so far
+    after every pass, unless it did a few seconds ago, and always when the passes run out.
     """
     rows = _single_model(patterns, spec)
     support = Support.count(rows, spec).get(0)
     if support is None or not support.has_both_labels:
         return None
     search = support.search(l2, None if start is None else support.gather(start, "weight")[0])
-    passes = 0
+    passes, reported = 0, -math.inf
     with TrainingBlocks(rows, {0: support.coordinates}) as blocks:
         while passes < max_passes and not search.converged:
-            best = search.objective
             search.update(blocks.sum_losses({0: search.trial})[0])
             passes += 1
             _log.info("pass %d: objective %.6f", passes, search.objective)
-            if on_progress and search.objective < best:
+            due = passes == max_passes or time.monotonic() - reported >= PROGRESS_SECONDS
+            if on_progress and due:
                 on_progress(support.table(weight=search.weights))
+                reported = time.monotonic()
     return Fit(support, search.weights, search.objective, passes, search.converged)
 
 

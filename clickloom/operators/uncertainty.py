@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickloom.functions.arrow import small_table
 from clickloom.functions.numeric import softplus
 from clickloom.functions.sql import ident, named
 from clickloom.operators.lookup import attach
@@ -26,6 +27,7 @@ LOGIT_RANGE = 32
 BINS_PER_LOGIT = 128
 RANK_BINS = 1024
 RESAMPLES_PER_TASK = 125
+INTERVALS_SCHEMA = "metric STRING, estimate DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE"
 
 # At most 2 * LOGIT_RANGE * BINS_PER_LOGIT + 1 values.
 _LOGIT_BIN = f"floor(greatest(least(logit, {LOGIT_RANGE}), -{LOGIT_RANGE}) * {BINS_PER_LOGIT})"
@@ -80,9 +82,7 @@ def bootstrap_intervals(
     ranked = rank_scores(counts)
     examples, log_loss, roc_auc = ranked.selectExpr("sum(examples)", LOG_LOSS, ROC_AUC).first()
     if roc_auc is None:
-        return counts.sparkSession.createDataFrame(
-            [], "metric STRING, estimate DOUBLE, lower_bound DOUBLE, upper_bound DOUBLE"
-        )
+        return small_table(counts.sparkSession, [], INTERVALS_SCHEMA)
     # A logit with many rows starts and ends in different rank bins, and so gets a cell of its own.
     cell = {
         "first_bin": f"floor(examples_above / {examples} * {RANK_BINS})",
@@ -102,12 +102,14 @@ def bootstrap_intervals(
         "lower_bound": f"{estimate} + percentile(deviation, {tail}D)",
         "upper_bound": f"{estimate} + percentile(deviation, {1 - tail}D)",
     }
+    tasks = f"explode(sequence(0, {resamples - 1}, {RESAMPLES_PER_TASK})) AS first"
+    deviations = "log_loss DOUBLE, roc_auc DOUBLE"
     return (
         ranked.groupBy(*named(cell))
         .agg(*named(content))
-        .selectExpr(*content, f"explode(sequence(0, {resamples - 1}, {RESAMPLES_PER_TASK})) AS first")
+        .selectExpr(*content, tasks)
         .groupBy("first")
-        .applyInArrow(lambda cells: _resample(cells, resamples, seed), "log_loss DOUBLE, roc_auc DOUBLE")
+        .applyInArrow(lambda cells: _resample(cells, resamples, seed), deviations)
         .unpivot([], ["log_loss", "roc_auc"], "metric", "deviation")
         .where("NOT isnan(deviation)")
         .groupBy("metric")

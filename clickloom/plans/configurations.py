@@ -35,13 +35,11 @@ from clickloom.workspace import checkpoint, materialize
 BY_CONFIG = ("config_id",)
 
 
-def usable_configs(
-    configs: DataFrame, folder: str, ids: Iterable[str] | None = None
-) -> DataFrame:
+def usable_configs(configs: DataFrame, folder: str) -> DataFrame:
     """Parse the configurations, and list the duplicate and invalid ones in the folder."""
-    parsed = checkpoint(parse_configs(select_configs(configs, ids)))
+    parsed = checkpoint(parse_configs(configs))
     write_quarantine(rejected(parsed, "config_id"), folder)
-    return parsed
+    return accepted(parsed)
 
 
 def resolve_feature_positions(

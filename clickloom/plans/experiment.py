@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.sql import ident, with_expressions
 from clickloom.operators.metrics import evaluate_classifier, merge_score_counts
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, count_patterns, train_classifier
+from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, count_patterns, train_in_passes
 from clickloom.operators.vocabulary import Transform
-from clickloom.sources import files
+from clickloom.sources.encoded_sets import read_encoded_sets
 from clickloom.sources.exports import (
     export_model,
     load_model,
@@ -22,7 +22,6 @@ from clickloom.sources.exports import (
     save_training_state,
 )
 from clickloom.sources.quarantine import accepted, rejected, write_quarantine
-from clickloom.sources.shard_reader import find_labeled_shards, read_examples
 from clickloom.sources.transforms import load_transform
 from clickloom.sources.versions import publish, resolve
 from clickloom.spec import FeatureSpec
@@ -55,12 +54,12 @@ def train_and_export(
 ) -> Outcome:
     """Fit the ``train`` split of encoded rows, measure the ``eval`` split and publish the model.
 
-    The weights are saved after every pass. Saved state takes precedence over the ``start`` model.
+    The weights are saved as training goes. Saved state takes precedence over the ``start`` model.
     """
     spark, spec = encoded.sparkSession, transform.spec
     held_out = encoded.where(f"split = 'eval' AND {ident(spec.label)} IN (0, 1)")
     patterns = materialize(count_patterns(encoded, spec, ["split"]))
-    fit = train_classifier(
+    fit = train_in_passes(
         patterns.where("split = 'train'"),
         spec,
         l2,
@@ -125,17 +124,15 @@ def run_experiment(
     transform = transform or load_transform(spark, folder)
     if config_id is not None:
         transform = transform.only(config_id=config_id)
-        folder = f"{folder}/{files.group_folder('config_id', config_id)}"
     if transform.by:
         raise ValueError("each configuration has its own ids, so choose one with config_id")
     if crosses is not None:
         transform = replace(transform, spec=replace(transform.spec, crosses=crosses))
 
-    shards = find_labeled_shards(spark, folder).select("shard_id", "split", "content")
-    status = f"IF(status = 'ok' AND {ident(transform.spec.label)} NOT IN (0, 1), 'bad_label', status)"
-    records = materialize(
-        with_expressions(read_examples(shards, transform.spec.encoded_schema()), {"status": status})
-    )
+    spec = transform.spec
+    status = f"IF(status = 'ok' AND {ident(spec.label)} NOT IN (0, 1), 'bad_label', status)"
+    records = read_encoded_sets(spark, folder, spec.encoded_schema(), config_id)
+    records = with_expressions(records, {"status": status})
     with publish(spark, f"{model_dir}/rejects") as rejects:
         write_quarantine(rejected(records, "shard_id", "record_no"), rejects)
     return train_and_export(accepted(records), transform, model_dir, l2, max_passes=max_passes)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from clickloom.sources.click_logs import (
     read_log_folders,
     write_lines,
 )
+from clickloom.sources.encoded_sets import ExampleFormat, write_parquet_sets
 from clickloom.sources.quarantine import accepted, rejected, require_accepted, write_quarantine
 from clickloom.sources.requests import encode_requests
 from clickloom.sources.shard_reader import find_shards, read_examples, read_shard_schema
@@ -41,19 +43,24 @@ def preprocess_click_logs(
     output_root: str,
     frequency_threshold: int | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
+    example_format: ExampleFormat = "tfrecord",
     seed: int = DEFAULT_SEED,
 ) -> str:
     """Parse every configuration's logs, learn its vocabularies on train, and encode both splits.
 
-    The examples are written shuffled, with the fitted transform. Returns the published folder.
+    The examples are written together with the fitted transform. Returns the published folder.
     """
     if frequency_threshold is not None:
         spec = replace(spec, frequency_threshold=frequency_threshold)
-    # Numbered straight off the files, a line gets the same id from a task that is run again.
+    # Numbered straight off the files, a line gets the same draw from a task that is run again.
     lines = read_log_folders(spark, input_root, [TRAIN_LOG, EVAL_LOG]).selectExpr(
-        "monotonically_increasing_id() AS line_id", "config_id", f"{SPLIT_OF_FILE} AS split", "line"
+        f"{draw(seed, 'monotonically_increasing_id()')} AS draw",
+        "config_id",
+        f"{SPLIT_OF_FILE} AS split",
+        "line",
     )
-    return _preprocess(parse_log_lines(lines, spec), spec, output_root, seed, "line_id", "config_id")
+    parsed = parse_log_lines(lines, spec)
+    return _preprocess(parsed, spec, output_root, example_format, partition_by="config_id")
 
 
 def preprocess_text_table(
@@ -61,38 +68,47 @@ def preprocess_text_table(
     spec: FeatureSpec,
     output_root: str,
     key: str = "example_id",
+    example_format: ExampleFormat = "tfrecord",
     seed: int = DEFAULT_SEED,
 ) -> str:
     """:func:`preprocess_click_logs` for one log that is already a table of text fields.
 
     The rows also have a ``split`` and a unique key, which is stored in each record.
     """
-    texts = rows.where("split IN ('train', 'eval')").select(key, "split", *spec.fields())
-    return _preprocess(parse_text_fields(texts, spec), spec, output_root, seed, key, keep=[key])
+    texts = rows.where("split IN ('train', 'eval')").selectExpr(
+        f"{draw(seed, ident(key))} AS draw", *map(ident, [key, "split", *spec.fields()])
+    )
+    parsed = parse_text_fields(texts, spec)
+    return _preprocess(parsed, spec, output_root, example_format, keep=[key])
 
 
 def _preprocess(
     parsed: DataFrame,
     spec: FeatureSpec,
     output_root: str,
-    seed: int,
-    key: str,
+    example_format: ExampleFormat,
     partition_by: str | None = None,
     keep: Sequence[str] = (),
 ) -> str:
-    by = [partition_by] if partition_by else []
+    if example_format not in get_args(ExampleFormat):
+        raise ValueError(f"example_format must be one of {get_args(ExampleFormat)}")
+    by, columns = [partition_by] if partition_by else [], [*keep, *spec.encoded_schema().names]
     with cached(parsed) as rows, publish(parsed.sparkSession, output_root) as folder:
         write_quarantine(rejected(rows, *by, *keep, "split", "rejected_text"), folder)
         transform = Transform.fit(accepted(rows).where("split = 'train'"), spec, by)
         save_transform(transform, folder)
-        write_examples(
-            transform.encode(accepted(rows)),
-            folder,
-            [*keep, *spec.encoded_schema().names],
-            partition_by=partition_by,
-            shuffle_by=draw(seed, ident(key)),
-            group_files=schema_files(spec),
-        )
+        encoded = transform.encode(accepted(rows))
+        if example_format == "parquet":
+            write_parquet_sets(encoded.select(*by, "split", *columns), folder)
+        else:
+            write_examples(
+                encoded,
+                folder,
+                columns,
+                partition_by=partition_by,
+                shuffle_by="draw",
+                group_files=schema_files(spec),
+            )
     return folder
 
 

@@ -1,9 +1,10 @@
-"""The whole chain in one run: ad report, click logs, record shards, model, held-out scores."""
+"""The whole chain in one run: ad report, click logs, encoded sets, model, held-out scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clickloom.functions.arrow import small_table
 from clickloom.functions.sql import literal, named, with_expressions
 from clickloom.operators.conversions import labeled_examples
 from clickloom.operators.parsing import parse_log_lines
@@ -47,10 +48,11 @@ def report_to_model(
         with publish(spark, logs) as folder:
             write_log_folders(as_log_lines(examples, spec.fields()), folder, gather=False)
     if not newest(spark, features):
-        preprocess_click_logs(spark, logs, features, frequency_threshold)
+        preprocess_click_logs(spark, logs, features, frequency_threshold, example_format="parquet")
     if not kept_exports(spark, model_dir):
-        if run_experiment(spark, features, model_dir, POOLED, l2=l2).model is None:
-            return spark.createDataFrame([], SCORES_SCHEMA)
+        outcome = run_experiment(spark, features, model_dir, POOLED, l2=l2)
+        if outcome.model is None:
+            return small_table(spark, [], SCORES_SCHEMA)
 
     fields = spec.fields(labeled=False)
     held_out = (

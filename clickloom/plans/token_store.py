@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.arrow import small_table
 from clickloom.functions.sql import named
 from clickloom.operators.vocabulary import rank_tokens, tally_tokens
 from clickloom.sources import files
@@ -65,7 +66,7 @@ class TokenStore:
 
     def _counts_in(self, folder: str | None) -> DataFrame:
         if folder is None:
-            return self._spark.createDataFrame([], COUNTS_SCHEMA)
+            return small_table(self._spark, [], COUNTS_SCHEMA)
         return self._spark.read.schema(COUNTS_SCHEMA).parquet(f"{folder}/counts")
 
     def _deliveries_in(self, folder: str | None) -> list[str]:

@@ -26,7 +26,8 @@ def l2_regularization_path(
     transform = Transform.fit(labeled.where("split = 'train'"), spec)
     candidates = array_of(f"{float(strength)!r}D" for strength in set(strengths))
     patterns = count_patterns(transform.encode(labeled), spec, ["split"])
-    fit = train_per_group(patterns.selectExpr("*", f"explode({candidates}) AS l2"), spec, ["l2"], "l2")
+    variants = patterns.selectExpr("*", f"explode({candidates}) AS l2")
+    fit = train_per_group(variants, spec, ["l2"], l2="l2")
     summary = checkpoint(fit.summary)
     best = summary.where("eval_log_loss IS NOT NULL").orderBy("eval_log_loss", "l2").first()
     if best:
@@ -91,7 +92,10 @@ def backtest_weekly_retraining(
         return f"date_sub(to_date({timestamp}), weekday(to_date({timestamp})))"
 
     delivered, logged = monday("delivered_at"), monday("logged_at")
-    weeks = {"delivered_week": delivered, "test_week": f"IF({logged} <= {delivered}, {logged}, NULL)"}
+    weeks = {
+        "delivered_week": delivered,
+        "test_week": f"IF({logged} <= {delivered}, {logged}, NULL)",
+    }
     # History is read once per later week, so equal rows are merged first.
     history = checkpoint(
         rows.where(f"{ident(spec.label)} IN (0, 1)")
@@ -99,10 +103,10 @@ def backtest_weekly_retraining(
         .agg(F.count("*").alias("copies"))
     )
     (test_weeks,) = history.selectExpr("collect_set(unix_date(test_week))").first()
-    mondays = f"CAST({array_of(f'date_from_unix_date({day})' for day in test_weeks)} AS ARRAY<DATE>)"
-    train = history.selectExpr("*", "'train' AS split", f"explode({mondays}) AS week_start").where(
-        "delivered_week < week_start"
-    )
+    mondays = array_of(f"date_from_unix_date({day})" for day in test_weeks)
+    train = history.selectExpr(
+        "*", "'train' AS split", f"explode(CAST({mondays} AS ARRAY<DATE>)) AS week_start"
+    ).where("delivered_week < week_start")
     test = history.where("test_week IS NOT NULL").selectExpr(
         "*", "'eval' AS split", "test_week AS week_start"
     )

@@ -136,7 +136,8 @@ def configured_click_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         *_tables(spark, data_dir, "ad_report", "feature_configs", "factor_catalog"),
         scratch_folder(spark, "configured-logs"),
     )
-    return read_log_folders(spark, logs).selectExpr("config_id", f"{SPLIT_OF_FILE} AS split", "line")
+    lines = read_log_folders(spark, logs)
+    return lines.selectExpr("config_id", f"{SPLIT_OF_FILE} AS split", "line")
 
 
 _PRINTED_FIELD = " ".join(f"WHEN '{name}' THEN {sql.printed(name)}" for name in REPORT_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.sql import named
 from clickloom.functions.text import parse_integer
-from clickloom.operators import sketches
+from clickloom.operators import cross_sizes, sketches
 from clickloom.operators.metrics import score_counts
 from clickloom.operators.monitoring import score_with_each
 from clickloom.operators.uncertainty import approx_auc, bootstrap_intervals
@@ -41,7 +41,7 @@ def approx_integer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cross_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many token pairs every two-way cross would hash, and how full its buckets would be."""
-    sizes = sketches.approx_cross_sizes(_wide_train(spark, data_dir), WIDE_SPEC.categoricals)
+    sizes = cross_sizes.approx_cross_sizes(_wide_train(spark, data_dir), WIDE_SPEC.categoricals)
     return sizes.selectExpr(
         "CAST(substring_index(feature_a, '_', -1) AS INT) AS feature_a",
         "CAST(substring_index(feature_b, '_', -1) AS INT) AS feature_b",

@@ -85,7 +85,8 @@ FROM {sql.ranked(sql.tokens(_HELD_OUT_SCORES), "feature, token")} GROUP BY featu
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and precision-recall curve on the held-out rows."""
-    return metrics.threshold_curve(metrics.score_counts(held_out_scores(spark, data_dir), "clicked"))
+    counts = metrics.score_counts(held_out_scores(spark, data_dir), "clicked")
+    return metrics.threshold_curve(counts)
 
 
 CURVE_POINTS_SQL = f"""
@@ -132,7 +133,8 @@ def export_score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.score_shift(rows, stored_models(spark, data_dir), old_id, new_id, ["geo"])
 
 
-_PREVIOUS_EXPORT = "(SELECT DISTINCT export_id FROM export_weights ORDER BY 1 DESC LIMIT 1 OFFSET 1)"
+_PREVIOUS_EXPORT = """(SELECT DISTINCT export_id FROM export_weights
+    ORDER BY export_id DESC LIMIT 1 OFFSET 1)"""
 
 SCORE_SHIFT_SQL = f"""
 SELECT coalesce(n.categorical_feature_3, '') AS geo, count(*) AS examples,

@@ -70,7 +70,8 @@ WITH traffic AS (
     GROUP BY ALL
 ), folded AS (
     SELECT feature, token, token_index,
-        CASE WHEN token_index >= 0 THEN token_index % 10000 END AS slot, coalesce(n, 0) AS token_rows
+        CASE WHEN token_index >= 0 THEN token_index % 10000 END AS slot,
+        coalesce(n, 0) AS token_rows
     FROM {sql.DEPLOYED_VOCABULARY} LEFT JOIN traffic USING (feature, token)
 )
 SELECT folded.*, slot_tokens, slot_rows FROM folded LEFT JOIN (

@@ -109,7 +109,7 @@ NARROW_LOGS_SQL = f"SELECT split, {_NARROW_LINE} AS line FROM wide_log"
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled and unlabelled rows with defaults filled; rows that lack their label are set aside."""
+    """Labelled and unlabelled rows with defaults filled; those lacking a label are set aside."""
     labeled = parsing.conform_schema(read_table(spark, data_dir, "click_log"), DEFAULT_SPEC)
     unlabeled = parsing.conform_schema(
         read_table(spark, data_dir, "predict_log"), DEFAULT_SPEC, labeled=False

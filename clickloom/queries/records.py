@@ -70,7 +70,8 @@ def export_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the unlabelled logs into shards and request lines; returns the lines, decoded again."""
     logs = _restore_log_files(spark, data_dir, [TEST_LOG])
     output = preprocess.export_prediction_requests(spark, logs, scratch_folder(spark, "requests"))
-    return decode_requests(preprocess.read_request_lines(spark, output), DEFAULT_SPEC).drop("status")
+    lines = preprocess.read_request_lines(spark, output)
+    return decode_requests(lines, DEFAULT_SPEC).drop("status")
 
 
 def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:

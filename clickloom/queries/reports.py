@@ -35,7 +35,8 @@ def _report_rows_sql(integers: Sequence[str], texts: Sequence[str], required: Se
     SELECT file_id, line_no, config_id, split,
         {", ".join(f"{sql.integer(field(name))} AS {name}" for name in integers)},
         {", ".join(f"{field(name)} AS {name}" for name in texts)}
-    FROM split_lines JOIN (SELECT file_id, f AS names FROM split_lines WHERE line_no = 0) USING (file_id)
+    FROM split_lines
+    JOIN (SELECT file_id, f AS names FROM split_lines WHERE line_no = 0) USING (file_id)
     WHERE line_no <> 0 AND list_has_all(names, {list(required)}) AND len(f) = len(names)
         AND {" AND ".join(sound)}"""
 

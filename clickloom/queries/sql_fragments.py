@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from clickloom.spec import DEFAULT_SPEC, WIDE_SPEC
 
+NEWEST_EXPORT = "(SELECT max(export_id) AS export_id FROM export_weights)"
+
 
 def integer(text: str) -> str:
     """The 64-bit value of signed digits, else null."""
@@ -62,7 +64,7 @@ def encoded(
     return f"(SELECT r.*, {ids} FROM {rows} r {joins})"
 
 
-def scored(rows: str, exports: str = "(SELECT max(export_id) AS export_id FROM export_weights)") -> str:
+def scored(rows: str, exports: str = NEWEST_EXPORT) -> str:
     """The rows once per export, with its ``export_id``, ``logit`` and ``probability``."""
     slots = {"bias": "0", "int_feature_1": bucket("int_feature_1")} | {
         name: f"CASE WHEN {name}_id >= 0 THEN {name}_id % 10000 END"
@@ -75,7 +77,8 @@ def scored(rows: str, exports: str = "(SELECT max(export_id) AS export_id FROM e
     )
     ids = encoded(f"(FROM {rows}, {exports})", "export_vocabulary", by="export_id")
     logit = " + ".join(f"coalesce(w_{name}.weight, 0)" for name in slots)
-    return f"(SELECT e.*, {logit} AS logit, 1 / (1 + exp(-logit)) AS probability FROM {ids} e {joins})"
+    return f"""(SELECT e.*, {logit} AS logit, 1 / (1 + exp(-logit)) AS probability
+        FROM {ids} e {joins})"""
 
 
 def ranked(scored_rows: str, by: str = "1") -> str:
@@ -86,8 +89,8 @@ def ranked(scored_rows: str, by: str = "1") -> str:
 
 def expanded(rows: str) -> str:
     """Report rows with n > 1 conversions as n + 1 rows of one conversion."""
-    return f"""(SELECT * REPLACE (CASE WHEN conversions > 1 THEN 1 ELSE conversions END AS conversions),
-        unnest(range(CASE WHEN conversions > 1 THEN conversions + 1 ELSE 1 END)) AS copy_no
+    return f"""(SELECT * REPLACE (if(conversions > 1, 1, conversions) AS conversions),
+        unnest(range(if(conversions > 1, conversions + 1, 1))) AS copy_no
         FROM {rows})"""
 
 
@@ -99,16 +102,18 @@ ROC_AUC = """(sum(midrank * clicked) - sum(clicked) * (sum(clicked) + 1) / 2)
 TRAIN_ROWS = "(FROM click_log WHERE split = 'train' AND clicked IS NOT NULL)"
 HELD_OUT_ROWS = "(FROM click_log WHERE split = 'eval' AND clicked IN (0, 1))"
 TRAIN_VOCABULARY = vocabulary(tokens(TRAIN_ROWS))
-DEPLOYED_VOCABULARY = """(SELECT feature, token, token_index FROM export_vocabulary
-    WHERE export_id = (SELECT max(export_id) FROM export_weights))"""
+DEPLOYED_VOCABULARY = f"""(SELECT feature, token, token_index FROM export_vocabulary
+    WHERE export_id = {NEWEST_EXPORT})"""
 
-SOUND_WIDE_ROWS = f"""(FROM wide_log WHERE {integer("clicked")} IS NOT NULL AND {
-    " AND ".join(f"(coalesce({n}, '') = '' OR {integer(n)} IS NOT NULL)" for n in WIDE_SPEC.integers)
-})"""
+_SOUND_COUNTS = " AND ".join(
+    f"(coalesce({name}, '') = '' OR {integer(name)} IS NOT NULL)" for name in WIDE_SPEC.integers
+)
+SOUND_WIDE_ROWS = f"(FROM wide_log WHERE {integer('clicked')} IS NOT NULL AND {_SOUND_COUNTS})"
 
 PARSED_LOG_LINES = f"""(
     WITH split_lines AS (
-        SELECT *, (file_name <> 'test.tsv')::INT AS shift, {fields("line", "\t")} AS f FROM log_lines
+        SELECT *, (file_name <> 'test.tsv')::INT AS shift, {fields("line", "\t")} AS f
+        FROM log_lines
     ), judged AS (
         SELECT *, CASE
             WHEN f IS NULL OR len(f) <> 3 + shift THEN 'bad_fields'

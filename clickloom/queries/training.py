@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickloom.functions.arrow import small_table
 from clickloom.operators import training
 from clickloom.operators.factors import FACTOR_KINDS
 from clickloom.operators.features import with_slots
@@ -25,7 +26,7 @@ FREQUENCY_THRESHOLDS = (1, 10, 100, 1000)
 
 def _held_out_predictions(outcome: experiment.Outcome, schema: str) -> DataFrame:
     if outcome.model is None:
-        return outcome.held_out.sparkSession.createDataFrame([], schema)
+        return small_table(outcome.held_out.sparkSession, [], schema)
     return outcome.model.score_encoded(outcome.held_out).select(*StructType.fromDDL(schema).names)
 
 
@@ -34,7 +35,7 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, _ = fit_transform(labeled_split(spark, data_dir, "train"), DEFAULT_SPEC)
     patterns = checkpoint(training.count_patterns(encoded, DEFAULT_SPEC))
     fit = training.train_classifier(patterns, DEFAULT_SPEC)
-    return fit.weights(spark) if fit else spark.createDataFrame([], training.WEIGHTS_SCHEMA)
+    return fit.weights(spark) if fit else small_table(spark, [], training.WEIGHTS_SCHEMA)
 
 
 def train_with_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,8 @@ def train_with_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "click_log").where("split IN ('train', 'eval')")
     model = experiment.train_on_log(rows, spec, scratch_folder(spark, "crossed-model")).model
     if model is None:
-        return spark.createDataFrame(
-            [], "example_id BIGINT, split STRING, clicked BIGINT, cross_bucket BIGINT, probability DOUBLE"
-        )
+        example = "example_id BIGINT, split STRING, clicked BIGINT"
+        return small_table(spark, [], f"{example}, cross_bucket BIGINT, probability DOUBLE")
     scored = model.score_encoded(model.transform.encode(rows.where("clicked IN (0, 1)")))
     cross = slot_column(cross_name(ZONE_BY_COUNTRY))
     return with_slots(scored, spec).selectExpr(
@@ -81,9 +81,8 @@ def continue_training(spark: SparkSession, data_dir: str, first_passes: int = 2)
     outcome = experiment.continue_training(rows, deployed, model_dir, max_passes=first_passes)
     if outcome.status == "paused":
         outcome = experiment.continue_training(rows, deployed, model_dir)
-    weights = (
-        outcome.model.weights if outcome.model else spark.createDataFrame([], training.WEIGHTS_SCHEMA)
-    )
+    model = outcome.model
+    weights = model.weights if model else small_table(spark, [], training.WEIGHTS_SCHEMA)
     start = deployed.weights.withColumnRenamed("weight", "start_weight")
     return weights.join(start, ["feature", "slot"], "left").selectExpr(
         "feature", "slot", "examples", "coalesce(start_weight, 0) AS start_weight", "weight"

@@ -53,7 +53,8 @@ VOCABULARY_SQL = f"FROM {sql.TRAIN_VOCABULARY}"
 
 def save_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a freshly fitted transform, and encode the rows to be scored with the reloaded one."""
-    encoded = _saved_and_reloaded(spark, data_dir).encode(read_table(spark, data_dir, "predict_log"))
+    transform = _saved_and_reloaded(spark, data_dir)
+    encoded = transform.encode(read_table(spark, data_dir, "predict_log"))
     return encoded.select("example_id", *DEFAULT_SPEC.encoded_schema(labeled=False).names)
 
 
@@ -130,7 +131,8 @@ SELECT feature, token, deployed.token_index AS old_index, fresh.token_index AS n
     coalesce(n, 0) AS train_count,
     CASE WHEN old_index IS NULL THEN 'added' WHEN new_index IS NULL THEN 'dropped'
         WHEN old_index = new_index THEN 'kept' ELSE 'moved' END AS change_kind
-FROM {sql.DEPLOYED_VOCABULARY} deployed FULL JOIN {sql.TRAIN_VOCABULARY} fresh USING (feature, token)
+FROM {sql.DEPLOYED_VOCABULARY} deployed
+FULL JOIN {sql.TRAIN_VOCABULARY} fresh USING (feature, token)
 LEFT JOIN (SELECT feature, token, count(*) AS n FROM {sql.tokens(sql.TRAIN_ROWS)} GROUP BY ALL)
     USING (feature, token)"""
 
@@ -147,7 +149,8 @@ WITH counts AS (
     FROM {sql.tokens(sql.SOUND_WIDE_ROWS, WIDE_SPEC.categoricals)} GROUP BY feature, token
 ), judged AS (
     SELECT *, coalesce(token <> '' AND train >= threshold, false) AS known
-    FROM (SELECT unnest({list(WIDE_SPEC.categoricals)}) AS feature) LEFT JOIN counts USING (feature),
+    FROM (SELECT unnest({list(WIDE_SPEC.categoricals)}) AS feature)
+        LEFT JOIN counts USING (feature),
         (SELECT unnest({list(SWEPT_THRESHOLDS)}) AS threshold)
 )
 SELECT feature, threshold, count(*) FILTER (known) AS vocabulary_size,

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Whole jobs have more than the hundred generated classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Running token counts outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,7 +10,7 @@ from clickloom.operators.lookup import attach
 from clickloom.operators.reports import parse_reports
 from clickloom.sources.files import decoded_path
 from clickloom.sources.tables import REPORT_COUNTERS, REPORT_DIMENSIONS, SCHEMAS, is_table
-from clickloom.workspace import checkpoint
+from clickloom.workspace import checkpoint, materialize
 
 # A report is held out if its name, before the extensions, ends in one of these words.
 HELD_OUT_NAME_PATTERN = r"(?:^|[_-])(?:eval|test)(?:\.|$)"
@@ -27,12 +27,15 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(SCHEMAS["report_lines"]).parquet(path)
 
     # Large files are read in splits. Within a split the row ids are consecutive, so a line's
-    # number follows from its id and the line counts of the file's earlier splits.
-    lines = spark.read.text(f"{path}/*/*").selectExpr(
-        "_metadata.file_path AS url",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line",
+    # number follows from its id and the line counts of the file's earlier splits. The ids are
+    # stored, because a second scan is split differently if executors have come or gone.
+    lines = materialize(
+        spark.read.text(f"{path}/*/*").selectExpr(
+            "_metadata.file_path AS url",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS row_id",
+            "value AS line",
+        )
     )
     name = decoded_path("element_at(split(url, '/'), -1)")
     splits = (

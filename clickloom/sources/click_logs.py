@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.arrow import small_table
 from clickloom.functions.sql import ident, literal, named, with_costly_expression, with_expressions
 from clickloom.functions.text import TAB, join_line, split_line, split_records
 from clickloom.operators.parsing import parse_log_lines
@@ -71,7 +72,7 @@ def read_lines(
     text = spark.read.schema(schema).text(paths, wholetext=multi_line, lineSep="\n")
     if partition_by and not files.find(spark, f"{paths[0]}/{partition_by[0]}=*"):
         # Without any folder, Spark cannot tell that the other columns are partitions.
-        text = spark.createDataFrame([], f"{schema}, _metadata STRUCT<file_path: STRING>")
+        text = small_table(spark, [], f"{schema}, _metadata STRUCT<file_path: STRING>")
     # An empty partition value is read back as null.
     partitions = [f"coalesce({ident(name)}, '') AS {ident(name)}" for name in partition_by]
     line = f"explode({split_records('value')})" if multi_line else "value"
@@ -119,7 +120,9 @@ def write_log_folders(lines: DataFrame, folder: str, gather: bool = True) -> Non
     task; Spark splits the large ones again. Turn it off when there are only a few logs.
     """
     keys = ("config_id", "file_name")
-    write_lines(lines.hint("rebalance", *keys) if gather else lines, f"{folder}/{LOGS_FOLDER}", keys)
+    if gather:
+        lines = lines.hint("rebalance", *keys)
+    write_lines(lines, f"{folder}/{LOGS_FOLDER}", keys)
 
 
 def read_log_folders(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,8 +71,7 @@ def load_model(spark: SparkSession, model_dir: str, export_id: int | None = None
     if files.exists(spark, table_path(model_dir, "export_weights")):
         if export_id is None:
             export_id = next(iter(newest_export_ids(spark, model_dir, 1)), None)
-        model = stored_models(spark, model_dir).only(export_id=export_id)
-        return Model(model.transform, model.weights, export_id)
+        return stored_models(spark, model_dir).only(export_id=export_id)
     export_id, bundle = _find_bundle(spark, model_dir, export_id)
     schema = files.read_schema(spark, f"{bundle}/weights_schema.json")
     weights = spark.read.schema(schema).parquet(f"{bundle}/weights")

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.arrow import map_batches
 from clickloom.functions.example_codec import decode_examples
 from clickloom.functions.record_framing import spans
-from clickloom.functions.sql import ident, with_costly_expression, with_expressions
+from clickloom.functions.sql import ident, literal, with_costly_expression, with_expressions
 from clickloom.functions.text import from_base64, json_member, to_base64, variant_text
 from clickloom.sources.shard_reader import feature_kinds, restore_types, stored_columns
 from clickloom.sources.shard_writer import encode_batch
 from clickloom.sources.tables import SCHEMAS, is_table
 from clickloom.sources.versions import resolve
 from clickloom.spec import FeatureSpec
-from clickloom.workspace import materialize
+from clickloom.workspace import materialize, spread
+
+# Bodies in exactly the form that is written here need no JSON parser.
+USUAL_BODY_PATTERN = r'\A\{"b64": "[A-Za-z0-9+/=]*+"\}\z'
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +29,8 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     Lines of text files are given ids that rise in the order in which they are read.
     """
     if is_table(path):
-        return spark.read.schema(SCHEMAS["prediction_requests"]).parquet(path).drop("sent_at")
+        requests = spark.read.schema(SCHEMAS["prediction_requests"]).parquet(path)
+        return spread(requests.select("request_id", "body"))
     lines = spark.read.text(
         resolve(spark, path), recursiveFileLookup=True, pathGlobFilter="*.{txt,json,jsonl}"
     )
@@ -54,8 +58,10 @@ def decode_requests(requests: DataFrame, spec: FeatureSpec) -> DataFrame:
     """
     schema = spec.raw_schema(labeled=False)
     kinds = feature_kinds(schema)
-    opened = with_costly_expression(requests, "_member", json_member("body", "b64", "variant"))
-    opened = with_costly_expression(opened, "_text", variant_text("_member")).selectExpr(
+    usual = f"""IF(body RLIKE {literal(USUAL_BODY_PATTERN)}, split_part(body, '"', 4), NULL)"""
+    member = json_member("body", "b64", "variant")
+    text = f"coalesce({usual}, transform(array({member}), value -> {variant_text('value')})[0])"
+    opened = with_costly_expression(requests, "_text", text).selectExpr(
         *map(ident, requests.columns),
         "_text IS NULL AS _bad_json",
         f"{from_base64('_text')} AS _example",

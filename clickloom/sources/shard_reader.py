@@ -39,7 +39,7 @@ STATUSES = (*FRAME_FAULTS, "bad_gzip", "bad_example")
 STORED_TYPES = {BYTES_LIST: "BINARY", FLOAT_LIST: "FLOAT", INT64_LIST: "BIGINT"}
 
 # Small shards are verified together, in runs of about this many uncompressed bytes.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 POOL_BYTES = 256 << 10
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
@@ -27,7 +28,7 @@ from pyspark.sql.types import (
 
 from clickloom.functions.example_codec import encode_examples
 from clickloom.functions.record_framing import GZIP_WINDOW, frame_payloads
-from clickloom.functions.sql import ident
+from clickloom.functions.sql import ident, named
 from clickloom.sources import files
 from clickloom.workspace import checkpoint
 
@@ -82,50 +83,54 @@ def write_examples(
     name afterwards, so failed and speculative attempts add nothing.
     """
     spark = rows.sparkSession
+    files.write_text(spark, f"{folder}/{SCHEMA_FILE}", _storable_schema(rows, columns).json())
+    location = files.qualify(spark, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_drafts(_framed_runs(batches, columns, shard_bytes), location, partition_by)
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _finish_files(batches, location, group_files or {})
+
+    drafts = _in_file_order(rows, columns, prefix, partition_by, shuffle_by).mapInArrow(
+        write, "subfolder STRING, prefix STRING, draft STRING, records BIGINT"
+    )
+    renames = _number_drafts(checkpoint(drafts)).repartition(spark.sparkContext.defaultParallelism)
+    return checkpoint(renames.mapInArrow(finish, "path STRING, records BIGINT"))
+
+
+def _storable_schema(rows: DataFrame, columns: Sequence[str]) -> StructType:
     schema = StructType([rows.schema[column] for column in columns])
     for field in schema:
         if not isinstance(field.dataType, _STORABLE):
             raise TypeError(f"cannot store {field.name} of type {field.dataType.simpleString()}")
-    files.write_text(spark, f"{folder}/{SCHEMA_FILE}", schema.json())
+    return schema
 
+
+def _in_file_order(
+    rows: DataFrame,
+    columns: Sequence[str],
+    prefix: str,
+    partition_by: str | None,
+    shuffle_by: str | None,
+) -> DataFrame:
+    """Add ``_group`` and ``_prefix`` and sort by them, so a task has one file open at a time."""
     group = f"coalesce(CAST({ident(partition_by)} AS STRING), '')" if partition_by else "''"
-    keyed = rows.selectExpr(
-        *map(ident, columns),
-        f"{group} AS _group",
-        f"{prefix} AS _prefix",
-        *([f"{shuffle_by} AS _draw"] if shuffle_by else []),
-    )
-    order = ["_group", "_prefix"]
+    order = {"_group": group, "_prefix": prefix} | ({"_draw": shuffle_by} if shuffle_by else {})
+    keyed = rows.select(*columns, *named(order))
     if shuffle_by:
-        order.append("_draw")
         # Ranges split a large folder over many tasks and yet keep a small one in few files.
         keyed = keyed.repartitionByRange(*order) if partition_by else keyed.repartition("_draw")
+    return keyed.sortWithinPartitions(*order).drop("_draw")
 
-    location = files.qualify(spark, folder)
-    written = (
-        keyed.sortWithinPartitions(*order)
-        .drop("_draw")
-        .mapInArrow(
-            lambda batches: _write_files(
-                _framed_runs(batches, columns, shard_bytes), location, partition_by
-            ),
-            "subfolder STRING, prefix STRING, draft STRING, records BIGINT",
-        )
-    )
-    shard_set = "OVER (PARTITION BY subfolder, prefix"
-    manifest = checkpoint(written).selectExpr(
-        "draft",
-        "subfolder",
-        "subfolder <> '' AND draft = min(draft) OVER (PARTITION BY subfolder) AS opens_group",
-        f"""format_string('%s%s-%05d-of-%05d{SHARD_SUFFIX}', subfolder, url_encode(prefix),
-            row_number() {shard_set} ORDER BY draft) - 1, count(*) {shard_set})) AS path""",
-        "records",
-    )
-    renamed = manifest.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        lambda batches: _finish_files(batches, location, group_files or {}),
-        "path STRING, records BIGINT",
-    )
-    return checkpoint(renamed)
+
+def _number_drafts(drafts: DataFrame) -> DataFrame:
+    """Add each file's final ``path``, and whether it is the one that ``opens_group``."""
+    shard_set = "PARTITION BY subfolder, prefix"
+    path = f"""format_string('%s%s-%05d-of-%05d{SHARD_SUFFIX}', subfolder, url_encode(prefix),
+        row_number() OVER ({shard_set} ORDER BY draft) - 1, count(*) OVER ({shard_set}))"""
+    opens_group = "subfolder <> '' AND draft = min(draft) OVER (PARTITION BY subfolder)"
+    return drafts.select("*", *named({"path": path, "opens_group": opens_group}))
 
 
 class _Run(NamedTuple):
@@ -152,13 +157,14 @@ def _framed_runs(
             yield _Run((*shard_set, before // shard_bytes), len(run), frames)
 
 
-def _write_files(
+def _write_drafts(
     runs: Iterable[_Run], location: str, partition_by: str | None
 ) -> Iterator[pa.RecordBatch]:
     system, root = files.task_file_system(location)
-    for (group, prefix, _), shard in groupby(runs, key=lambda run: run.file):
+    task = TaskContext.get().partitionId()
+    for (group, prefix, number), shard in groupby(runs, key=lambda run: run.file):
         subfolder = f"{files.group_folder(partition_by, group)}/" if partition_by else ""
-        draft, records = f"{subfolder}_draft-{uuid.uuid4().hex}", 0
+        draft, records = f"{subfolder}_draft-{task:09d}-{number:06d}-{uuid.uuid4().hex}", 0
         compressor = zlib.compressobj(GZIP_LEVEL, wbits=GZIP_WINDOW)
         system.create_dir(f"{root}/{subfolder}".rstrip("/"))
         with system.open_output_stream(f"{root}/{draft}", compression=None) as stream:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.arrow import small_table
 from clickloom.spec import WIDE_SPEC
 
 # The fields of the hourly ad report.
@@ -61,3 +62,21 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # Written as a glob, the path may be a single file as well as a folder.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+
+def read_configs(spark: SparkSession, table: str, jdbc_url: str | None = None) -> DataFrame:
+    """Stored configurations from a Parquet path or a database table.
+
+    The columns are ``config_id`` and ``config_json``, or else ``id`` and ``value``.
+    """
+    stored = spark.read.jdbc(jdbc_url, table) if jdbc_url else spark.read.parquet(table)
+    if "config_id" not in stored.columns:
+        stored = stored.selectExpr("id AS config_id", "value AS config_json")
+    return stored.select("config_id", "config_json")
+
+
+def default_catalog(spark: SparkSession) -> DataFrame:
+    """The factor catalog in which the report's counters are integers and the rest categoricals."""
+    kinds = [(name, "integer") for name in REPORT_COUNTERS]
+    kinds += [(name, "categorical") for name in REPORT_DIMENSIONS]
+    return small_table(spark, kinds, SCHEMAS["factor_catalog"])

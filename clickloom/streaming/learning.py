@@ -60,23 +60,27 @@ def catch_up(
     The backlog is cut once into about equal deliveries. They are moved into the stream's inbox one
     by one, and the stream is resumed for each, so this too can be stopped and called again.
     """
-    spark, spec = backlog.sparkSession, deployed.spec
-    staged = versions.newest(spark, f"{output}/backlog")
-    if staged is None:
-        time = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ident(order)})"
-        timed = backlog.selectExpr(*map(ident, spec.fields()), f"{time} AS _time")
-        borders = timed.approxQuantile("_time", [part / batches for part in range(1, batches)], 0.001)
-        delivery = bucket("_time", borders) if borders else "0"
-        with versions.publish(spark, f"{output}/backlog") as staged:
-            numbered = timed.selectExpr("* EXCEPT (_time)", f"format_string('%05d', {delivery}) AS part")
-            numbered.write.partitionBy("part").parquet(f"{staged}/rows")
-
-    inbox = f"{output}/inbox"
+    spark, fields = backlog.sparkSession, deployed.spec.fields()
+    root, inbox = f"{output}/backlog", f"{output}/inbox"
+    staged = versions.newest(spark, root) or _cut_backlog(backlog, fields, order, batches, root)
     files.make_folder(spark, inbox)
-    reader = spark.readStream.schema(backlog.select(*spec.fields()).schema)
+    reader = spark.readStream.schema(backlog.select(*fields).schema)
     arrivals = reader.parquet(inbox, recursiveFileLookup=True)
-    for waiting in files.find(spark, f"{staged}/rows/part=*") or [None]:
-        if waiting:
-            files.move_into(spark, waiting, inbox)
+
+    if files.find(spark, f"{inbox}/*"):
+        start_online_training(arrivals, deployed, output).awaitTermination()
+    for delivery in files.find(spark, f"{staged}/rows/delivery=*"):
+        files.move_into(spark, delivery, inbox)
         start_online_training(arrivals, deployed, output).awaitTermination()
     return current_weights(deployed, output)
+
+
+def _cut_backlog(rows: DataFrame, fields: list[str], order: str, parts: int, root: str) -> str:
+    time = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ident(order)})"
+    timed = rows.selectExpr(*map(ident, fields), f"{time} AS _time")
+    borders = timed.approxQuantile("_time", [part / parts for part in range(1, parts)], 0.001)
+    delivery = f"format_string('%05d', {bucket('_time', borders) if borders else 0}) AS delivery"
+    with versions.publish(rows.sparkSession, root) as folder:
+        numbered = timed.selectExpr(*map(ident, fields), delivery)
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/rows")
+    return folder

@@ -14,7 +14,10 @@ from clickloom.functions.text import is_filled
 from clickloom.operators.scoring import Model
 from clickloom.operators.vocabulary import Transform, tally_tokens
 from clickloom.spec import id_column
-from clickloom.streaming.sinks import StreamTable, start_batches
+from clickloom.streaming.sinks import StreamTable, start_upserts
+
+# State that is keyed by time has a few rows per day, however heavy the traffic.
+TIME_STATE_PARTITIONS = 2
 
 HOURLY_QUALITY = StreamTable(
     "hourly_quality",
@@ -51,13 +54,20 @@ def start_hourly_quality(
         .groupBy(*named({"log_date": "to_date(logged_at)", "log_hour": "hour(logged_at)"}))
         .agg(*named(quality))
     )
-    return _start_upserts(hours, HOURLY_QUALITY, output, interval)
+    return start_upserts(hours, HOURLY_QUALITY, output, interval, TIME_STATE_PARTITIONS)
 
 
 def start_new_token_watch(
-    rows: DataFrame, transform: Transform, output: str, interval: str | None = None
+    rows: DataFrame,
+    transform: Transform,
+    output: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """List in ``NEW_TOKENS`` the tokens that are frequent by now but not in the vocabulary."""
+    """List in ``NEW_TOKENS`` the tokens that are frequent by now but not in the vocabulary.
+
+    The counts never expire. Their partitions, one per core by default, are fixed on first start.
+    """
     spec = transform.spec
     label = ident(spec.label)
     tallies = {
@@ -70,7 +80,8 @@ def start_new_token_watch(
     )
     # After counting, every token is one row, so this join has no hot keys.
     missing = frequent.join(transform.vocabulary, ["feature", "token"], "left_anti")
-    return _start_upserts(missing, NEW_TOKENS, output, interval)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return start_upserts(missing, NEW_TOKENS, output, interval, state_partitions or cores)
 
 
 def start_unknown_token_rate(
@@ -107,15 +118,4 @@ def start_unknown_token_rate(
         )
         .selectExpr("*", "unknown_tokens / examples AS unknown_rate")
     )
-    return _start_upserts(rates, UNKNOWN_RATES, output, interval)
-
-
-def _start_upserts(
-    aggregates: DataFrame, table: StreamTable, output: str, interval: str | None
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not table.add(changed, output, batch_id):
-            # The state of a replayed batch is only saved if the batch is computed.
-            changed.write.format("noop").mode("append").save()
-
-    return start_batches(aggregates, upsert, output, interval, mode="update")
+    return start_upserts(rates, UNKNOWN_RATES, output, interval, TIME_STATE_PARTITIONS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickloom.functions.arrow import small_table
 from clickloom.functions.sql import ident, named
 from clickloom.sources import files, versions
 
+_SETTING_LOCK = threading.Lock()
+
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in the output folder."""
@@ -20,14 +24,10 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output: str,
-    interval: str | None,
-    mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch and its number to ``handle``."""
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
+    return start(stream.writeStream.foreachBatch(handle), output, interval)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class StreamTable:
         """The table as of the latest complete batch."""
         parts = self._parts(spark, versions.published(spark, f"{output}/{self.name}"))
         if not parts:
-            return spark.createDataFrame([], self.schema)
+            return small_table(spark, [], self.schema)
         rows = self._scan(spark, parts)
         return (self._merged(rows) if self.keys and len(parts) > 1 else rows).select(*self._columns)
 
@@ -90,3 +90,29 @@ class StreamTable:
             if name not in self.keys
         }
         return rows.groupBy(*self.keys).agg(*named({**values, "_batch": "max(_batch)"}))
+
+
+def start_upserts(
+    aggregates: DataFrame,
+    table: StreamTable,
+    output: str,
+    interval: str | None,
+    state_partitions: int,
+) -> StreamingQuery:
+    """Start a streaming aggregation whose every batch upserts the rows that it changed."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if not table.add(changed, output, batch_id):
+            # The state of a replayed batch is only saved if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+    # A stream copies the session's settings as it starts, and sizes its state by this one.
+    conf, setting = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
+    with _SETTING_LOCK:
+        before = conf.get(setting)
+        conf.set(setting, state_partitions)
+        try:
+            return start(writer, output, interval)
+        finally:
+            conf.set(setting, before)

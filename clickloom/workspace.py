@@ -9,7 +9,6 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,12 +60,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan with too few splits, ahead of costly work per row.
+    """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 
-    A scan with enough splits is left alone, so large inputs are never shuffled for this. Filter
-    first: the row numbers by which rows are dealt out keep later filters from reaching the scan.
+    A scan with enough splits is left alone, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, F.monotonically_increasing_id())
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from clickloom.session import build_session
+from clickloom.sources.exports import load_model
 from tests.warehouse import build_warehouse
 
 
@@ -44,6 +45,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def deployed(spark, awkward_dir):
+    """The newest export of the awkward warehouse."""
+    return load_model(spark, awkward_dir)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -26,6 +26,14 @@ def bag(rows):
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def by_key(rows, width=1):
+    """The remaining values of each row by its first column, or first columns, which are unique."""
+    collected = rows.collect()
+    keyed = {row[:width] if width > 1 else row[0]: row[width:] for row in collected}
+    assert len(keyed) == len(collected)
+    return keyed
+
+
 def assert_same_table(actual, expected):
     """Equal names, types and rows in any order; floats may differ by summation order."""
     assert actual.column_names == expected.column_names

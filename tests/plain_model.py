@@ -18,7 +18,7 @@ def vocabulary(rows, columns=(ZONE, COUNTRY), threshold=100):
     ids = {}
     for column in columns:
         counts = Counter(row[column] for row in rows if row[column])
-        frequent = [(count, token.encode()) for token, count in counts.items() if count >= threshold]
+        frequent = [(n, token.encode()) for token, n in counts.items() if n >= threshold]
         for index, (_, token) in enumerate(sorted(frequent, reverse=True)):
             ids[column, token.decode()] = index
     return ids

@@ -3,18 +3,18 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from clickloom import WIDE_SPEC
-from clickloom.operators import metrics, sketches
+from clickloom.operators import cross_sizes, metrics, sketches
 from clickloom.operators.uncertainty import approx_auc
 from clickloom.queries import estimates
 from clickloom.queries import sql_fragments as sql
 from tests import plain_model as model
-from tests.helpers import bag, run_sql, table_rows
+from tests.helpers import bag, by_key, run_sql, table_rows
 
 
 def wide_rows(data_dir, *splits):
@@ -27,7 +27,7 @@ def about(count):
 
 def test_distinct_tokens(spark, data_dir):
     parts = [wide_rows(data_dir, *splits) for splits in (["train"], ["eval"], ["train", "eval"])]
-    found = {row.feature: row[1:] for row in estimates.approx_distinct_tokens(spark, data_dir).collect()}
+    found = by_key(estimates.approx_distinct_tokens(spark, data_dir))
     assert found == {
         name: (
             sum(bool(row[name]) for row in parts[-1]),
@@ -40,8 +40,8 @@ def test_distinct_tokens(spark, data_dir):
 def test_cross_sizes(spark, data_dir):
     rows = wide_rows(data_dir, "train")
     columns = {n: [row[f"categorical_feature_{n}"] for row in rows] for n in range(14, 40)}
-    found = {row[:2]: row[2:] for row in estimates.approx_cross_sizes(spark, data_dir).collect()}
-    assert list(sorted(found)) == list(combinations(columns, 2))
+    found = by_key(estimates.approx_cross_sizes(spark, data_dir), 2)
+    assert sorted(found) == list(combinations(columns, 2))
     for (first, second), (filled, distinct, load) in found.items():
         pairs = [pair for pair in zip(columns[first], columns[second]) if all(pair)]
         assert (filled, distinct, load) == (len(pairs), about(len(set(pairs))), distinct / 1e6)
@@ -52,7 +52,7 @@ def test_large_distinct_counts_ignore_order_and_repetition(spark):
         "IF(id < 199000, 'train', 'eval') AS split", "string(id) AS a", "string(id % 5000) AS b"
     )
     repeated = rows.union(rows).repartition(7)
-    for estimate in (sketches.approx_distinct_tokens, sketches.approx_cross_sizes):
+    for estimate in (sketches.approx_distinct_tokens, cross_sizes.approx_cross_sizes):
         once, twice = (bag(estimate(r, ["a", "b"]).drop("filled_rows")) for r in (rows, repeated))
         assert once == twice
         assert min(once)[-1] == about(200_000)
@@ -68,8 +68,8 @@ def assert_frequent_tokens(found, counts, total):
 
 def test_frequent_tokens(spark, data_dir):
     rows = wide_rows(data_dir, "train")
-    counts = Counter((name, row[name]) for row in rows for name in WIDE_SPEC.categoricals if row[name])
-    found = {row[:2]: row[2:] for row in estimates.approx_frequent_tokens(spark, data_dir).collect()}
+    counts = Counter((n, row[n]) for row in rows for n in WIDE_SPEC.categoricals if row[n])
+    found = by_key(estimates.approx_frequent_tokens(spark, data_dir), 2)
     assert_frequent_tokens(found, counts, len(rows))
 
 
@@ -89,17 +89,19 @@ def test_integer_quantiles(spark, data_dir):
         if numbers:
             values[name] = np.array([number for number in numbers if -(2**63) <= number < 2**63])
     found = estimates.approx_integer_quantiles(spark, data_dir).collect()
-    assert bag(row[:2] for row in found) == bag((n, p) for n in values for p in (25, 50, 75, 90, 99))
+    assert bag(row[:2] for row in found) == bag(product(values, (25, 50, 75, 90, 99)))
     for name, point, count, estimate, boundaries in found:
         assert count == len(values[name]) and estimate in values[name]
         assert (values[name] < estimate).sum() <= (point / 100 + 0.005) * count + 1
         assert (values[name] <= estimate).sum() >= (point / 100 - 0.005) * count - 1
-        assert boundaries == sum(Fraction(3, 2) ** j - Fraction(51, 100) <= estimate for j in range(200))
+        limits = (Fraction(3, 2) ** power - Fraction(51, 100) for power in range(200))
+        assert boundaries == sum(limit <= estimate for limit in limits)
 
 
 def test_daily_auc(spark, data_dir):
     scored = sql.scored(
-        "(SELECT *, logged_at::DATE AS day FROM click_log WHERE clicked IN (0, 1) AND day NOT NULL)",
+        """(SELECT *, logged_at::DATE AS day FROM click_log
+        WHERE clicked IN (0, 1) AND logged_at IS NOT NULL)""",
         "(SELECT DISTINCT export_id FROM export_weights)",
     )
     exact = run_sql(
@@ -107,7 +109,7 @@ def test_daily_auc(spark, data_dir):
         f"""SELECT export_id, day, count(*), sum(clicked)::BIGINT, {sql.ROC_AUC}
         FROM {sql.ranked(scored, "export_id, day")} GROUP BY ALL""",
     )
-    assert {row[:2]: row[2:] for row in estimates.approx_daily_auc(spark, data_dir).collect()} == {
+    assert by_key(estimates.approx_daily_auc(spark, data_dir), 2) == {
         (export_id, day): pytest.approx(tuple(values), abs=0.01)
         for export_id, day, *values in map(dict.values, exact.to_pylist())
     }
@@ -142,8 +144,8 @@ def test_intervals_agree_with_resampling_the_rows(spark, data_dir):
 
 
 def test_metrics_of_a_textbook_case_and_of_degenerate_ones(spark):
-    rows = [("book", 0, 0.1), ("book", 0, 0.4), ("book", 1, 0.35), ("book", 1, 0.8), ("book", -1, 0.9)]
-    rows += [("tied", 0, 0.5), ("tied", 1, 0.5), ("no clicks", 0, 0.2)]
+    rows = [("book", 0, 0.1), ("book", 0, 0.4), ("book", 1, 0.35), ("book", 1, 0.8)]
+    rows += [("book", -1, 0.9), ("tied", 0, 0.5), ("tied", 1, 0.5), ("no clicks", 0, 0.2)]
     scored = spark.createDataFrame(rows, "name STRING, y INT, p DOUBLE")
     counts = metrics.score_counts(scored.selectExpr("*", "ln(p / (1 - p)) AS logit"), "y", ["name"])
 

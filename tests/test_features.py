@@ -13,7 +13,7 @@ from clickloom.operators.vocabulary import Transform
 from clickloom.plans.configurations import resolve_feature_positions, usable_configs
 from clickloom.queries.features import cross_features
 from clickloom.sources.quarantine import read_quarantine
-from clickloom.sources.tables import SCHEMAS, read_table
+from clickloom.sources.tables import default_catalog, read_configs
 from clickloom.sources.transforms import load_schemas, load_transform, save_transform
 from tests import plain_model as model
 from tests.helpers import bag, table_rows
@@ -37,7 +37,13 @@ def test_width_follows_from_the_spec_alone():
 
 @pytest.mark.parametrize(
     "settings",
-    [{"crosses": [(1, 4)]}, {"crosses": [(2,)]}, {"integers": ["bias"]}, {"label": "a.b"}, {"id_space": 0}],
+    [
+        {"crosses": [(1, 4)]},
+        {"crosses": [(2,)]},
+        {"integers": ["bias"]},
+        {"label": "a.b"},
+        {"id_space": 0},
+    ],
 )
 def test_unworkable_specs_are_refused(settings):
     with pytest.raises(ValueError):
@@ -81,8 +87,10 @@ def test_buckets_and_slots_at_their_edges(spark):
 
 
 def test_vectors_have_the_width_of_the_spec(spark):
-    encoded = spark.createDataFrame([(1, 2, 7, -1), (0, -1, -1, 19_999)], DEFAULT_SPEC.encoded_schema())
-    assert [row.features for row in features.assemble_features(encoded, DEFAULT_SPEC).collect()] == [
+    rows = [(1, 2, 7, -1), (0, -1, -1, 19_999)]
+    encoded = spark.createDataFrame(rows, DEFAULT_SPEC.encoded_schema())
+    assembled = features.assemble_features(encoded, DEFAULT_SPEC)
+    assert [row.features for row in assembled.collect()] == [
         SparseVector(20_005, {3: 1, 12: 1}),
         SparseVector(20_005, {0: 1, 20_004: 1}),
     ]
@@ -119,11 +127,12 @@ def test_conversions_expand_without_limit(spark, extra_copy, extra):
     assert bag(expand_conversions(report, extra_copy=extra_copy)) == bag(expected)
 
 
-def test_positions_are_resolved_for_the_requested_ids_only(spark, sample_dir, out):
+def test_positions_are_resolved_for_the_requested_ids_only(spark, out):
     document = '{"factors": ["zone_id", "unknown", "geo", "clicks"]}'
-    stored = [("it's", document), ("other", document), ("bad", "{"), ("two", "{}"), ("two", document)]
-    configs = spark.createDataFrame(stored, SCHEMAS["feature_configs"])
-    catalog = read_table(spark, sample_dir, "factor_catalog")
+    stored = [("it's", document), ("other", document), ("bad", "{")]
+    stored += [("two", "{}"), ("two", document)]
+    spark.createDataFrame(stored, ["id", "value"]).write.parquet(f"{out}/stored")
+    configs, catalog = read_configs(spark, f"{out}/stored"), default_catalog(spark)
     assert bag(resolve_feature_positions(configs, catalog, ["it's", "bad", "absent"])) == bag(
         [("it's", "ok", "0,1,2,3,7", "", "4,6"), ("bad", "invalid", None, None, None)]
     )

@@ -51,7 +51,9 @@ def test_eval_batches_stop_at_the_step_limit(spark, key):
     )
 
 
-@pytest.mark.parametrize(("count", "epochs"), [(1, None), (7, None), (7, 2), (2500, None), (90_000, None)])
+@pytest.mark.parametrize(
+    ("count", "epochs"), [(1, None), (7, None), (7, 2), (2500, None), (90_000, None)]
+)
 def test_train_batches_chain_whole_passes(spark, count, epochs):
     schedule = ordering.assign_train_batches(spark.range(count), "id", 60, 100, epochs).toPandas()
     places = np.arange(min(6000, count * (epochs or 6000)))

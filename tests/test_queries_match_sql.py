@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickloom.queries import (
@@ -71,11 +73,27 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected queries side by side, as one small query leaves most cores idle."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    cases = [
+        (item.callspec.params["query"], request.getfixturevalue(item.callspec.params["data_dir"]))
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(results, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(results[query, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize(

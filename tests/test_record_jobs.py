@@ -19,7 +19,7 @@ from clickloom.sources.tables import table_path
 from clickloom.sources.transforms import load_schemas, load_transform
 from tests import plain_model as model
 from tests import plain_records as plain
-from tests.helpers import bag, run_sql, table_rows, write_file
+from tests.helpers import bag, by_key, run_sql, table_rows, write_file
 
 
 def payloads_in(folder, pattern):
@@ -45,12 +45,12 @@ def test_only_records_of_undamaged_shards_are_read(spark, data_dir):
 
 
 def test_shards_that_span_many_runs_are_judged_as_a_whole(spark, awkward_dir, monkeypatch):
-    expected = [bag(query(spark, awkward_dir)) for query in (records.read_examples, records.audit_example_shards)]
+    queries = (records.read_examples, records.audit_example_shards)
+    expected = [bag(query(spark, awkward_dir)) for query in queries]
     monkeypatch.setattr(shard_reader, "RUN_BYTES", 1)
     monkeypatch.setattr(shard_reader, "POOL_BYTES", 2000)
     monkeypatch.setattr("clickloom.functions.record_framing.INFLATE_BYTES", 200)
-    assert bag(records.read_examples(spark, awkward_dir)) == expected[0]
-    assert bag(records.audit_example_shards(spark, awkward_dir)) == expected[1]
+    assert [bag(query(spark, awkward_dir)) for query in queries] == expected
 
 
 def test_damaged_shards_are_listed_once_with_a_reason(spark, awkward_dir):
@@ -68,10 +68,11 @@ def test_damaged_shards_are_listed_once_with_a_reason(spark, awkward_dir):
 def test_encoded_shards_are_evaluated_per_run(spark, data_dir):
     _, weights = model.deployed(data_dir)
     by_run = {}
-    for _, _, run, split, label, *values in plain.encoded_records(table_rows(data_dir, "example_shards")):
+    stored = plain.encoded_records(table_rows(data_dir, "example_shards"))
+    for _, _, run, split, label, *values in stored:
         if split == "eval" and label in (0, 1):
             by_run.setdefault(run, []).append((model.active_encoded(*values), label))
-    found = {row.run_id: row[1:] for row in records.evaluate_example_shards(spark, data_dir).collect()}
+    found = by_key(records.evaluate_example_shards(spark, data_dir))
     assert found.keys() == by_run.keys()
     for run, rows in by_run.items():
         examples = model.Examples(*zip(*rows))
@@ -183,7 +184,8 @@ def test_shards_are_numbered_and_whole_although_tasks_fail_midway(spark, out, co
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(shard_writer, "encode_batch", fail_once)
-        manifest = write_examples(spark.range(0, 2000, 1, 2), out, ["id"], "'p'", shard_bytes=10_000)
+        rows = spark.range(2000, numPartitions=2)
+        manifest = write_examples(rows, out, ["id"], "'p'", shard_bytes=10_000)
     count = manifest.count()
     assert count > 2
     assert sorted(path.name for path in Path(out).glob("p-*")) == [

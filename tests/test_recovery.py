@@ -46,8 +46,8 @@ def test_token_store_survives_a_stop_and_ignores_a_replay(spark, awkward_dir, ou
     assert bag(store.vocabulary(100)) == bag(fit_vocabulary(rows, DEFAULT_SPEC))
 
 
-def test_exports_reload_whole_and_the_five_newest_are_kept(spark, awkward_dir, out):
-    deployed, rows = exports.load_model(spark, awkward_dir), read_table(spark, awkward_dir, "predict_log")
+def test_exports_reload_whole_and_the_five_newest_are_kept(spark, awkward_dir, deployed, out):
+    rows = read_table(spark, awkward_dir, "predict_log")
     bundles = [exports.export_model(deployed, out, {"number": number}) for number in range(7)]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(exports, "write_grouped", stop)
@@ -60,8 +60,8 @@ def test_exports_reload_whole_and_the_five_newest_are_kept(spark, awkward_dir, o
         exports.load_model(spark, out, min(versions.published(spark, f"{out}/export")))
 
 
-def test_paused_training_goes_on_from_its_saved_state(spark, awkward_dir, out):
-    deployed, rows = exports.load_model(spark, awkward_dir), read_table(spark, awkward_dir, "click_log")
+def test_paused_training_goes_on_from_its_saved_state(spark, awkward_dir, deployed, out):
+    rows = read_table(spark, awkward_dir, "click_log")
     statuses = []
     # Each call has too few passes to converge from the deployed weights.
     while "exported" not in statuses and len(statuses) < 5:
@@ -80,7 +80,8 @@ def test_the_chain_continues_from_its_last_finished_stage(spark, awkward_dir, ou
     assert not report_to_model.report_to_model(report.where("false"), out).isEmpty()
     assert [len(list(Path(out, stage).iterdir())) for stage in ("logs", "features")] == [1, 1]
     for stage, reason in (("features", "missing_label"), ("model/rejects", "bad_label")):
-        assert {row.reason for row in read_quarantine(spark, f"{out}/{stage}").collect()} == {reason}
+        rejects = read_quarantine(spark, f"{out}/{stage}")
+        assert {row.reason for row in rejects.collect()} == {reason}
 
 
 def test_the_command_line_leads_from_report_files_to_predictions(spark, tmp_path, capsys):
@@ -95,7 +96,7 @@ def test_the_command_line_leads_from_report_files_to_predictions(spark, tmp_path
 
     run("prepare", "@reports", "@logs")
     run("preprocess", "@logs", "@features", "--frequency-threshold", "10")
-    metrics = json.loads(run("train", "@features", "@model", "--config-id", "shop", "--cross", "2,3"))
+    metrics = json.loads(run("train", "@features", "@model", "--config-id=shop", "--cross=2,3"))
     assert (metrics["status"], metrics["examples"], metrics["roc_auc"]) == ("exported", 80, 1)
     assert metrics["accuracy"] == metrics["precision_score"] == metrics["recall_score"] == 1
     audit = spark.read.parquet(f"{run('audit', '@features', '@audit')}/audit")

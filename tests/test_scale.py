@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: checked broadcasts, split groups and lean plans."""
 
 import random
+import re
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -72,8 +73,7 @@ def test_the_copies_of_one_huge_row_are_made_by_several_tasks(spark):
 )
 def test_work_per_row_needs_neither_python_nor_a_shuffle(spark, sample_dir, query):
     plan = physical_plan(query(spark, sample_dir))
-    for costly in ("Python", "Arrow", "Exchange hash", "Exchange Single", "NestedLoop", "Cartesian"):
-        assert costly not in plan
+    assert not re.search("Python|Arrow|Exchange hash|Exchange Single|NestedLoop|Cartesian", plan)
 
 
 def test_scans_read_only_the_rows_and_columns_they_need(spark, sample_dir, configure):
@@ -92,6 +92,7 @@ def fake_session(master, folder):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    assert scratch_folder(fake_session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/x-")
+    cluster = fake_session("yarn", "hdfs:///shared/")
+    assert scratch_folder(cluster, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(fake_session("yarn", None))

@@ -13,19 +13,13 @@ from clickloom import DEFAULT_SPEC
 from clickloom.queries import streams
 from clickloom.queries.logs import PARSED_LINES_SQL
 from clickloom.sources import files, versions
-from clickloom.sources.exports import load_model
 from clickloom.sources.tables import stream_table
 from clickloom.streaming import ingest, learning, monitors, serving
 from tests import plain_model as model
-from tests.helpers import assert_same_table, bag, run_sql, table_rows
+from tests.helpers import assert_same_table, bag, by_key, run_sql, table_rows
 from tests.plain_records import read_request
 
 
-@pytest.fixture
-def deployed(spark, awkward_dir):
-    return load_model(spark, awkward_dir)
-
-
 @pytest.fixture
 def deliver(spark, awkward_dir, tmp_path):
     """Feed a table to a job in two random halves, restarting the job for the second.
@@ -64,7 +58,7 @@ def test_click_log_is_appended_by_split_and_date(spark, awkward_dir, deliver, ou
     assert Path(out, "log", "split=train", "report_date=2024-03-04").is_dir()
 
 
-def test_every_line_ends_up_once_as_an_example_or_a_reject(spark, awkward_dir, deliver, deployed, out):
+def test_every_line_is_encoded_or_rejected_once(spark, awkward_dir, deliver, deployed, out):
     deliver("log_lines", lambda lines: ingest.start_encoding(lines, deployed.transform, out))
     expected = run_sql(awkward_dir, streams.DEPLOYED_LINE_ENCODING_SQL)
     assert_same_table(ingest.encoded_examples().read(spark, out).toArrow(), expected)
@@ -78,6 +72,7 @@ def test_late_rows_update_their_own_hour(spark, awkward_dir, deliver, deployed,
     deliver("click_log", lambda rows: monitors.start_hourly_quality(rows, deployed, out))
     expected = run_sql(awkward_dir, streams.HOURLY_QUALITY_SQL)
     assert_same_table(monitors.HOURLY_QUALITY.read(spark, out).toArrow(), expected)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
 def test_running_token_counts_survive_restarts(spark, awkward_dir, deliver, deployed, out):
@@ -108,15 +103,15 @@ def expected_predictions(data_dir):
 def test_repeated_requests_are_counted_across_batches(spark, awkward_dir, deliver, deployed, out):
     deliver("prediction_requests", lambda requests: serving.start_scoring(requests, deployed, out))
     expected = expected_predictions(awkward_dir)
-    assert {row[0]: row[1:] for row in serving.PREDICTIONS.read(spark, out).collect()} == expected
+    assert by_key(serving.PREDICTIONS.read(spark, out)) == expected
     ids = (row["request_id"] for row in table_rows(awkward_dir, "prediction_requests"))
     quarantined = serving.BAD_REQUESTS.read(spark, out).select("request_id")
     assert bag(quarantined) == bag((one,) for one in ids if one not in expected)
 
 
 def test_realistic_requests_are_scored(spark, sample_dir):
-    found = streams.stream_score_requests(spark, sample_dir).collect()
-    assert {row[0]: row[1:] for row in found} == expected_predictions(sample_dir)
+    found = streams.stream_score_requests(spark, sample_dir)
+    assert by_key(found) == expected_predictions(sample_dir)
 
 
 def test_snapshots_bound_the_files_that_a_read_needs(spark, out):

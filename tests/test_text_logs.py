@@ -68,7 +68,9 @@ def test_scan_fills_defaults_and_accepts_either_line_ending(spark, tmp_path):
     assert bag(click_logs.read_click_log(spark, path)) == bag([(1, -1, "", "US"), (0, 3, "z", "")])
 
 
-@pytest.mark.parametrize(("line", "reason"), [("\t1\ta\tb", "missing_label"), ("1\tabc\ta\tb", "bad_integer")])
+@pytest.mark.parametrize(
+    ("line", "reason"), [("\t1\ta\tb", "missing_label"), ("1\tabc\ta\tb", "bad_integer")]
+)
 def test_strict_scan_fails_on_an_unsound_line(spark, tmp_path, line, reason):
     with pytest.raises(Exception, match=reason):
         click_logs.read_click_log(spark, write_file(tmp_path / "train.tsv", line)).count()
@@ -100,7 +102,8 @@ def test_report_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path,
 
 def test_preparing_report_files_expands_quarantines_and_can_be_rerun(spark, tmp_path, out):
     reports = tmp_path / "reports"
-    write_file(reports / "a" / "a_train.tsv", 'geo conversions zone_id impressions\nNA 2 007 5\n"x y" 0  \nNA 2.0 1 1\nNA\n')
+    train = 'geo conversions zone_id impressions\nNA 2 007 5\n"x y" 0  \nNA 2.0 1 1\nNA\n'
+    write_file(reports / "a" / "a_train.tsv", train)
     write_file(reports / "a" / "a_test.tsv", "conversions impressions zone_id geo\n1 1 z DE\n")
     write_file(reports / "b" / "b_train.tsv", "conversions impressions\n")
     for _ in range(2):
@@ -116,7 +119,8 @@ def test_preparing_report_files_expands_quarantines_and_can_be_rerun(spark, tmp_
 
 
 def test_rewriting_keeps_every_field_of_every_line(spark, tmp_path, out):
-    write_file(tmp_path / "in" / "wide" / "train.tsv", '007\t"a"\t"b\tc"\n\n"cut\tx\n1\t"p\nq"\t2\n')
+    content = '007\t"a"\t"b\tc"\n\n"cut\tx\n1\t"p\nq"\t2\n'
+    write_file(tmp_path / "in" / "wide" / "train.tsv", content)
     source = str(tmp_path / "in")
     prepare.rewrite_logs(spark, source, out, multi_line=True)
     assert bag(click_logs.read_log_folders(spark, out).select("line")) == bag(

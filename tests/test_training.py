@@ -1,17 +1,21 @@
 """Every training job reaches the minimum that Newton's method finds on a dense matrix."""
 
+import json
 import re
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
 
 from clickloom import DEFAULT_SPEC, WIDE_SPEC, FeatureSpec
 from clickloom.functions.logistic import Examples, Search, loss_sums
 from clickloom.operators import group_training, passes
-from clickloom.operators.features import assemble_features
-from clickloom.operators.training import count_patterns, run_searches, train_classifier
+from clickloom.operators.training import (
+    count_patterns,
+    run_searches,
+    train_classifier,
+    train_in_passes,
+)
 from clickloom.operators.vocabulary import fit_transform
 from clickloom.plans import configurations, tuning
 from clickloom.plans.cross_search import search_feature_crosses
@@ -21,8 +25,9 @@ from clickloom.sources.exports import load_metrics, load_model
 from clickloom.sources.quarantine import read_quarantine
 from clickloom.sources.tables import SCHEMAS, read_table
 from clickloom.sources.versions import newest
+from clickloom.workspace import checkpoint
 from tests import plain_model as model
-from tests.helpers import bag, table_rows
+from tests.helpers import bag, by_key, table_rows
 from tests.plain_records import encoded_records
 
 
@@ -54,15 +59,13 @@ def test_default_model(spark, data_dir):
     assert_minimal(training.train_classifier(spark, data_dir).collect(), train)
 
 
-def test_mllib_finds_the_same_weights(spark, awkward_dir):
+def test_own_passes_find_the_same_weights_as_mllib(spark, awkward_dir):
     encoded, _ = fit_transform(labeled_split(spark, awkward_dir, "train"), DEFAULT_SPEC)
-    encoded = encoded.where("clicked IN (0, 1)")
-    theirs = LogisticRegression(
-        labelCol="clicked", regParam=60 / encoded.count(), standardization=False, tol=1e-9
-    ).fit(assemble_features(encoded, DEFAULT_SPEC))
-    ours = train_classifier(count_patterns(encoded, DEFAULT_SPEC), DEFAULT_SPEC)
-    expected = np.append(theirs.intercept, theirs.coefficients.toArray())
-    np.testing.assert_allclose(ours.values, expected[ours.support.coordinates], atol=1e-3)
+    patterns = checkpoint(count_patterns(encoded, DEFAULT_SPEC))
+    theirs, ours = (train(patterns, DEFAULT_SPEC) for train in (train_classifier, train_in_passes))
+    assert ours.converged and theirs.converged
+    assert ours.objective == pytest.approx(theirs.objective)
+    np.testing.assert_allclose(ours.values, theirs.values, atol=1e-3)
 
 
 @pytest.mark.parametrize("scale", [0, 1, 40])
@@ -90,7 +93,8 @@ def test_continued_training(spark, awkward_dir):
 
 
 def test_model_with_a_cross(spark, awkward_dir):
-    found = {row.example_id: row for row in training.train_with_crosses(spark, awkward_dir).collect()}
+    scored = training.train_with_crosses(spark, awkward_dir)
+    found = {row.example_id: row for row in scored.collect()}
     train, held_out = click_splits(awkward_dir)
     ids = model.vocabulary(train)
 
@@ -114,7 +118,8 @@ def test_wide_model(spark, sample_dir):
         if all(re.fullmatch("[+-]?[0-9]{1,18}", text) for text in texts.values()):
             rows.append(row | {name: int(text) for name, text in texts.items()})
     train, held_out = model.split(rows, "train"), model.split(rows, "eval")
-    layout = (model.vocabulary(train, WIDE_SPEC.categoricals), WIDE_SPEC.integers, WIDE_SPEC.categoricals)
+    ids = model.vocabulary(train, WIDE_SPEC.categoricals)
+    layout = (ids, WIDE_SPEC.integers, WIDE_SPEC.categoricals)
     weights = model.Examples.of(train, *layout).minimiser()
     assert_same_probabilities(
         dict(training.train_wide_classifier(spark, sample_dir).drop("clicked").collect()),
@@ -124,10 +129,12 @@ def test_wide_model(spark, sample_dir):
 
 
 def test_model_from_shards(spark, awkward_dir):
-    records = [r for r in encoded_records(table_rows(awkward_dir, "example_shards")) if r[4] in (0, 1)]
+    stored = encoded_records(table_rows(awkward_dir, "example_shards"))
+    records = [record for record in stored if record[4] in (0, 1)]
 
     def examples(split):
-        return model.Examples(*zip(*((model.active_encoded(*r[5:]), r[4]) for r in records if r[3] == split)))
+        own = [record for record in records if record[3] == split]
+        return model.Examples([model.active_encoded(*r[5:]) for r in own], [r[4] for r in own])
 
     assert_same_probabilities(
         {row[:2]: row.probability for row in training.run_experiment(spark, awkward_dir).collect()},
@@ -144,13 +151,16 @@ def test_chain_from_report_to_model(spark, awkward_dir):
     for row, probability in zip(held_out, examples.probabilities(weights)):
         key = tuple(row[name] for name in DEFAULT_SPEC.features)
         count, positives, _ = expected.get(key, (0, 0, 0))
-        expected[key] = (count + 1, positives + row["clicked"], pytest.approx(probability, abs=5e-4))
-    assert {row[:3]: row[3:] for row in training.report_to_model(spark, awkward_dir).collect()} == expected
+        close = pytest.approx(probability, abs=5e-4)
+        expected[key] = (count + 1, positives + row["clicked"], close)
+    assert by_key(training.report_to_model(spark, awkward_dir), 3) == expected
 
 
 def test_a_model_per_configuration(spark, awkward_dir, out):
-    summary = configurations.train_per_configuration(read_table(spark, awkward_dir, "ad_report"), out)
-    rows = [r for r in model.report_examples(table_rows(awkward_dir, "ad_report")) if r["clicked"] in (0, 1)]
+    report = read_table(spark, awkward_dir, "ad_report")
+    summary = configurations.train_per_configuration(report, out)
+    rows = model.report_examples(table_rows(awkward_dir, "ad_report"))
+    rows = [row for row in rows if row["clicked"] in (0, 1)]
     expected = {}
     for config_id in {row["config_id"] for row in rows} - {"only positives"}:
         own = [row for row in rows if row["config_id"] == config_id]
@@ -175,7 +185,8 @@ def test_large_groups_reach_the_same_minimum_across_tasks(spark, at_scale, monke
         for _ in range(300)
     ]
     encoded = spark.createDataFrame(rows, ["team", *DEFAULT_SPEC.encoded_schema().names])
-    patterns = count_patterns(encoded.selectExpr("*", "'train' AS split"), DEFAULT_SPEC, ["team", "split"])
+    train = encoded.selectExpr("*", "'train' AS split")
+    patterns = count_patterns(train, DEFAULT_SPEC, ["team", "split"])
     fit = group_training.train_per_group(patterns, DEFAULT_SPEC, ["team"], task_entries=400)
     weights = fit.weights.select("feature", "slot", "examples", "weight", "team").collect()
     for team in range(4):
@@ -186,7 +197,10 @@ def test_large_groups_reach_the_same_minimum_across_tasks(spark, at_scale, monke
 def test_configured_models_use_exactly_their_factors(spark, sample_dir, out):
     rng = np.random.default_rng(5)
     header = "revenue conversions geo bid_floor campaign_clicks browser"
-    listed = {"rich": ["geo", "bid_floor", "conversions", "campaign_clicks", "x"], "lean": ["browser"]}
+    listed = {
+        "rich": ["geo", "bid_floor", "conversions", "campaign_clicks", "unknown"],
+        "lean": ["browser"],
+    }
     lines, rows = [(9, 0, "rich", "train", "conversions geo")], {}
     for file_id, key in enumerate((c, split) for c in listed for split in ("train", "eval")):
         lines.append((file_id, 0, *key, header))
@@ -198,7 +212,7 @@ def test_configured_models_use_exactly_their_factors(spark, sample_dir, out):
             line = "{clicked} {clicked} {geo} {bid_floor} {campaign_clicks} {browser}".format(**row)
             lines.append((file_id, line_no, *key, line))
     lines.append((0, 300, "rich", "train", "0 0 a cheap 1 a"))
-    documents = [(name, str({"factors": names}).replace("'", '"')) for name, names in listed.items()]
+    documents = [(name, json.dumps({"factors": names})) for name, names in listed.items()]
     summary = configurations.train_configured_models(
         spark.createDataFrame(lines, SCHEMAS["report_lines"]),
         spark.createDataFrame(documents, SCHEMAS["feature_configs"]),
@@ -231,7 +245,7 @@ def test_regularization_path_exports_its_best_model(spark, awkward_dir, out):
         losses = (examples.losses(weights).mean() for examples in (train, held_out))
         assert row[3:] == pytest.approx((train.objective(weights, row.l2), *losses), rel=2e-4)
     best = min(path, key=lambda row: row.eval_log_loss)
-    exported = {(row.feature, row.slot): row.weight for row in load_model(spark, out).weights.collect()}
+    exported = {row[:2]: row.weight for row in load_model(spark, out).weights.collect()}
     assert load_metrics(spark, out)["l2"] == best.l2
     assert held_out.losses(exported).mean() == pytest.approx(best.eval_log_loss)
 

@@ -83,13 +83,14 @@ def _predict_log(rng):
 
 
 def _log_lines(rng):
-    broken = ["", "\t\t\t", '1\t2\t"cut\tXX', '1\t2\t"a"b\tXX', '"1"\t"2"\t""\t""""', "1\t2", "a\rb"]
+    unusual = ["", "\t\t\t", '1\t2\t"cut\tXX', '1\t2\t"a"b\tXX', "1\t2", "a\rb"]
+    unusual += ['"1"\t"2"\t""\t""""']
     for number in range(2500):
         name = rng.choice(["train.tsv"] * 6 + ["eval.tsv", "eval.tsv", "test.tsv", "notes.tsv"])
         fields = rng.choices(NUMBER_TEXTS + BAD_NUMBER_TEXTS, k=1 if name == "test.tsv" else 2)
         fields += rng.choices(COMMON_TOKENS * 6 + ONE_LINE_TOKENS, k=2)
         line = "\t".join(_printed(text, "\t") for text in fields)
-        yield number, rng.choice(CONFIG_IDS), name, rng.choice([line] * 100 + broken)
+        yield number, rng.choice(CONFIG_IDS), name, rng.choice([line] * 100 + unusual)
 
 
 def _ad_report(rng):
