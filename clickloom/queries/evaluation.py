@@ -154,14 +154,14 @@ def top_token_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_CONTRIBUTIONS_SQL = f"""
-WITH weighed AS (
-    SELECT t.feature, token, weight, count(*) AS token_rows, weight * count(*) AS contribution,
-        CASE WHEN weight > 0 THEN 'up' ELSE 'down' END AS direction
-    FROM {sql.tokens("predict_log")} t JOIN {sql.DEPLOYED_VOCABULARY} USING (feature, token)
-    JOIN export_weights w ON w.feature = t.feature AND slot = token_index % 10000
-    WHERE export_id = (SELECT max(export_id) FROM export_weights)
-        AND token <> '' AND token_index >= 0 AND weight <> 0
-    GROUP BY t.feature, token, weight
+WITH traffic AS (
+    SELECT feature, token, token_index % 10000 AS slot, count(*) AS token_rows
+    FROM {sql.tokens("predict_log")} JOIN {sql.DEPLOYED_VOCABULARY} USING (feature, token)
+    WHERE token <> '' AND token_index >= 0 GROUP BY ALL
+), weighed AS (
+    SELECT *, weight * token_rows AS contribution, if(weight > 0, 'up', 'down') AS direction
+    FROM traffic JOIN export_weights USING (feature, slot)
+    WHERE export_id = {sql.NEWEST_EXPORT} AND weight <> 0
 )
 SELECT feature, direction,
     row_number() OVER (PARTITION BY feature, direction ORDER BY abs(contribution) DESC, token)::INT
