@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -92,7 +93,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> str:
 def _score(spark: SparkSession, args: argparse.Namespace) -> str:
     """Score serialized requests with an exported model."""
     return serve.score_prediction_requests(
-        spark, args.requests, args.model, args.output, args.export_id
+        spark, args.requests, args.model, args.output, args.export_id, args.config_id
     )
 
 
@@ -104,6 +105,14 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> str:
     return folder
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Run a query, such as evaluation.compare_exports, on a warehouse folder."""
+    query = pkgutil.resolve_name(f"clickloom.queries.{args.name}")
+    with publish(spark, args.output) as folder:
+        query(spark, args.tables).write.parquet(f"{folder}/rows")
+    return folder
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs; the chosen one is left in ``run``."""
     parser = argparse.ArgumentParser(prog="clickloom", description="Click-through-rate jobs.")
@@ -125,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     train = job("train", _train, "shards", "model")
     score = job("score", _score, "requests", "model", "output")
     chain = job("report-to-model", _chain, "report", "output")
+    job("query", _query, "name", "tables", "output")
 
     rewrite.add_argument("--positions", type=_numbers, help="fields to keep, like 0,1,14,15")
     rewrite.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
@@ -138,7 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
     encode.add_argument("--format", choices=get_args(ExampleFormat), default="tfrecord")
     for command in (train, chain):
         command.add_argument("--l2", type=float, default=DEFAULT_L2)
-    train.add_argument("--config-id", help="the configuration to train")
+    for command in (train, score):
+        command.add_argument("--config-id", help="which one, if there are several")
     train.add_argument("--cross", type=_numbers, action="append", help="positions, like 2,3")
     train.add_argument("--max-passes", type=int, default=MAX_PASSES, help="pause after so many")
     score.add_argument("--export-id", type=int, help="instead of the newest export")

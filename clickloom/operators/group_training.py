@@ -16,15 +16,9 @@ from clickloom.functions.numeric import summed_log_loss
 from clickloom.functions.sql import named
 from clickloom.operators.lookup import attach
 from clickloom.operators.passes import TrainingBlocks, as_examples
+from clickloom.operators.patterns import Support, pattern_coordinates
 from clickloom.operators.scoring import Weights
-from clickloom.operators.training import (
-    DEFAULT_L2,
-    WEIGHTS_SCHEMA,
-    Support,
-    as_dataframe,
-    pattern_coordinates,
-    run_searches,
-)
+from clickloom.operators.training import DEFAULT_L2, WEIGHTS_SCHEMA, as_dataframe, run_searches
 from clickloom.spec import BIAS, FeatureSpec
 from clickloom.workspace import checkpoint
 

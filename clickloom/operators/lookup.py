@@ -89,6 +89,7 @@ class FeatureLookup:
         return self._join_broadcast(rows, numbered) if numbered else rows
 
     def _features_beyond(self, limit: int) -> list[int]:
+        """The features left over when the smallest have used up the limit; fetches a size each."""
         size = F.expr(f"sum({_row_bytes(self._table)}) AS size")
         sizes = sorted(
             (size, number) for number, size in self._table.groupBy("_feature").agg(size).collect()

@@ -20,9 +20,10 @@ from clickloom.operators.features import with_slots
 from clickloom.operators.group_training import GroupFit, train_per_group
 from clickloom.operators.lookup import attach
 from clickloom.operators.parsing import parse_text_fields
+from clickloom.operators.patterns import count_patterns, count_slot_patterns
 from clickloom.operators.reports import header_position, report_headers, split_data_lines
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import DEFAULT_L2, count_patterns, count_slot_patterns
+from clickloom.operators.training import DEFAULT_L2
 from clickloom.operators.vocabulary import Transform, rank_tokens, token_counts
 from clickloom.plans.prepare import report_field_catalog
 from clickloom.sources.exports import export_model

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.sql import ident, with_expressions
 from clickloom.operators.metrics import evaluate_classifier, merge_score_counts
+from clickloom.operators.patterns import count_patterns
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, count_patterns, train_in_passes
+from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, train_in_passes
 from clickloom.operators.vocabulary import Transform
 from clickloom.sources.encoded_sets import read_encoded_sets
 from clickloom.sources.exports import (

@@ -21,12 +21,18 @@ def score_prediction_requests(
     model_dir: str,
     output_root: str,
     export_id: int | None = None,
+    config_id: str | None = None,
 ) -> str:
     """Write one prediction per request id, using the transform and weights of a single export.
 
     A request that cannot be decoded gets the status ``bad``, and its reason in the quarantine.
+    ``config_id`` picks the model from an export that holds one per configuration.
     """
     model = load_model(spark, model_dir, export_id)
+    if config_id is not None:
+        model = model.only(config_id=config_id)
+    if model.transform.by:
+        raise ValueError("the export holds a model per configuration, so choose one with config_id")
     decoded = decode_requests(read_requests(spark, requests_path), model.spec)
     with cached(decoded) as requests, publish(spark, output_root) as folder:
         predictions = model.score(requests).selectExpr(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.sql import array_of, ident, literal, named, with_expressions
 from clickloom.operators.group_training import train_per_group
+from clickloom.operators.patterns import count_patterns
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import DEFAULT_L2, count_patterns
+from clickloom.operators.training import DEFAULT_L2
 from clickloom.operators.vocabulary import Transform, select_group
 from clickloom.sources.exports import export_model
 from clickloom.spec import UNKNOWN_ID, FeatureSpec, id_column
@@ -102,6 +103,7 @@ def backtest_weekly_retraining(
         .groupBy(*named(weeks), *spec.fields())
         .agg(F.count("*").alias("copies"))
     )
+    # At most 53 a year.
     (test_weeks,) = history.selectExpr("collect_set(unix_date(test_week))").first()
     mondays = array_of(f"date_from_unix_date({day})" for day in test_weeks)
     train = history.selectExpr(

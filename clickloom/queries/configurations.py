@@ -25,7 +25,7 @@ WITH stored AS (
     SELECT config_id, count(*) AS stored_rows,
         max(CASE WHEN json_valid(config_json) THEN config_json END) AS document
     FROM feature_configs GROUP BY config_id
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN stored_rows > 1 THEN 'duplicate'
         WHEN json_type(document, '$.factors') = 'ARRAY' THEN 'ok' ELSE 'invalid' END AS status
     FROM stored
@@ -34,7 +34,7 @@ WITH stored AS (
     FROM (
         SELECT config_id, list_transform({list(factors.DEFAULT_FACTORS)}, lambda x: to_json(x))
             || json_extract(document, '$.factors[*]') AS list
-        FROM judged WHERE status = 'ok')
+        FROM checked WHERE status = 'ok')
 ), listed AS (
     SELECT *, CASE WHEN json_type(entry) = 'VARCHAR' THEN entry ->> '$' END AS factor FROM entries
 )"""
@@ -99,7 +99,7 @@ _POSITION_LISTS = ", ".join(
 
 FEATURE_POSITIONS_SQL = f"""{_WITH_FACTORS}
 SELECT config_id, status, {_POSITION_LISTS}
-FROM judged LEFT JOIN listed USING (config_id)
+FROM checked LEFT JOIN listed USING (config_id)
 LEFT JOIN (SELECT DISTINCT * FROM factor_catalog) USING (factor) GROUP BY config_id, status"""
 
 

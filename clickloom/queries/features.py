@@ -24,15 +24,12 @@ from clickloom.spec import (
     cross_name,
     slot_column,
 )
+from clickloom.workspace import spread
 
 # A two-way cross, a three-way cross, and the bucket crossed with the first cross.
 NESTED_CROSSES = (ZONE_BY_COUNTRY, (1, 2, 3), (1, 4))
 
 
-def _deployed_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model(spark, data_dir).transform.encode(read_table(spark, data_dir, "click_log"))
-
-
 def bucketize(
     spark: SparkSession, data_dir: str, boundary_count: int = WIDE_SPEC.boundary_count
 ) -> DataFrame:
@@ -89,14 +86,17 @@ def cross_features(
         "slot_2": "categorical_feature_2",
         "slot_3": "categorical_feature_3",
     } | {name: name for name in map(cross_name, spec.crosses)}
-    return features.with_slots(_deployed_encoding(spark, data_dir), spec).select(
+    encoded = load_model(spark, data_dir).transform.encode(read_table(spark, data_dir, "click_log"))
+    return features.with_slots(encoded, spec).select(
         "example_id", *named({name: slot_column(feature) for name, feature in columns.items()})
     )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each example's sparse vector under the deployed vocabulary, and list its entries."""
-    vectors = features.assemble_features(_deployed_encoding(spark, data_dir), DEFAULT_SPEC)
+    rows = spread(read_table(spark, data_dir, "click_log"))
+    encoded = load_model(spark, data_dir).transform.encode(rows)
+    vectors = features.assemble_features(encoded, DEFAULT_SPEC)
     return features.active_entries(vectors, DEFAULT_SPEC, ["example_id"])
 
 

@@ -43,3 +43,9 @@ def assign_train_batches(
     output = scratch_folder(spark, "schedule")
     schedule = write_train_schedule(examples, "example_id", output, batch_size, steps)
     return ordering.count_visits(examples, schedule, "example_id")
+
+
+def assign_batches(spark: SparkSession, data_dir: str, epochs: int = 1) -> DataFrame:
+    """The epoch and batch of every visit, when training stops after so many shuffled passes."""
+    examples = labeled_split(spark, data_dir, "train")
+    return ordering.assign_train_batches(examples, "example_id", epochs=epochs)

@@ -114,7 +114,7 @@ PARSED_LOG_LINES = f"""(
     WITH split_lines AS (
         SELECT *, (file_name <> 'test.tsv')::INT AS shift, {fields("line", "\t")} AS f
         FROM log_lines
-    ), judged AS (
+    ), checked AS (
         SELECT *, CASE
             WHEN f IS NULL OR len(f) <> 3 + shift THEN 'bad_fields'
             WHEN shift = 1 AND f[1] = '' THEN 'missing_label'
@@ -128,4 +128,4 @@ PARSED_LOG_LINES = f"""(
         CASE WHEN status = 'ok' THEN coalesce({integer("f[1 + shift]")}, -1) END AS int_feature_1,
         CASE WHEN status = 'ok' THEN f[2 + shift] END AS categorical_feature_2,
         CASE WHEN status = 'ok' THEN f[3 + shift] END AS categorical_feature_3
-    FROM judged)"""
+    FROM checked)"""

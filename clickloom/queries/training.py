@@ -11,6 +11,7 @@ from clickloom.functions.arrow import small_table
 from clickloom.operators import training
 from clickloom.operators.factors import FACTOR_KINDS
 from clickloom.operators.features import with_slots
+from clickloom.operators.patterns import count_patterns
 from clickloom.operators.vocabulary import fit_transform
 from clickloom.plans import configurations, cross_search, experiment, tuning
 from clickloom.plans import report_to_model as chain
@@ -33,7 +34,7 @@ def _held_out_predictions(outcome: experiment.Outcome, schema: str) -> DataFrame
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the default model, fitted on the whole training split."""
     encoded, _ = fit_transform(labeled_split(spark, data_dir, "train"), DEFAULT_SPEC)
-    patterns = checkpoint(training.count_patterns(encoded, DEFAULT_SPEC))
+    patterns = checkpoint(count_patterns(encoded, DEFAULT_SPEC))
     fit = training.train_classifier(patterns, DEFAULT_SPEC)
     return fit.weights(spark) if fit else small_table(spark, [], training.WEIGHTS_SCHEMA)
 

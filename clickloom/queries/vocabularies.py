@@ -147,7 +147,7 @@ WITH counts AS (
     SELECT feature, token, count(*) FILTER (split = 'train') AS train,
         count(*) FILTER (split = 'eval') AS eval
     FROM {sql.tokens(sql.SOUND_WIDE_ROWS, WIDE_SPEC.categoricals)} GROUP BY feature, token
-), judged AS (
+), checked AS (
     SELECT *, coalesce(token <> '' AND train >= threshold, false) AS known
     FROM (SELECT unnest({list(WIDE_SPEC.categoricals)}) AS feature)
         LEFT JOIN counts USING (feature),
@@ -157,4 +157,4 @@ SELECT feature, threshold, count(*) FILTER (known) AS vocabulary_size,
     greatest(vocabulary_size - 10000, 0) AS overflow_tokens,
     sum(train * known::INT) / nullif(sum(train), 0) AS train_coverage,
     sum(eval * known::INT) / nullif(sum(eval), 0) AS eval_coverage
-FROM judged GROUP BY feature, threshold"""
+FROM checked GROUP BY feature, threshold"""

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.numeric import bucket
 from clickloom.functions.sql import ident
+from clickloom.operators.patterns import count_patterns
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import count_patterns, update_weights
+from clickloom.operators.training import update_weights
 from clickloom.sources import files, versions
 from clickloom.streaming.sinks import start_batches
 from clickloom.workspace import checkpoint

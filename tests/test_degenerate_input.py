@@ -5,7 +5,7 @@ import pytest
 from clickloom.queries import estimates, evaluation, records, reports, training, vocabularies
 from clickloom.sources.tables import SCHEMAS
 from tests.helpers import assert_same_table, run_sql
-from tests.test_queries_match_sql import STATEMENTS
+from tests.statements import STATEMENTS
 from tests.warehouse import START, build_warehouse
 
 

@@ -81,3 +81,9 @@ def test_examples_that_the_schedule_never_reaches_are_reported(spark, awkward_di
     visits = queries.assign_train_batches(spark, awkward_dir, batch_size=5, steps=1)
     count = len(model.split(table_rows(awkward_dir, "click_log"), "train"))
     assert bag(visits.drop("example_id")) == {(1, 0, 0): 5, (0, None, None): count - 5}
+
+
+def test_a_single_pass_visits_every_example_once(spark, awkward_dir):
+    train = model.split(table_rows(awkward_dir, "click_log"), "train")
+    schedule = queries.assign_batches(spark, awkward_dir)
+    assert bag(schedule) == bag((0, 0, row["example_id"]) for row in train)

@@ -44,7 +44,7 @@ def test_only_records_of_undamaged_shards_are_read(spark, data_dir):
     assert bag(records.read_examples(spark, data_dir)) == bag(expected)
 
 
-def test_shards_that_span_many_runs_are_judged_as_a_whole(spark, awkward_dir, monkeypatch):
+def test_shards_that_span_many_runs_are_checked_as_a_whole(spark, awkward_dir, monkeypatch):
     queries = (records.read_examples, records.audit_example_shards)
     expected = [bag(query(spark, awkward_dir)) for query in queries]
     monkeypatch.setattr(shard_reader, "RUN_BYTES", 1)

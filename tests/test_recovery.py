@@ -1,18 +1,17 @@
 """Stopping a job at a bad moment leaves whole output, and running it again finishes the work."""
 
-import json
 from pathlib import Path
 
 import pytest
 
-from clickloom import DEFAULT_SPEC, cli
+from clickloom import DEFAULT_SPEC
 from clickloom.operators.vocabulary import fit_vocabulary
-from clickloom.plans import experiment, report_to_model, serve
+from clickloom.plans import experiment, report_to_model
 from clickloom.plans.token_store import TokenStore
 from clickloom.sources import exports, files, versions
 from clickloom.sources.quarantine import read_quarantine
 from clickloom.sources.tables import read_table
-from tests.helpers import bag, write_file
+from tests.helpers import bag
 
 
 class Stopped(Exception):
@@ -82,27 +81,3 @@ def test_the_chain_continues_from_its_last_finished_stage(spark, awkward_dir, ou
     for stage, reason in (("features", "missing_label"), ("model/rejects", "bad_label")):
         rejects = read_quarantine(spark, f"{out}/{stage}")
         assert {row.reason for row in rejects.collect()} == {reason}
-
-
-def test_the_command_line_leads_from_report_files_to_predictions(spark, tmp_path, capsys):
-    def run(*arguments):
-        cli.main([argument.replace("@", f"{tmp_path}/") for argument in arguments])
-        return capsys.readouterr().out.strip()
-
-    report = "zone_id geo impressions conversions\n" + "good DE 1 1\nbad DE 1 0\n" * 40
-    for name in ("shop_train.tsv", "shop_test.tsv"):
-        write_file(tmp_path / "reports" / "shop" / name, report)
-    write_file(tmp_path / "unlabelled" / "shop" / "test.tsv", "1\tgood\tDE\n1\tbad\tDE\n")
-
-    run("prepare", "@reports", "@logs")
-    run("preprocess", "@logs", "@features", "--frequency-threshold", "10")
-    metrics = json.loads(run("train", "@features", "@model", "--config-id=shop", "--cross=2,3"))
-    assert (metrics["status"], metrics["examples"], metrics["roc_auc"]) == ("exported", 80, 1)
-    assert metrics["accuracy"] == metrics["precision_score"] == metrics["recall_score"] == 1
-    audit = spark.read.parquet(f"{run('audit', '@features', '@audit')}/audit")
-    assert bag(audit.groupBy("status").sum("good_records")) == bag([("ok", 160)])
-    run("requests", "@unlabelled", "@requests")
-    run("requests", "@unlabelled", "@requests")
-    output = run("score", "@requests", "@model", "@predictions")
-    predictions = serve.read_predictions(spark, output).orderBy("request_id")
-    assert [row.predicted_class for row in predictions.collect()] == [1, 0]

@@ -10,20 +10,16 @@ import pytest
 from clickloom import DEFAULT_SPEC, WIDE_SPEC, FeatureSpec
 from clickloom.functions.logistic import Examples, Search, loss_sums
 from clickloom.operators import group_training, passes
-from clickloom.operators.training import (
-    count_patterns,
-    run_searches,
-    train_classifier,
-    train_in_passes,
-)
+from clickloom.operators.patterns import count_patterns
+from clickloom.operators.training import run_searches, train_classifier, train_in_passes
 from clickloom.operators.vocabulary import fit_transform
-from clickloom.plans import configurations, tuning
+from clickloom.plans import configurations, serve, tuning
 from clickloom.plans.cross_search import search_feature_crosses
 from clickloom.queries import training
 from clickloom.queries.inputs import labeled_split
 from clickloom.sources.exports import load_metrics, load_model
 from clickloom.sources.quarantine import read_quarantine
-from clickloom.sources.tables import SCHEMAS, read_table
+from clickloom.sources.tables import SCHEMAS, read_table, table_path
 from clickloom.sources.versions import newest
 from clickloom.workspace import checkpoint
 from tests import plain_model as model
@@ -174,6 +170,12 @@ def test_a_model_per_configuration(spark, awkward_dir, out):
     skipped = spark.read.parquet(f"{newest(spark, f'{out}/export')}/skipped")
     assert bag(skipped) == bag([("only positives", "no_negatives")])
 
+    paths = (table_path(awkward_dir, "prediction_requests"), out, f"{out}/scores")
+    with pytest.raises(ValueError, match="choose one"):
+        serve.score_prediction_requests(spark, *paths)
+    scores = serve.score_prediction_requests(spark, *paths, config_id="big")
+    assert serve.read_predictions(spark, scores).where("probability > 0").count() == 83
+
 
 def test_large_groups_reach_the_same_minimum_across_tasks(spark, at_scale, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 2)
