@@ -1,7 +1,9 @@
-"""Scalar building blocks.
+"""Building blocks below the level of a DataFrame.
 
 ``sql``, ``text`` and ``numeric`` take and return Spark SQL expression text, for use with
 ``selectExpr`` and ``functions.expr``. A forty-column projection then reaches the JVM in forty
-calls instead of thousands. ``example_codec`` and ``record_framing`` work on Arrow batches inside
-tasks, for the two binary formats that Spark has no functions for.
+calls instead of thousands.
+
+The other modules work on Arrow batches inside tasks, for what Spark has no functions for: two
+binary formats, and the sums that a training pass needs.
 """

@@ -9,7 +9,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +28,18 @@ FRAME_FAULTS = ("ok", "truncated", "bad_checksum")
 
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 INFLATE_BYTES = 1 << 20
-FETCH_BYTES = 64
+CHUNK_BYTES = 192
 
 
-def _crc_table(bits: int) -> np.ndarray:
-    """What each byte value turns into after passing ``bits`` steps of the CRC register."""
-    table = np.arange(256, dtype=np.uint32)
-    for _ in range(bits):
-        table = (table >> 1) ^ ((table & 1) * np.uint32(CRC32C_POLYNOMIAL))
-    return table
+def _crc_tables(byte_count: int) -> np.ndarray:
+    """What each value of each of the register's four bytes becomes after so many zero bytes."""
+    tables = np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)
+    for _ in range(8 * byte_count):
+        tables = (tables >> 1) ^ ((tables & 1) * np.uint32(CRC32C_POLYNOMIAL))
+    return tables
 
 
-# Tables for the first to the last byte of a four-byte word.
-_CRC_TABLES = [_crc_table(bits) for bits in (32, 24, 16, 8)]
+_AFTER_BYTE, _AFTER_WORD, _AFTER_CHUNK = map(_crc_tables, (1, 4, CHUNK_BYTES))
 
 
 def spans(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +50,7 @@ def spans(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    data = np.pad(np.frombuffer(content or b"", np.uint8), (0, FETCH_BYTES))
+    data = np.pad(np.frombuffer(content or b"", np.uint8), (0, CHUNK_BYTES + 4))
     return data, bounds[:-1], bounds[1:]
 
 
@@ -78,26 +77,46 @@ def read_at(data: np.ndarray, positions: np.ndarray, dtype: str) -> np.ndarray:
 
 
 def checksums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The checksum of every byte range, advancing all ranges together a word at a time."""
+    """The checksum of every byte range.
+
+    A CRC is linear, so a range is cut into a short head and whole chunks, which are all processed
+    side by side and then combined.
+    """
+    chunks = (ends - starts) // CHUNK_BYTES
+    head_ends, first_chunk = ends - chunks * CHUNK_BYTES, np.cumsum(chunks) - chunks
+    chunk_starts = np.repeat(head_ends - first_chunk * CHUNK_BYTES, chunks)
+    chunk_starts += np.arange(len(chunk_starts)) * CHUNK_BYTES
+    chunk_crcs = _short_crcs(data, chunk_starts, chunk_starts + CHUNK_BYTES, 0)
+
+    crc = _short_crcs(data, starts, head_ends, 0xFFFFFFFF)
+    live = np.arange(len(crc))
+    for done in range(chunks.max(initial=0)):
+        live = live[chunks[live] > done]
+        crc[live] = _advance(crc[live], _AFTER_CHUNK) ^ chunk_crcs[first_chunk[live] + done]
+    rotated = (~crc >> CHECKSUM_ROTATION) | (~crc << (32 - CHECKSUM_ROTATION))
+    return rotated + np.uint32(CHECKSUM_OFFSET)
+
+
+def _short_crcs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, initial: int) -> np.ndarray:
+    """The register after each range of at most one chunk, advancing all a word at a time."""
     order = np.argsort(ends - starts, kind="stable")
     starts, lengths = starts[order], (ends - starts)[order]
-    crc = np.full(len(order), 0xFFFFFFFF, "<u4")
-    front, back = ((high[:, None] ^ low).ravel() for low, high in batched(_CRC_TABLES, 2))
-    longest = int(lengths.max(initial=0))
-    for done in range(0, longest - 3, 4):
-        first = np.searchsorted(lengths, done + 4)
-        if done % FETCH_BYTES == 0:
-            fetched = read_at(data, starts[first:] + done, f"V{FETCH_BYTES}")
-            words = fetched.view("<u4").reshape(len(fetched), -1)
-        word = crc[first:] ^ words[first - len(crc) :, done % FETCH_BYTES // 4]
-        crc[first:] = front.take(word & 0xFFFF) ^ back.take(word >> 16)
+    width = int(lengths.max(initial=0)) // 4 + 1
+    words = read_at(data, starts, f"V{4 * width}").view("<u4").reshape(-1, width)
+    crc = np.full(len(order), initial, np.uint32)
+    for word in range(width - 1):
+        live = slice(np.searchsorted(lengths, 4 * word + 4), None)
+        crc[live] = _advance(crc[live] ^ words[live, word], _AFTER_WORD)
     for left in (3, 2, 1):
         live = np.flatnonzero(lengths % 4 >= left)
-        byte = data[starts[live] + lengths[live] - left]
-        crc[live] = _CRC_TABLES[-1][(crc[live] ^ byte) & 0xFF] ^ (crc[live] >> 8)
-    crc[order] = ~crc
-    rotated = (crc >> CHECKSUM_ROTATION) | (crc << (32 - CHECKSUM_ROTATION))
-    return rotated + np.uint32(CHECKSUM_OFFSET)
+        crc[live] = _advance(crc[live] ^ data[starts[live] + lengths[live] - left], _AFTER_BYTE)
+    crc[order] = crc.copy()
+    return crc
+
+
+def _advance(crc: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    octets = crc.astype("<u4", copy=False).view(np.uint8)
+    return reduce(np.bitwise_xor, (table.take(octets[at::4]) for at, table in enumerate(tables)))
 
 
 def frame_payloads(payloads: pa.Array) -> np.ndarray:

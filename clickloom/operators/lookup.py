@@ -21,7 +21,6 @@ from clickloom.functions.sql import (
     named,
     start_new_method,
     text_array,
-    with_expressions,
 )
 from clickloom.workspace import checkpoint, materialize
 
@@ -29,6 +28,7 @@ BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 48
 
+# Any key outside the hottest 10,000 holds at most about a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
 STREAM_SALTS = 16
@@ -42,7 +42,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     size = table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").first()[0]
     if size <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return _shuffle_join(rows, table, list(keys))
+    return _large_join(rows, table, list(keys))
 
 
 class FeatureLookup:
@@ -84,8 +84,11 @@ class FeatureLookup:
             raise ValueError(f"expected one probe for each of {self._features}")
         numbered = dict(enumerate(probes.items()))
         large = {number: numbered.pop(number) for number in self._large}
-        if large:
-            rows = (self._join_each if rows.isStreaming else self._join_melted)(rows, large)
+        if len(large) > 1 and not rows.isStreaming:
+            rows = self._join_melted(rows, large)
+        else:
+            for number, (name, key) in large.items():
+                rows = self._join_one(rows, number, name, key)
         return self._join_broadcast(rows, numbered) if numbered else rows
 
     def _features_beyond(self, limit: int) -> list[int]:
@@ -130,7 +133,7 @@ class FeatureLookup:
             for number, (_, key) in probes.items()
         )
         asked = rows.selectExpr("_row", *map(ident, self._by), f"inline({questions})")
-        found = _shuffle_join(
+        found = _large_join(
             asked.where("_key IS NOT NULL"),
             self._entries(list(probes)),
             [*self._by, "_feature", "_key"],
@@ -141,23 +144,24 @@ class FeatureLookup:
         }
         return rows.join(found.groupBy("_row").agg(*named(answers)), "_row", "left").drop("_row")
 
-    def _join_each(self, stream: DataFrame, probes: dict[int, tuple[str, str]]) -> DataFrame:
-        # A stream cannot be sampled for hot keys, so every key is salted.
-        salt = f"pmod(hash({', '.join(map(ident, stream.columns))}), {STREAM_SALTS})"
-        helpers = ["_key", "_salt"]
-        for number, (name, key) in probes.items():
-            copies = self._entries([number]).selectExpr(
-                *map(ident, self._by),
-                "_key",
-                f"_value AS {ident(name)}",
-                f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt",
-            )
-            salted = with_expressions(stream, {"_key": key, "_salt": salt})
-            stream = salted.join(copies, self._by + helpers, "left").drop(*helpers)
-        return stream
-
-
-def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    def _join_one(self, rows: DataFrame, number: int, name: str, key: str) -> DataFrame:
+        entries = self._entries([number]).drop("_feature").withColumnRenamed("_value", name)
+        keyed = rows.selectExpr("*", f"{key} AS _key")
+        return _large_join(keyed, entries, [*self._by, "_key"]).drop("_key")
+
+
+def _large_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    return (_salted_join if rows.isStreaming else _hot_key_join)(rows, table, keys)
+
+
+def _salted_join(stream: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join that salts every key, because a stream cannot be sampled for the hot ones."""
+    salt = f"pmod(hash({', '.join(map(ident, stream.columns))}), {STREAM_SALTS}) AS _salt"
+    copies = table.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
+    return stream.selectExpr("*", salt).join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _hot_key_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Left join that keeps the rows of common keys, null included, out of the shuffle.
 
     The sample only decides which way a row takes; the result is the same for any sample.

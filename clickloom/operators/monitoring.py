@@ -66,7 +66,8 @@ def top_token_contributions(rows: DataFrame, model: Model, top: int = 50) -> Dat
     # Spark applies the limit on the rank within every task before it shuffles.
     strongest = "PARTITION BY feature, direction ORDER BY abs(contribution) DESC, token"
     return (
-        traffic.join(model.transform.vocabulary, ["feature", "token"])
+        traffic.hint("merge")
+        .join(model.transform.vocabulary, ["feature", "token"])
         .selectExpr("*", f"{id_slot('token_index', spec.id_space)} AS slot")
         .join(model.weights, ["feature", "slot"])
         .where("weight <> 0")

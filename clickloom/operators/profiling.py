@@ -94,7 +94,9 @@ def slot_sharing(rows: DataFrame, transform: Transform) -> DataFrame:
     """For each vocabulary token, its traffic, and the tokens and traffic that share its weight."""
     spec = transform.spec
     traffic = tally_tokens(rows, spec.categoricals, {"token_rows": "count(*)"}, (), spec.keep_empty)
-    tokens = transform.vocabulary.join(traffic, ["feature", "token"], "left").selectExpr(
+    # Both sides grow with the data and have unique keys, so neither is broadcast.
+    joined = transform.vocabulary.join(traffic.hint("merge"), ["feature", "token"], "left")
+    tokens = joined.selectExpr(
         "feature",
         "token",
         "token_index",

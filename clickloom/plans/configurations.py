@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -102,7 +102,8 @@ def train_per_configuration(
     rows = weigh_conversions(log, spec.label)
     transform = Transform.fit(rows.where("split = 'train'"), spec, BY_CONFIG, "copies")
     patterns = count_patterns(transform.encode(rows), spec, [*BY_CONFIG, "split"], "copies")
-    return _export_all(train_per_group(patterns, spec, BY_CONFIG, l2), transform, model_dir)
+    fit = train_per_group(patterns, spec, BY_CONFIG, l2)
+    return _export_all(fit, transform, model_dir, wanted=report)
 
 
 def train_configured_models(
@@ -144,7 +145,8 @@ def train_configured_models(
         train_per_group(patterns, spec, BY_CONFIG, l2),
         transform,
         model_dir,
-        **{"factors": layouts, QUARANTINE_FOLDER: rejects},
+        wanted=report_lines,
+        reports={"factors": layouts, QUARANTINE_FOLDER: rejects},
     )
     return summary.join(layouts, "config_id")
 
@@ -175,8 +177,7 @@ def _bind_factors(lines: DataFrame, layouts: DataFrame, spec: FeatureSpec) -> Da
     )
 
     texts = {spec.label: "get(fields, label_column)"}
-    groups: Sequence[Sequence[str]] = (spec.integers, spec.floats, spec.categoricals)
-    for kind, names in zip(FACTOR_KINDS, groups):
+    for kind, names in zip(FACTOR_KINDS, (spec.integers, spec.floats, spec.categoricals)):
         texts[f"{kind}_count"] = f"size({kind}_columns)"
         for position, name in enumerate(names):
             texts[name] = f"get(fields, get({kind}_columns, {position}))"
@@ -188,9 +189,21 @@ def _bind_factors(lines: DataFrame, layouts: DataFrame, spec: FeatureSpec) -> Da
 
 
 def _export_all(
-    fit: GroupFit, transform: Transform, model_dir: str, **reports: DataFrame
+    fit: GroupFit,
+    transform: Transform,
+    model_dir: str,
+    wanted: DataFrame,
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
+    """Export the models with their summary, and list the ``wanted`` ids that have none."""
     summary = checkpoint(fit.summary)
-    reports |= {"summary": summary, "skipped": fit.skipped}
+    skipped = (
+        wanted.select("config_id")
+        .distinct()
+        .join(summary, "config_id", "anti")
+        .join(fit.skipped, "config_id", "left")
+        .fillna({"reason": "no_usable_rows"})
+    )
+    reports = {**(reports or {}), "summary": summary, "skipped": skipped}
     export_model(Model(transform, fit.weights), model_dir, reports=reports)
     return summary

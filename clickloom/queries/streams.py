@@ -16,7 +16,7 @@ def stream_prepare_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log that grows as report deliveries arrive."""
     output = scratch_folder(spark, "streamed-log")
     ingest.start_click_log(stream_table(spark, data_dir, "ad_report"), output).awaitTermination()
-    return ingest.read_click_log(spark, output)
+    return ingest.read_appended_log(spark, output)
 
 
 DATED_CLICK_LOG_SQL = f"""

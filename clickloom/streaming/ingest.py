@@ -27,7 +27,7 @@ def start_click_log(reports: DataFrame, output: str, interval: str | None = None
     return start(writer.option("path", f"{output}/log"), output, interval)
 
 
-def read_click_log(spark: SparkSession, output: str) -> DataFrame:
+def read_appended_log(spark: SparkSession, output: str) -> DataFrame:
     """The log that :func:`start_click_log` has committed so far."""
     keys = "config_id STRING, split STRING, report_date DATE"
     schema = f"{keys}, {DEFAULT_SPEC.raw_schema().toNullable().toDDL()}"

@@ -34,7 +34,7 @@ def test_the_command_line_leads_from_report_files_to_predictions(spark, tmp_path
 
 def test_the_command_line_runs_queries_and_resolves_configurations(spark, awkward_dir, out):
     cli.main(["query", "configurations.select_configs", awkward_dir, out])
-    assert spark.read.parquet(f"{versions.resolve(spark, out)}/rows").count() == 9
+    assert spark.read.parquet(f"{versions.resolve(spark, out)}/rows").count() == 10
     cli.main(["resolve", f"{awkward_dir}/feature_configs.parquet", out, "--ids", "007"])
     positions = spark.read.parquet(f"{versions.resolve(spark, out)}/positions")
     assert bag(positions) == bag([("007", "ok", "0,1,2,3", "", "4,5")])

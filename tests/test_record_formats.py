@@ -132,6 +132,13 @@ def test_frames_equal_those_made_bit_by_bit(payloads):
     assert framed.tobytes() == b"".join(map(plain.frame, payloads))
 
 
+def test_long_payloads_get_the_right_checksum():
+    rng = np.random.default_rng(0)
+    payloads = [rng.bytes(size) for size in (*range(185, 200), 384, 385, 50_001, 0)]
+    framed = frame_payloads(pa.array(payloads, pa.binary()))
+    assert framed.tobytes() == b"".join(map(plain.frame, payloads))
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 64, 1000])
 def test_frames_are_found_however_the_stream_is_cut_into_pieces(monkeypatch, piece_bytes):
     monkeypatch.setattr(record_framing, "INFLATE_BYTES", piece_bytes)

@@ -54,7 +54,7 @@ def deliver(spark, awkward_dir, tmp_path):
 def test_click_log_is_appended_by_split_and_date(spark, awkward_dir, deliver, out):
     deliver("ad_report", lambda reports: ingest.start_click_log(reports, out), crash=False)
     expected = run_sql(awkward_dir, streams.DATED_CLICK_LOG_SQL)
-    assert_same_table(ingest.read_click_log(spark, out).toArrow(), expected)
+    assert_same_table(ingest.read_appended_log(spark, out).toArrow(), expected)
     assert Path(out, "log", "split=train", "report_date=2024-03-04").is_dir()
 
 

@@ -146,5 +146,6 @@ def test_configured_logs_come_with_their_columns_and_the_rows_set_aside(spark, a
         ("broken", "invalid"),
         ("absent", "missing"),
         ("only positives", "missing"),
+        ("only refunds", "missing"),
     }
     assert Path(folder, "logs", "config_id=007", "file_name=train.tsv").is_dir()

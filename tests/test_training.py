@@ -64,6 +64,14 @@ def test_own_passes_find_the_same_weights_as_mllib(spark, awkward_dir):
     np.testing.assert_allclose(ours.values, theirs.values, atol=1e-3)
 
 
+def test_training_recomputes_blocks_that_are_lost_between_passes(spark, awkward_dir, deployed):
+    encoded = deployed.transform.encode(labeled_split(spark, awkward_dir, "train"))
+    patterns = checkpoint(count_patterns(encoded, DEFAULT_SPEC))
+    fit = train_in_passes(patterns, DEFAULT_SPEC, on_progress=lambda _: spark.catalog.clearCache())
+    examples = model.Examples.of(click_splits(awkward_dir)[0], model.deployed(awkward_dir)[0])
+    assert_minimal(fit.weights(spark).collect(), examples)
+
+
 @pytest.mark.parametrize("scale", [0, 1, 40])
 @pytest.mark.parametrize("l2", [0.01, 60])
 def test_search_converges_from_any_start(scale, l2):
@@ -168,7 +176,9 @@ def test_a_model_per_configuration(spark, awkward_dir, out):
             assert_minimal(load_model(spark, out).only(config_id="big").weights.collect(), train)
     assert {row.config_id: row[1:] for row in summary.collect()} == expected
     skipped = spark.read.parquet(f"{newest(spark, f'{out}/export')}/skipped")
-    assert bag(skipped) == bag([("only positives", "no_negatives")])
+    assert bag(skipped) == bag(
+        [("only positives", "no_negatives"), ("only refunds", "no_usable_rows")]
+    )
 
     paths = (table_path(awkward_dir, "prediction_requests"), out, f"{out}/scores")
     with pytest.raises(ValueError, match="choose one"):

@@ -107,6 +107,7 @@ def _ad_report(rng):
         )
         yield from [row] * rng.choice([1, 1, 1, 2])
     yield "only positives", "train", None, START, 1, 1, 150, 0, 0, 1, 1, "NA", None, None
+    yield "only refunds", "train", None, START, 1, 1, -1, 0, 0, 1, 1, "NA", None, None
 
 
 def _report_lines(rng):
