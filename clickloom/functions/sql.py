@@ -54,6 +54,9 @@ def with_costly_expression(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return computed.selectExpr("* EXCEPT (_costly)", f"explode(array(_costly)) AS {ident(name)}")
 
 
-def start_new_method(rows: DataFrame) -> DataFrame:
-    """End the generated method here. The partitions stay as they are, and nothing is shuffled."""
-    return rows.coalesce(2**31 - 1)
+def start_new_method(rows: DataFrame, columns: int) -> DataFrame:
+    """End the generated method here if work on so many columns follows.
+
+    The partitions stay as they are, and nothing is shuffled.
+    """
+    return rows.coalesce(2**31 - 1) if columns > COLUMNS_PER_METHOD else rows

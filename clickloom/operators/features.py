@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.numeric import bucket, cross_bucket, geometric_boundaries, id_slot
-from clickloom.functions.sql import ident, literal, with_expressions
+from clickloom.functions.sql import ident, literal, start_new_method, with_expressions
 from clickloom.spec import MISSING_NUMBER, FeatureSpec, cross_name, id_column, slot_column
 
 
@@ -51,18 +51,11 @@ def cross_features(slots: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def with_slots(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the slot of every feature to encoded rows."""
+    encoded = start_new_method(encoded, len(spec.features))
     buckets = bucketize(encoded, spec.numerics, spec.boundary_count)
     return cross_features(bound_ids(buckets, spec.categoricals, spec.id_space), spec)
 
 
-def vector_indices(spec: FeatureSpec) -> list[str]:
-    """SQL for each feature's active index in the one-hot vector, or null."""
-    return [
-        f"CAST({block.offset} + {ident(slot_column(block.feature))} AS INT)"
-        for block in spec.blocks
-    ]
-
-
 def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "features") -> DataFrame:
     """Add one MLlib vector per row, of the spec's width, with 1 at every active index."""
     return assemble_slots(with_slots(encoded, spec), spec, encoded.columns, output)

@@ -117,8 +117,8 @@ class FeatureLookup:
         entries = F.broadcast(entries)
         helpers = []
         for joined, (number, (name, key)) in enumerate(probes.items()):
-            if len(probes) > COLUMNS_PER_METHOD and joined % COLUMNS_PER_METHOD == 0:
-                rows = start_new_method(rows)
+            if joined % COLUMNS_PER_METHOD == 0:
+                rows = start_new_method(rows, len(probes))
             left = [self._merged_key(number, key), *map(ident, self._by)]
             right = [f"_entry_{number}_{position}" for position in range(len(left))]
             match = " AND ".join(f"{ours} = {theirs}" for ours, theirs in zip(left, right))

@@ -112,7 +112,8 @@ def assign_train_batches(
         if start.count() >= places:
             chain = start
     return (
-        totals_across_slices(chain, [], "_slice", ["epoch", "_draw", key], {"place": "1"})
+        totals_across_slices(chain, ["epoch"], "_slice", ["_draw", key], {"rank": "1"})
+        .selectExpr("*", f"epoch * {count} + rank AS place")
         .where(f"place < {places}")
         .selectExpr("epoch", f"place DIV {batch_size} AS batch", ident(key))
     )

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.functions.logistic import Search
-from clickloom.functions.sql import array_of, ident, literal, named
-from clickloom.operators.features import vector_indices, with_slots
+from clickloom.functions.sql import array_of, ident, literal, named, start_new_method
+from clickloom.operators.features import with_slots
 from clickloom.operators.scoring import reachable_weights
 from clickloom.spec import BIAS, FeatureSpec
 
@@ -39,8 +39,9 @@ def count_slot_patterns(
 
 def pattern_coordinates(spec: FeatureSpec) -> str:
     """SQL for a pattern's ``coordinates``: the bias, then one per feature, -1 if inactive."""
-    shifted = (f"coalesce({index} + 1, -1)" for index in vector_indices(spec))
-    return f"{array_of(['0', *shifted])} AS coordinates"
+    firsts = zip(spec.slot_columns, _first_coordinates(spec)[1:])
+    active = (f"coalesce({ident(slot)} + {first}, -1)" for slot, first in firsts)
+    return f"CAST({array_of(['0', *active])} AS ARRAY<INT>) AS coordinates"
 
 
 def _first_coordinates(spec: FeatureSpec) -> np.ndarray:
@@ -60,7 +61,8 @@ class Support:
     def count(cls, patterns: DataFrame, spec: FeatureSpec) -> dict[int, Support]:
         """The support of each model in the patterns; none is wider than the spec."""
         counts = (
-            patterns.selectExpr("*", "explode(coordinates) AS coordinate")
+            start_new_method(patterns, len(spec.features))
+            .selectExpr("*", "explode_outer(coordinates) AS coordinate")
             .where("coordinate >= 0")
             .groupBy("model", "coordinate")
             .agg(*named({"examples": "sum(examples)", "positives": "sum(positives)"}))

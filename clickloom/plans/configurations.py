@@ -26,7 +26,7 @@ from clickloom.operators.scoring import Model
 from clickloom.operators.training import DEFAULT_L2
 from clickloom.operators.vocabulary import Transform, rank_tokens, token_counts
 from clickloom.plans.prepare import report_field_catalog
-from clickloom.sources.exports import export_model
+from clickloom.sources.exports import export_model, load_model, load_report
 from clickloom.sources.quarantine import QUARANTINE_FOLDER, accepted, rejected, write_quarantine
 from clickloom.sources.tables import REPORT_FIELDS
 from clickloom.sources.versions import publish
@@ -151,6 +151,22 @@ def train_configured_models(
     return summary.join(layouts, "config_id")
 
 
+def score_configured_reports(report_lines: DataFrame, model_dir: str) -> DataFrame:
+    """Score report lines with the models that :func:`train_configured_models` exported.
+
+    Returns every sound line of a configuration that has a model, with its ``probability``.
+    """
+    spark = report_lines.sparkSession
+    model = load_model(spark, model_dir)
+    layouts, trained = (
+        load_report(spark, model_dir, name, model.export_id) for name in ("factors", "summary")
+    )
+    rows = _bind_factors(report_lines, layouts.join(trained, "config_id", "semi"), model.spec)
+    return model.score(accepted(rows)).selectExpr(
+        "file_id", "line_no", "config_id", f"{model.spec.label} AS {LABEL_FACTOR}", "probability"
+    )
+
+
 def _widest_spec(layouts: DataFrame, frequency_threshold: int) -> FeatureSpec:
     """A spec with room for the factors of every configuration."""
     sizes = (f"coalesce(max(size({kind}_factors)), 0)" for kind in FACTOR_KINDS)

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.numeric import bucket, geometric_boundaries
-from clickloom.functions.sql import named
+from clickloom.functions.sql import named, start_new_method
 from clickloom.functions.text import is_filled, parse_integer
 from clickloom.operators import features, profiling
 from clickloom.operators.vocabulary import fit_transform
@@ -41,7 +41,7 @@ def bucketize(
     }
     buckets = {f"bucket_{at}": bucket(name, boundaries) for at, name in enumerate(numbers, start=1)}
     typed = read_table(spark, data_dir, "wide_log").select("example_id", *named(numbers))
-    return typed.select("example_id", *named(buckets))
+    return start_new_method(typed, len(buckets)).select("example_id", *named(buckets))
 
 
 _WIDE_BUCKETS = ", ".join(

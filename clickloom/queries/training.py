@@ -104,14 +104,18 @@ def train_per_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("train_log_loss")
 
 
-def train_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and export each configuration's model on its own factors; returns how each does."""
-    summary = configurations.train_configured_models(
+def _train_configured(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    return configurations.train_configured_models(
         read_table(spark, data_dir, "report_lines"),
         read_table(spark, data_dir, "feature_configs"),
         read_table(spark, data_dir, "factor_catalog"),
-        scratch_folder(spark, "configured-models"),
+        model_dir,
     )
+
+
+def train_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and export each configuration's model on its own factors; returns how each does."""
+    summary = _train_configured(spark, data_dir, scratch_folder(spark, "configured-models"))
     return summary.selectExpr(
         "config_id",
         *(f"array_join({kind}_factors, ',') AS {kind}_factors" for kind in FACTOR_KINDS),
@@ -123,6 +127,14 @@ def train_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out report lines, each scored by its own configuration's reloaded model."""
+    model_dir = scratch_folder(spark, "configured-models")
+    _train_configured(spark, data_dir, model_dir)
+    held_out = read_table(spark, data_dir, "report_lines").where("split = 'eval' OR line_no = 0")
+    return configurations.score_configured_reports(held_out, model_dir)
+
+
 def l2_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses at L2 strengths around the default; the best model on eval is exported."""
     rows, model_dir = read_table(spark, data_dir, "click_log"), scratch_folder(spark, "l2-path")

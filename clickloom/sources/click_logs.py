@@ -150,6 +150,7 @@ def read_log_folders(
 
 def split_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``line`` by its fields as verbatim text, with null for an empty one."""
-    fields = {name: f"nullif(get(_fields, {position}), '')" for position, name in enumerate(names)}
-    split = with_costly_expression(lines, "_fields", split_line("line", TAB))
+    texts = f"transform({split_line('line', TAB)}, text -> IF(text = '', NULL, text))"
+    fields = {name: f"get(_fields, {position})" for position, name in enumerate(names)}
+    split = with_costly_expression(lines, "_fields", texts)
     return with_expressions(split, fields).drop("_fields", "line")

@@ -84,6 +84,14 @@ def load_metrics(spark: SparkSession, model_dir: str, export_id: int | None = No
     return json.loads(files.read_text(spark, f"{bundle}/metrics.json"))
 
 
+def load_report(
+    spark: SparkSession, model_dir: str, name: str, export_id: int | None = None
+) -> DataFrame:
+    """A table that was stored with the given or the newest bundle."""
+    _, bundle = _find_bundle(spark, model_dir, export_id)
+    return spark.read.parquet(f"{bundle}/{name}")
+
+
 def _find_bundle(spark: SparkSession, model_dir: str, export_id: int | None) -> tuple[int, str]:
     bundles = kept_exports(spark, model_dir)
     if export_id is None:

@@ -17,10 +17,9 @@ from clickloom.plans import configurations, serve, tuning
 from clickloom.plans.cross_search import search_feature_crosses
 from clickloom.queries import training
 from clickloom.queries.inputs import labeled_split
-from clickloom.sources.exports import load_metrics, load_model
+from clickloom.sources.exports import load_metrics, load_model, load_report
 from clickloom.sources.quarantine import read_quarantine
 from clickloom.sources.tables import SCHEMAS, read_table, table_path
-from clickloom.sources.versions import newest
 from clickloom.workspace import checkpoint
 from tests import plain_model as model
 from tests.helpers import bag, by_key, table_rows
@@ -175,8 +174,7 @@ def test_a_model_per_configuration(spark, awkward_dir, out):
         if config_id == "big":
             assert_minimal(load_model(spark, out).only(config_id="big").weights.collect(), train)
     assert {row.config_id: row[1:] for row in summary.collect()} == expected
-    skipped = spark.read.parquet(f"{newest(spark, f'{out}/export')}/skipped")
-    assert bag(skipped) == bag(
+    assert bag(load_report(spark, out, "skipped")) == bag(
         [("only positives", "no_negatives"), ("only refunds", "no_usable_rows")]
     )
 
@@ -225,12 +223,15 @@ def test_configured_models_use_exactly_their_factors(spark, sample_dir, out):
             lines.append((file_id, line_no, *key, line))
     lines.append((0, 300, "rich", "train", "0 0 a cheap 1 a"))
     documents = [(name, json.dumps({"factors": names})) for name, names in listed.items()]
+    reports = spark.createDataFrame(lines, SCHEMAS["report_lines"])
     summary = configurations.train_configured_models(
-        spark.createDataFrame(lines, SCHEMAS["report_lines"]),
+        reports,
         spark.createDataFrame(documents, SCHEMAS["feature_configs"]),
         read_table(spark, sample_dir, "factor_catalog"),
         out,
     )
+    scores = configurations.score_configured_reports(reports.where("split = 'eval'"), out)
+    scores = scores.orderBy("line_no").collect()
     layouts = {"rich": (["campaign_clicks", "bid_floor"], ["geo"]), "lean": ([], ["browser"])}
     expected = {}
     for config_id, (numerics, columns) in layouts.items():
@@ -243,6 +244,8 @@ def test_configured_models_use_exactly_their_factors(spark, sample_dir, out):
         figures = (train.objective(weights), held_out.losses(weights).mean())
         expected[config_id] = pytest.approx(figures, rel=2e-4)
         assert load_model(spark, out).only(config_id=config_id).weights.count() == len(weights)
+        own = [row.probability for row in scores if row.config_id == config_id]
+        np.testing.assert_allclose(own, held_out.probabilities(weights), atol=5e-4)
     assert {r.config_id: (r.objective, r.eval_log_loss) for r in summary.collect()} == expected
     rejects = read_quarantine(spark, f"{out}/export").select("file_id", "line_no", "reason")
     assert bag(rejects) == bag([(9, 0, "bad_header"), (0, 300, "bad_float")])
