@@ -22,6 +22,7 @@ TRAIN_STEPS = 1_000
 EVAL_STEPS = 100
 
 ROWS_PER_SHARD = 1_000_000
+MAX_TASKS = 100_000
 ROWS_PER_SLICE = 2_000
 QUANTILE_ACCURACY = 10_000
 
@@ -43,8 +44,9 @@ def shuffle_rows(
     drawn = rows.selectExpr("*", f"{draw(seed, ident(key))} AS _draw").selectExpr(
         "*", f"{_slice_of_draw(shards)} AS shard"
     )
-    ranked = totals_across_slices(drawn, by, "shard", ["_draw", key], {"shuffle_position": "1"})
-    return ranked.drop("_draw")
+    # With more tasks than shards, hashing seldom puts several shards into one.
+    tasks, rank = min(4 * shards, MAX_TASKS), {"shuffle_position": "1"}
+    return totals_across_slices(drawn, by, "shard", ["_draw", key], rank, tasks).drop("_draw")
 
 
 def assign_eval_batches(

@@ -39,12 +39,14 @@ def totals_across_slices(
     slice_column: str,
     order: Sequence[Column | str],
     amounts: Mapping[str, str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """:func:`totals_before` for rows with a repeatable slice number that rises with the order.
 
-    This needs neither sample nor checkpoint, and shuffles the rows once.
+    This needs neither sample nor checkpoint, and shuffles the rows once, to so many ``tasks``.
     """
-    local = _totals_within(rows.repartition(slice_column), [slice_column, *by], order, amounts)
+    gathered = rows.repartition(tasks, slice_column) if tasks else rows.repartition(slice_column)
+    local = _totals_within(gathered, [slice_column, *by], order, amounts)
     return _add_carries(local, _carries(rows, by, slice_column, amounts), by, slice_column, amounts)
 
 

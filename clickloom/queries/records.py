@@ -26,7 +26,7 @@ def _restore_log_files(spark: SparkSession, data_dir: str, file_names: Sequence[
     """Put the archived lines of the named logs back into their folders."""
     lines = read_table(spark, data_dir, "log_lines")
     with publish(spark, scratch_folder(spark, "log-files")) as folder:
-        write_log_folders(lines.where(lines["file_name"].isin(*file_names)), folder, gather=False)
+        write_log_folders(lines.where(lines["file_name"].isin(*file_names)), folder)
     return folder
 
 
