@@ -25,7 +25,7 @@ from clickloom.functions.sql import (
 from clickloom.workspace import checkpoint, materialize
 
 BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 
 # Any key outside the hottest 10,000 holds at most about a ten-thousandth of the rows.
@@ -39,12 +39,22 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The table is read once to measure it and again to join, so checkpoint one that is costly.
     """
-    size = table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").first()[0]
-    if size <= _broadcast_limit(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     return _large_join(rows, table, list(keys))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the limit for broadcasts."""
+    size = table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0)").first()[0]
+    return size <= _broadcast_limit(table)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures under the limit; else joins will shuffle it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 class FeatureLookup:
     """A long table ``(*by, feature, key, value)`` that translates many columns of a row at once.
 
