@@ -37,6 +37,7 @@ NEAR_DUPLICATE = Similarity(words=5, percent=80)
 
 # Lists are read in full once that takes no more than so many entries per indexed document.
 ENTRIES_PER_DOCUMENT = 16
+BITMAP_WORDS = 8
 
 
 class SimilarPairs(NamedTuple):
@@ -110,7 +111,7 @@ class _Index:
         contested = _contested(sketches, self.members)
         self._texts = materialize(_one_row_each(texts, contested).select("doc_id", "text"))
         partitions = map_rows(spread(self._texts), partial(_segment, similarity), _SEGMENTS)
-        segments = materialize(
+        self._segments = segments = materialize(
             partitions.selectExpr(
                 "* EXCEPT (signature, subset)", "inline(arrays_zip(signature, subset))"
             )
@@ -120,10 +121,25 @@ class _Index:
         self.postings, self.probes = _allocate(segments, lists, self.neighbours)
 
     def meet(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
-        """Pair lookups with all the postings that they find."""
+        """Pair the lookups of ``left_id`` with the postings of ``right_id`` that could link.
+
+        Texts from one template share long lists even if they are not similar enough. But two sets
+        differ in at least as many shingles as their parity bitmaps do in bits, so the join itself
+        turns such pairs down (Sandes et al., 2020).
+        """
         near = probes.where("unit = 2").join(self.neighbours, "signature")
         near = near.withColumn("signature", F.col("neighbour")).select(probes.columns)
-        return probes.where("unit = 1").union(near).join(postings, "signature")
+        bitmaps = broadcast_if_small(checkpoint(_parity_bitmaps(self._segments)))
+        left = probes.where("unit = 1").union(near)
+        left = materialize(left.join(bitmaps.toDF("left_id", "left_bits"), "left_id"))
+        right = postings.join(left.select("signature").distinct(), "signature", "semi")
+        right = materialize(right.join(bitmaps.toDF("right_id", "right_bits"), "right_id"))
+
+        bits = (f"bit_count(left_bits[{n}] ^ right_bits[{n}])" for n in range(BITMAP_WORDS))
+        percent = self._similarity.percent
+        return left.join(right, "signature").where(
+            f"{100 + percent} * ({' + '.join(bits)}) <= {100 - percent} * (left_size + right_size)"
+        )
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The links among pairs of ``left_id`` and ``right_id``, which come with their sizes."""
@@ -227,6 +243,15 @@ def _one_deletion_apart(segments: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def _parity_bitmaps(segments: DataFrame) -> DataFrame:
+    """Per document, a bitmap in which each of its shingles has flipped one bit."""
+    word, bit = f"pmod(shiftright(shingle, 6), {BITMAP_WORDS})", "shiftleft(1L, INT(shingle & 63))"
+    words = (F.expr(f"bit_xor(IF({word} = {n}, {bit}, 0L))") for n in range(BITMAP_WORDS))
+    # Only a set's own band reaches up to its size.
+    shingles = segments.where("band >= n_shingles").selectExpr("doc_id", "explode(subset) shingle")
+    return shingles.groupBy("doc_id").agg(F.array(*words).alias("bits"))
+
+
 def _components(index: _Index) -> DataFrame:
     """The members with their ``component_id``, found without comparing all pairs of a group.
 
