@@ -8,6 +8,7 @@ position. Appending bytes only extends the table, and an edit changes it only ne
 
 from __future__ import annotations
 
+import weakref
 from array import array
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -44,8 +45,10 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
-        self._follows = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self._packed_ids = lru_cache(CACHED_PIECES)(self._encode_piece)
+        # Without a reference cycle, a worker frees the caches as soon as its task ends.
+        own = weakref.proxy(self)
+        self._follows = lru_cache(CACHED_PAIRS)(lambda a, b: own._stay_apart(a, b))
+        self._packed_ids = lru_cache(CACHED_PIECES)(lambda piece: own._encode_piece(piece))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
