@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ class Tokenizer:
         ids = set(ranks.values())
         if len(ids) < len(ranks) or min(ids) < 0 or max(ids) >= MAX_IDS:
             raise ValueError(f"ranks must be distinct numbers from 0 to {MAX_IDS - 1}")
-        self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        self._shared = spark.sparkContext.broadcast(SimpleNamespace(ranks=dict(ranks), encoder=None))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Tokenizer:
@@ -42,10 +44,10 @@ class Tokenizer:
 
     def encode(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
         """``doc_id`` and ``ids``; on request also the bytes ``decoded`` from them, in one pass."""
-        ranks = self._ranks
+        shared = self._shared
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-            encoder, decode = PrefixEncoder(ranks.value), _decoder(ranks.value)
+            encoder, decode = _encoder(shared), _decoder(shared.value.ranks)
             for doc_id, text in rows:
                 ids = encoder.encode(_from_bytes(text))
                 yield doc_id, ids, decode(ids) if decoded else None
@@ -55,21 +57,21 @@ class Tokenizer:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and the bytes ``decoded`` from ``ids``; null if any id is null or unknown."""
-        ranks = self._ranks
+        shared = self._shared
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-            decode = _decoder(ranks.value)
+            decode = _decoder(shared.value.ranks)
             return ((doc_id, None if ids is None else decode(ids)) for doc_id, ids in rows)
 
-        rows = encoded.select(F.col("doc_id").cast("long"), "ids")
+        rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("ARRAY<INT>"))
         return map_rows(rows, run, "doc_id BIGINT, decoded BINARY")
 
     def encode_for_editing(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``text``, ``ids``, and per byte the last token so far, ``last_tokens``."""
-        ranks = self._ranks
+        shared = self._shared
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-            encoder = PrefixEncoder(ranks.value)
+            encoder = _encoder(shared)
             for doc_id, text in rows:
                 table = encoder.table(_from_bytes(text))
                 yield doc_id, text, encoder.backtrack(table), table
@@ -83,10 +85,10 @@ class Tokenizer:
         and are clamped to the text. Null stands for the end of the text, so two nulls append; a
         null replacement is empty. The result equals a fresh encoding of the edited text.
         """
-        ranks = self._ranks
+        shared = self._shared
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-            encoder = PrefixEncoder(ranks.value)
+            encoder = _encoder(shared)
             for doc_id, data, table, start, end, replacement in rows:
                 text = _from_bytes(data)
                 start = len(text) if start is None else min(max(start, 0), len(text))
@@ -119,6 +121,13 @@ def _editable(rows: DataFrame, run: Callable) -> DataFrame:
     return map_rows(rows, run, schema).withColumn("text", F.col("text").cast("string"))
 
 
+def _encoder(shared: Broadcast) -> PrefixEncoder:
+    """A worker's encoder lives as long as the broadcast, so its tasks share what it remembers."""
+    local = shared.value
+    local.encoder = local.encoder or PrefixEncoder(local.ranks)
+    return local.encoder
+
+
 def _decoder(ranks: Mapping[bytes, int]) -> Callable[[Sequence[int]], bytes | None]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
@@ -126,7 +135,7 @@ def _decoder(ranks: Mapping[bytes, int]) -> Callable[[Sequence[int]], bytes | No
 
     def decode(ids: Sequence[int]) -> bytes | None:
         try:
-            parts = tokens.take(pa.array(ids, pa.int64()))
+            parts = tokens.take(pa.array(ids, pa.int32()))
         except IndexError:
             return None
         return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], parts), nothing)[0].as_py()

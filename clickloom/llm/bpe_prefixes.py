@@ -8,10 +8,10 @@ position. Appending bytes only extends the table, and an edit changes it only ne
 
 from __future__ import annotations
 
+import math
 import weakref
 from array import array
-from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -27,7 +27,10 @@ _NEXT_BOUNDARY = regex.compile(r"\S\s")
 _LAST_BOUNDARY = regex.compile(r"\S\s", regex.REVERSE)
 
 START = -1
-CACHED_PIECES = CACHED_PAIRS = 1 << 18
+ID_BYTES = 4
+MEMO_ENTRIES = 1 << 19
+# Pieces of up to so many bytes share the entries of their prefixes with all other pieces.
+SHORT_PIECE = 48
 
 
 def utf8(text: str) -> bytes:
@@ -35,25 +38,46 @@ def utf8(text: str) -> bytes:
     return text.encode(errors="surrogateescape")
 
 
+class _Memo(dict):
+    """Computes a missing value, and starts afresh when it is full."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: str | bytes) -> bytes | bool:
+        value = self._compute(key)
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        if len(key) <= SHORT_PIECE:
+            self[key] = value
+        return value
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class PrefixEncoder:
     """Encodes by a table of ranks, in which a token's rank is also its id."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._tokens = {START: b"", **{rank: token for token, rank in ranks.items()}}
+        self._packed_ranks = {token: _packed([rank]) for token, rank in ranks.items()}
         self._endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         # Without a reference cycle, a worker frees the caches as soon as its task ends.
         own = weakref.proxy(self)
-        self._follows = lru_cache(CACHED_PAIRS)(lambda a, b: own._stay_apart(a, b))
-        self._packed_ids = lru_cache(CACHED_PIECES)(lambda piece: own._encode_piece(piece))
+        self._valid = _Memo(lambda pair: own._stay_apart(pair))
+        self._prefixes = _Memo(lambda prefix: own._encode_prefix(prefix))
+        self._pieces = _Memo(lambda piece: own._encode_piece(utf8(piece)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         pieces = PIECE.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._packed_ids, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
 
     def table(self, text: str) -> list[int]:
         """Per byte of a text, the last token of its piece up to there."""
@@ -61,10 +85,9 @@ class PrefixEncoder:
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of a piece, continuing from the ``known`` first ones."""
-        last, follows = [START, *known], self._follows
-        position = len(known)
+        last, position = [START, *known], len(known)
         for end, (token, size) in self._endings.iter(piece.decode("latin-1")):
-            if end == position and follows(last[-size], token):
+            if end == position and self._valid[_packed([last[-size], token])]:
                 last.append(token)
                 position += 1
         # A piece that is a token is taken whole, even if no order of merges leads to it.
@@ -98,18 +121,33 @@ class PrefixEncoder:
         edited += table[len(table) - len(utf8(text[right:])) :]
         return text[:start] + replacement + text[end:], edited
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self.backtrack(self.last_tokens(utf8(piece)))).tobytes()
-
-    def _stay_apart(self, first: int, second: int) -> bool:
-        """Whether merging two tokens' bytes, lowest rank first, gives back these two tokens."""
-        pair = [token for token in (self._tokens[first], self._tokens[second]) if token]
-        parts = [bytes([byte]) for byte in b"".join(pair)]
-        while merges := [
-            (self._ranks[a + b], place)
-            for place, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._ranks
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == pair
+    def _encode_piece(self, piece: bytes) -> bytes:
+        if len(piece) > SHORT_PIECE:
+            return _packed(self.backtrack(self.last_tokens(piece)))
+        return self._packed_ranks.get(piece) or self._encode_prefix(piece)
+
+    def _encode_prefix(self, prefix: bytes) -> bytes:
+        """The same recurrence as :meth:`last_tokens`, but only for the prefixes that it needs."""
+        rank_of = self._packed_ranks.get
+        for cut in range(len(prefix)):
+            if token := rank_of(prefix[cut:]):
+                ids = self._prefixes[prefix[:cut]] + token
+                if self._valid[ids[-2 * ID_BYTES :]]:
+                    return ids
+        return b""
+
+    def _stay_apart(self, packed_ids: bytes) -> bool:
+        """Whether merging some tokens' bytes, lowest rank first, gives back these tokens."""
+        tokens = [self._tokens[rank] for rank in array("i", packed_ids) if rank != START]
+        data, rank_of = b"".join(tokens), self._ranks.get
+        parts = [data[at : at + 1] for at in range(len(data))]
+        merges = [rank_of(a + b, math.inf) for a, b in pairwise(parts)]
+        while (lowest := min(merges, default=math.inf)) < math.inf:
+            at = merges.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
+            if at < len(merges):
+                merges[at] = rank_of(parts[at] + parts[at + 1], math.inf)
+        return parts == tokens
