@@ -62,6 +62,26 @@ def split_records(content: str) -> str:
     return f"regexp_extract_all({content}, {literal(record)}, 1)"
 
 
+def spans_lines(record: str) -> str:
+    """Whether a record has line breaks, sound quoting, and none of the former outside quotes."""
+    field = rf'(?:{QUOTED_FIELD_PATTERN}|[^"\t\n][^\t\n]*+|)'
+    sound = literal(rf"\A{field}(?:\t{field}(?=\t|\z))*+\z")
+    return rf"coalesce(contains({record}, '\n') AND {record} RLIKE {sound}, false)"
+
+
+def opens_quote(line: str) -> str:
+    """Whether a tab-separated line is sound up to a quoted field that it does not close."""
+    pattern = rf'\A(?:(?:{QUOTED_FIELD_PATTERN}|[^"\t][^\t]*+|)\t)*+"(?:[^"]++|"")*+\z'
+    return f"""(contains({line}, '"') AND {line} RLIKE {literal(pattern)})"""
+
+
+def closes_quote(line: str) -> str:
+    """Whether a line soundly ends a quoted field that is open; null if it has no lone quote."""
+    inside = r'\A(?:[^"]++|"")*+'
+    ends, passes = literal(inside + r'"(?:\t|\r?\z)'), literal(inside + r"\z")
+    return f"IF({line} RLIKE {passes}, NULL, {line} RLIKE {ends})"
+
+
 def quote(text: str) -> str:
     """Text as a tab-separated field: quoted only if it must be, and empty if null."""
     special = " OR ".join(f"contains({text}, {literal(mark)})" for mark in '\t"\n\r')
@@ -79,14 +99,16 @@ def join_line(values: Iterable[str]) -> str:
 def json_member(document: str, key: str, data_type: str) -> str:
     """A top-level member of a JSON object, or null if the document is anything else.
 
-    ``from_json`` stops reading after the first value. Parsing the document as the first of two
-    list entries makes it notice text that follows the object, or an end that was cut off.
+    ``from_json`` stops reading after the first value. So the document is parsed as the first of two
+    list entries, and the second holds the document's hash, which no document can supply itself.
     """
+    marker = f"md5({document})"
     entries = (
-        f"from_json(concat('[', {document}, ',{{}}]'), "
-        f"'array<struct<{key}: {data_type}>>', {_STRICT_JSON})"
+        f"""from_json(concat('[', {document}, ',{{"_end":"', {marker}, '"}}]'), """
+        f"'array<struct<{key}: {data_type}, _end: string>>', {_STRICT_JSON})"
     )
-    return f"transform(array({entries}), pair -> IF(size(pair) = 2, pair[0].{key}, NULL))[0]"
+    complete = f"size(pair) = 2 AND get(pair, 1)._end = {marker}"
+    return f"transform(array({entries}), pair -> IF({complete}, pair[0].{key}, NULL))[0]"
 
 
 def variant_text(value: str) -> str:

@@ -70,14 +70,10 @@ def rewrite_lines(lines: DataFrame, positions: Sequence[int] | None = None) -> D
 
 
 def rewrite_tsv(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    positions: Sequence[int] | None = None,
-    multi_line: bool = False,
+    spark: SparkSession, source: str, target: str, positions: Sequence[int] | None = None
 ) -> None:
     """Copy one tab-separated log to a new folder as text, so that leading zeros survive."""
-    lines = read_lines(spark, source, multi_line=multi_line)
+    lines = read_lines(spark, source, multi_line=True)
     write_lines(rewrite_lines(lines, positions), target)
 
 
@@ -86,10 +82,9 @@ def rewrite_logs(
     source_root: str,
     target_root: str,
     positions: Sequence[int] | None = None,
-    multi_line: bool = False,
 ) -> str:
     """Copy all logs below a root as text, optionally cut down to some field positions."""
-    lines = read_log_folders(spark, source_root, multi_line=multi_line)
+    lines = read_log_folders(spark, source_root, multi_line=True)
     with publish(spark, target_root) as folder:
         # The input is already divided by log, so there is nothing to gather.
         write_log_folders(rewrite_lines(lines, positions), folder, gather=False)

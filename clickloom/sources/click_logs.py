@@ -10,18 +10,29 @@ Logs lie in a folder per configuration, as ``train.tsv``, ``eval.tsv`` and the u
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.arrow import small_table
 from clickloom.functions.sql import ident, literal, named, with_costly_expression, with_expressions
-from clickloom.functions.text import TAB, join_line, split_line, split_records
+from clickloom.functions.text import (
+    TAB,
+    closes_quote,
+    join_line,
+    opens_quote,
+    spans_lines,
+    split_line,
+    split_records,
+)
+from clickloom.operators.lookup import broadcast_if_small
 from clickloom.operators.parsing import parse_log_lines
 from clickloom.sources import files
 from clickloom.sources.quarantine import require_accepted
 from clickloom.sources.versions import resolve
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
+from clickloom.workspace import checkpoint
 
 # File names of the three logs of a configuration.
 TRAIN_LOG = "train.tsv"
@@ -31,6 +42,8 @@ TEST_LOG = "test.tsv"
 LOGS_FOLDER = "logs"
 MULTI_LINE_MARKER = "_MULTI_LINE"
 LINES_PER_FILE = 1_000_000
+MULTI_LINE_RECORDS_PER_FILE = 10_000
+_FILE_METADATA = "STRUCT<file_path: STRING, file_block_start: BIGINT>"
 
 # SQL that turns a split into its file name, and back.
 FILE_OF_SPLIT = "concat(split, '.tsv')"
@@ -40,17 +53,20 @@ SPLIT_OF_FILE = "left(file_name, length(file_name) - length('.tsv'))"
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the column ``line`` as text files of bounded size.
 
-    If a quoted field holds a line break, a marker tells readers not to split the files.
+    Sound records with a quoted line break go to small gzip parts of their own, which a marker
+    announces. All other parts can be split anywhere, and no broken quote can reach past its line.
     """
-    seen = Observation()
-    (
-        lines.select(*partition_by, "line")
-        .observe(seen, F.expr(r"count_if(contains(line, '\n')) AS multi_line"))
-        .write.partitionBy(*partition_by)
-        .option("maxRecordsPerFile", LINES_PER_FILE)
-        .text(path)
-    )
-    if seen.get.get("multi_line"):
+
+    def write(records: DataFrame, **options: object) -> None:
+        records.write.partitionBy(*partition_by).save(path, "text", **options)
+
+    seen, lines = Observation(), lines.select(*partition_by, "line")
+    apart = F.expr(spans_lines("line"))
+    counted = lines.observe(seen, F.count_if(apart).alias("apart"))
+    write(counted.where(~apart), maxRecordsPerFile=LINES_PER_FILE, compression="none")
+    if seen.get.get("apart"):
+        options = {"maxRecordsPerFile": MULTI_LINE_RECORDS_PER_FILE, "compression": "gzip"}
+        write(lines.where(apart), mode="append", **options)
         files.write_bytes(lines.sparkSession, f"{path}/{MULTI_LINE_MARKER}")
 
 
@@ -62,26 +78,64 @@ def read_lines(
 ) -> DataFrame:
     """Every ``line`` of the files without its ending, with its file's URL-encoded ``path``.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file.
+    Records that :func:`write_lines` wrote come back whole. In other files, ``multi_line`` joins the
+    lines between an open quote and a line that closes it.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    multi_line = multi_line or any(
-        files.exists(spark, f"{path}/{MULTI_LINE_MARKER}") for path in paths
-    )
     schema = ", ".join(f"{ident(name)} STRING" for name in ("value", *partition_by))
-    text = spark.read.schema(schema).text(paths, wholetext=multi_line, lineSep="\n")
-    if partition_by and not files.find(spark, f"{paths[0]}/{partition_by[0]}=*"):
-        # Without any folder, Spark cannot tell that the other columns are partitions.
-        text = small_table(spark, [], f"{schema}, _metadata STRUCT<file_path: STRING>")
     # An empty partition value is read back as null.
     partitions = [f"coalesce({ident(name)}, '') AS {ident(name)}" for name in partition_by]
-    line = f"explode({split_records('value')})" if multi_line else "value"
-    lines = text.selectExpr(*partitions, "_metadata.file_path AS path", f"{line} AS line")
+
+    def scan(sources: list[str], line: str = "value", **options: object) -> DataFrame:
+        text = spark.read.schema(schema).text(sources, lineSep="\n", **options)
+        if partition_by and not files.find(spark, f"{sources[0]}/{partition_by[0]}=*"):
+            # Without any folder, Spark cannot tell that the other columns are partitions.
+            text = small_table(spark, [], f"{schema}, _metadata {_FILE_METADATA}")
+        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+        return text.selectExpr(*partitions, "_metadata.file_path AS path", place, f"{line} AS line")
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    marked = [path for path in paths if files.exists(spark, f"{path}/{MULTI_LINE_MARKER}")]
+    parts = []
+    if others := [path for path in paths if path not in marked]:
+        parts.append(_join_quoted_lines(scan(others)) if multi_line else scan(others))
+    for path in marked:
+        whole = f"explode({split_records('value')})"
+        parts.append(scan([path], whole, wholetext=True, pathGlobFilter="*.gz"))
+        if files.find(spark, path + "/*" * len(partition_by) + "/*.txt"):
+            parts.append(scan([path], pathGlobFilter="*.txt"))
+    lines = reduce(lambda a, b: a.unionByName(b), (part.drop("place") for part in parts))
     return with_expressions(
         lines, {"line": r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"}
     )
 
 
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of records with quoted line breaks, sorting only files with an open quote.
+
+    Each line leaves a quote open or not, depending on whether one was open before it. So it either
+    sets that state, keeps it or flips it, and running sums tell the state after every line.
+    """
+    affected = checkpoint(lines.where(opens_quote("line")).select("path").distinct())
+    if affected.isEmpty():
+        return lines
+    affected = broadcast_if_small(affected)
+    onwards, backwards = (f"OVER (PARTITION BY path ORDER BY place {way})" for way in ("", "DESC"))
+    resumed, odd_flips = """concat('"', line)""", f"count_if(opens AND NOT stays) {onwards} % 2 = 1"
+    steps = [
+        {"opens": opens_quote("line"), "closes": closes_quote("line")},
+        {"stays": f"IF(NOT closes, opens, {opens_quote(resumed)})"},
+        {"flipped": odd_flips, "will_close": f"last(closes, true) {backwards}"},
+        {"base": f"coalesce(last(IF(opens = stays, opens <> flipped, NULL), true) {onwards}, false)"},
+        {"continues": f"coalesce(will_close AND lag(base <> flipped) {onwards}, false)"},
+        {"record": f"count_if(NOT continues) {onwards}"},
+    ]
+    numbered = reduce(with_expressions, steps, lines.join(affected, "path", "semi"))
+    joined = numbered.groupBy(*lines.drop("place", "line").columns, "record").agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(place, line))).line, '\n') AS line")
+    )
+    return lines.join(affected, "path", "anti").drop("place").unionByName(joined.drop("record"))
+
+
 def read_click_log(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -135,7 +189,7 @@ def read_log_folders(
     folder = resolve(spark, root)
     keys = ["config_id", "file_name"]
     if files.exists(spark, f"{folder}/{LOGS_FOLDER}/_SUCCESS") or folder != root:
-        lines = read_lines(spark, f"{folder}/{LOGS_FOLDER}", keys, multi_line).drop("path")
+        lines = read_lines(spark, f"{folder}/{LOGS_FOLDER}", keys).drop("path")
         return lines if file_names is None else lines.where(F.col("file_name").isin(*file_names))
     wanted = "*.tsv" if file_names is None else "{" + ",".join(file_names) + "}"
     pattern = literal(r".*/([^/]+)/([^/]+\.tsv)(?:/[^/]+)?$")
@@ -148,6 +202,18 @@ def read_log_folders(
     )
 
 
+def read_log_files(
+    spark: SparkSession, config_id: str, train: str, held_out: str, test: str | None = None
+) -> DataFrame:
+    """Like :func:`read_log_folders`, for one configuration's logs at explicit paths."""
+    logs = (
+        read_lines(spark, path).select(F.lit(config_id), F.lit(name), "line")
+        for name, path in ((TRAIN_LOG, train), (EVAL_LOG, held_out), (TEST_LOG, test))
+        if path
+    )
+    return reduce(lambda a, b: a.union(b), logs).toDF("config_id", "file_name", "line")
+
+
 def split_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``line`` by its fields as verbatim text, with null for an empty one."""
     texts = f"transform({split_line('line', TAB)}, text -> IF(text = '', NULL, text))"

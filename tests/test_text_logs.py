@@ -122,11 +122,11 @@ def test_rewriting_keeps_every_field_of_every_line(spark, tmp_path, out):
     content = '007\t"a"\t"b\tc"\n\n"cut\tx\n1\t"p\nq"\t2\n'
     write_file(tmp_path / "in" / "wide" / "train.tsv", content)
     source = str(tmp_path / "in")
-    prepare.rewrite_logs(spark, source, out, multi_line=True)
+    prepare.rewrite_logs(spark, source, out)
     assert bag(click_logs.read_log_folders(spark, out).select("line")) == bag(
         [('007\ta\t"b\tc"',), ("",), ('"""cut"\tx',), ('1\t"p\nq"\t2',)]
     )
-    prepare.rewrite_logs(spark, source, out, positions=[2, 0], multi_line=True)
+    prepare.rewrite_logs(spark, source, out, positions=[2, 0])
     assert bag(click_logs.read_log_folders(spark, out).select("line")) == bag(
         [('"b\tc"\t007',), ("\t",), ('\t"""cut"',), ("2\t1",)]
     )
