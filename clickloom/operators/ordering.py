@@ -84,15 +84,18 @@ def assign_train_batches(
     examples: DataFrame,
     key: str,
     batch_size: int = BATCH_SIZE,
-    steps: int = TRAIN_STEPS,
+    steps: int | None = TRAIN_STEPS,
     epochs: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Chain freshly shuffled passes and cut them into ``steps`` batches, which may span passes.
 
-    Returns ``epoch``, ``batch`` and the key. ``epochs`` optionally limits the number of passes.
+    Returns ``epoch``, ``batch`` and the key. Whichever of ``steps`` and ``epochs`` is reached first
+    ends the schedule; one of them may be None.
     """
     count = max(examples.count(), 1)
+    if steps is None:
+        steps = epochs * count
     places = _places(batch_size, steps)
     if epochs is not None:
         places = min(places, epochs * count)

@@ -84,10 +84,9 @@ def train_classifier(patterns: DataFrame, spec: FeatureSpec, l2: float = DEFAULT
     weighted = patterns.selectExpr(
         "*", "stack(2, 1, positives, 0, examples - positives) AS (label, weight)"
     ).where("weight > 0")
-    # MLlib's weights are dense, and its metadata on every slot would travel with each task.
+    # MLlib's weights are dense, so the unused end of the id space is cut off.
     narrow = support.narrowed()
     vectors = assemble_slots(weighted, narrow.spec, ["label", "weight"])
-    vectors = checkpoint(vectors.withMetadata("features", {}))
     # MLlib averages the loss, so the penalty is divided by the number of examples as well.
     total = int(support.examples[0])
     model = LogisticRegression(
@@ -99,7 +98,9 @@ def train_classifier(patterns: DataFrame, spec: FeatureSpec, l2: float = DEFAULT
     ).fit(vectors)
     values = np.append(model.intercept, model.coefficients.toArray())[narrow.coordinates]
     passes, objective = model.summary.totalIterations, model.summary.objectiveHistory[-1] * total
-    return Fit(support, values, objective, passes, converged=passes < MAX_PASSES)
+    if passes >= MAX_PASSES:
+        raise _not_converged()
+    return Fit(support, values, objective, passes, converged=True)
 
 
 def train_in_passes(
@@ -107,13 +108,14 @@ def train_in_passes(
     spec: FeatureSpec,
     l2: float = DEFAULT_L2,
     start: DataFrame | None = None,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
     on_progress: Callable[[pa.Table], None] | None = None,
 ) -> Fit | None:
     """Reach the same minimum as :func:`train_classifier` in a way that can stop and resume.
 
     ``start`` is a weights table to begin from. ``on_progress`` receives the best weights so far
-    after every pass, unless it did a few seconds ago, and always when the passes run out.
+    after every pass, unless it did a few seconds ago, and always at ``max_passes``. Only that
+    limit can give a fit that has not converged; without it, failing to converge is an error.
     """
     rows = _single_model(patterns, spec)
     support = Support.count(rows, spec).get(0)
@@ -122,7 +124,9 @@ def train_in_passes(
     search = support.search(l2, None if start is None else support.gather(start, "weight")[0])
     passes, reported = 0, -math.inf
     with TrainingBlocks(rows, {0: support.coordinates}) as blocks:
-        while passes < max_passes and not search.converged:
+        while passes != max_passes and not search.converged:
+            if max_passes is None and passes == MAX_PASSES:
+                raise _not_converged()
             search.update(blocks.sum_losses({0: search.trial})[0])
             passes += 1
             _log.info("pass %d: objective %.6f", passes, search.objective)
@@ -167,7 +171,11 @@ def run_searches(
             return
         for model, sums in sum_losses(trials).items():
             searches[model].update(sums)
-    raise ArithmeticError(f"training did not converge in {MAX_PASSES} passes")
+    raise _not_converged()
+
+
+def _not_converged() -> ArithmeticError:
+    return ArithmeticError(f"training did not converge in {MAX_PASSES} passes")
 
 
 def _single_model(patterns: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -45,7 +45,13 @@ def assign_train_batches(
     return ordering.count_visits(examples, schedule, "example_id")
 
 
-def assign_batches(spark: SparkSession, data_dir: str, epochs: int = 1) -> DataFrame:
-    """The epoch and batch of every visit, when training stops after so many shuffled passes."""
+def assign_batches(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 1,
+    batch_size: int = BATCH_SIZE,
+    steps: int | None = None,
+) -> DataFrame:
+    """The epoch and batch of every visit in so many shuffled passes, or in their first steps."""
     examples = labeled_split(spark, data_dir, "train")
-    return ordering.assign_train_batches(examples, "example_id", epochs=epochs)
+    return ordering.assign_train_batches(examples, "example_id", batch_size, steps, epochs)

@@ -87,3 +87,11 @@ def test_a_single_pass_visits_every_example_once(spark, awkward_dir):
     train = model.split(table_rows(awkward_dir, "click_log"), "train")
     schedule = queries.assign_batches(spark, awkward_dir)
     assert bag(schedule) == bag((0, 0, row["example_id"]) for row in train)
+
+
+def test_passes_are_cut_into_full_batches_up_to_an_optional_step_limit(spark, awkward_dir):
+    count = len(model.split(table_rows(awkward_dir, "click_log"), "train"))
+    places = [(place // count, place // 7) for place in range(2 * count)]
+    for steps, expected in ((None, places), (3, places[:21])):
+        schedule = queries.assign_batches(spark, awkward_dir, epochs=2, batch_size=7, steps=steps)
+        assert bag(schedule.select("epoch", "batch")) == bag(expected)
