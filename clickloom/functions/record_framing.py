@@ -6,10 +6,12 @@ checksum (4), all little-endian.
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -138,11 +140,11 @@ def frame_payloads(payloads: pa.Array) -> np.ndarray:
     return content[: ends.max(initial=0)]
 
 
-def inflate(content: bytes) -> Iterator[bytes]:
+def inflate(content: bytes | BinaryIO) -> Iterator[bytes]:
     """Decompress gzip members piece by piece; raise ``zlib.error`` unless all are complete."""
     member = zlib.decompressobj(GZIP_WINDOW)
-    for start in range(0, len(content), INFLATE_BYTES):
-        pending = content[start : start + INFLATE_BYTES]
+    stream = io.BytesIO(content) if isinstance(content, bytes) else content
+    while pending := stream.read(INFLATE_BYTES):
         while pending:
             if member.eof:
                 member = zlib.decompressobj(GZIP_WINDOW)
@@ -152,7 +154,7 @@ def inflate(content: bytes) -> Iterator[bytes]:
         raise zlib.error("the gzip stream ends early")
 
 
-def split_frames(content: bytes) -> Iterator[pa.Array]:
+def split_frames(content: bytes | BinaryIO) -> Iterator[pa.Array]:
     """Cut a gzip record file into arrays of frames, trusting the lengths for now.
 
     Bytes left over at the end become a last frame, which :func:`check_frames` finds fault with.

@@ -13,7 +13,7 @@ from clickloom.functions.sql import ident, with_expressions
 from clickloom.operators.metrics import evaluate_classifier, merge_score_counts
 from clickloom.operators.patterns import count_patterns
 from clickloom.operators.scoring import Model
-from clickloom.operators.training import DEFAULT_L2, MAX_PASSES, train_in_passes
+from clickloom.operators.training import DEFAULT_L2, train_in_passes
 from clickloom.operators.vocabulary import Transform
 from clickloom.sources.encoded_sets import read_encoded_sets
 from clickloom.sources.exports import (
@@ -34,7 +34,7 @@ class Outcome:
     """How a training job ended.
 
     Attributes:
-        status: ``exported``; ``paused`` if the passes ran out, in which case running the job again
+        status: ``exported``; ``paused`` at ``max_passes``, in which case running the job again
             continues from the saved state; or ``lacks_label`` unless training saw both labels.
         model: The model as reloaded from its export.
         held_out: The job's encoded eval rows with a label of 0 or 1.
@@ -51,15 +51,17 @@ def train_and_export(
     model_dir: str,
     l2: float = DEFAULT_L2,
     start: Model | None = None,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
+    copies: str = "1",
 ) -> Outcome:
     """Fit the ``train`` split of encoded rows, measure the ``eval`` split and publish the model.
 
     The weights are saved as training goes. Saved state takes precedence over the ``start`` model.
+    A row counts as often as the SQL ``copies`` says.
     """
     spark, spec = encoded.sparkSession, transform.spec
     held_out = encoded.where(f"split = 'eval' AND {ident(spec.label)} IN (0, 1)")
-    patterns = materialize(count_patterns(encoded, spec, ["split"]))
+    patterns = materialize(count_patterns(encoded, spec, ["split"], copies))
     fit = train_in_passes(
         patterns.where("split = 'train'"),
         spec,
@@ -93,7 +95,7 @@ def continue_training(
     deployed: Model,
     model_dir: str,
     l2: float = DEFAULT_L2,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
 ) -> Outcome:
     """Train on from a deployed model's weights, keeping its vocabulary, up to the next export."""
     encoded = deployed.transform.encode(rows)
@@ -108,7 +110,10 @@ def run_experiment(
     transform: Transform | None = None,
     crosses: Sequence[Sequence[int]] | None = None,
     l2: float = DEFAULT_L2,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
+    boundary_count: int | None = None,
+    id_space: int | None = None,
+    cross_buckets: int | None = None,
 ) -> Outcome:
     """Train, evaluate and export a model from encoded record shards.
 
@@ -116,7 +121,8 @@ def run_experiment(
         shard_path: The output of preprocessing, any other folder of shards, or a table of shards.
         config_id: The configuration to train, if preprocessing wrote a folder for each.
         transform: The transform that encoded the shards, unless it is saved beside them.
-        crosses: Feature crosses to switch on; they need no new preprocessing.
+        crosses: Feature crosses to switch on; they need no new preprocessing. Neither do
+            ``boundary_count``, ``id_space`` and ``cross_buckets``, which override the saved spec.
 
     Damaged shards and records with a label other than 0 or 1 go to the quarantine of
     ``<model_dir>/rejects``.
@@ -127,13 +133,22 @@ def run_experiment(
         transform = transform.only(config_id=config_id)
     if transform.by:
         raise ValueError("each configuration has its own ids, so choose one with config_id")
-    if crosses is not None:
-        transform = replace(transform, spec=replace(transform.spec, crosses=crosses))
+    settings = {
+        "crosses": crosses,
+        "boundary_count": boundary_count,
+        "id_space": id_space,
+        "cross_buckets": cross_buckets,
+    }
+    spec = replace(transform.spec, **{k: value for k, value in settings.items() if value is not None})
+    transform = replace(transform, spec=spec)
 
-    spec = transform.spec
     status = f"IF(status = 'ok' AND {ident(spec.label)} NOT IN (0, 1), 'bad_label', status)"
     records = read_encoded_sets(spark, folder, spec.encoded_schema(), config_id)
     records = with_expressions(records, {"status": status})
+    # Sound train records lose their identity as they are decoded, so only their counts are stored.
+    counted = "status = 'ok' AND split = 'train'"
+    names = {name: f"IF({counted}, NULL, {name})" for name in ("shard_id", "record_no")}
+    records = materialize(with_expressions(records, names).groupBy(records.columns).count())
     with publish(spark, f"{model_dir}/rejects") as rejects:
         write_quarantine(rejected(records, "shard_id", "record_no"), rejects)
-    return train_and_export(accepted(records), transform, model_dir, l2, max_passes=max_passes)
+    return train_and_export(accepted(records), transform, model_dir, l2, None, max_passes, "count")

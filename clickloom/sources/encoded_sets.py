@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources import files
 from clickloom.sources.shard_reader import find_labeled_shards, read_examples
-from clickloom.workspace import materialize
 
 ExampleFormat = Literal["tfrecord", "parquet"]
 
@@ -30,7 +29,7 @@ def write_parquet_sets(encoded: DataFrame, folder: str) -> None:
 def read_encoded_sets(
     spark: SparkSession, path: str, schema: StructType, config_id: str | None = None
 ) -> DataFrame:
-    """The examples in a folder or a table of shards, in a form that is cheap to read repeatedly.
+    """The examples in a folder or a table of shards.
 
     Beside the schema's columns there are ``split``, ``shard_id``, ``record_no`` and ``status``.
     A damaged shard gives one row, with the reason as its status.
@@ -47,4 +46,4 @@ def read_encoded_sets(
     if config_id is not None:
         path = f"{path}/{files.group_folder('config_id', config_id)}"
     shards = find_labeled_shards(spark, path).select("shard_id", "split", "content")
-    return materialize(read_examples(shards, schema))
+    return read_examples(shards, schema)

@@ -1,4 +1,4 @@
-"""Read and verify gzip TFRecord shards, given as rows with a binary ``content``."""
+"""Read and verify gzip TFRecord shards, given as rows whose ``content`` is bytes or a path."""
 
 from __future__ import annotations
 
@@ -41,13 +41,16 @@ STORED_TYPES = {BYTES_LIST: "BINARY", FLOAT_LIST: "FLOAT", INT64_LIST: "BIGINT"}
 # Small shards are verified together, in runs of about this many uncompressed bytes.
 RUN_BYTES = 1 << 20
 POOL_BYTES = 256 << 10
+# A shard with more records is decoded twice, so that they need not wait in memory for its end.
+HELD_BYTES = 64 << 20
+READ_BUFFER_BYTES = 1 << 20
 
 
 def find_shards(spark: SparkSession, path: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
     """The shards whose ``file_name`` starts with a prefix, with ``shard_id`` and ``content``.
 
     The path is a Parquet table of shards, or a folder that is searched with its subfolders. A
-    shard's id is then its path.
+    shard's id and content are then its path, and tasks stream the file.
     """
     if is_table(path):
         wanted = " OR ".join(f"startswith(file_name, {literal(prefix)})" for prefix in prefixes)
@@ -55,7 +58,7 @@ def find_shards(spark: SparkSession, path: str, prefixes: Sequence[str] = ("",))
     names = "{" + ",".join(f"{prefix}*{SHARD_SUFFIX}" for prefix in prefixes) + "}"
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
     return reader.load(resolve(spark, path)).selectExpr(
-        "path AS shard_id", "substring_index(path, '/', -1) AS file_name", "content"
+        "path AS shard_id", "substring_index(path, '/', -1) AS file_name", "path AS content"
     )
 
 
@@ -97,17 +100,23 @@ def read_examples(shards: DataFrame, schema: StructType) -> DataFrame:
     required = [not field.nullable for field in schema]
     columns = ["status BIGINT", "record_no BIGINT", *stored_columns(schema)]
 
-    def read(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
-        runs = []
+    def decode(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
         for shard, record_no, data, starts, ends in pool.sound_frames():
             values, malformed, mistyped = decode_examples(data, starts, ends, kinds)
             unusable = malformed | mistyped
             for column, needed in zip(values, required):
                 unusable |= needed & column.is_null().to_numpy(zero_copy_only=False)
             pool.report(shard[unusable], STATUSES.index("bad_example"))
-            runs.append((shard, [pa.array(record_no), *values]))
+            yield shard, [pa.array(record_no), *values]
+
+    def read(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
+        runs, size = [], 0
+        for shard, values in decode(pool):
+            size += shard.nbytes + sum(column.nbytes for column in values)
+            if size <= HELD_BYTES:
+                runs.append((shard, values))
         # Only now is it known which shards are sound to their end.
-        for shard, values in runs:
+        for shard, values in runs if size <= HELD_BYTES else decode(pool):
             keep = pool.status[shard] == 0
             yield shard[keep], [pool.status[shard[keep]], *(v.filter(keep) for v in values)]
         damaged = np.flatnonzero(pool.status)
@@ -178,13 +187,21 @@ class _Pool:
         for shard, content in enumerate(self._contents):
             seen = 0
             try:
-                for frames in split_frames(content.as_py() or b""):
-                    yield np.full(len(frames), shard), seen + np.arange(len(frames)), frames
-                    seen += len(frames)
+                with _open_content(content.as_py()) as stream:
+                    for frames in split_frames(stream):
+                        yield np.full(len(frames), shard), seen + np.arange(len(frames)), frames
+                        seen += len(frames)
             except zlib.error:
                 self.status[shard] = STATUSES.index("bad_gzip")
 
 
+def _open_content(content: bytes | str | None) -> pa.NativeFile:
+    if isinstance(content, str):
+        system, path = files.task_file_system(content)
+        return system.open_input_stream(path, compression=None, buffer_size=READ_BUFFER_BYTES)
+    return pa.BufferReader(content or b"")
+
+
 def _join_pieces(pieces: list) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     shards, numbers, frames = zip(*pieces)
     return np.concatenate(shards), np.concatenate(numbers), pa.concat_arrays(frames)
