@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from clickloom.functions.arrow import small_table
@@ -12,7 +14,8 @@ from clickloom.operators.training import DEFAULT_L2
 from clickloom.plans.experiment import run_experiment
 from clickloom.plans.preprocess import preprocess_click_logs
 from clickloom.sources.click_logs import EVAL_LOG, as_log_lines, read_log_folders, write_log_folders
-from clickloom.sources.exports import kept_exports, load_model
+from clickloom.sources.exports import kept_exports, load_metrics, load_model
+from clickloom.sources.transforms import load_transform
 from clickloom.sources.versions import newest, publish
 from clickloom.spec import DEFAULT_SPEC
 
@@ -32,14 +35,16 @@ def report_to_model(
     """Train one model on the report rows of all configurations, and score the held-out rows.
 
     The stages publish ``logs``, ``features`` and ``model`` below ``work_dir``. A stage that has
-    been published is not run again, so calling this again after a stop finishes the chain; use a
-    new folder for new data. Rows without a label are quarantined with the features, and those
-    with a label other than 0 or 1 with the model.
+    been published with the same settings is not run again, so calling this again after a stop
+    finishes the chain; use a new folder for new data. Rows without a label are quarantined with
+    the features, and those with a label other than 0 or 1 with the model.
 
     Returns the ``examples``, ``positives`` and ``probability`` of each distinct raw eval row, as
     scored by the reloaded export; nothing unless training saw both labels.
     """
     spark, spec = report.sparkSession, DEFAULT_SPEC
+    if frequency_threshold is not None:
+        spec = replace(spec, frequency_threshold=frequency_threshold)
     logs, features, model_dir = (f"{work_dir}/{stage}" for stage in ("logs", "features", "model"))
 
     if not newest(spark, logs):
@@ -47,9 +52,13 @@ def report_to_model(
         examples = labeled_examples(pooled, keep=["config_id", "split"])
         with publish(spark, logs) as folder:
             write_log_folders(as_log_lines(examples, spec.fields()), folder, gather=False)
-    if not newest(spark, features):
-        preprocess_click_logs(spark, logs, features, frequency_threshold, example_format="parquet")
-    if not kept_exports(spark, model_dir):
+    if not newest(spark, features) or load_transform(spark, features).spec != spec:
+        preprocess_click_logs(spark, logs, features, spec=spec, example_format="parquet")
+    if (
+        not kept_exports(spark, model_dir)
+        or load_model(spark, model_dir).spec != spec
+        or load_metrics(spark, model_dir)["l2"] != l2
+    ):
         outcome = run_experiment(spark, features, model_dir, POOLED, l2=l2)
         if outcome.model is None:
             return small_table(spark, [], SCORES_SCHEMA)

@@ -40,7 +40,8 @@ def export_model(
     ``metrics`` is stored as JSON and each of the ``reports`` as a table. Returns the bundle.
     """
     spark, root = model.weights.sparkSession, f"{model_dir}/export"
-    earlier = max([*versions.published(spark, root), model.export_id or 0])
+    in_tables = _kept_table_exports(spark, model_dir)
+    earlier = max([*versions.published(spark, root), *in_tables, model.export_id or 0])
     with versions.publish(spark, root, max(int(time.time()), earlier + 1)) as bundle:
         save_transform(model.transform, bundle)
         write_grouped(model.weights, f"{bundle}/weights", model.transform.by)
@@ -48,7 +49,7 @@ def export_model(
         files.write_text(spark, f"{bundle}/metrics.json", json.dumps(metrics or {}, indent=2))
         for name, report in (reports or {}).items():
             report.write.parquet(f"{bundle}/{name}")
-    for folder in list(kept_exports(spark, model_dir).values())[:-keep]:
+    for _, folder in sorted((in_tables | kept_exports(spark, model_dir)).items())[:-keep]:
         files.write_bytes(spark, f"{folder}/{RETIRED_MARKER}")
     return bundle
 
@@ -66,12 +67,28 @@ def kept_exports(spark: SparkSession, model_dir: str) -> dict[int, str]:
     return {export_id: folder for export_id, folder in bundles.items() if folder not in retired}
 
 
+def _has_tables(spark: SparkSession, model_dir: str) -> bool:
+    return files.exists(spark, table_path(model_dir, "export_weights"))
+
+
+def _kept_table_exports(spark: SparkSession, model_dir: str) -> dict[int, str]:
+    """The exports in a folder's tables that can be served, each with the folder for its marker."""
+    ids = newest_export_ids(spark, model_dir) if _has_tables(spark, model_dir) else []
+    retired = set(retired_exports(spark, model_dir))
+    folders = {export_id: f"{model_dir}/export/table-{export_id}" for export_id in ids}
+    return {export_id: folder for export_id, folder in folders.items() if folder not in retired}
+
+
 def load_model(spark: SparkSession, model_dir: str, export_id: int | None = None) -> Model:
-    """The given or the newest export of a model folder, or of a folder with the export tables."""
-    if files.exists(spark, table_path(model_dir, "export_weights")):
+    """The given or the newest export of a folder, whether it is a bundle or lies in its tables."""
+    if _has_tables(spark, model_dir):
+        bundles = versions.published(spark, f"{model_dir}/export")
         if export_id is None:
-            export_id = next(iter(newest_export_ids(spark, model_dir, 1)), None)
-        return stored_models(spark, model_dir).only(export_id=export_id)
+            export_id = max([*bundles, *newest_export_ids(spark, model_dir, 1)], default=None)
+        elif export_id not in bundles | _kept_table_exports(spark, model_dir):
+            raise FileNotFoundError(f"{model_dir} does not keep the export {export_id}")
+        if export_id not in bundles:
+            return stored_models(spark, model_dir).only(export_id=export_id)
     export_id, bundle = _find_bundle(spark, model_dir, export_id)
     schema = files.read_schema(spark, f"{bundle}/weights_schema.json")
     weights = spark.read.schema(schema).parquet(f"{bundle}/weights")
