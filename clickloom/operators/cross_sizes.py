@@ -1,93 +1,36 @@
-"""Distinct token pairs of every candidate cross, estimated with HyperLogLog.
-
-A wide row feeds hundreds of sketches. Spark's sketch aggregates take their values one at a time,
-so here Spark hashes the tokens and tasks fill the registers a whole Arrow batch at once.
-"""
+"""Distinct token pairs of every candidate cross, estimated with Spark's HyperLogLog sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.functions.sql import ident
+from clickloom.functions.sql import ident, text_array
 from clickloom.operators.profiling import with_blank_row
-
-# 2 ** 14 registers give a standard error of 0.8%. Each looks at 32 further bits of a hash.
-REGISTER_BITS = 14
-VALUE_BITS = 32
-GOLDEN_RATIO_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-_PAIR = "feature_a STRING, feature_b STRING, filled_rows BIGINT"
+from clickloom.operators.sketches import HLL_BITS, distinct_count, sketch_each
 
 
 def approx_cross_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per two columns, the exact ``filled_rows`` with both tokens and their ``distinct_pairs``."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     # Each token is hashed once, with its column, so that combining two hashes tells pairs apart.
-    hashes = with_blank_row(rows).selectExpr(
+    hashes = rows.selectExpr(
         *(
             f"IF({ident(name)} <> '', xxhash64({number}, {ident(name)}), NULL) AS {ident(name)}"
             for number, name in enumerate(columns)
         )
     )
-    return (
-        hashes.coalesce(4 * cores)
-        .mapInArrow(_sketch_pairs, f"{_PAIR}, registers BINARY")
-        .repartition("feature_a", "feature_b")
-        .mapInArrow(_merge_sketches, f"{_PAIR}, distinct_pairs BIGINT")
+    pairs = list(combinations(columns, 2))
+    values = (f"{ident(a)} ^ {ident(b)}" for a, b in pairs)
+    estimates = sketch_each(
+        with_blank_row(hashes),
+        [{"filled": f"count({v})", "sketch": f"hll_sketch_agg({v}, {HLL_BITS})"} for v in values],
+        {"filled_rows": "sum(filled)", "distinct_pairs": distinct_count("sketch")},
+    )
+    return estimates.selectExpr(
+        f"{text_array(a for a, _ in pairs)}[feature_no] AS feature_a",
+        f"{text_array(b for _, b in pairs)}[feature_no] AS feature_b",
+        "filled_rows",
+        "distinct_pairs",
     )
-
-
-def _sketch_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filled: dict[tuple[str, str], int] = {}
-    smallest: dict[tuple[str, str], np.ndarray] = {}
-    untouched = np.uint32(2**VALUE_BITS - 1)
-    for batch in batches:
-        names = batch.column_names
-        present = {name: batch[name].is_valid().to_numpy(zero_copy_only=False) for name in names}
-        hashes = {name: batch[name].fill_null(0).to_numpy().view(np.uint64) for name in names}
-        for a, b in combinations(names, 2):
-            if (a, b) not in filled:
-                filled[a, b], smallest[a, b] = 0, np.full(2**REGISTER_BITS, untouched)
-            mixed = (hashes[a] ^ hashes[b])[present[a] & present[b]] * GOLDEN_RATIO_MULTIPLIER
-            register = (mixed >> 64 - REGISTER_BITS).view(np.int64)
-            value = (mixed >> 64 - REGISTER_BITS - VALUE_BITS).astype(np.uint32)
-            np.minimum.at(smallest[a, b], register, value)
-            filled[a, b] += len(mixed)
-
-    def registers(values: np.ndarray) -> bytes:
-        first_one_bit = VALUE_BITS + 1 - np.frexp(values)[1]
-        return np.where(values == untouched, 0, first_one_bit).astype(np.uint8).tobytes()
-
-    yield from _as_batches(filled, "registers", map(registers, smallest.values()))
-
-
-def _merge_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filled: dict[tuple[str, str], int] = {}
-    merged: dict[tuple[str, str], np.ndarray] = {}
-    for batch in batches:
-        for a, b, rows, registers in zip(*batch.to_pydict().values()):
-            filled[a, b] = filled.get((a, b), 0) + rows
-            merged[a, b] = np.maximum(merged.get((a, b), 0), np.frombuffer(registers, np.uint8))
-    yield from _as_batches(filled, "distinct_pairs", map(_estimate, merged.values()))
-
-
-def _as_batches(
-    filled: dict[tuple[str, str], int], name: str, values: Iterable
-) -> Iterator[pa.RecordBatch]:
-    if filled:
-        columns = [*zip(*filled), list(filled.values()), list(values)]
-        yield pa.record_batch(columns, names=["feature_a", "feature_b", "filled_rows", name])
-
-
-def _estimate(registers: np.ndarray) -> int:
-    """Ertl's estimator (2017), which needs no bias tables from zero up to trillions."""
-    empty_share = np.mean(registers == 0)
-    doublings = 2.0 ** np.arange(1, 64)
-    correction = empty_share + (empty_share**doublings * doublings).sum() / 2
-    total = len(registers) * correction + (0.5 ** registers[registers > 0].astype(float)).sum()
-    return int(len(registers) ** 2 / (2 * np.log(2) * total) + 0.5)

@@ -20,7 +20,7 @@ from clickloom.operators.patterns import Support, pattern_coordinates
 from clickloom.operators.scoring import Weights
 from clickloom.operators.training import DEFAULT_L2, WEIGHTS_SCHEMA, as_dataframe, run_searches
 from clickloom.spec import BIAS, FeatureSpec
-from clickloom.workspace import checkpoint
+from clickloom.workspace import checkpoint, task_count
 
 # The most pattern entries (patterns times features) that are put into one task.
 TASK_ENTRIES = 400_000
@@ -111,7 +111,7 @@ def _fit_within_tasks(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         return _weights_table(support, search.weights, patterns["model"][0].as_py())
 
     # Tiny models take time but hardly any bytes, so Spark must not merge their partitions.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(rows.sparkSession)
     by_model = rows.repartition(tasks, "model").groupBy("model")
     return by_model.applyInArrow(fit, f"{WEIGHTS_SCHEMA}, model BIGINT")
 

@@ -16,6 +16,7 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from clickloom.functions.logistic import Examples, loss_sums
+from clickloom.workspace import task_count
 
 BLOCK_SCHEMA = "model BIGINT, positions BINARY, examples BINARY, positives BINARY"
 SUMS_SCHEMA = "model BIGINT, lane BIGINT, sums BINARY"
@@ -55,7 +56,8 @@ class TrainingBlocks:
 
         self._blocks = patterns.mapInArrow(pack, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
         # Each task returns a vector per model, so tasks should be few and long.
-        self._tasks = min(self._blocks.rdd.getNumPartitions(), 4 * self._context.defaultParallelism)
+        most = 4 * task_count(patterns.sparkSession)
+        self._tasks = min(self._blocks.rdd.getNumPartitions(), most)
 
     def __enter__(self) -> TrainingBlocks:
         return self

@@ -20,7 +20,7 @@ KLL_SIZE = 4096
 MERGE_LANES = 512
 
 
-def _sketch_each(
+def sketch_each(
     rows: DataFrame, sketches: Sequence[Mapping[str, str]], merges: Mapping[str, str]
 ) -> DataFrame:
     """One row per entry of ``sketches``, numbered by ``feature_no``.
@@ -42,7 +42,7 @@ def _sketch_each(
     )
 
 
-def _distinct_count(first: str, second: str | None = None) -> str:
+def distinct_count(first: str, second: str | None = None) -> str:
     """SQL for the size of a union of sketches.
 
     Once united with itself, a sketch is estimated from its registers alone, so the result does not
@@ -64,14 +64,14 @@ def approx_distinct_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame
             aggregates[split] = f"hll_sketch_agg({counted}, {HLL_BITS})"
         return aggregates
 
-    estimates = _sketch_each(
+    estimates = sketch_each(
         with_blank_row(rows.where("split IN ('train', 'eval')")),
         [sketches(ident(name)) for name in columns],
         {
             "filled_rows": "sum(filled_rows)",
-            "train_tokens": _distinct_count("train"),
-            "eval_tokens": _distinct_count("eval"),
-            "all_tokens": _distinct_count("train", "eval"),
+            "train_tokens": distinct_count("train"),
+            "eval_tokens": distinct_count("eval"),
+            "all_tokens": distinct_count("train", "eval"),
         },
     )
     return name_features(estimates, columns)
@@ -92,7 +92,7 @@ def approx_frequent_tokens(
 
     top = f"approx_top_k_estimate(approx_top_k_combine(counts, {tracked}), {candidates})"
     frequent = (
-        _sketch_each(
+        sketch_each(
             rows,
             [sketches(ident(name)) for name in columns],
             {"top": top, "total_rows": "sum(total_rows)"},
@@ -107,7 +107,7 @@ def approx_integer_quantiles(
     rows: DataFrame, columns: Sequence[str], percent_points: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Quantiles of integer columns, each an actual value, and the bucket boundaries below them."""
-    merged = _sketch_each(
+    merged = sketch_each(
         rows,
         [
             {

@@ -15,6 +15,7 @@ from clickloom.operators.scoring import Model
 from clickloom.operators.vocabulary import Transform, tally_tokens
 from clickloom.spec import id_column
 from clickloom.streaming.sinks import StreamTable, start_upserts
+from clickloom.workspace import task_count
 
 # State that is keyed by time has a few rows per day, however heavy the traffic.
 TIME_STATE_PARTITIONS = 2
@@ -80,8 +81,8 @@ def start_new_token_watch(
     )
     # After counting, every token is one row, so this join has no hot keys.
     missing = frequent.join(transform.vocabulary, ["feature", "token"], "left_anti")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return start_upserts(missing, NEW_TOKENS, output, interval, state_partitions or cores)
+    partitions = state_partitions or task_count(rows.sparkSession)
+    return start_upserts(missing, NEW_TOKENS, output, interval, partitions)
 
 
 def start_unknown_token_rate(

@@ -59,6 +59,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks that a session is sized for, even while it holds only a few executors."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if spark.sparkContext.master.startswith("local[") else max(cores, partitions)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly work per row.
 
