@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.numeric import bucket, cross_bucket, geometric_boundaries, id_slot
-from clickloom.functions.sql import ident, literal, start_new_method, with_expressions
+from clickloom.functions.sql import array_of, ident, literal, start_new_method, with_expressions
 from clickloom.spec import MISSING_NUMBER, FeatureSpec, cross_name, id_column, slot_column
 
 
@@ -64,32 +65,15 @@ def assemble_features(encoded: DataFrame, spec: FeatureSpec, output: str = "feat
 def assemble_slots(
     slots: DataFrame, spec: FeatureSpec, keep: Sequence[str], output: str = "features"
 ) -> DataFrame:
-    """The ``keep`` columns and the vector of rows that have their slots already."""
-
-    def sized(sql: str, name: str, **attributes: object) -> Column:
-        return F.expr(sql).alias(name, metadata={"ml_attr": attributes})
-
-    # With the sizes in the metadata, MLlib need not scan the data for them. An inactive feature
-    # takes an extra last category, which the encoder drops.
-    categories, one_hots, parts = (
-        [f"_{name}_{step}" for name in spec.features] for step in ("category", "one_hot", "part")
-    )
-    slots = slots.select(
-        *keep,
-        *(
-            sized(f"coalesce({ident(slot)}, {size})", name, type="nominal", num_vals=size + 1)
-            for name, slot, (_, _, size) in zip(categories, spec.slot_columns, spec.blocks)
-        ),
-    )
-    encoder = OneHotEncoder(inputCols=categories, outputCols=one_hots, dropLast=True).fit(slots)
-    blocks = encoder.transform(slots).select(
-        *keep,
-        *(
-            sized(ident(one_hot), name, num_attrs=block.size)
-            for name, one_hot, block in zip(parts, one_hots, spec.blocks)
-        ),
-    )
-    return VectorAssembler(inputCols=parts, outputCol=output).transform(blocks).drop(*parts)
+    """The ``keep`` columns and the sparse vector of rows that have their slots already."""
+    indices = array_of(f"{ident(s)} + {b.offset}" for s, b in zip(spec.slot_columns, spec.blocks))
+    sparse = f"""transform(array(array_compact({indices})), active -> named_struct(
+        'type', 0, 'size', {spec.width}, 'indices', active, 'values', array_repeat(1D, size(active))
+    ))[0]"""
+    # JSON is the one way to make a vector in SQL. MLlib's assembler would describe every slot.
+    text = F.expr(f"to_json(named_struct('vector', {sparse}))")
+    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+    return slots.select(*keep, vector.alias(output, metadata={"ml_attr": {"num_attrs": spec.width}}))
 
 
 def active_entries(

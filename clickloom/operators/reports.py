@@ -21,6 +21,7 @@ from clickloom.functions.sql import (
 )
 from clickloom.functions.text import DECIMAL_PATTERN, SPACE, parse_integer, split_line
 from clickloom.operators.lookup import attach
+from clickloom.workspace import checkpoint
 
 
 def report_headers(lines: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def parse_reports(
         )
     )
     values = {name: f"nullif(get(fields, positions[{at}]), '')" for at, name in enumerate(columns)}
-    rows = with_expressions(split_data_lines(lines, layouts), values)
+    rows = with_expressions(split_data_lines(lines, checkpoint(layouts)), values)
     parsed = f"CAST({array_of(parse_integer(ident(name)) for name in integers)} AS ARRAY<BIGINT>)"
     numbers = {name: f"numbers[{number}]" for number, name in enumerate(integers)}
     unsound = " OR ".join(

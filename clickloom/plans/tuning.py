@@ -63,16 +63,15 @@ def tune_frequency_threshold(
         return f"{array_of(f'{value}L' for value in values)}[variant]"
 
     ids = [id_column(name) for name in spec.categoricals]
+    counted = transform.encode(labeled).groupBy("split", *spec.encoded_schema().names).count()
     variants = with_expressions(
-        transform.encode(labeled).selectExpr(
-            "*", f"explode(sequence(0, {len(thresholds) - 1})) AS variant"
-        ),
+        counted.selectExpr("*", f"explode(sequence(0, {len(thresholds) - 1})) AS variant"),
         {
             name: f"IF({ident(name)} < {per_variant(size)}, {ident(name)}, {UNKNOWN_ID})"
             for name, size in zip(ids, sizes)
         },
     )
-    patterns = count_patterns(variants, spec, ["variant", "split"])
+    patterns = count_patterns(variants, spec, ["variant", "split"], "count")
     return train_per_group(patterns, spec, ["variant"], l2).summary.selectExpr(
         f"CAST({per_variant(thresholds)} AS INT) AS threshold",
         f"{per_variant([sum(size) for size in zip(*sizes)])} AS vocabulary_size",
