@@ -93,7 +93,9 @@ def feature_click_rates(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
 def slot_sharing(rows: DataFrame, transform: Transform) -> DataFrame:
     """For each vocabulary token, its traffic, and the tokens and traffic that share its weight."""
     spec = transform.spec
-    traffic = tally_tokens(rows, spec.categoricals, {"token_rows": "count(*)"}, (), spec.keep_empty)
+    # A null value is tallied under the empty token, but does not hold it.
+    held = f"count_if({array_of(f'{ident(n)} IS NOT NULL' for n in spec.categoricals)}[feature_no])"
+    traffic = tally_tokens(rows, spec.categoricals, {"token_rows": held}, keep_empty=True)
     # Both sides grow with the data and have unique keys, so neither is broadcast.
     joined = transform.vocabulary.join(traffic.hint("merge"), ["feature", "token"], "left")
     tokens = joined.selectExpr(

@@ -80,8 +80,8 @@ def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def group_folder(column: str, value: str) -> str:
-    """The name of the subfolder for one value of a column, safe for any value."""
-    return f"{column}={quote(value, safe='')}"
+    """The name of the subfolder for one value of a column; only punctuation is escaped."""
+    return f"{column}=" + re.sub(r"\W", lambda mark: quote(mark[0], safe=""), value)
 
 
 def decoded_path(url_path: str) -> str:
