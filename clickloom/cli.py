@@ -7,14 +7,17 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from clickloom.operators.training import DEFAULT_L2, MAX_PASSES
+from clickloom.operators.training import DEFAULT_L2
 from clickloom.plans import configurations, experiment, prepare, preprocess, serve
+from clickloom.plans.logs_to_predictions import predict_from_logs
 from clickloom.plans.report_to_model import report_to_model
 from clickloom.session import build_session
+from clickloom.sources.click_logs import read_log_files, read_log_folders
 from clickloom.sources.encoded_sets import ExampleFormat
 from clickloom.sources.exports import load_metrics
 from clickloom.sources.shard_reader import audit_shards, find_shards
@@ -22,6 +25,8 @@ from clickloom.sources.tables import default_catalog, read_configs
 from clickloom.sources.versions import publish
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
 
+_MODEL_SIZES = ("boundary_count", "id_space", "cross_buckets")
+
 
 def _numbers(text: str) -> list[int]:
     """Read a list like ``0,1,14-16``."""
@@ -36,6 +41,10 @@ def _spec(args: argparse.Namespace) -> FeatureSpec:
     return FeatureSpec.from_ranges(args.integers, args.categoricals)
 
 
+def _model_sizes(args: argparse.Namespace) -> dict[str, int]:
+    return {name: size for name in _MODEL_SIZES if (size := getattr(args, name)) is not None}
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> str:
     """Turn raw ad reports into train and eval logs."""
     return prepare.prepare_click_logs(spark, args.reports, args.output)
@@ -43,7 +52,7 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _rewrite(spark: SparkSession, args: argparse.Namespace) -> str:
     """Copy logs as text, optionally keeping only some fields."""
-    return prepare.rewrite_logs(spark, args.logs, args.output, args.positions, args.multi_line)
+    return prepare.rewrite_logs(spark, args.logs, args.output, args.positions)
 
 
 def _resolve(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -59,7 +68,14 @@ def _resolve(spark: SparkSession, args: argparse.Namespace) -> str:
 def _preprocess(spark: SparkSession, args: argparse.Namespace) -> str:
     """Learn vocabularies and encode train and eval logs into shuffled record shards."""
     return preprocess.preprocess_click_logs(
-        spark, args.logs, args.output, args.frequency_threshold, _spec(args), args.format
+        spark,
+        args.logs,
+        args.output,
+        args.frequency_threshold,
+        _spec(args),
+        args.format,
+        config_id=args.config_id,
+        with_test=args.with_test,
     )
 
 
@@ -85,6 +101,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> str:
         crosses=args.cross,
         l2=args.l2,
         max_passes=args.max_passes,
+        **_model_sizes(args),
     )
     metrics = load_metrics(spark, args.model) if outcome.model else {}
     return json.dumps({"status": outcome.status, **metrics})
@@ -105,6 +122,18 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> str:
     return folder
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Preprocess each configuration's logs, train its model and score its test log."""
+    if args.eval:
+        lines = read_log_files(spark, args.config_id or "default", args.logs, args.eval, args.test)
+    else:
+        lines = read_log_folders(spark, args.logs)
+        if args.config_id is not None:
+            lines = lines.where(lines["config_id"] == args.config_id)
+    spec = replace(_spec(args), crosses=args.cross or (), **_model_sizes(args))
+    return predict_from_logs(lines, args.output, spec, args.l2)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
     """Run a query, such as evaluation.compare_exports, on a warehouse folder."""
     query = pkgutil.resolve_name(f"clickloom.queries.{args.name}")
@@ -134,24 +163,30 @@ def build_parser() -> argparse.ArgumentParser:
     train = job("train", _train, "shards", "model")
     score = job("score", _score, "requests", "model", "output")
     chain = job("report-to-model", _chain, "report", "output")
+    predict = job("logs-to-predictions", _predict, "logs", "output")
     job("query", _query, "name", "tables", "output")
 
     rewrite.add_argument("--positions", type=_numbers, help="fields to keep, like 0,1,14,15")
-    rewrite.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
     resolve.add_argument("--ids", nargs="+", help="only these configurations")
     resolve.add_argument("--jdbc-url", help="read the configurations from this database's table")
     resolve.add_argument("--catalog", help="a table of factor kinds other than the report's")
-    for command in (encode, requests):
+    for command in (encode, requests, predict):
         command.add_argument("--integers", type=_numbers, default="1", help="fields, like 1-13")
         command.add_argument("--categoricals", type=_numbers, default="2-3", help="like 14-39")
     encode.add_argument("--frequency-threshold", type=int, default=DEFAULT_SPEC.frequency_threshold)
     encode.add_argument("--format", choices=get_args(ExampleFormat), default="tfrecord")
-    for command in (train, chain):
+    for command in (train, chain, predict):
         command.add_argument("--l2", type=float, default=DEFAULT_L2)
-    for command in (train, score):
+    for command in (encode, train, score, predict):
         command.add_argument("--config-id", help="which one, if there are several")
-    train.add_argument("--cross", type=_numbers, action="append", help="positions, like 2,3")
-    train.add_argument("--max-passes", type=int, default=MAX_PASSES, help="pause after so many")
+    encode.add_argument("--with-test", action="store_true", help="also write test.tsv as requests")
+    predict.add_argument("--eval", help="an eval log; logs is then the train log itself")
+    predict.add_argument("--test", help="the test log that goes with --eval")
+    for command in (train, predict):
+        command.add_argument("--cross", type=_numbers, action="append", help="positions, like 2,3")
+        for name in _MODEL_SIZES:
+            command.add_argument(f"--{name.replace('_', '-')}", type=int)
+    train.add_argument("--max-passes", type=int, help="pause after so many")
     score.add_argument("--export-id", type=int, help="instead of the newest export")
     return parser
 

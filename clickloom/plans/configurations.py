@@ -103,7 +103,7 @@ def train_per_configuration(
     transform = Transform.fit(rows.where("split = 'train'"), spec, BY_CONFIG, "copies")
     patterns = count_patterns(transform.encode(rows), spec, [*BY_CONFIG, "split"], "copies")
     fit = train_per_group(patterns, spec, BY_CONFIG, l2)
-    return _export_all(fit, transform, model_dir, wanted=report)
+    return export_all(fit, transform, model_dir, wanted=report)
 
 
 def train_configured_models(
@@ -141,7 +141,7 @@ def train_configured_models(
     slots = with_expressions(with_slots(transform.encode(rows), spec), unlisted)
     patterns = count_slot_patterns(slots, spec, [*BY_CONFIG, "split"], "copies")
     rejects = rejected(parsed, "file_id", "line_no", "config_id")
-    summary = _export_all(
+    summary = export_all(
         train_per_group(patterns, spec, BY_CONFIG, l2),
         transform,
         model_dir,
@@ -204,7 +204,7 @@ def _bind_factors(lines: DataFrame, layouts: DataFrame, spec: FeatureSpec) -> Da
     return with_expressions(parse_text_fields(bound, spec), {"status": status}).drop("line_status")
 
 
-def _export_all(
+def export_all(
     fit: GroupFit,
     transform: Transform,
     model_dir: str,

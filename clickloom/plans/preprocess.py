@@ -17,6 +17,7 @@ from clickloom.functions.sql import ident, literal
 from clickloom.operators.ordering import DEFAULT_SEED
 from clickloom.operators.parsing import parse_log_lines, parse_text_fields
 from clickloom.operators.vocabulary import Transform
+from clickloom.sources import files
 from clickloom.sources.click_logs import (
     EVAL_LOG,
     SPLIT_OF_FILE,
@@ -29,12 +30,17 @@ from clickloom.sources.click_logs import (
 from clickloom.sources.encoded_sets import ExampleFormat, write_parquet_sets
 from clickloom.sources.quarantine import accepted, rejected, require_accepted, write_quarantine
 from clickloom.sources.requests import encode_requests
-from clickloom.sources.shard_reader import find_shards, read_examples, read_shard_schema
+from clickloom.sources.shard_reader import (
+    find_labeled_shards,
+    find_shards,
+    read_examples,
+    read_shard_schema,
+)
 from clickloom.sources.shard_writer import PREDICT_PREFIX, write_examples
-from clickloom.sources.transforms import save_transform, schema_files
+from clickloom.sources.transforms import TRANSFORM_FOLDER, save_transform, schema_files
 from clickloom.sources.versions import publish, resolve
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
-from clickloom.workspace import cached
+from clickloom.workspace import cached, checkpoint
 
 
 def preprocess_click_logs(
@@ -45,22 +51,43 @@ def preprocess_click_logs(
     spec: FeatureSpec = DEFAULT_SPEC,
     example_format: ExampleFormat = "tfrecord",
     seed: int = DEFAULT_SEED,
+    config_id: str | None = None,
+    with_test: bool = False,
 ) -> str:
     """Parse every configuration's logs, learn its vocabularies on train, and encode both splits.
 
-    The examples are written together with the fitted transform. Returns the published folder.
+    The examples are written together with the fitted transform. ``config_id`` limits the run to one
+    configuration, and ``with_test`` adds the test logs' requests. Returns the published folder.
     """
     if frequency_threshold is not None:
         spec = replace(spec, frequency_threshold=frequency_threshold)
+    lines = read_log_folders(spark, input_root, [TRAIN_LOG, EVAL_LOG] + [TEST_LOG] * with_test)
+    if config_id is not None:
+        lines = lines.where(lines["config_id"] == config_id)
+    return preprocess_lines(lines, output_root, spec, example_format, seed, with_test)
+
+
+def preprocess_lines(
+    lines: DataFrame,
+    output_root: str,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    example_format: ExampleFormat = "tfrecord",
+    seed: int = DEFAULT_SEED,
+    with_test: bool = True,
+) -> str:
+    """:func:`preprocess_click_logs` for rows ``(config_id, file_name, line)`` from anywhere.
+
+    If they also have a ``line_id``, it is carried by their requests and their quarantine.
+    """
     # Numbered straight off the files, a line gets the same draw from a task that is run again.
-    lines = read_log_folders(spark, input_root, [TRAIN_LOG, EVAL_LOG]).selectExpr(
+    labeled = lines.where(lines["file_name"].isin(TRAIN_LOG, EVAL_LOG)).selectExpr(
         f"{draw(seed, 'monotonically_increasing_id()')} AS draw",
-        "config_id",
+        "* EXCEPT (file_name)",
         f"{SPLIT_OF_FILE} AS split",
-        "line",
     )
-    parsed = parse_log_lines(lines, spec)
-    return _preprocess(parsed, spec, output_root, example_format, partition_by="config_id")
+    test = lines.where(lines["file_name"] == TEST_LOG) if with_test else None
+    parsed = parse_log_lines(labeled, spec)
+    return _preprocess(parsed, spec, output_root, example_format, "config_id", test_lines=test)
 
 
 def preprocess_text_table(
@@ -89,12 +116,12 @@ def _preprocess(
     example_format: ExampleFormat,
     partition_by: str | None = None,
     keep: Sequence[str] = (),
+    test_lines: DataFrame | None = None,
 ) -> str:
     if example_format not in get_args(ExampleFormat):
         raise ValueError(f"example_format must be one of {get_args(ExampleFormat)}")
     by, columns = [partition_by] if partition_by else [], [*keep, *spec.encoded_schema().names]
     with cached(parsed) as rows, publish(parsed.sparkSession, output_root) as folder:
-        write_quarantine(rejected(rows, *by, *keep, "split", "rejected_text"), folder)
         transform = Transform.fit(accepted(rows).where("split = 'train'"), spec, by)
         save_transform(transform, folder)
         encoded = transform.encode(accepted(rows))
@@ -109,6 +136,11 @@ def _preprocess(
                 shuffle_by="draw",
                 group_files=schema_files(spec),
             )
+        rejects = rejected(rows, *by, *(keep or _line_key(rows)), "split", "rejected_text")
+        if test_lines is not None:
+            unsound = _write_requests(test_lines, spec, folder)
+            rejects = rejects.unionByName(unsound.selectExpr("*", "'test' AS split"))
+        write_quarantine(rejects, folder)
     return folder
 
 
@@ -119,16 +151,26 @@ def export_prediction_requests(
 
     Tokens stay raw, because the model that scores them brings its own vocabulary.
     """
-    lines = read_log_folders(spark, input_root, [TEST_LOG]).drop("file_name")
-    parsed = parse_log_lines(lines, spec, labeled=False)
-    with cached(parsed) as rows, publish(spark, output_root) as folder:
-        write_quarantine(rejected(rows, "config_id", "rejected_text"), folder)
+    lines = read_log_folders(spark, input_root, [TEST_LOG])
+    with publish(spark, output_root) as folder:
+        write_quarantine(_write_requests(lines, spec, folder), folder)
+    return folder
+
+
+def _write_requests(lines: DataFrame, spec: FeatureSpec, folder: str) -> DataFrame:
+    """Write the sound unlabelled lines as shards and as requests, and return the others."""
+    with cached(parse_log_lines(lines.drop("file_name"), spec, labeled=False)) as rows:
         write_examples(
             accepted(rows), folder, spec.fields(labeled=False), literal(PREDICT_PREFIX), "config_id"
         )
-        requests = encode_requests(accepted(rows), spec).withColumnRenamed("body", "line")
-        write_lines(requests, f"{folder}/{PREDICT_PREFIX}", ["config_id"])
-    return folder
+        requests = encode_requests(accepted(rows), spec, *_line_key(rows))
+        path = f"{folder}/{PREDICT_PREFIX}"
+        write_lines(requests.withColumnRenamed("body", "line"), path, ["config_id"])
+        return checkpoint(rejected(rows, "config_id", *_line_key(rows), "rejected_text"))
+
+
+def _line_key(rows: DataFrame) -> list[str]:
+    return ["line_id"] if "line_id" in rows.columns else []
 
 
 def read_request_lines(spark: SparkSession, output_root: str) -> DataFrame:
@@ -147,12 +189,13 @@ def export_examples(rows: DataFrame, columns: Sequence[str], output_root: str) -
 def read_exported_examples(spark: SparkSession, output_root: str) -> DataFrame:
     """All records of a published folder, with ``config_id`` (if it has any) and ``split``.
 
-    A damaged shard fails the read.
+    A damaged shard fails the read. Raw prediction records beside encoded ones are left out.
     """
     folder = resolve(spark, output_root)
     config = r"regexp_extract(shard_id, '/config_id=([^/]*)/[^/]*$', 1)"
     split = r"regexp_extract(file_name, '^features_(.*)-[0-9]+-of-[0-9]+[.]', 1)"
-    shards = find_shards(spark, folder).selectExpr(
+    encoded = files.exists(spark, f"{folder}/{TRANSFORM_FOLDER}")
+    shards = (find_labeled_shards if encoded else find_shards)(spark, folder).selectExpr(
         f"url_decode({config}) AS config_id", f"url_decode({split}) AS split", "content"
     )
     records = read_examples(shards, read_shard_schema(spark, folder)).drop("record_no")

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators.lookup import attach
 from clickloom.sources.exports import load_model
 from clickloom.sources.quarantine import rejected, write_quarantine
 from clickloom.sources.requests import decode_requests, read_requests
 from clickloom.sources.versions import publish, resolve
+from clickloom.spec import BIAS
 from clickloom.workspace import cached
 
-PREDICTIONS_SCHEMA = (
-    "request_id BIGINT, status STRING, logit DOUBLE, probability DOUBLE, predicted_class INT"
-)
-
 
 def score_prediction_requests(
     spark: SparkSession,
@@ -23,33 +21,41 @@ def score_prediction_requests(
     export_id: int | None = None,
     config_id: str | None = None,
 ) -> str:
-    """Write one prediction per request id, using the transform and weights of a single export.
+    """Write one prediction per request, using the transform and weights of a single export.
 
     A request that cannot be decoded gets the status ``bad``, and its reason in the quarantine.
-    ``config_id`` picks the model from an export that holds one per configuration.
+    Predictions for request files name their ``config_id``, ``file`` and ``line_no``. If the export
+    holds a model per configuration, each is scored by its own, or gets the status ``no_model``.
+    ``config_id`` limits both the request files and such an export to one configuration.
     """
-    model = load_model(spark, model_dir, export_id)
+    model, rows = load_model(spark, model_dir, export_id), read_requests(spark, requests_path)
+    keys = rows.drop("body").columns
     if config_id is not None:
-        model = model.only(config_id=config_id)
+        model = model.only(config_id=config_id) if model.transform.by else model
+        rows = rows.where(rows["config_id"] == config_id) if "config_id" in keys else rows
+    status = "IF(status = 'ok', 'ok', 'bad')"
     if model.transform.by:
-        raise ValueError("the export holds a model per configuration, so choose one with config_id")
-    decoded = decode_requests(read_requests(spark, requests_path), model.spec)
+        if "config_id" not in keys:
+            raise ValueError("the export holds a model per configuration; choose one by config_id")
+        trained = model.weights.where(f"feature = '{BIAS}'").selectExpr("config_id", "true trained")
+        rows = attach(rows, trained, ["config_id"])
+        status = f"IF(status = 'ok' AND trained IS NULL, 'no_model', {status})"
+    decoded = decode_requests(rows, model.spec)
     with cached(decoded) as requests, publish(spark, output_root) as folder:
         predictions = model.score(requests).selectExpr(
-            "request_id",
-            "IF(status = 'ok', 'ok', 'bad') AS status",
+            *keys,
+            f"{status} AS status",
             *(
-                f"IF(status = 'ok', {name}, NULL) AS {name}"
+                f"IF({status} = 'ok', {name}, NULL) AS {name}"
                 for name in ("logit", "probability", "predicted_class")
             ),
         )
         # Repeated deliveries are identical, and far cheaper to shuffle once they are scored.
         predictions.distinct().write.parquet(f"{folder}/predictions")
-        write_quarantine(rejected(requests, "request_id", "body").distinct(), folder)
+        write_quarantine(rejected(requests, *keys, "body").distinct(), folder)
     return folder
 
 
 def read_predictions(spark: SparkSession, output_root: str) -> DataFrame:
     """The predictions of the newest complete run."""
-    path = f"{resolve(spark, output_root)}/predictions"
-    return spark.read.schema(PREDICTIONS_SCHEMA).parquet(path)
+    return spark.read.parquet(f"{resolve(spark, output_root)}/predictions")

@@ -15,6 +15,7 @@ from clickloom.operators.patterns import count_patterns
 from clickloom.operators.vocabulary import fit_transform
 from clickloom.plans import configurations, cross_search, experiment, tuning
 from clickloom.plans import report_to_model as chain
+from clickloom.plans.logs_to_predictions import predict_from_logs, read_line_outcomes
 from clickloom.queries.inputs import labeled_split, sound_wide_rows
 from clickloom.sources.exports import load_model
 from clickloom.sources.tables import read_table, table_path
@@ -77,8 +78,11 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continue_training(spark: SparkSession, data_dir: str, first_passes: int = 2) -> DataFrame:
     """Train on from the newest export, pausing once, and publish; returns old and new weights."""
-    deployed, rows = load_model(spark, data_dir), read_table(spark, data_dir, "click_log")
+    # The warehouse is only read, so the next export joins a copy of the deployed ones.
     model_dir = scratch_folder(spark, "continued-model")
+    for name in ("export_vocabulary", "export_weights"):
+        read_table(spark, data_dir, name).write.parquet(table_path(model_dir, name))
+    deployed, rows = load_model(spark, model_dir), read_table(spark, data_dir, "click_log")
     outcome = experiment.continue_training(rows, deployed, model_dir, max_passes=first_passes)
     if outcome.status == "paused":
         outcome = experiment.continue_training(rows, deployed, model_dir)
@@ -96,6 +100,12 @@ def report_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.report_to_model(report, scratch_folder(spark, "report-to-model"))
 
 
+def logs_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on each configuration's logs and score its test log; returns each test line's fate."""
+    lines = read_table(spark, data_dir, "log_lines")
+    return read_line_outcomes(spark, predict_from_logs(lines, scratch_folder(spark, "served-logs")))
+
+
 def train_per_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and export a separate default model for every configuration in the ad report."""
     summary = configurations.train_per_configuration(
@@ -160,6 +170,12 @@ def backtest_weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def search_feature_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosses worth adding to the wide model, in the order found, after the baseline."""
-    return cross_search.search_feature_crosses(sound_wide_rows(spark, data_dir), WIDE_SPEC)
+def search_feature_crosses(
+    spark: SparkSession,
+    data_dir: str,
+    min_likelihood_ratio: float = cross_search.MIN_LIKELIHOOD_RATIO,
+) -> DataFrame:
+    """The crosses that each make the wide log's eval rows so many times as likely, in order."""
+    return cross_search.search_feature_crosses(
+        sound_wide_rows(spark, data_dir), WIDE_SPEC, min_likelihood_ratio=min_likelihood_ratio
+    )

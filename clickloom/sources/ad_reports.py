@@ -16,12 +16,13 @@ from clickloom.workspace import checkpoint, materialize
 HELD_OUT_NAME_PATTERN = r"(?:^|[_-])(?:eval|test)(?:\.|$)"
 
 
-def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_report_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """The rows ``(file_id, line_no, config_id, split, line)`` of all reports.
 
     The path is a Parquet table of such rows, a report file, or a folder tree of report files. A
     file's id is then its path and its configuration the name of its folder. Its split is ``eval``
-    for names like ``week9_test.tsv`` or ``eval.txt``, and ``train`` otherwise.
+    for names like ``week9_test.tsv`` or ``eval.txt``, and ``train`` otherwise. Only files that
+    match the glob pattern ``names`` are read.
     """
     if is_table(path):
         return spark.read.schema(SCHEMAS["report_lines"]).parquet(path)
@@ -30,7 +31,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     # number follows from its id and the line counts of the file's earlier splits. The ids are
     # stored, because a second scan is split differently if executors have come or gone.
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=names).selectExpr(
             "_metadata.file_path AS url",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS row_id",

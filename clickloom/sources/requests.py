@@ -12,12 +12,14 @@ from clickloom.functions.example_codec import decode_examples
 from clickloom.functions.record_framing import spans
 from clickloom.functions.sql import ident, literal, with_costly_expression, with_expressions
 from clickloom.functions.text import from_base64, json_member, to_base64, variant_text
+from clickloom.sources.ad_reports import read_report_lines
+from clickloom.sources.files import decoded_path, exists
 from clickloom.sources.shard_reader import feature_kinds, restore_types, stored_columns
-from clickloom.sources.shard_writer import encode_batch
+from clickloom.sources.shard_writer import PREDICT_PREFIX, encode_batch
 from clickloom.sources.tables import SCHEMAS, is_table
 from clickloom.sources.versions import resolve
 from clickloom.spec import FeatureSpec
-from clickloom.workspace import materialize, spread
+from clickloom.workspace import spread
 
 # Bodies in exactly the form that is written here need no JSON parser.
 USUAL_BODY_PATTERN = r'\A\{"b64": "[A-Za-z0-9+/=]*+"\}\z'
@@ -26,27 +28,35 @@ USUAL_BODY_PATTERN = r'\A\{"b64": "[A-Za-z0-9+/=]*+"\}\z'
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The ``request_id`` and ``body`` of a Parquet table of requests, or of text files of bodies.
 
-    Lines of text files are given ids that rise in the order in which they are read.
+    Lines of text files also have their ``file``, their ``line_no`` from 0 and the ``config_id`` of
+    their folder. Their id is the body's ``key``, or null if it has none.
     """
     if is_table(path):
         requests = spark.read.schema(SCHEMAS["prediction_requests"]).parquet(path)
         return spread(requests.select("request_id", "body"))
-    lines = spark.read.text(
-        resolve(spark, path), recursiveFileLookup=True, pathGlobFilter="*.{txt,json,jsonl}"
-    )
-    return materialize(
-        lines.selectExpr("monotonically_increasing_id() AS request_id", "value AS body")
+    folder = resolve(spark, path)
+    if exists(spark, f"{folder}/{PREDICT_PREFIX}"):
+        folder = f"{folder}/{PREDICT_PREFIX}"
+    partition = "regexp_replace(config_id, '^config_id=(__HIVE_DEFAULT_PARTITION__$)?', '')"
+    config_id = f"IF(startswith(config_id, 'config_id='), {decoded_path(partition)}, config_id)"
+    return read_report_lines(spark, folder, "*.{txt,json,jsonl}").selectExpr(
+        "try_cast(get_json_object(line, '$.key') AS BIGINT) AS request_id",
+        f"{config_id} AS config_id",
+        "file_id AS file",
+        "line_no",
+        "line AS body",
     )
 
 
-def encode_requests(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Replace the raw features by the request ``body`` that carries them."""
+def encode_requests(rows: DataFrame, spec: FeatureSpec, key: str | None = None) -> DataFrame:
+    """Replace the raw features by the request ``body`` that carries them and an integer key."""
     columns = spec.fields(labeled=False)
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
         yield [*batch.drop_columns(columns).columns, encode_batch(batch, columns)]
 
-    body = f"""concat('{{"b64": "', {to_base64("body")}, '"}}')"""
+    keyed = f"""concat(', "key": ', {ident(key)})""" if key else "NULL"
+    body = f"""concat_ws('', '{{"b64": "', {to_base64("body")}, '"', {keyed}, '}}')"""
     return with_expressions(map_batches(rows, encode, columns, ["body BINARY"]), {"body": body})
 
 

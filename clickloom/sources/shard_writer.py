@@ -67,7 +67,7 @@ def write_examples(
     group_files: Mapping[str, str] | None = None,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Write one Example per row into a new folder, and the schema beside the shards.
+    """Write one Example per row into a folder, and beside the folder's first shards their schema.
 
     Args:
         columns: The columns to store. Examples hold floating-point numbers in 32 bits.
@@ -83,7 +83,9 @@ def write_examples(
     name afterwards, so failed and speculative attempts add nothing.
     """
     spark = rows.sparkSession
-    files.write_text(spark, f"{folder}/{SCHEMA_FILE}", _storable_schema(rows, columns).json())
+    schema = _storable_schema(rows, columns)
+    if not files.exists(spark, f"{folder}/{SCHEMA_FILE}"):
+        files.write_text(spark, f"{folder}/{SCHEMA_FILE}", schema.json())
     location = files.qualify(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import json
 from clickloom import cli
 from clickloom.plans import serve
 from clickloom.sources import versions
+from clickloom.sources.exports import load_model
 from tests.helpers import bag, write_file
 
 
@@ -28,7 +29,7 @@ def test_the_command_line_leads_from_report_files_to_predictions(spark, tmp_path
     run("requests", "@unlabelled", "@requests")
     run("requests", "@unlabelled", "@requests")
     output = run("score", "@requests", "@model", "@predictions")
-    predictions = serve.read_predictions(spark, output).orderBy("request_id")
+    predictions = serve.read_predictions(spark, output).orderBy("file", "line_no")
     assert [row.predicted_class for row in predictions.collect()] == [1, 0]
 
 
@@ -38,3 +39,17 @@ def test_the_command_line_runs_queries_and_resolves_configurations(spark, awkwar
     cli.main(["resolve", f"{awkward_dir}/feature_configs.parquet", out, "--ids", "007"])
     positions = spark.read.parquet(f"{versions.resolve(spark, out)}/positions")
     assert bag(positions) == bag([("007", "ok", "0,1,2,3", "", "4,5")])
+
+
+def test_one_configuration_with_its_test_log_and_another_id_space(spark, tmp_path):
+    for config_id in ("shop", "other"):
+        for name in ("train.tsv", "eval.tsv"):
+            write_file(tmp_path / "logs" / config_id / name, "1\t1\ta\tDE\n0\t1\tb\tDE\n" * 100)
+        write_file(tmp_path / "logs" / config_id / "test.tsv", "1\tb\tDE\n1\ta\tDE\n")
+    logs, features, model, scores = (f"{tmp_path}/{n}" for n in ("logs", "f", "m", "s"))
+    cli.main(["preprocess", logs, features, "--config-id=shop", "--with-test"])
+    cli.main(["train", features, model, "--config-id=shop", "--id-space=7"])
+    cli.main(["score", features, model, scores])
+    assert load_model(spark, model).spec.id_space == 7
+    found = serve.read_predictions(spark, scores).select("config_id", "line_no", "predicted_class")
+    assert bag(found) == bag([("shop", 0, 0), ("shop", 1, 1)])
