@@ -34,7 +34,8 @@ class Tokenizer:
         ids = set(ranks.values())
         if len(ids) < len(ranks) or min(ids) < 0 or max(ids) >= MAX_IDS:
             raise ValueError(f"ranks must be distinct numbers from 0 to {MAX_IDS - 1}")
-        self._shared = spark.sparkContext.broadcast(SimpleNamespace(ranks=dict(ranks), encoder=None))
+        per_worker = SimpleNamespace(ranks=dict(ranks), encoder=None)
+        self._shared = spark.sparkContext.broadcast(per_worker)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Tokenizer:

@@ -146,14 +146,15 @@ def _runs(items: Column, continues: Callable[[Column, Column], Column]) -> Colum
 
 
 def _matches(anchors: Column) -> Column:
-    """From both texts' sorted anchors, each right ``position`` and the ``shift`` to the left one."""
+    """From both texts' sorted anchors, each right ``position`` and its ``shift`` to the left."""
 
     def of_run(run: Column) -> Column:
         first = anchors[run["first"]]
 
         def match(index: Column) -> Column:
             position = anchors[index]["position"]
-            found = F.struct((first["position"] - position).alias("shift"), position.alias("position"))
+            shift = first["position"] - position
+            found = F.struct(shift.alias("shift"), position.alias("position"))
             return F.when(anchors[index]["side"] > first["side"], found)
 
         return F.array_compact(F.transform(F.sequence(run["first"], run["last"]), match))

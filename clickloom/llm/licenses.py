@@ -114,7 +114,7 @@ class LicenseMatcher:
         return [template for template, count in templates if count >= self._ratio * template.size]
 
     def _passages(self, text: str, templates: list[_Template]) -> Iterator[tuple]:
-        sentences = [(found.span(), normalized_words(found[0])) for found in _SENTENCE.finditer(text)]
+        sentences = [(each.span(), normalized_words(each[0])) for each in _SENTENCE.finditer(text)]
         sentences = [(span, words) for span, words in sentences if words]
         bigrams = list(pairwise(word for _, words in sentences for word in words))
         offsets = [0, *accumulate(len(words) for _, words in sentences)]

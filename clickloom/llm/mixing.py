@@ -93,7 +93,8 @@ def _draw(
     """One row per distinct document, with its ``repeats`` in the input and its ``copies``."""
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs must not be negative")
-    measured = docs.select("doc_id", "source", _content(), F.size(words()).cast("long").alias("size"))
+    size = F.size(words()).cast("long").alias("size")
+    measured = docs.select("doc_id", "source", _content(), size)
     sizes = materialize(measured.groupBy(measured.columns).agg(F.count("*").alias("repeats")))
 
     sources = sizes.groupBy("source").agg(F.expr("sum(size * repeats) AS source_size"))

@@ -21,7 +21,7 @@ TEXTS = st.text() | st.text("aelrst'  \n\t\u00a0\x1c.=10é漢🙂", max_size=60)
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

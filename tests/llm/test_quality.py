@@ -67,7 +67,8 @@ def test_rules_learned_from_a_sample_hold_for_unlabelled_documents(spark):
     labels = [(n, int(n % 6 < 4)) for n in range(300)] + [(0, None), (None, 1), (1, 1), (999, 0)]
     labels = spark.createDataFrame(labels, LABELS)
     docs = with_clashing_columns(docs, "kept", "quality")
-    kept = quality.drop_low_quality(docs, quality.learn_quality_rules(docs, labels, max_examples=200))
+    rules = quality.learn_quality_rules(docs, labels, max_examples=200)
+    kept = quality.drop_low_quality(docs, rules)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600) if n % 6 < 4]
     plan = physical_plan(kept)

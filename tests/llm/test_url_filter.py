@@ -40,7 +40,8 @@ def made_up_urls(seed, count):
         blocked = draw.random() < 0.3
         word = draw.choice(["casino", "pills", "jackpot"] if blocked else ["news", "wiki", "maps"])
         name = prose((seed << 20) + n, 1)
-        yield draw.choice([f"http://{word}-{name}.test/", f"http://{name}.test/{word}s/{n}"]), blocked
+        forms = [f"http://{word}-{name}.test/", f"http://{name}.test/{word}s/{n}"]
+        yield draw.choice(forms), blocked
 
 
 def test_rules_come_before_the_model(spark):
