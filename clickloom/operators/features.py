@@ -73,7 +73,8 @@ def assemble_slots(
     # JSON is the one way to make a vector in SQL. MLlib's assembler would describe every slot.
     text = F.expr(f"to_json(named_struct('vector', {sparse}))")
     vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
-    return slots.select(*keep, vector.alias(output, metadata={"ml_attr": {"num_attrs": spec.width}}))
+    width = {"ml_attr": {"num_attrs": spec.width}}
+    return slots.select(*keep, vector.alias(output, metadata=width))
 
 
 def active_entries(

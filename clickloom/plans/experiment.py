@@ -139,7 +139,8 @@ def run_experiment(
         "id_space": id_space,
         "cross_buckets": cross_buckets,
     }
-    spec = replace(transform.spec, **{k: value for k, value in settings.items() if value is not None})
+    given = {name: value for name, value in settings.items() if value is not None}
+    spec = replace(transform.spec, **given)
     transform = replace(transform, spec=spec)
 
     status = f"IF(status = 'ok' AND {ident(spec.label)} NOT IN (0, 1), 'bad_label', status)"

@@ -38,7 +38,7 @@ def predict_from_logs(
 
 
 def read_line_outcomes(spark: SparkSession, output_root: str) -> DataFrame:
-    """For test lines that had a ``line_id``: ``ok``, ``no_model`` or ``rejected``, and the score."""
+    """Per test line with a ``line_id``: ``ok``, ``no_model`` or ``rejected``, and the score."""
     folder = resolve(spark, output_root)
     scored = read_predictions(spark, f"{folder}/predictions").selectExpr(
         "request_id AS line_id", "config_id", "status", "probability"

@@ -125,7 +125,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         {"opens": opens_quote("line"), "closes": closes_quote("line")},
         {"stays": f"IF(NOT closes, opens, {opens_quote(resumed)})"},
         {"flipped": odd_flips, "will_close": f"last(closes, true) {backwards}"},
-        {"base": f"coalesce(last(IF(opens = stays, opens <> flipped, NULL), true) {onwards}, false)"},
+        {"base": "IF(opens = stays, opens <> flipped, NULL)"},
+        {"base": f"coalesce(last(base, true) {onwards}, false)"},
         {"continues": f"coalesce(will_close AND lag(base <> flipped) {onwards}, false)"},
         {"record": f"count_if(NOT continues) {onwards}"},
     ]

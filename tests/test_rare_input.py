@@ -21,7 +21,7 @@ from tests.helpers import bag, by_key, table_rows, write_file
 from tests.plain_records import encoded_records
 
 
-def test_an_open_quote_swallows_no_lines_when_another_record_has_a_line_break(spark, out, configure):
+def test_an_open_quote_swallows_no_lines_beside_a_record_with_a_line_break(spark, out, configure):
     config_id = "я" * 45
     lines = ['1\t1\t"open\tUS', *["0\t2\tz\tDE"] * 50, '0\t1\t5"\tUS', '1\t1\t"p\nq"\tUS']
     rows = [(0, config_id, "train.tsv", line) for line in lines]
@@ -41,13 +41,15 @@ def test_delivered_records_are_joined_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "16"})
     lines = ['"\n"', '"\n\n"\t"\n""\n"', '"cut', 'a\t"b"', '1\t"p\r\nplain\nq"\t2', '"end', "z"]
     path = write_file(tmp_path / "train.tsv", "\r\n".join(lines))
-    assert bag(click_logs.read_lines(spark, path, multi_line=True).select("line")) == bag(zip(lines))
+    joined = click_logs.read_lines(spark, path, multi_line=True)
+    assert bag(joined.select("line")) == bag(zip(lines))
 
 
 def test_text_after_a_json_object_is_noticed(spark):
     expected = {'{"a":"x"}': "x", '{"a":"x","_end":[]}': "x", '{"a":"x"},{}] junk': None, "]": None}
     texts = spark.createDataFrame(list(expected), "string")
-    assert dict(texts.selectExpr("value", json_member("value", "a", "string")).collect()) == expected
+    members = texts.selectExpr("value", json_member("value", "a", "string"))
+    assert dict(members.collect()) == expected
 
 
 def test_an_empty_vocabulary_token_counts_empty_values_but_no_nulls(spark):
@@ -120,8 +122,9 @@ def test_each_test_line_is_scored_by_the_model_of_its_own_configuration(spark, o
         outcome = ("no_model", None)
         if any(labels):
             outcome = ("ok", pytest.approx(examples.probabilities(examples.minimiser())[0], 1e-3))
-        for line, result in (("1\tx\tDE", outcome), ("1\tx\tDE", outcome), ("?", ("rejected", None))):
+        for line, result in [("1\tx\tDE", outcome)] * 2 + [("?", ("rejected", None))]:
             expected[len(lines)] = (config_id, *result)
             lines.append((config_id, "test.tsv", line))
-    table = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], SCHEMAS["log_lines"])
+    numbered = [(n, *line) for n, line in enumerate(lines)]
+    table = spark.createDataFrame(numbered, SCHEMAS["log_lines"])
     assert by_key(read_line_outcomes(spark, predict_from_logs(table, out))) == expected
