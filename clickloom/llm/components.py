@@ -13,18 +13,25 @@ from clickloom.operators.lookup import broadcast_if_small
 from clickloom.workspace import checkpoint
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, tasks: int | None = None) -> DataFrame:
     """For a two-column table of links, each ``node`` and the smallest id it reaches, its ``root``.
 
     Roots themselves get no row. Links may repeat; those with equal or null ends are ignored.
+    A caller who knows the graph's size can spare its many short steps all but so many ``tasks``.
     """
+
+    def store(table: DataFrame) -> DataFrame:
+        return checkpoint(table.coalesce(tasks) if tasks else table)
+
     ends = links.toDF("a", "b").where("a <> b")
-    edges = checkpoint(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = store(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while True:
-        nodes = checkpoint(_neighbourhoods(edges))
+        nodes = store(_neighbourhoods(edges))
         if nodes.where("smaller > 1 OR smaller > 0 AND larger > 0").isEmpty():
             return edges
-        edges = checkpoint(_small_stars(_large_stars(edges, nodes)))
+        edges = _large_stars(edges, nodes)
+        lowest = store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+        edges = store(_small_stars(edges, lowest))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -43,9 +50,8 @@ def _large_stars(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(lowest, "root").selectExpr("node", "lowest AS root")
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the lowest of them."""
-    lowest = checkpoint(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     moved = edges.join(broadcast_if_small(lowest), "node").selectExpr(
         "IF(root = lowest, node, root) AS node", "lowest AS root"
     )

@@ -38,6 +38,7 @@ NEAR_DUPLICATE = Similarity(words=5, percent=80)
 # Lists are read in full once that takes no more than so many entries per indexed document.
 ENTRIES_PER_DOCUMENT = 16
 BITMAP_WORDS = 8
+DOCUMENTS_PER_TASK = 100_000
 
 
 class SimilarPairs(NamedTuple):
@@ -262,17 +263,19 @@ def _components(index: _Index) -> DataFrame:
     """
     described = index.probes.groupBy("doc_id", "n_shingles").agg(F.max("popularity").alias("own"))
     nodes = checkpoint(described.selectExpr("*", "own AS weight", "doc_id AS component_id"))
-    affordable, entries_before = ENTRIES_PER_DOCUMENT * nodes.count(), float("inf")
+    documents, entries_before = nodes.count(), float("inf")
+    tasks = documents // DOCUMENTS_PER_TASK + 1
+    nodes = nodes.coalesce(tasks)
     for step in count():
         postings, lookups = _open_lookups(index, nodes, step)
         entries = lookups.agg(F.sum("length")).first()[0]
         if not entries:
             break
-        if entries <= affordable or entries > 0.9 * entries_before:
+        if entries <= ENTRIES_PER_DOCUMENT * documents or entries > 0.9 * entries_before:
             met = index.meet(lookups.drop("right_id", "right_size", "right_standing"), postings)
-            nodes = _merge(nodes, index.verify(met.where("left_standing < right_standing")))
+            nodes = _merge(nodes, index.verify(met.where("left_standing < right_standing")), tasks)
             break
-        nodes, entries_before = _merge(nodes, index.verify(lookups)), entries
+        nodes, entries_before = _merge(nodes, index.verify(lookups), tasks), entries
 
     joined = nodes.where("component_id < doc_id").selectExpr("doc_id AS class_id", "component_id")
     members = index.members.join(broadcast_if_small(joined), "class_id", "left")
@@ -308,19 +311,20 @@ def _open_lookups(index: _Index, nodes: DataFrame, step: int) -> tuple[DataFrame
     return postings, materialize(lookups.where("left_standing < right_standing"))
 
 
-def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _merge(nodes: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     """Join the components that the links connect. A component weighs what its members weigh."""
     labels = broadcast_if_small(nodes.select("doc_id", "component_id"))
     for side in ("left", "right"):
         links = links.join(labels.toDF(f"{side}_id", f"{side}_component"), f"{side}_id")
-    roots = smallest_reachable(links.select("left_component", "right_component"))
+    roots = smallest_reachable(links.select("left_component", "right_component"), tasks)
     merged = (
         nodes.join(broadcast_if_small(roots), F.expr("component_id = node"), "left")
         .withColumn("component_id", F.coalesce("root", "component_id"))
         .drop("node", "root", "weight")
     )
-    weights = checkpoint(merged.groupBy("component_id").agg(F.sum("own").alias("weight")))
-    return checkpoint(merged.join(broadcast_if_small(weights), "component_id"))
+    weights = merged.groupBy("component_id").agg(F.sum("own").alias("weight"))
+    weights = broadcast_if_small(checkpoint(weights.coalesce(tasks)))
+    return checkpoint(merged.join(weights, "component_id"))
 
 
 _SKETCH = """doc_id BIGINT, digest BINARY, n_shingles BIGINT, own_band BOOLEAN, band BIGINT,
