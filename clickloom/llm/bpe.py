@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.bpe_prefixes import PrefixEncoder, utf8
 from clickloom.llm.expressions import text_of
-from clickloom.llm.tasks import map_rows
+from clickloom.llm.tasks import bounded_runs, map_rows
 from clickloom.sources import files
 from clickloom.workspace import spread
 
@@ -49,9 +49,10 @@ class Tokenizer:
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
             encoder, decode = _encoder(shared), _decoder(shared.value.ranks)
-            for doc_id, text in rows:
-                ids = encoder.encode(_from_bytes(text))
-                yield doc_id, ids, decode(ids) if decoded else None
+            for batch in bounded_runs(rows):
+                doc_ids, texts = zip(*batch)
+                for doc_id, ids in zip(doc_ids, encoder.encode_all(texts)):
+                    yield doc_id, ids, decode(ids) if decoded else None
 
         encoded = map_rows(_texts(docs), run, "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY")
         return encoded if decoded else encoded.drop("decoded")

@@ -1,4 +1,4 @@
-"""Byte-pair encoding of one text by dynamic programming over its prefixes.
+"""Byte-pair encoding of texts by dynamic programming over their prefixes.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the encoding
 of theirs. So among the tokens that end a prefix, just one can follow the last token of what lies
@@ -17,10 +17,11 @@ from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-# The split pattern that the rank files were made with. Every match is encoded on its own.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+from clickloom.llm.bpe_pieces import Splitter
 
 # White space after any other character starts a piece, whatever the rest of the text is.
 _NEXT_BOUNDARY = regex.compile(r"\S\s")
@@ -44,7 +45,7 @@ class _Memo(dict):
     def __init__(self, compute: Callable):
         self._compute = compute
 
-    def __missing__(self, key: str | bytes) -> bytes | bool:
+    def __missing__(self, key: bytes) -> bytes | bool:
         value = self._compute(key)
         if len(self) >= MEMO_ENTRIES:
             self.clear()
@@ -72,16 +73,26 @@ class PrefixEncoder:
         own = weakref.proxy(self)
         self._valid = _Memo(lambda pair: own._stay_apart(pair))
         self._prefixes = _Memo(lambda prefix: own._encode_prefix(prefix))
-        self._pieces = _Memo(lambda piece: own._encode_piece(utf8(piece)))
+        self._pieces = _Memo(lambda piece: own._encode_piece(piece))
+        self._splitter = Splitter()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        pieces = PIECE.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        return self.encode_all([utf8(text)])[0]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text. A piece is looked at once, however often the texts hold it."""
+        pieces = self._splitter.split(texts)
+        coded = pieces.values.dictionary_encode()
+        distinct = list(map(self._pieces.__getitem__, coded.dictionary.to_numpy(False)))
+        packed = pa.array(distinct, pa.large_binary()).take(coded.indices)
+        per_text = pa.LargeListArray.from_arrays(pieces.offsets, packed)
+        joined = pc.binary_join(per_text, pa.scalar(b"", pa.large_binary()))
+        return [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
 
     def table(self, text: str) -> list[int]:
         """Per byte of a text, the last token of its piece up to there."""
-        return [token for piece in PIECE.findall(text) for token in self.last_tokens(utf8(piece))]
+        return [token for piece in self._split(text) for token in self.last_tokens(piece)]
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of a piece, continuing from the ``known`` first ones."""
@@ -111,8 +122,8 @@ class PrefixEncoder:
         right = after.start() + 1 if after else len(text)
 
         edited = table[: len(utf8(text[:left]))]
-        old_pieces = map(utf8, PIECE.findall(text[left:right]))
-        for piece in map(utf8, PIECE.findall(text[left:start] + replacement + text[end:right])):
+        old_pieces = iter(self._split(text[left:right]))
+        for piece in self._split(text[left:start] + replacement + text[end:right]):
             old = next(old_pieces, b"")
             reusable = max(len(commonprefix([piece, old])) - 1, 0)
             edited += self.last_tokens(piece, table[len(edited) : len(edited) + reusable])
@@ -121,6 +132,9 @@ class PrefixEncoder:
         edited += table[len(table) - len(utf8(text[right:])) :]
         return text[:start] + replacement + text[end:], edited
 
+    def _split(self, text: str) -> list[bytes]:
+        return self._splitter.split([utf8(text)]).values.to_pylist()
+
     def _encode_piece(self, piece: bytes) -> bytes:
         if len(piece) > SHORT_PIECE:
             return _packed(self.backtrack(self.last_tokens(piece)))

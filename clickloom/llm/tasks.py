@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_SLICE = 256
-OUTPUT_BYTES = 4 << 20
+RUN_BYTES = 4 << 20
 
 
 def map_rows(
@@ -22,7 +22,7 @@ def map_rows(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in _bounded_runs(compute(_tuples(batches))):
+        for results in bounded_runs(compute(_tuples(batches))):
             yield pa.record_batch(list(map(list, zip(*results))), schema=arrow_schema)
 
     return rows.mapInArrow(run, fields)
@@ -34,12 +34,13 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, ROWS_PER_SLICE).columns))
 
 
-def _bounded_runs(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+def bounded_runs(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists, each of which ends once it holds ``RUN_BYTES``."""
     run, size = [], 0
-    for result in results:
-        run.append(result)
-        size += sum(getattr(value, "nbytes", 0) or sys.getsizeof(value) for value in result)
-        if size >= OUTPUT_BYTES:
+    for row in rows:
+        run.append(row)
+        size += sum(getattr(value, "nbytes", 0) or sys.getsizeof(value) for value in row)
+        if size >= RUN_BYTES:
             yield run
             run, size = [], 0
     if run:

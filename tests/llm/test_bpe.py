@@ -7,21 +7,25 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import queries
 from clickloom.llm.bpe import Tokenizer
-from clickloom.llm.bpe_prefixes import PIECE, PrefixEncoder
+from clickloom.llm.bpe_pieces import SPLIT_PATTERN, Splitter
+from clickloom.llm.bpe_prefixes import PrefixEncoder, utf8
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 TEXTS = st.text() | st.text("aelrst'  \n\t\u00a0\x1c.=10é漢🙂", max_size=60)
+# The last two fragments are broken UTF-8, made up for the test.
+FRAGMENTS = [*map(str.encode, "''strevmld1.  \n\0\x1c\x85\u3000é漢½🙂"), b"\xc3", b"\xa9"]
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("own", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +39,11 @@ def encoder(ranks):
     return PrefixEncoder(ranks)
 
 
+@pytest.fixture(scope="module")
+def splitter():
+    return Splitter()
+
+
 @pytest.fixture(scope="module")
 def expected(ranks):
     return library_encoding(ranks).encode_ordinary
@@ -59,6 +68,25 @@ def test_any_text_is_encoded_as_by_the_library(encoder, expected, text):
     assert encoder.encode(text).tolist() == expected(text) == encoder.backtrack(encoder.table(text))
 
 
+@settings(deadline=None, max_examples=1000)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(b"".join)))
+def test_texts_that_are_split_together_give_each_ones_matches(splitter, texts):
+    decoded = (text.decode(errors="surrogateescape") for text in texts)
+    matches = [list(map(utf8, regex.findall(SPLIT_PATTERN, text))) for text in decoded]
+    assert splitter.split(texts).to_pylist() == matches
+
+
+def test_every_character_is_of_the_kind_that_the_library_sees(splitter):
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x40000))]
+    for lead in "a1.":
+        # Under these ranks the lead merges with the next byte, unless a piece ends between them.
+        merges = {lead.encode() + byte: 256 + rank for byte, rank in SINGLE_BYTES.items()}
+        encode = library_encoding(SINGLE_BYTES | merges).encode_ordinary
+        pieces = splitter.split([utf8(lead + one) for one in characters]).value_lengths()
+        theirs = (1 if encode(lead + one)[0] >= 256 else 2 for one in characters)
+        assert not [one for one, a, b in zip(characters, pieces.to_pylist(), theirs) if a != b]
+
+
 def test_ranks_that_no_training_could_give_are_followed_too():
     draw = random.Random(0)
     for _ in range(60):
