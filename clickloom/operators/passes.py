@@ -7,7 +7,7 @@ spec fixes, however many examples there are.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ SUMS_SCHEMA = "model BIGINT, lane BIGINT, sums BINARY"
 FAN_IN = 32
 COLLECT_BYTES = 128 << 20
 
+Losses = Iterator[tuple[int, np.ndarray]]
+
 
 def coordinate_matrix(patterns: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The column ``coordinates`` with a row per pattern and a column per feature."""
@@ -68,15 +70,24 @@ class TrainingBlocks:
 
     def sum_losses(self, weights: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """One pass: the total :func:`loss_sums` of each model that has weights here."""
+        return self._run_pass(weights, _own_loss)
+
+    def sum_losses_without(self, weights: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """One pass for variants of a single model, each keyed by the feature that it leaves out."""
+        return self._run_pass(weights, _ablated_losses)
+
+    def _run_pass(
+        self, weights: Mapping[int, np.ndarray], block_losses: Callable[..., Losses]
+    ) -> dict[int, np.ndarray]:
         shared = self._context.broadcast(dict(weights))
 
         def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lane = TaskContext.get().partitionId()
             return _add_up(
-                (row["model"], lane, loss_sums(_unpack(row), shared.value[row["model"]]))
+                (model, lane, sums)
                 for batch in batches
                 for row in batch.to_pylist()
-                if row["model"] in shared.value
+                for model, sums in block_losses(row, shared.value)
             )
 
         lanes = self._tasks
@@ -96,6 +107,19 @@ class TrainingBlocks:
         return totals
 
 
+def _own_loss(row: Mapping, weights: Mapping[int, np.ndarray]) -> Losses:
+    if row["model"] in weights:
+        yield row["model"], loss_sums(_unpack(row), weights[row["model"]])
+
+
+def _ablated_losses(row: Mapping, weights: Mapping[int, np.ndarray]) -> Losses:
+    block = _unpack(row)
+    for feature, values in weights.items():
+        positions = block.positions.copy()
+        positions[:, feature] = len(values)
+        yield feature, loss_sums(block._replace(positions=positions), values)
+
+
 def _unpack(row: Mapping[str, bytes]) -> Examples:
     examples, positives = np.frombuffer(row["examples"]), np.frombuffer(row["positives"])
     positions = np.frombuffer(row["positions"], np.int32).reshape(len(examples), -1)

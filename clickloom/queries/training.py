@@ -13,7 +13,7 @@ from clickloom.operators.factors import FACTOR_KINDS
 from clickloom.operators.features import with_slots
 from clickloom.operators.patterns import count_patterns
 from clickloom.operators.vocabulary import fit_transform
-from clickloom.plans import configurations, cross_search, experiment, tuning
+from clickloom.plans import ablation, configurations, cross_search, experiment, tuning
 from clickloom.plans import report_to_model as chain
 from clickloom.plans.logs_to_predictions import predict_from_logs, read_line_outcomes
 from clickloom.queries.inputs import labeled_split, sound_wide_rows
@@ -170,6 +170,11 @@ def backtest_weekly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_features_by_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the wide model's held-out loss rises when it is refitted without each feature."""
+    return ablation.rank_features_by_ablation(sound_wide_rows(spark, data_dir), WIDE_SPEC)
+
+
 def search_feature_crosses(
     spark: SparkSession,
     data_dir: str,
