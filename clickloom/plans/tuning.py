@@ -13,10 +13,10 @@ from clickloom.operators.group_training import train_per_group
 from clickloom.operators.patterns import count_patterns
 from clickloom.operators.scoring import Model
 from clickloom.operators.training import DEFAULT_L2
-from clickloom.operators.vocabulary import Transform, select_group
+from clickloom.operators.vocabulary import Transform, rank_tokens, select_group, token_counts
 from clickloom.sources.exports import export_model
 from clickloom.spec import UNKNOWN_ID, FeatureSpec, id_column
-from clickloom.workspace import checkpoint
+from clickloom.workspace import checkpoint, materialize
 
 
 def l2_regularization_path(
@@ -96,22 +96,52 @@ def backtest_weekly_retraining(
         "delivered_week": delivered,
         "test_week": f"IF({logged} <= {delivered}, {logged}, NULL)",
     }
-    # History is read once per later week, so equal rows are merged first.
-    history = checkpoint(
+    history = materialize(
         rows.where(f"{ident(spec.label)} IN (0, 1)")
         .groupBy(*named(weeks), *spec.fields())
         .agg(F.count("*").alias("copies"))
     )
     # At most 53 a year.
     (test_weeks,) = history.selectExpr("collect_set(unix_date(test_week))").first()
-    mondays = array_of(f"date_from_unix_date({day})" for day in test_weeks)
-    train = history.selectExpr(
-        "*", "'train' AS split", f"explode(CAST({mondays} AS ARRAY<DATE>)) AS week_start"
-    ).where("delivered_week < week_start")
-    test = history.where("test_week IS NOT NULL").selectExpr(
-        "*", "'eval' AS split", "test_week AS week_start"
+    weekly = token_counts(history, spec.categoricals, ["delivered_week"], "copies", spec.keep_empty)
+    counts = _delivered_before(weekly, "token_count", test_weeks)
+    vocabularies = rank_tokens(counts, spec.frequency_threshold, ["week_start"])
+
+    # Every token that some week knows gets a code, and the long tail of all others collapses.
+    known = vocabularies.select("feature", "token").distinct()
+    codes = checkpoint(known.withColumn("code", F.monotonically_increasing_id()))
+    coded = Transform(spec, codes.withColumnRenamed("code", "token_index")).encode(history)
+    coded = coded.withColumnsRenamed({id_column(name): name for name in spec.categoricals})
+    by_code = vocabularies.join(codes, ["feature", "token"]).selectExpr(
+        "week_start", "feature", "CAST(code AS STRING) AS token", "token_index"
     )
-    transform = Transform.fit(train, spec, ["week_start"], "copies")
-    encoded = transform.encode(train.unionByName(test))
+
+    deliveries = coded.groupBy("delivered_week", *spec.fields()).agg(F.expr("sum(copies) copies"))
+    train = _delivered_before(deliveries, "copies", test_weeks).selectExpr("*", "'train' AS split")
+    test = coded.where("test_week IS NOT NULL").selectExpr(
+        *map(ident, spec.fields()), "copies", "test_week AS week_start", "'eval' AS split"
+    )
+    encoded = Transform(spec, checkpoint(by_code), ("week_start",)).encode(train.unionByName(test))
     patterns = count_patterns(encoded, spec, ["week_start", "split"], "copies")
     return train_per_group(patterns, spec, ["week_start"], l2).summary
+
+
+def _delivered_before(weekly: DataFrame, amount: str, mondays: Sequence[int]) -> DataFrame:
+    """Turn an amount per key and ``delivered_week`` into its total before each ``week_start``.
+
+    The key is all other columns. A running total holds until the key's next delivery, so a key
+    gives one row per Monday, however many earlier weeks it occurs in.
+    """
+    keys = [ident(name) for name in weekly.drop("delivered_week", amount).columns]
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY delivered_week)"
+    totals = weekly.selectExpr(
+        *keys,
+        f"sum({amount}) {in_order} AS {amount}",
+        "unix_date(delivered_week) AS _since",
+        f"unix_date(lead(delivered_week) {in_order}) AS _until",
+    )
+    days = f"CAST({array_of(map(str, mondays))} AS ARRAY<INT>)"
+    covered = f"filter({days}, _day -> _day > _since AND _day <= coalesce(_until, _day))"
+    return totals.selectExpr(*keys, amount, f"explode({covered}) AS _monday").selectExpr(
+        *keys, amount, "date_from_unix_date(_monday) AS week_start"
+    )
