@@ -1,8 +1,8 @@
 """Left joins from log-sized rows to tables with unique keys.
 
-A table is broadcast only after it has been measured. Beyond the limit, the rows are shuffled,
-except those with the most common keys: their few entries are broadcast instead, so no task ever
-receives a hot key.
+A table is broadcast only after it has been measured. Beyond the limit, the rows are shuffled by
+key, except those with the most common keys: their few entries are broadcast instead. A vocabulary
+names those keys itself; for other tables they are found in a sample of the rows.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ ROW_OVERHEAD_BYTES = 48
 # Any key outside the hottest 10,000 holds at most about a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
+HOT_ENTRY_BYTES = 1024
 STREAM_SALTS = 16
+# Sharing one join stores the rows and shuffles them and their keys, so a few joins are cheaper.
+CHAINED_JOINS = 3
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,8 +61,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 class FeatureLookup:
     """A long table ``(*by, feature, key, value)`` that translates many columns of a row at once.
 
-    The smallest features share one broadcast, as far as the limit allows. All others share one
-    shuffle join, so the number of shuffles does not grow with the number of columns.
+    The smallest features share one broadcast, as far as the limit allows. If more than a few are
+    left, they share one shuffle join, so the shuffles do not grow with the number of columns.
     """
 
     def __init__(
@@ -70,9 +73,13 @@ class FeatureLookup:
         value: str,
         by: Sequence[str] = (),
         max_rows: int | None = None,
+        ranked: bool = False,
     ):
-        """Measure the table, unless it is numeric and known to have at most ``max_rows`` rows."""
-        self._features, self._by = list(features), list(by)
+        """Measure the table, unless it is numeric and known to have at most ``max_rows`` rows.
+
+        In a ``ranked`` table the keys are tokens, and the most common ones have the lowest values.
+        """
+        self._features, self._by, self._ranked = list(features), list(by), ranked
         self._table = table.select(
             *by,
             *named(
@@ -94,7 +101,7 @@ class FeatureLookup:
             raise ValueError(f"expected one probe for each of {self._features}")
         numbered = dict(enumerate(probes.items()))
         large = {number: numbered.pop(number) for number in self._large}
-        if len(large) > 1 and not rows.isStreaming:
+        if len(large) > (CHAINED_JOINS if self._ranked else 1) and not rows.isStreaming:
             rows = self._join_melted(rows, large)
         else:
             for number, (name, key) in large.items():
@@ -157,7 +164,34 @@ class FeatureLookup:
     def _join_one(self, rows: DataFrame, number: int, name: str, key: str) -> DataFrame:
         entries = self._entries([number]).drop("_feature").withColumnRenamed("_value", name)
         keyed = rows.selectExpr("*", f"{key} AS _key")
-        return _large_join(keyed, entries, [*self._by, "_key"]).drop("_key")
+        join = _ranked_join if self._ranked else _large_join
+        return join(keyed, entries, [*self._by, "_key"]).drop("_key")
+
+
+def _ranked_join(rows: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join with the ranks of tokens, the last key, in a single scan of the rows.
+
+    A broadcast settles the top-ranked tokens. Their rows, and those without a token, then cross the
+    shuffle under the number of their partition, which matches nothing and keeps them spread. A
+    common token that the table lacks is left to adaptive skew joins, or in a stream to the salts.
+    """
+    (rank,), token = ranks.drop(*keys).columns, F.col(keys[-1])
+    short = ranks.where(f"{_row_bytes(ranks)} <= {HOT_ENTRY_BYTES} AND {ident(rank)} >= 0")
+    hot = checkpoint(short.orderBy(rank).limit(HOT_KEYS).withColumnRenamed(rank, "_hot"))
+    settled = F.col("_hot").isNotNull()
+    if ranks.where(token == "").isEmpty():
+        settled |= token == ""
+
+    routed = rows.join(F.broadcast(hot), keys, "left").withColumn(
+        "_lane", F.when(settled, F.spark_partition_id()).otherwise(-1)
+    )
+    # As a literal the lane would become a filter on the rows, rather than a key of the shuffle.
+    others, keys = ranks.selectExpr("*", "explode(array(-1)) AS _lane"), [*keys, "_lane"]
+    if rows.isStreaming:
+        joined = _salted_join(routed, others, keys)
+    else:
+        joined = routed.join(others.hint("merge"), keys, "left")
+    return joined.withColumn(rank, F.coalesce("_hot", rank)).drop("_hot", "_lane")
 
 
 def _large_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:

@@ -106,8 +106,9 @@ class Transform:
 
     @cached_property
     def _lookup(self) -> FeatureLookup:
-        features = self.spec.categoricals
-        return FeatureLookup(self.known_tokens, features, "token", "token_index", self.by)
+        return FeatureLookup(
+            self.known_tokens, self.spec.categoricals, "token", "token_index", self.by, ranked=True
+        )
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add an ``<name>_id`` per categorical, null where the vocabulary lacks the token."""

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom import FeatureSpec
 from clickloom.operators.conversions import expand_conversions
 from clickloom.operators.lookup import BROADCAST_SETTING, FeatureLookup, attach
 from clickloom.operators.ranking import totals_before
+from clickloom.operators.vocabulary import Transform
 from clickloom.queries import evaluation, logs, vocabularies
 from clickloom.workspace import scratch_folder, shared_folder
 from tests.helpers import bag, physical_plan
@@ -63,6 +65,42 @@ def test_only_the_features_beyond_the_limit_are_shuffled(spark, configure):
     )
 
 
+@pytest.fixture
+def large_transform(spark, at_scale, monkeypatch):
+    """Two vocabularies in which the tokens 0 to 999 are their own ids."""
+    monkeypatch.setattr("clickloom.operators.lookup.HOT_KEYS", 10)
+    vocabulary = spark.range(1000).selectExpr(
+        "explode(array('a', 'b')) AS feature", "STRING(id) AS token", "id AS token_index"
+    )
+    return Transform(FeatureSpec(integers=[], categoricals=["a", "b"]), vocabulary)
+
+
+def skewed_tokens(spark):
+    """Rows of which a third have the commonest token and a third none, and their encoding."""
+    number = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 2000 END"
+    rows = spark.range(0, 30_000, 1, 16).selectExpr("id", "id % 1500 AS a", f"{number} AS b")
+    return rows, rows.selectExpr("id", "IF(a < 1000, a, -1)", "IF(b < 1000, b, -1)")
+
+
+def test_large_vocabularies_take_one_scan_and_spread_hot_tokens(spark, large_transform, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows, expected = skewed_tokens(spark)
+    encoded = large_transform.encode(rows)
+    plan = physical_plan(encoded)
+    assert (plan.count("Range (0, 30000"), plan.count("SortMergeJoin")) == (1, 2)
+    assert largest_partition(encoded) < 6000
+    assert bag(encoded.select("id", "a_id", "b_id")) == bag(expected)
+
+
+def test_a_stream_is_encoded_with_large_vocabularies(spark, large_transform, out):
+    rows, expected = skewed_tokens(spark)
+    rows.write.parquet(f"{out}/in")
+    stream = large_transform.encode(spark.readStream.schema(rows.schema).parquet(f"{out}/in"))
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{out}/rows", checkpointLocation=f"{out}/checkpoint").awaitTermination()
+    assert bag(spark.read.parquet(f"{out}/rows").select("id", "a_id", "b_id")) == bag(expected)
+
+
 def test_the_copies_of_one_huge_row_are_made_by_several_tasks(spark):
     copies = expand_conversions(spark.range(1).selectExpr("id + 400000 AS conversions"))
     assert largest_partition(copies) < 200_000
