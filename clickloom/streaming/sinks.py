@@ -36,7 +36,11 @@ class StreamTable:
 
     Without ``keys`` the rows are appended. With keys they are upserted: a batch writes only its own
     rows, and reading merges them, keeping the latest value of a column unless ``merges`` has an
-    aggregate for it. Now and then a batch writes the merged table, which bounds what reads cost.
+    aggregate for it.
+
+    To keep reads short, a batch that follows ``batches_per_snapshot`` parts of one size merges them
+    with its own rows into a larger part, like a carry in counting. So a row is rewritten once per
+    size, a logarithmic number of times, and a batch looks only at the parts that it merges.
     """
 
     name: str
@@ -47,21 +51,21 @@ class StreamTable:
 
     def add(self, rows: DataFrame, output: str, batch_id: int) -> bool:
         """Publish a batch's rows, at most one per key; False if that has been done before."""
-        spark, root = rows.sparkSession, f"{output}/{self.name}"
-        published = versions.published(spark, root)
-        if batch_id in published:
+        spark, root = rows.sparkSession, self._batch_root(output, batch_id)
+        if versions.newest(spark, root):
             return False
         rows = rows.selectExpr(*map(ident, self._columns), f"{batch_id}L AS _batch")
-        parts, kind = self._parts(spark, published), "rows"
-        if self.keys and len(parts) >= self.batches_per_snapshot:
-            rows, kind = self._merged(self._scan(spark, parts).unionByName(rows)), "snapshot"
+        if parts := self._parts(spark, output, batch_id + 1 - self._span(batch_id), batch_id - 1):
+            rows = self._merged(self._scan(spark, parts).unionByName(rows))
         with versions.publish(spark, root, batch_id) as folder:
-            rows.write.parquet(f"{folder}/{kind}")
+            rows.write.parquet(f"{folder}/rows")
         return True
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The table as of the latest complete batch."""
-        parts = self._parts(spark, versions.published(spark, f"{output}/{self.name}"))
+        begun = files.find(spark, self._batch_root(output, "[0-9]*"))
+        latest = max((int(root.rpartition("-")[2]) for root in begun), default=-1)
+        parts = self._parts(spark, output, 0, latest)
         if not parts:
             return small_table(spark, [], self.schema)
         rows = self._scan(spark, parts)
@@ -71,13 +75,24 @@ class StreamTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _parts(self, spark: SparkSession, published: Mapping[int, str]) -> list[str]:
-        """The newest snapshot, if any, and the rows of all batches after it."""
+    def _batch_root(self, output: str, batch_id: int | str) -> str:
+        return f"{output}/{self.name}/batch-{batch_id}"
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, its part holds."""
+        span, base = 1, self.batches_per_snapshot + 1
+        while self.keys and base > 1 and (batch_id + 1) % (span * base) == 0:
+            span *= base
+        return span
+
+    def _parts(self, spark: SparkSession, output: str, first: int, last: int) -> list[str]:
+        """The fewest parts that hold the published batches from ``first`` to ``last``."""
         parts = []
-        for folder in reversed(published.values()):
-            if self.keys and files.exists(spark, f"{folder}/snapshot"):
-                return [*parts, f"{folder}/snapshot"]
-            parts.append(f"{folder}/rows")
+        while last >= first:
+            folder = versions.newest(spark, self._batch_root(output, last))
+            if folder:
+                parts.append(f"{folder}/rows")
+            last -= self._span(last) if folder else 1
         return parts
 
     def _scan(self, spark: SparkSession, parts: list[str]) -> DataFrame:

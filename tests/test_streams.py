@@ -125,6 +125,17 @@ def test_snapshots_bound_the_files_that_a_read_needs(spark, out):
     assert len({Path(path).parent for path in merged.inputFiles()}) == 2
 
 
+def test_a_merge_leaves_larger_parts_alone_and_bridges_missing_batches(spark, out):
+    table, batch_ids = replace(serving.PREDICTIONS, batches_per_snapshot=1), (0, 2, 3, 4, 5)
+    for batch_id in batch_ids:
+        rows = spark.createDataFrame([(-1, batch_id / 10, 1), (batch_id, 0.5, 1)], table.schema)
+        table.add(rows, out, batch_id)
+    merged = table.read(spark, out)
+    assert bag(merged) == bag([(-1, 0.5, 5), *((key, 0.5, 1) for key in batch_ids)])
+    parts = sorted({path.rpartition("/")[0] for path in merged.inputFiles()})
+    assert [set(by_key(spark.read.parquet(part))) for part in parts] == [{-1, 0, 2, 3}, {-1, 4, 5}]
+
+
 def test_online_training_applies_each_batch_once(spark, awkward_dir, deliver, deployed, out):
     deliver("click_log", lambda rows: learning.start_online_training(rows, deployed, out))
     assert len(list(Path(out, "weights").iterdir())) == 2
