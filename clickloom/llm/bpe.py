@@ -23,6 +23,8 @@ from clickloom.sources import files
 from clickloom.workspace import spread
 
 MAX_IDS = 1 << 21
+# The text that is split at once. Larger batches take more memory without being faster.
+BATCH_BYTES = 512 << 10
 
 
 class Tokenizer:
@@ -49,7 +51,7 @@ class Tokenizer:
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
             encoder, decode = _encoder(shared), _decoder(shared.value.ranks)
-            for batch in bounded_runs(rows):
+            for batch in bounded_runs(rows, BATCH_BYTES):
                 doc_ids, texts = zip(*batch)
                 for doc_id, ids in zip(doc_ids, encoder.encode_all(texts)):
                     yield doc_id, ids, decode(ids) if decoded else None

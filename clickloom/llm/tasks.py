@@ -34,13 +34,13 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, ROWS_PER_SLICE).columns))
 
 
-def bounded_runs(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Consecutive rows in lists, each of which ends once it holds ``RUN_BYTES``."""
+def bounded_runs(rows: Iterable[tuple], run_bytes: int = RUN_BYTES) -> Iterator[list[tuple]]:
+    """Consecutive rows in lists, each of which ends once it holds ``run_bytes``."""
     run, size = [], 0
     for row in rows:
         run.append(row)
         size += sum(getattr(value, "nbytes", 0) or sys.getsizeof(value) for value in row)
-        if size >= RUN_BYTES:
+        if size >= run_bytes:
             yield run
             run, size = [], 0
     if run:
