@@ -8,6 +8,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 
 from clickloom.functions.sql import ident, named, with_expressions
+from clickloom.operators.repetition import repeat_rows
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
 
 # The report field behind each field of the default click log.
@@ -20,8 +21,6 @@ CLICK_LOG_SOURCES = MappingProxyType(
     }
 )
 
-COPIES_PER_CHUNK = 10_000
-
 
 def expanded_rows(count: str = "conversions", extra_copy: bool = True) -> str:
     """SQL for the number of rows that :func:`expand_conversions` makes of a row."""
@@ -43,18 +42,8 @@ def expand_conversions(
     shuffled, in chunks, so that their copies are made by many tasks.
     """
     count = ident(count_column)
-    rows = expanded_rows(count, extra_copy)
-    huge = f"{count} >= {COPIES_PER_CHUNK}"
-    in_place = report.where(f"{count} IS NULL OR NOT {huge}").selectExpr("*", "0L AS _first")
-    chunked = (
-        report.where(huge)
-        .selectExpr("*", f"explode(sequence(0L, {rows} - 1, {COPIES_PER_CHUNK}L)) AS _first")
-        .repartition(report.sparkSession.sparkContext.defaultParallelism)
-    )
-    copies = in_place.unionByName(chunked).selectExpr(
-        "*", f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {rows}) - 1)) AS copy_no"
-    )
-    return with_expressions(copies, {count_column: conversion_label(count)}).drop("_first")
+    copies = repeat_rows(report, expanded_rows(count, extra_copy))
+    return with_expressions(copies, {count_column: conversion_label(count)})
 
 
 def report_to_click_log(
