@@ -28,6 +28,7 @@ from clickloom.sources.click_logs import (
     write_lines,
 )
 from clickloom.sources.encoded_sets import ExampleFormat, write_parquet_sets
+from clickloom.sources.folder_names import restore_names
 from clickloom.sources.quarantine import accepted, rejected, require_accepted, write_quarantine
 from clickloom.sources.requests import encode_requests
 from clickloom.sources.shard_reader import (
@@ -198,5 +199,6 @@ def read_exported_examples(spark: SparkSession, output_root: str) -> DataFrame:
     shards = (find_labeled_shards if encoded else find_shards)(spark, folder).selectExpr(
         f"url_decode({config}) AS config_id", f"url_decode({split}) AS split", "content"
     )
+    shards = restore_names(shards, ["config_id"], folder)
     records = read_examples(shards, read_shard_schema(spark, folder)).drop("record_no")
     return require_accepted(records.selectExpr("*", f"{literal(folder)} AS rejected_text"))

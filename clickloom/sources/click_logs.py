@@ -29,6 +29,12 @@ from clickloom.functions.text import (
 from clickloom.operators.lookup import broadcast_if_small
 from clickloom.operators.parsing import parse_log_lines
 from clickloom.sources import files
+from clickloom.sources.folder_names import (
+    has_long_name,
+    restore_names,
+    save_long_names,
+    shorten_names,
+)
 from clickloom.sources.quarantine import require_accepted
 from clickloom.sources.versions import resolve
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
@@ -58,12 +64,15 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """
 
     def write(records: DataFrame, **options: object) -> None:
-        records.write.partitionBy(*partition_by).save(path, "text", **options)
+        writer = shorten_names(records, partition_by).write.partitionBy(*partition_by)
+        writer.save(path, "text", **options)
 
     seen, lines = Observation(), lines.select(*partition_by, "line")
-    apart = F.expr(spans_lines("line"))
-    counted = lines.observe(seen, F.count_if(apart).alias("apart"))
+    apart, long = F.expr(spans_lines("line")), F.expr(has_long_name(partition_by))
+    counted = lines.observe(seen, F.count_if(apart).alias("apart"), F.count_if(long).alias("long"))
     write(counted.where(~apart), maxRecordsPerFile=LINES_PER_FILE, compression="none")
+    if seen.get.get("long"):
+        save_long_names(lines, partition_by, path)
     if seen.get.get("apart"):
         options = {"maxRecordsPerFile": MULTI_LINE_RECORDS_PER_FILE, "compression": "gzip"}
         write(lines.where(apart), mode="append", **options)
@@ -104,6 +113,8 @@ def read_lines(
         if files.find(spark, path + "/*" * len(partition_by) + "/*.txt"):
             parts.append(scan([path], pathGlobFilter="*.txt"))
     lines = reduce(lambda a, b: a.unionByName(b), (part.drop("place") for part in parts))
+    for path in paths:
+        lines = restore_names(lines, partition_by, path)
     return with_expressions(
         lines, {"line": r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"}
     )

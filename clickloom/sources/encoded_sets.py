@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.sources import files
+from clickloom.sources.folder_names import short_name, shorten_names
 from clickloom.sources.shard_reader import find_labeled_shards, read_examples
 
 ExampleFormat = Literal["tfrecord", "parquet"]
@@ -23,7 +24,7 @@ PARQUET_FOLDER = "examples"
 def write_parquet_sets(encoded: DataFrame, folder: str) -> None:
     """Store encoded rows by ``config_id``, if they have one, and by ``split``."""
     keys = [key for key in ("config_id", "split") if key in encoded.columns]
-    encoded.write.partitionBy(*keys).parquet(f"{folder}/{PARQUET_FOLDER}")
+    shorten_names(encoded, keys).write.partitionBy(*keys).parquet(f"{folder}/{PARQUET_FOLDER}")
 
 
 def read_encoded_sets(
@@ -41,9 +42,9 @@ def read_encoded_sets(
         )
         if config_id is not None:
             # An empty partition value is read back as null.
-            rows = rows.where(rows["config_id"].eqNullSafe(config_id or None))
+            rows = rows.where(rows["config_id"].eqNullSafe(short_name(config_id) or None))
         return rows.selectExpr("* EXCEPT (config_id)", "'ok' AS status")
     if config_id is not None:
-        path = f"{path}/{files.group_folder('config_id', config_id)}"
+        path = f"{path}/{files.group_folder('config_id', short_name(config_id))}"
     shards = find_labeled_shards(spark, path).select("shard_id", "split", "content")
     return read_examples(shards, schema)

@@ -14,6 +14,7 @@ from clickloom.functions.sql import ident, literal, with_costly_expression, with
 from clickloom.functions.text import from_base64, json_member, to_base64, variant_text
 from clickloom.sources.ad_reports import read_report_lines
 from clickloom.sources.files import decoded_path, exists
+from clickloom.sources.folder_names import restore_names
 from clickloom.sources.shard_reader import feature_kinds, restore_types, stored_columns
 from clickloom.sources.shard_writer import PREDICT_PREFIX, encode_batch
 from clickloom.sources.tables import SCHEMAS, is_table
@@ -39,13 +40,14 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
         folder = f"{folder}/{PREDICT_PREFIX}"
     partition = "regexp_replace(config_id, '^config_id=(__HIVE_DEFAULT_PARTITION__$)?', '')"
     config_id = f"IF(startswith(config_id, 'config_id='), {decoded_path(partition)}, config_id)"
-    return read_report_lines(spark, folder, "*.{txt,json,jsonl}").selectExpr(
+    requests = read_report_lines(spark, folder, "*.{txt,json,jsonl}").selectExpr(
         "try_cast(get_json_object(line, '$.key') AS BIGINT) AS request_id",
         f"{config_id} AS config_id",
         "file_id AS file",
         "line_no",
         "line AS body",
     )
+    return restore_names(requests, ["config_id"], folder)
 
 
 def encode_requests(rows: DataFrame, spec: FeatureSpec, key: str | None = None) -> DataFrame:

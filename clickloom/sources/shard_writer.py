@@ -30,6 +30,7 @@ from clickloom.functions.example_codec import encode_examples
 from clickloom.functions.record_framing import GZIP_WINDOW, frame_payloads
 from clickloom.functions.sql import ident, named
 from clickloom.sources import files
+from clickloom.sources.folder_names import has_long_name, save_long_names, short_name
 from clickloom.workspace import checkpoint
 
 # File names of record shards: <prefix>-00003-of-00007.tfrecord.gz.
@@ -95,9 +96,12 @@ def write_examples(
         return _finish_files(batches, location, group_files or {})
 
     drafts = _in_file_order(rows, columns, prefix, partition_by, shuffle_by).mapInArrow(
-        write, "subfolder STRING, prefix STRING, draft STRING, records BIGINT"
+        write, "owner STRING, subfolder STRING, prefix STRING, draft STRING, records BIGINT"
     )
-    renames = _number_drafts(checkpoint(drafts)).repartition(spark.sparkContext.defaultParallelism)
+    drafts = checkpoint(drafts)
+    if partition_by and not drafts.where(has_long_name(["owner"])).isEmpty():
+        save_long_names(drafts, ["owner"], folder)
+    renames = _number_drafts(drafts).repartition(spark.sparkContext.defaultParallelism)
     return checkpoint(renames.mapInArrow(finish, "path STRING, records BIGINT"))
 
 
@@ -165,7 +169,8 @@ def _write_drafts(
     system, root = files.task_file_system(location)
     task = TaskContext.get().partitionId()
     for (group, prefix, number), shard in groupby(runs, key=lambda run: run.file):
-        subfolder = f"{files.group_folder(partition_by, group)}/" if partition_by else ""
+        name = short_name(group)
+        subfolder = f"{files.group_folder(partition_by, name)}/" if partition_by else ""
         draft, records = f"{subfolder}_draft-{task:09d}-{number:06d}-{uuid.uuid4().hex}", 0
         compressor = zlib.compressobj(GZIP_LEVEL, wbits=GZIP_WINDOW)
         system.create_dir(f"{root}/{subfolder}".rstrip("/"))
@@ -175,7 +180,8 @@ def _write_drafts(
                 records += run.records
             stream.write(compressor.flush())
         yield pa.record_batch(
-            {"subfolder": [subfolder], "prefix": [prefix], "draft": [draft], "records": [records]}
+            [[group], [subfolder], [prefix], [draft], [records]],
+            names=["owner", "subfolder", "prefix", "draft", "records"],
         )
 
 

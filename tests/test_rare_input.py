@@ -15,6 +15,9 @@ from clickloom.plans.logs_to_predictions import predict_from_logs, read_line_out
 from clickloom.plans.report_to_model import report_to_model
 from clickloom.queries import records
 from clickloom.sources import click_logs, exports, shard_reader
+from clickloom.sources.encoded_sets import read_encoded_sets, write_parquet_sets
+from clickloom.sources.folder_names import short_name
+from clickloom.sources.requests import read_requests
 from clickloom.sources.tables import SCHEMAS, read_table
 from tests import plain_model as model
 from tests.helpers import bag, by_key, table_rows, write_file
@@ -37,6 +40,28 @@ def test_an_open_quote_swallows_no_lines_beside_a_record_with_a_line_break(spark
     assert bag(in_splits.select("line")) == bag(zip(lines))
 
 
+LONG_IDS = ["я" * 400, "?" * 80, "?" * 81, short_name("?" * 81), "a"]
+
+
+def test_configuration_ids_may_be_longer_than_a_file_name(spark, out):
+    logs = {"train.tsv": "1\t1\tz\tDE", "test.tsv": "1\tz\tDE"}
+    rows = [(0, config_id, *log) for config_id in LONG_IDS for log in logs.items()]
+    click_logs.write_log_folders(spark.createDataFrame(rows, SCHEMAS["log_lines"]), f"{out}/in")
+    folder = preprocess.preprocess_click_logs(spark, f"{out}/in", f"{out}/out", with_test=True)
+    for read in (preprocess.read_exported_examples, preprocess.read_request_lines, read_requests):
+        assert bag(read(spark, folder).select("config_id")) == bag(zip(LONG_IDS))
+    assert read_encoded_sets(spark, folder, DEFAULT_SPEC.encoded_schema(), LONG_IDS[0]).count() == 1
+
+
+def test_parquet_sets_are_found_by_a_long_configuration_id(spark, out):
+    rows = [(n, config_id, "train") for n, config_id in enumerate(LONG_IDS)]
+    encoded = spark.createDataFrame(rows, ["clicked", "config_id", "split"])
+    write_parquet_sets(encoded, out)
+    for n, config_id, _ in rows:
+        found = read_encoded_sets(spark, out, encoded.select("clicked").schema, config_id)
+        assert bag(found.select("clicked")) == {(n,): 1}
+
+
 def test_delivered_records_are_joined_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "16"})
     lines = ['"\n"', '"\n\n"\t"\n""\n"', '"cut', 'a\t"b"', '1\t"p\r\nplain\nq"\t2', '"end', "z"]
