@@ -37,7 +37,7 @@ from clickloom.sources.shard_reader import (
     read_examples,
     read_shard_schema,
 )
-from clickloom.sources.shard_writer import PREDICT_PREFIX, write_examples
+from clickloom.sources.shard_writer import PREDICT_PREFIX, with_lanes, write_examples
 from clickloom.sources.transforms import TRANSFORM_FOLDER, save_transform, schema_files
 from clickloom.sources.versions import publish, resolve
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
@@ -125,17 +125,19 @@ def _preprocess(
     with cached(parsed) as rows, publish(parsed.sparkSession, output_root) as folder:
         transform = Transform.fit(accepted(rows).where("split = 'train'"), spec, by)
         save_transform(transform, folder)
-        encoded = transform.encode(accepted(rows))
         if example_format == "parquet":
+            encoded = transform.encode(accepted(rows))
             write_parquet_sets(encoded.select(*by, "split", *columns), folder)
         else:
+            sound = with_lanes(accepted(rows), [*by, "split"], "draw") if by else accepted(rows)
             write_examples(
-                encoded,
+                transform.encode(sound),
                 folder,
                 columns,
                 partition_by=partition_by,
                 shuffle_by="draw",
                 group_files=schema_files(spec),
+                lane="lane" if by else None,
             )
         rejects = rejected(rows, *by, *(keep or _line_key(rows)), "split", "rejected_text")
         if test_lines is not None:

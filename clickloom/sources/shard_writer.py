@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from clickloom.functions.example_codec import encode_examples
 from clickloom.functions.record_framing import GZIP_WINDOW, frame_payloads
 from clickloom.functions.sql import ident, named
+from clickloom.operators.lookup import attach
 from clickloom.sources import files
 from clickloom.sources.folder_names import has_long_name, save_long_names, short_name
 from clickloom.workspace import checkpoint
@@ -44,6 +45,8 @@ SCHEMA_FILE = "_schema.json"
 GZIP_LEVEL = 3
 # Gzip files cannot be split, so a shard is closed after about this many uncompressed bytes.
 SHARD_BYTES = 512 << 20
+# Lanes are far smaller than tasks, so that hashing them to tasks evens out.
+LANE_ROWS = 2000
 
 _STORABLE = BooleanType | IntegralType | FloatType | DoubleType | StringType | BinaryType
 
@@ -67,6 +70,7 @@ def write_examples(
     shuffle_by: str | None = None,
     group_files: Mapping[str, str] | None = None,
     shard_bytes: int = SHARD_BYTES,
+    lane: str | None = None,
 ) -> DataFrame:
     """Write one Example per row into a folder, and beside the folder's first shards their schema.
 
@@ -76,6 +80,8 @@ def write_examples(
         partition_by: A column whose values get a subfolder each.
         shuffle_by: SQL for a repeatable random number; if given, rows are dealt out in its order.
         group_files: The paths and texts of small files that every subfolder gets.
+        lane: SQL for a number by which shuffled rows stay together; see :func:`with_lanes`.
+            Without it, every set is dealt over all tasks.
 
     Returns:
         The ``path`` below the folder and the number of ``records`` of every shard.
@@ -95,7 +101,7 @@ def write_examples(
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _finish_files(batches, location, group_files or {})
 
-    drafts = _in_file_order(rows, columns, prefix, partition_by, shuffle_by).mapInArrow(
+    drafts = _in_file_order(rows, columns, prefix, partition_by, shuffle_by, lane).mapInArrow(
         write, "owner STRING, subfolder STRING, prefix STRING, draft STRING, records BIGINT"
     )
     drafts = checkpoint(drafts)
@@ -105,6 +111,17 @@ def write_examples(
     return checkpoint(renames.mapInArrow(finish, "path STRING, records BIGINT"))
 
 
+def with_lanes(rows: DataFrame, sets: Sequence[str], draw: str) -> DataFrame:
+    """Add a random ``lane``, out of as many as the size of the row's set calls for.
+
+    A large set is then written by many tasks, and a small one still makes a single file. The sets
+    are counted, so do this ahead of any joins.
+    """
+    sizes = rows.groupBy(*sets).agg(*named({"_lanes": f"ceil(count(*) / {LANE_ROWS})"}))
+    counted = attach(rows, checkpoint(sizes.where("_lanes > 1")), sets)
+    return counted.selectExpr("* EXCEPT (_lanes)", f"pmod({draw}, coalesce(_lanes, 1)) AS lane")
+
+
 def _storable_schema(rows: DataFrame, columns: Sequence[str]) -> StructType:
     schema = StructType([rows.schema[column] for column in columns])
     for field in schema:
@@ -119,15 +136,15 @@ def _in_file_order(
     prefix: str,
     partition_by: str | None,
     shuffle_by: str | None,
+    lane: str | None,
 ) -> DataFrame:
     """Add ``_group`` and ``_prefix`` and sort by them, so a task has one file open at a time."""
     group = f"coalesce(CAST({ident(partition_by)} AS STRING), '')" if partition_by else "''"
     order = {"_group": group, "_prefix": prefix} | ({"_draw": shuffle_by} if shuffle_by else {})
-    keyed = rows.select(*columns, *named(order))
+    keyed = rows.select(*columns, *named(order | {"_lane": lane or shuffle_by or "0"}))
     if shuffle_by:
-        # Ranges split a large folder over many tasks and yet keep a small one in few files.
-        keyed = keyed.repartitionByRange(*order) if partition_by else keyed.repartition("_draw")
-    return keyed.sortWithinPartitions(*order).drop("_draw")
+        keyed = keyed.repartition("_group", "_prefix", "_lane")
+    return keyed.drop("_lane").sortWithinPartitions(*order).drop("_draw")
 
 
 def _number_drafts(drafts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import groupby
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +15,7 @@ from clickloom.operators.lookup import BROADCAST_SETTING, FeatureLookup, attach
 from clickloom.operators.ranking import totals_before
 from clickloom.operators.vocabulary import Transform
 from clickloom.queries import evaluation, logs, vocabularies
+from clickloom.sources.shard_writer import with_lanes, write_examples
 from clickloom.workspace import scratch_folder, shared_folder
 from tests.helpers import bag, physical_plan
 
@@ -106,6 +108,22 @@ def test_the_copies_of_one_huge_row_are_made_by_several_tasks(spark):
     assert largest_partition(copies) < 200_000
 
 
+def test_ordinary_conversions_are_expanded_without_a_shuffle(spark):
+    copies = expand_conversions(spark.range(100).selectExpr("id AS conversions"))
+    assert not re.search("Exchange|Union", physical_plan(copies))
+
+
+def test_a_large_set_is_written_by_all_tasks_and_a_small_one_by_one(spark, at_scale, out):
+    config_id = "IF(id < 60, STRING(id % 3), 'hot') AS config_id"
+    rows = spark.range(100_000).selectExpr("id", config_id, "'train' AS split", "hash(id) AS draw")
+    laned = with_lanes(rows, ["config_id", "split"], "draw")
+    options = {"partition_by": "config_id", "shuffle_by": "draw", "lane": "lane"}
+    sizes = [shard.records for shard in write_examples(laned, out, ["id"], **options).collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 40_000
+    files = {path.name: len(list(path.glob("*.gz"))) for path in Path(out).glob("config_id=*")}
+    assert files == {"config_id=0": 1, "config_id=1": 1, "config_id=2": 1, "config_id=hot": 4}
+
+
 @pytest.mark.parametrize(
     "query", [logs.read_click_log, vocabularies.transform_dataset, evaluation.score_raw]
 )
