@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,9 @@ from clickloom.operators.profiling import with_blank_row
 from clickloom.operators.scoring import Model, with_export_logits
 from clickloom.operators.vocabulary import Transform, melt_tokens, name_features, tally_tokens
 from clickloom.spec import slot_column
+from clickloom.workspace import scratch_folder
+
+EXPORTS_PER_SCAN = 8
 
 
 def score_with_each(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
@@ -26,12 +29,41 @@ def score_with_each(rows: DataFrame, models: Model, export_ids: Sequence[int]) -
     )
 
 
-def compare_exports(rows: DataFrame, models: Model, export_ids: Sequence[int]) -> DataFrame:
+def summarize_exports(
+    rows: DataFrame, models: Model, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Score the rows with every export, and let ``summarize`` aggregate them per ``export_id``.
+
+    A block of exports shares each scan, so neither a plan nor what is fetched for it grows with
+    the number of exports.
+    """
+    ids = models.weights.select("export_id").distinct()
+
+    def first(candidates: DataFrame) -> list[int]:
+        return [row.export_id for row in candidates.sort("export_id").take(EXPORTS_PER_SCAN + 1)]
+
+    waiting, folder = first(ids), None
+    while True:
+        summary = summarize(score_with_each(rows, models, waiting[:EXPORTS_PER_SCAN]))
+        if len(waiting) <= EXPORTS_PER_SCAN:
+            break
+        folder = folder or scratch_folder(rows.sparkSession, "exports")
+        summary.write.mode("append").parquet(folder)
+        waiting = first(ids.where(ids["export_id"] >= waiting[-1]))
+    if folder is None:
+        return summary
+    return summary.unionByName(rows.sparkSession.read.schema(summary.schema).parquet(folder))
+
+
+def compare_exports(rows: DataFrame, models: Model) -> DataFrame:
     """Each export's metrics on the same rows, ranked from 1 by log loss; ties go to the newer."""
-    scored = score_with_each(rows, models, export_ids)
-    counts = score_counts(scored, models.spec.label, ["export_id"])
+
+    def evaluate(scored: DataFrame) -> DataFrame:
+        counts = score_counts(scored, models.spec.label, ["export_id"])
+        return evaluate_classifier(counts, ["export_id"])
+
     # The window sees one row per export. Losses that differ only by summation order are ties.
-    return evaluate_classifier(counts, ["export_id"]).selectExpr(
+    return summarize_exports(rows, models, evaluate).selectExpr(
         "*", "row_number() OVER (ORDER BY bround(log_loss, 12), export_id DESC) AS loss_rank"
     )
 

@@ -8,10 +8,10 @@ from clickloom.functions.sql import named
 from clickloom.functions.text import parse_integer
 from clickloom.operators import cross_sizes, sketches
 from clickloom.operators.metrics import score_counts
-from clickloom.operators.monitoring import score_with_each
+from clickloom.operators.monitoring import summarize_exports
 from clickloom.operators.uncertainty import approx_auc, bootstrap_intervals
 from clickloom.queries.inputs import held_out_scores, wide_text
-from clickloom.sources.exports import newest_export_ids, stored_models
+from clickloom.sources.exports import stored_models
 from clickloom.sources.tables import read_table
 from clickloom.spec import WIDE_SPEC
 
@@ -54,12 +54,11 @@ def approx_cross_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept export's ROC AUC per day, within 0.01, to watch the models age."""
     rows = read_table(spark, data_dir, "click_log").where("logged_at IS NOT NULL")
-    scored = score_with_each(
+    return summarize_exports(
         rows.selectExpr("*", "to_date(logged_at) AS log_date"),
         stored_models(spark, data_dir),
-        newest_export_ids(spark, data_dir),
+        lambda scored: approx_auc(scored, "clicked", ["export_id", "log_date"], tolerance=0.01),
     )
-    return approx_auc(scored, "clicked", ["export_id", "log_date"], tolerance=0.01)
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

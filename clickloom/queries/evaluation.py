@@ -51,11 +51,8 @@ FROM (
 
 def compare_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kept exports ranked on the same held-out rows, to choose which one to serve."""
-    ranking = monitoring.compare_exports(
-        labeled_split(spark, data_dir, "eval"),
-        stored_models(spark, data_dir),
-        newest_export_ids(spark, data_dir),
-    )
+    held_out = labeled_split(spark, data_dir, "eval")
+    ranking = monitoring.compare_exports(held_out, stored_models(spark, data_dir))
     return ranking.select("export_id", "examples", "log_loss", "roc_auc", "loss_rank")
 
 

@@ -13,14 +13,14 @@ from clickloom.operators.vocabulary import Transform
 from clickloom.plans import cross_search, experiment, preprocess
 from clickloom.plans.logs_to_predictions import predict_from_logs, read_line_outcomes
 from clickloom.plans.report_to_model import report_to_model
-from clickloom.queries import records
+from clickloom.queries import evaluation, records
 from clickloom.sources import click_logs, exports, shard_reader
 from clickloom.sources.encoded_sets import read_encoded_sets, write_parquet_sets
 from clickloom.sources.folder_names import short_name
 from clickloom.sources.requests import read_requests
 from clickloom.sources.tables import SCHEMAS, read_table
 from tests import plain_model as model
-from tests.helpers import bag, by_key, table_rows, write_file
+from tests.helpers import assert_same_table, bag, by_key, run_sql, table_rows, write_file
 from tests.plain_records import encoded_records
 
 
@@ -110,6 +110,13 @@ def test_a_new_export_beside_the_tables_is_the_newest_of_five(spark, awkward_dir
         exports.load_model(spark, out, oldest)
 
 
+def test_more_exports_than_share_a_scan_are_all_ranked(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("clickloom.operators.monitoring.EXPORTS_PER_SCAN", 2)
+    ranking = evaluation.compare_exports(spark, awkward_dir).toArrow()
+    assert len(ranking) > 2
+    assert_same_table(ranking, run_sql(awkward_dir, evaluation.EXPORT_RANKING_SQL))
+
+
 def test_failing_to_converge_is_an_error(spark, awkward_dir, deployed, out, monkeypatch):
     monkeypatch.setattr(training, "MAX_PASSES", 1)
     with pytest.raises(ArithmeticError, match="did not converge"):
