@@ -29,28 +29,40 @@ def start_online_training(
 ) -> StreamingQuery:
     """Update the deployed weights with every batch; the vocabulary stays frozen.
 
-    The weights after a batch are published under its number, so no batch is applied twice.
+    The weights after a batch are published under its number, so no batch is applied twice. A
+    batch looks only at its own folder and the one before, however long the stream has run.
     """
-    spec, root = deployed.spec, f"{output}/weights"
+    spec = deployed.spec
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in versions.published(batch.sparkSession, root):
+        root = _batch_root(output, batch_id)
+        if versions.newest(batch.sparkSession, root):
             return
         patterns = checkpoint(count_patterns(deployed.transform.encode(batch), spec))
-        weights = update_weights(current_weights(deployed, output), patterns, spec, stiffness)
+        before = _weights_after(batch_id - 1, deployed, output)
         with versions.publish(batch.sparkSession, root, batch_id) as folder:
-            weights.write.parquet(f"{folder}/rows")
+            update_weights(before, patterns, spec, stiffness).write.parquet(f"{folder}/rows")
 
     return start_batches(rows.select(*spec.fields()), learn, output, interval)
 
 
 def current_weights(deployed: Model, output: str) -> DataFrame:
     """The weights after the latest batch, or the deployed ones before the first."""
+    begun = files.find(deployed.weights.sparkSession, _batch_root(output, "[0-9]*"))
+    latest = max((int(root.rpartition("-")[2]) for root in begun), default=-1)
+    return _weights_after(latest, deployed, output)
+
+
+def _weights_after(batch_id: int, deployed: Model, output: str) -> DataFrame:
     spark = deployed.weights.sparkSession
-    folder = versions.newest(spark, f"{output}/weights")
-    if folder is None:
-        return deployed.weights.selectExpr("feature", "slot", "weight", "0D AS evidence")
-    return spark.read.schema(ONLINE_WEIGHTS_SCHEMA).parquet(f"{folder}/rows")
+    for earlier in range(batch_id, -1, -1):
+        if folder := versions.newest(spark, _batch_root(output, earlier)):
+            return spark.read.schema(ONLINE_WEIGHTS_SCHEMA).parquet(f"{folder}/rows")
+    return deployed.weights.selectExpr("feature", "slot", "weight", "0D AS evidence")
+
+
+def _batch_root(output: str, batch_id: int | str) -> str:
+    return f"{output}/weights/batch-{batch_id}"
 
 
 def catch_up(

@@ -138,8 +138,9 @@ def test_a_merge_leaves_larger_parts_alone_and_bridges_missing_batches(spark, ou
 
 def test_online_training_applies_each_batch_once(spark, awkward_dir, deliver, deployed, out):
     deliver("click_log", lambda rows: learning.start_online_training(rows, deployed, out))
-    assert len(list(Path(out, "weights").iterdir())) == 2
-    assert list(versions.published(spark, f"{out}/weights")) == [0, 1]
+    assert len(list(Path(out, "weights").glob("*/*"))) == 2
+    for batch in (0, 1):
+        assert list(versions.published(spark, f"{out}/weights/batch-{batch}")) == [batch]
     ids, start = model.deployed(awkward_dir)
     examples = model.Examples.of(table_rows(awkward_dir, "click_log"), ids)
     learned = {row[:2]: row.weight for row in learning.current_weights(deployed, out).collect()}
