@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators.metrics import evaluate_classifier, score_counts
+from clickloom.operators.metrics import evaluate_classifier, merge_score_counts
 from clickloom.plans import preprocess, serve
 from clickloom.queries import sql_fragments as sql
 from clickloom.queries.inputs import wide_text
@@ -92,19 +92,22 @@ def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_EXAMPLES_SQL = f"SELECT split, {', '.join(REPORT_FIELDS)} FROM ad_report"
 
 
-def _sound_records(shards: DataFrame) -> DataFrame:
-    """Decode encoded shards once, and list the damaged ones."""
-    schema = DEFAULT_SPEC.encoded_schema()
-    records = materialize(shard_reader.read_examples(shards.drop("file_name"), schema))
+def _decode(shards: DataFrame) -> DataFrame:
+    return shard_reader.read_examples(shards.drop("file_name"), DEFAULT_SPEC.encoded_schema())
+
+
+def _sound_records(records: DataFrame) -> DataFrame:
+    """Store what the decoder gave, so that it runs once, and list the damaged shards."""
+    records = materialize(records)
     damaged = rejected(records, "shard_id", "run_id")
-    write_quarantine(damaged, scratch_folder(shards.sparkSession, "shards"))
+    write_quarantine(damaged, scratch_folder(records.sparkSession, "shards"))
     return accepted(records)
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound train and eval shards; damaged shards are listed with a reason."""
     shards = shard_reader.find_labeled_shards(spark, table_path(data_dir, "example_shards"))
-    return _sound_records(shards).select(
+    return _sound_records(_decode(shards)).select(
         "shard_id", "record_no", "run_id", "split", *DEFAULT_SPEC.encoded_schema().names
     )
 
@@ -118,6 +121,11 @@ def audit_example_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_example_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest export's metrics on each preprocessing run's already encoded eval shards."""
     shards = shard_reader.find_shards(spark, table_path(data_dir, "example_shards"), [EVAL_PREFIX])
-    scored = load_model(spark, data_dir).score_encoded(_sound_records(shards))
-    by_run = evaluate_classifier(score_counts(scored, "clicked", ["run_id"]), ["run_id"])
+    records = _decode(shards).selectExpr(
+        "* EXCEPT (shard_id, record_no)", "IF(status = 'ok', NULL, shard_id) AS shard_id"
+    )
+    counted = _sound_records(records.groupBy(records.columns).count()).where("clicked IN (0, 1)")
+    patterns = counted.selectExpr("*", "count AS examples", "count * clicked AS positives")
+    scored = load_model(spark, data_dir).score_encoded(patterns)
+    by_run = evaluate_classifier(merge_score_counts(scored, ["run_id"]), ["run_id"])
     return by_run.select("run_id", "examples", "positives", "log_loss", "accuracy", "roc_auc")
