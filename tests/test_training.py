@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -291,6 +292,18 @@ def test_backtest_trains_only_on_what_had_been_delivered(spark, data_dir):
     assert {row.week_start: row[1:] for row in found} == expected
 
 
+@pytest.mark.parametrize("job", ["path", "thresholds", "backtest"])
+def test_tuning_with_models_too_large_for_a_task(spark, awkward_dir, out, monkeypatch, job):
+    across_tasks = partial(group_training.train_per_group, task_entries=20)
+    monkeypatch.setattr(tuning, "train_per_group", across_tasks)
+    if job == "path":
+        test_regularization_path_exports_its_best_model(spark, awkward_dir, out)
+    elif job == "thresholds":
+        test_threshold_tuning(spark, awkward_dir)
+    else:
+        test_backtest_trains_only_on_what_had_been_delivered(spark, awkward_dir)
+
+
 def test_cross_search_finds_the_planted_interactions_and_then_stops(spark):
     rng = np.random.default_rng(11)
     values = rng.integers(2, size=(6000, 5))
