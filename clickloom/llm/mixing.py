@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.expressions import number_array, pack, text_of, unpack, words
 from clickloom.operators.lookup import broadcast_if_small
 from clickloom.operators.ranking import totals_before
+from clickloom.operators.repetition import repeat_rows
 from clickloom.workspace import checkpoint, materialize
 
 # Expected copies are whole multiples of 1 / ONE_COPY, so their sums are exact in any order.
@@ -51,7 +52,7 @@ def plan_mix(
     in size are ordered by a seeded hash, so the result does not depend on the partitioning.
     """
     plan = _draw(docs, weights, volume, max_epochs, seed)
-    return _repeat(plan, "repeats").selectExpr(
+    return repeat_rows(plan, "repeats").selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
@@ -63,7 +64,7 @@ def mix(
     plan = _draw(docs, weights, volume, max_epochs, seed).where("copies > 0")
     copies = plan.select(F.struct("doc_id", "content").alias("identity"), "copies")
     rows = pack(docs, F.struct("doc_id", _content()).alias("identity"))
-    return unpack(_repeat(rows.join(copies, "identity"), "copies"))
+    return unpack(rows.join(copies, "identity").selectExpr("*", "explode(sequence(1L, copies))"))
 
 
 def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
@@ -122,7 +123,3 @@ def _content() -> Column:
 def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     theirs = per_source.withColumnRenamed("source", "their_source")
     return rows.join(theirs, F.expr("source <=> their_source"), "left").drop("their_source")
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(1L, {times})) AS copy").drop("copy")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from math import ceil, floor
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm import mixing, queries
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, words
@@ -72,6 +73,13 @@ def test_sources_without_weight_are_left_out_and_the_seed_moves_the_draw(spark):
     assert set(first) != set(second)
 
 
+def test_the_plan_of_one_row_with_very_many_repeats_is_made_by_several_tasks(spark):
+    docs = spark.range(400_000).selectExpr("BIGINT(NULL) doc_id", "'a b' text", "'web' source")
+    plan = mixing.plan_mix(docs, spark.createDataFrame([("web", 1.0)], ["source", "weight"]))
+    sizes = [size for _, size in plan.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 200_000
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     assert mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1])).collect() == []
