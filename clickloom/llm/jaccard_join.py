@@ -30,7 +30,7 @@ from clickloom.llm.components import smallest_reachable
 from clickloom.llm.expressions import pack, text_digest, text_of, unpack
 from clickloom.llm.shingles import Similarity
 from clickloom.llm.tasks import map_rows
-from clickloom.operators.lookup import broadcast_if_small
+from clickloom.operators.lookup import attach, broadcast_if_small
 from clickloom.workspace import checkpoint, materialize, spread
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
@@ -53,6 +53,17 @@ class SimilarPairs(NamedTuple):
     links: DataFrame
     members: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``: how many documents each links with, copies included."""
+        sizes = materialize(self.members.groupBy("class_id").count())
+        both_ways = "stack(2, left_id, right_id, right_id, left_id) AS (class_id, other)"
+        others = attach(self.links.selectExpr(both_ways), sizes.toDF("other", "count"), ["other"])
+        copies = sizes.where("count > 1").selectExpr("class_id", "count - 1 AS count")
+        partners = copies.unionByName(others.drop("other")).groupBy("class_id")
+        totals = materialize(partners.agg(F.sum("count").alias("n_links")))
+        counted = attach(self.members, totals, ["class_id"])
+        return counted.select(*self.members.columns, F.zeroifnull("n_links").alias("n_links"))
+
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> SimilarPairs:
     """Every link between different texts. To find only the groups, use :func:`similar_groups`."""

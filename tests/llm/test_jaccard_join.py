@@ -53,6 +53,16 @@ def test_groups_equal_those_of_all_pairs(spark, at_scale):
     assert sorted(jaccard_join.similar_groups(docs, Similarity(4, 85)).collect()) == expected
 
 
+def test_link_counts_include_the_copies_on_both_sides(spark):
+    base = prose(0, 200)
+    texts = [base] * 3 + [f"{base} more", prose(1, 50), ""] * 2 + [prose(2, 50), None]
+    links = all_links(dict(enumerate(texts)), 5, 80)
+    counted = jaccard_join.similar_pairs(documents(spark, texts)).link_counts()
+    expected = {n: sum(n in link for link in links) for n in range(len(texts))}
+    assert dict(counted.select("doc_id", "n_links").collect()) == expected
+    assert set(expected.values()) == {0, 1, 4}
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50)])
 def test_no_link_between_different_texts_is_lost(spark, similarity):
     texts = borderline_texts()
