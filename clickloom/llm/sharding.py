@@ -70,9 +70,27 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write documents with unique ids as Parquet, a subfolder per shard, in order of slots."""
-    places = assignment.select("doc_id", "shard", "slot")
-    rows = unpack(pack(docs, "doc_id").join(places, "doc_id"), "shard", "slot")
+    """Write the documents as Parquet, a subfolder per shard, in order of slots.
+
+    Rows that share an id, null included, take that id's places one each, so every row is written
+    once. They are ranked for that in slices, however many they are.
+    """
+    key = F.struct("doc_id").alias("key")
+    places = checkpoint(assignment.select(key, "shard", "slot"))
+    shared = checkpoint(places.groupBy("key").count().where("count > 1").select("key"))
+    shared = None if shared.isEmpty() else broadcast_if_small(shared)
+
+    def with_turns(table: DataFrame, *order: Column) -> DataFrame:
+        if shared is None:
+            return table.withColumn("turn", F.lit(0))
+        numbered = totals_before(table.join(shared, "key", "semi"), ["key"], order, {"turn": "1"})
+        return table.join(shared, "key", "anti").withColumn("turn", F.lit(0)).unionByName(numbered)
+
+    content = F.xxhash64(F.col(ROW).cast("string"))
+    packed = pack(docs, key, F.monotonically_increasing_id().alias("position"))
+    waiting = with_turns(packed, content, F.col("position"))
+    seated = waiting.join(with_turns(places, F.col("shard"), F.col("slot")), ["key", "turn"])
+    rows = unpack(seated, "shard", "slot")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from clickloom.llm import queries, sharding
+from tests.helpers import bag
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, with_clashing_columns
 
 LINKS = "doc_id BIGINT, neighbour_id BIGINT"
@@ -80,3 +81,14 @@ def test_quotas_never_overfill_a_shard(wishes, room):
     for shard in range(4):
         growth = sum(n * ((b == shard) - (a == shard)) for (a, b), n in quotas.items())
         assert room[shard] - growth == left[shard] >= 0
+
+
+def test_rows_with_null_or_repeated_ids_are_written_once_each(spark, out):
+    rows = [(None, "no id"), (None, None), (1, "one"), (1, "other"), (2, ""), *[(3, "copy")] * 4]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, key STRING")
+    links = spark.createDataFrame([], LINKS)
+    assignment = sharding.assign_shards(docs.select("doc_id"), links, 3)
+    sharding.write_shards(docs, assignment, out)
+    written = spark.read.parquet(out)
+    assert bag(written.select("doc_id", "key")) == bag(rows)
+    assert bag(written.select(assignment.columns)) == bag(assignment)
