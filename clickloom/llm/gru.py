@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -19,6 +19,10 @@ SCORING_WINDOW = 64
 MIN_LANES, MAX_LANES = 16, 512
 # A stream is cut into as many lanes as leave about this many updates.
 UPDATES_PER_STREAM = 128
+# The softmax takes so many targets at a time, which keeps its arrays in the processor's cache.
+SOFTMAX_BLOCK = 2048
+# Up to this size, logits can be exponentiated in single precision without being shifted first.
+SAFE_LOGIT = 60
 
 
 class Gru:
@@ -31,6 +35,7 @@ class Gru:
         bins = ((np.cumsum(roots) - roots) * classes // roots.sum()).astype(int)
         _, starts, class_of = np.unique(bins, return_index=True, return_inverse=True)
         self._starts, self._class_of = [*starts.tolist(), len(bins)], class_of.astype(np.int16)
+        self._recurrent_rows = np.r_[: 2 * hidden, 3 * hidden : 4 * hidden]
         self._shapes = {
             "embedding": (len(bins), hidden),
             "input": (3 * hidden, hidden),
@@ -97,86 +102,123 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The log probabilities of targets shaped (step, lane), and the state after them.
 
-        A given ``gradient`` is filled in for the summed loss, leaving out targets of -1. Nothing
-        is propagated to the time before the window.
+        A given ``gradient`` of zeros is filled in for the summed loss, leaving out targets of -1.
+        Nothing is propagated to the time before the window.
         """
-        weights, size = self._views(parameters), self._hidden
-        embedded = weights["embedding"].take(inputs, axis=0)
-        carried = (inputs != END).astype(parameters.dtype)
-        states, tape = np.empty_like(embedded), []
-        for step, vectors in enumerate(embedded):
-            before = state * carried[step]
-            fed = weights["input"] @ vectors.T + weights["gate_bias"]
-            recalled = weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[:-size] + recalled[:-size]))
-            keep, reset, memory = gates[:size], gates[size:], recalled[-size:]
-            proposal = np.tanh(fed[-size:] + reset * memory)
-            state = proposal + keep * (before - proposal)
-            states[step] = state.T
-            if gradient is not None:
-                tape.append((before, keep, reset, memory, proposal))
+        weights, size, (steps, lanes) = self._views(parameters), self._hidden, inputs.shape
+        # A sigmoid is (1 + tanh(x / 2)) / 2, and the matrix does the inner halving.
+        cell = self._cell(weights)
+        cell[: 2 * size] /= 2
+        carried = (inputs != END).astype(cell.dtype)
+        operands = np.ones((steps, 2 * size + 1, lanes), cell.dtype)
+        states = np.ones((steps, lanes, size + 1), cell.dtype)
+        tape = np.empty((1 if gradient is None else steps, 4, size, lanes), cell.dtype)
+        for step, (operand, values) in enumerate(zip(operands, cycle(tape))):
+            before = np.multiply(state, carried[step], out=operand[:size])
+            operand[size:-1] = weights["embedding"].take(inputs[step], axis=0).T
+            np.matmul(cell, operand, out=values.reshape(-1, lanes))
+            gates = np.tanh(values[:2], out=values[:2])
+            gates += 1
+            gates *= 0.5
+            keep, reset, proposal, memory = values
+            memory *= reset
+            proposal += memory
+            np.tanh(proposal, out=proposal)
+            state = before - proposal
+            state *= keep
+            state += proposal
+            states[step, :, :size] = state.T
 
         if gradient is None:
             return self._output(weights, states, targets, None)[0], state
         slopes = self._views(gradient)
         logs, errors = self._output(weights, states, targets, slopes)
-        error = np.zeros_like(state)
-        for step, (before, keep, reset, memory, proposal) in reversed(list(enumerate(tape))):
-            error += errors[step].T
-            replaced = error * (1 - keep)
-            at_proposal = replaced * (1 - proposal * proposal)
-            at_keep = replaced * keep * (before - proposal)
-            at_memory = at_proposal * reset
-            at_gates = np.concatenate((at_keep, at_memory * memory * (1 - reset), at_proposal))
-            slopes["gate_bias"] += at_gates.sum(axis=1, keepdims=True)
-            slopes["input"] += at_gates @ embedded[step]
-            errors[step] = at_gates.T @ weights["input"]
-            at_gates[-size:] = at_memory
-            slopes["recurrent"] += at_gates @ before.T
-            error = (error * keep + weights["recurrent"].T @ at_gates) * carried[step]
-        for unit, column in enumerate(errors.reshape(-1, size).T):
-            slopes["embedding"][:, unit] = np.bincount(inputs.ravel(), column, len(self._class_of))
+        self._propagate_back(weights, inputs, zip(carried, operands, tape, errors), slopes)
         return logs, state
 
+    def _cell(self, weights: dict) -> np.ndarray:
+        """One matrix from (state, embedded input, 1) to (keep, reset, proposal, memory)."""
+        size = self._hidden
+        cell = np.zeros((4 * size, 2 * size + 1), weights["input"].dtype)
+        cell[self._recurrent_rows, :size] = weights["recurrent"]
+        cell[:-size, size:-1], cell[:-size, -1:] = weights["input"], weights["gate_bias"]
+        return cell
+
+    def _propagate_back(
+        self, weights: dict, inputs: np.ndarray, steps: Iterable[tuple], slopes: dict
+    ) -> None:
+        """Carry the errors at the states back through a window, to the cell and the embedding."""
+        cell, size, lanes = self._cell(weights), self._hidden, inputs.shape[1]
+        at_cell, at_values = np.zeros_like(cell), np.empty((4 * size, lanes), cell.dtype)
+        at_keep, at_reset, at_proposal, at_memory = np.split(at_values, 4)
+        at_embedded = np.empty((size, *inputs.shape), cell.dtype)
+        error = np.zeros((size, lanes), cell.dtype)
+        for step, (carried, operand, values, own_error) in reversed(list(enumerate(steps))):
+            keep, reset, proposal, memory = values
+            error += own_error.T
+            kept = error * keep
+            replaced = error - kept
+            np.multiply(replaced, 1 - proposal * proposal, out=at_proposal)
+            np.multiply(replaced * keep, operand[:size] - proposal, out=at_keep)
+            np.multiply(at_proposal, reset, out=at_memory)
+            np.multiply(at_proposal - at_memory, memory, out=at_reset)
+            at_cell += at_values @ operand.T
+            at_operand = cell[:, :-1].T @ at_values
+            at_embedded[:, step] = at_operand[size:]
+            error = (kept + at_operand[:size]) * carried
+        slopes["recurrent"][:] = at_cell[self._recurrent_rows, :size]
+        slopes["input"][:], slopes["gate_bias"][:] = at_cell[:-size, size:-1], at_cell[:-size, -1:]
+        for unit, errors in enumerate(at_embedded.reshape(size, -1)):
+            slopes["embedding"][:, unit] = np.bincount(inputs.ravel(), errors, len(self._class_of))
+
     def _output(
         self, weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dict | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """log P(class) + log P(symbol | class), and with slopes, the error at the states."""
+        """log P(class) + log P(symbol | class), and with slopes, the error at the states.
+
+        Each state ends in a constant 1, which picks up the biases.
+        """
 
         def softmax(layer: str, rows: slice, run: slice, chosen: np.ndarray) -> np.ndarray:
-            logits = weights[layer][rows] @ vectors[run].T
-            logits += weights[f"{layer}_bias"][rows]
-            logits -= logits.max(axis=0)
+            matrix = layers[layer][rows]
+            logits = matrix @ vectors[run].T
+            if extreme:
+                logits -= logits.max(axis=0)
             picked = chosen * len(chosen) + np.arange(len(chosen))
             own = logits.take(picked)
             odds = np.exp(logits, out=logits)
             totals = odds.sum(axis=0)
             if slopes:
-                odds /= totals
+                odds *= 1 / totals
                 odds.ravel()[picked] -= 1
-                slopes[layer][rows] = odds @ vectors[run]
-                slopes[f"{layer}_bias"][rows, 0] = odds.sum(axis=1)
+                at_matrix = odds @ vectors[run]
+                slopes[layer][rows] += at_matrix[:, :-1]
+                slopes[f"{layer}_bias"][rows] += at_matrix[:, -1:]
                 sorted_errors[run] += odds.T @ weights[layer][rows]
             return own - np.log(totals)
 
+        layers = {n: np.hstack((weights[n], weights[f"{n}_bias"])) for n in ("class", "symbol")}
+        # States lie between -1 and 1, so a row's absolute sum bounds its logits.
+        extreme = any(np.abs(layer).sum(axis=1).max() > SAFE_LOGIT for layer in layers.values())
+
         # Sorted by class, the targets of a class are one run. Padding comes first and is skipped.
         classes = np.where(targets < 0, -1, self._class_of[targets]).ravel()
         order = np.argsort(classes, kind="stable")
         classes, symbols = classes[order].astype(np.intp), targets.ravel()[order].astype(np.intp)
         vectors = states.reshape(len(order), -1).take(order, axis=0)
-        sorted_errors = np.zeros_like(vectors) if slopes else None
+        sorted_errors = np.zeros((len(order), self._hidden), states.dtype) if slopes else None
         bounds = classes.searchsorted(np.arange(len(self._starts))).tolist()
 
-        logs, real = np.zeros(len(order), states.dtype), slice(bounds[0], None)
-        logs[real] = softmax("class", slice(None), real, classes[real])
+        logs = np.zeros(len(order), states.dtype)
+        for run in _blocks(bounds[0], len(order)):
+            logs[run] = softmax("class", slice(None), run, classes[run])
         for (first, last), (start, end) in zip(pairwise(self._starts), pairwise(bounds)):
-            if last - first > 1 and end > start:
-                run = slice(start, end)
+            for run in _blocks(start, end) if last - first > 1 else ():
                 logs[run] += softmax("symbol", slice(first, last), run, symbols[run] - first)
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        errors = sorted_errors.take(back, axis=0).reshape(states.shape) if slopes else None
+        errors = sorted_errors.take(back, axis=0).reshape(*targets.shape, -1) if slopes else None
         return logs[back].reshape(targets.shape), errors
 
     def _views(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -187,6 +229,10 @@ class Gru:
         return views
 
 
+def _blocks(start: int, end: int) -> list[slice]:
+    return [slice(at, min(at + SOFTMAX_BLOCK, end)) for at in range(start, end, SOFTMAX_BLOCK)]
+
+
 def _windows(grid: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Inputs and targets, shaped (step, lane), of a grid with a row per lane and -1 as padding."""
     inputs = np.concatenate(([END], np.maximum(grid.ravel()[:-1], END)), dtype=grid.dtype)

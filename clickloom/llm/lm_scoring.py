@@ -63,9 +63,11 @@ class _Alphabet:
     words: pa.Array
     endings: int
 
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
-        own = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.words) + _endings(tokens, self.endings))
+    def symbols(self, tokens: pa.Array, ranks: np.ndarray | None = None) -> np.ndarray:
+        """``ranks`` are the tokens' places in a longer list of words, if those are at hand."""
+        ranks = _ranks(tokens, self.words) if ranks is None else ranks
+        own = (ranks >= 0) & (ranks < len(self.words))
+        return np.where(own, ranks, len(self.words) + _endings(tokens, self.endings))
 
 
 @dataclass(frozen=True)
@@ -209,6 +211,10 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[start:end], pc.ascii_split_whitespace(lowered).cast(pa.list_(pa.binary()))
 
 
+def _ranks(tokens: pa.Array, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(tokens, words).fill_null(-1).to_numpy()
+
+
 def _endings(tokens: pa.Array, endings: int) -> np.ndarray:
     """A hash of each token's last two bytes; 0 for the end."""
     _, offsets, data = tokens.buffers()
@@ -256,8 +262,8 @@ def _score_batches(
     for chunk, tokens in _chunks(batches):
         offsets = tokens.offsets.to_numpy()
         per_document = partial(np.add.reduceat, indices=offsets[:-1])
-        ranks = pc.index_in(tokens.values, common.value["word"]).fill_null(-1).to_numpy()
-        symbols, rare = alphabet.symbols(tokens.values), np.flatnonzero(ranks < 0)
+        ranks = _ranks(tokens.values, common.value["word"])
+        symbols, rare = alphabet.symbols(tokens.values, ranks), np.flatnonzero(ranks < 0)
         predicted = network.log_likelihoods(parameters, symbols) / math.log(10)
         rare_offsets = rare.searchsorted(offsets).astype(np.int32)
         yield pa.record_batch(

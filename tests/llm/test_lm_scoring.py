@@ -79,6 +79,23 @@ def test_probabilities_of_the_next_symbol_add_up_to_one(network, parameters):
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def test_huge_weights_do_not_overflow_in_single_precision(network, parameters):
+    state, inputs = np.full((HIDDEN, SYMBOLS), 0.3, np.float32), np.full((1, SYMBOLS), 5)
+    huge = (200 * parameters).astype(np.float32)
+    logs, _ = network.window(huge, state, inputs, np.arange(SYMBOLS)[None])
+    assert np.isfinite(logs).all() and np.exp(logs).sum() == pytest.approx(1, 1e-4)
+
+
+def test_blocks_of_the_softmax_do_not_change_the_gradient(network, parameters, monkeypatch):
+    draw = np.random.default_rng(3)
+    window = np.zeros((HIDDEN, 5)), *draw.integers(0, SYMBOLS, (2, 7, 5))
+    whole, in_blocks = np.zeros((2, len(parameters)))
+    network.window(parameters, *window, whole)
+    monkeypatch.setattr("clickloom.llm.gru.SOFTMAX_BLOCK", 3)
+    network.window(parameters, *window, in_blocks)
+    assert in_blocks == pytest.approx(whole)
+
+
 def test_gradient_equals_finite_differences(network, parameters):
     draw = np.random.default_rng(2)
     window = draw.normal(0, 0.5, (HIDDEN, 5)), *draw.integers(0, SYMBOLS, (2, 7, 5))
