@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -75,11 +75,12 @@ class LanguageModel:
     """A trained model.
 
     Attributes:
-        counts: Every training ``word`` with its ``count``.
+        counts: Every training ``word`` with its ``ending`` and ``count``.
         common: The most frequent rows of ``counts``, as an Arrow table.
         masses: Per symbol, the smoothed counts of the words that it stands for.
     """
 
+    size: ModelSize
     counts: DataFrame
     common: Broadcast
     train_tokens: int
@@ -89,6 +90,30 @@ class LanguageModel:
     network: Gru
     parameters: np.ndarray
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, size: ModelSize, seed: int = 0) -> LanguageModel:
+        """The model for a stored table of counts, with a network that is yet to be trained."""
+        tokens, distinct = np.zeros((2, size.endings), np.int64)
+        for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
+            tokens[ending], distinct[ending] = totals
+        common = _most_common(counts, max(size.common_words, size.words))
+        frequent = common.slice(0, size.words)
+        own = frequent["count"].to_numpy() + SMOOTHING
+        taken = np.bincount(frequent["ending"].to_numpy(), own * (own > SMOOTHING), size.endings)
+        masses = np.concatenate((own, tokens + SMOOTHING * (distinct + 1) - taken))
+        network = Gru(masses, size.hidden, size.classes)
+        return cls(
+            size,
+            counts,
+            counts.sparkSession.sparkContext.broadcast(common),
+            int(tokens.sum()),
+            int(distinct.sum()),
+            _Alphabet(pa.array(frequent["word"].to_pylist(), pa.binary()), size.endings),
+            masses,
+            network,
+            network.initial_parameters(seed),
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row on its own, whatever its ``doc_id``.
 
@@ -137,34 +162,14 @@ def train_language_model(
         partial(_count_batches, size.endings), "word BINARY, ending INT, count BIGINT"
     )
     counts = partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-    counts = materialize(counts)
-
-    tokens, distinct = np.zeros((2, size.endings), np.int64)
-    for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
-        tokens[ending], distinct[ending] = totals
-    common = _most_common(counts, max(size.common_words, size.words))
-    frequent = common.slice(0, size.words)
-    own = frequent["count"].to_numpy() + SMOOTHING
-    taken = np.bincount(frequent["ending"].to_numpy(), own * (own > SMOOTHING), size.endings)
-    masses = np.concatenate((own, tokens + SMOOTHING * (distinct + 1) - taken))
-
-    alphabet = _Alphabet(pa.array(frequent["word"].to_pylist(), pa.binary()), size.endings)
-    network = Gru(masses, size.hidden, size.classes)
-    parameters = network.initial_parameters(seed)
+    model = LanguageModel.from_counts(materialize(counts), size, seed)
+
+    parameters = model.parameters
     sixteenth = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(16))
     for share, rate in PHASES:
-        train = partial(_train_batches, alphabet, network, parameters, rate)
+        train = partial(_train_batches, model.alphabet, model.network, parameters, rate)
         parameters = _averaged(texts.where(sixteenth.isin(*share)), train, parameters)
-    return LanguageModel(
-        counts.drop("ending"),
-        docs.sparkSession.sparkContext.broadcast(common),
-        int(tokens.sum()),
-        int(distinct.sum()),
-        alphabet,
-        masses,
-        network,
-        parameters,
-    )
+    return replace(model, parameters=parameters)
 
 
 def _terminated_text() -> Column:
