@@ -17,9 +17,11 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 
 from clickloom.functions.logistic import Examples, loss_sums
+from clickloom.functions.record_framing import binary_array, spans
 from clickloom.workspace import task_count
 
-BLOCK_SCHEMA = "model BIGINT, positions BINARY, examples BINARY, positives BINARY"
+# A row per pattern, so that Arrow's limit on the rows of a batch also bounds a task's memory.
+BLOCK_SCHEMA = "model BIGINT, positions BINARY, examples DOUBLE, positives DOUBLE"
 SUMS_SCHEMA = "model BIGINT, lane BIGINT, sums BINARY, rounded BINARY"
 
 FAN_IN = 32
@@ -28,7 +30,7 @@ COLLECT_BYTES = 4 << 20
 # The total of a model with more weights has its slopes and curvatures in single precision.
 ROUNDED_WEIGHTS = 10_000
 
-Losses = Iterator[tuple[int, np.ndarray]]
+Blocks = Iterator[tuple[int, Examples]]
 
 
 def coordinate_matrix(patterns: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -54,13 +56,17 @@ class TrainingBlocks:
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for model in pc.unique(batch["model"]).to_pylist():
-                    rows = batch.filter(pc.equal(batch["model"], model))
-                    block = as_examples(rows, shared.value[model])._asdict()
-                    arrays = {name: [array.tobytes()] for name, array in block.items()}
-                    yield pa.record_batch({"model": [model], **arrays})
+                for model, rows in _by_model(batch):
+                    positions, *counts = as_examples(rows, shared.value[model])
+                    packed = binary_array(positions, np.full(len(rows), positions[0].nbytes))
+                    yield pa.record_batch(
+                        [np.full(len(rows), model), packed.cast(pa.binary()), *counts],
+                        names=["model", *Examples._fields],
+                    )
 
         self._blocks = patterns.mapInArrow(pack, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+        # If the first pass filled the cache, each of its tasks would need two Python workers.
+        self._blocks.count()
         # Each task returns a vector per model, so tasks should be few and long.
         most = 4 * task_count(patterns.sparkSession)
         self._tasks = min(self._blocks.rdd.getNumPartitions(), most)
@@ -74,25 +80,24 @@ class TrainingBlocks:
 
     def sum_losses(self, weights: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """One pass: the total :func:`loss_sums` of each model that has weights here."""
-        return self._run_pass(weights, _own_loss)
+        return self._run_pass(weights, _own_blocks)
 
     def sum_losses_without(self, weights: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
         """One pass for variants of a single model, each keyed by the feature that it leaves out."""
-        return self._run_pass(weights, _ablated_losses)
+        return self._run_pass(weights, _ablated_blocks)
 
     def _run_pass(
-        self, weights: Mapping[int, np.ndarray], block_losses: Callable[..., Losses]
+        self, weights: Mapping[int, np.ndarray], blocks_of: Callable[..., Blocks]
     ) -> dict[int, np.ndarray]:
         shared = self._context.broadcast(dict(weights))
 
         def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            lane = TaskContext.get().partitionId()
-            return _add_up(
-                (model, lane, sums)
-                for batch in batches
-                for row in batch.to_pylist()
-                for model, sums in block_losses(row, shared.value)
-            )
+            running: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for model, block in blocks_of(batch, shared.value):
+                    running[model] = loss_sums(block, shared.value[model], running.get(model))
+            for model in list(running):
+                yield _sums_row(model, TaskContext.get().partitionId(), running.pop(model))
 
         lanes = self._tasks
         sums = self._blocks.coalesce(lanes).mapInArrow(evaluate, SUMS_SCHEMA)
@@ -113,44 +118,43 @@ class TrainingBlocks:
         return totals
 
 
-def _own_loss(row: Mapping, weights: Mapping[int, np.ndarray]) -> Losses:
-    if row["model"] in weights:
-        yield row["model"], loss_sums(_unpack(row), weights[row["model"]])
+def _by_model(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    models = pc.unique(batch["model"]).to_pylist()
+    for model in models:
+        yield model, batch.filter(pc.equal(batch["model"], model)) if len(models) > 1 else batch
+
+
+def _own_blocks(batch: pa.RecordBatch, weights: Mapping[int, np.ndarray]) -> Blocks:
+    return ((model, _unpack(rows)) for model, rows in _by_model(batch) if model in weights)
 
 
-def _ablated_losses(row: Mapping, weights: Mapping[int, np.ndarray]) -> Losses:
-    block = _unpack(row)
+def _ablated_blocks(batch: pa.RecordBatch, weights: Mapping[int, np.ndarray]) -> Blocks:
+    """The same block again and again, each time with another feature switched off."""
+    block = _unpack(batch)
     for feature, values in weights.items():
-        positions = block.positions.copy()
-        positions[:, feature] = len(values)
-        yield feature, loss_sums(block._replace(positions=positions), values)
+        column = block.positions[:, feature].copy()
+        block.positions[:, feature] = len(values)
+        yield feature, block
+        block.positions[:, feature] = column
 
 
-def _unpack(row: Mapping[str, bytes]) -> Examples:
-    examples, positives = np.frombuffer(row["examples"]), np.frombuffer(row["positives"])
-    positions = np.frombuffer(row["positions"], np.int32).reshape(len(examples), -1)
-    return Examples(positions, examples, positives)
+def _unpack(rows: pa.RecordBatch) -> Examples:
+    data, starts, ends = spans(rows["positions"])
+    positions = data[starts[0] : ends[-1]].view(np.int32).reshape(len(rows), -1)
+    counts = (rows[name].to_numpy() for name in ("examples", "positives"))
+    return Examples(positions.astype(np.intp, order="F"), *counts)
 
 
 def _merge_lanes(
     wide: Mapping[int, int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    vectors = (
-        (model.as_py(), lane.as_py(), np.frombuffer(sums.as_buffer()))
-        for batch in batches
-        for model, lane, sums in zip(*batch.columns)
-    )
-    return _add_up(vectors, wide)
-
-
-def _add_up(
-    vectors: Iterable[tuple[int, int, np.ndarray]], wide: Mapping[int, int] | None = None
 ) -> Iterator[pa.RecordBatch]:
     totals: dict[tuple[int, int], np.ndarray] = {}
-    for model, lane, vector in vectors:
-        totals[model, lane] = totals.get((model, lane), 0) + vector
+    for batch in batches:
+        for model, lane, sums in zip(*batch.columns):
+            key = model.as_py(), lane.as_py()
+            totals[key] = totals.get(key, 0) + np.frombuffer(sums.as_buffer())
     for (model, lane), total in totals.items():
-        yield _sums_row(model, lane, total, (wide or {}).get(model, 0))
+        yield _sums_row(model, lane, total, wide.get(model, 0))
 
 
 def _sums_row(model: int, lane: int, sums: np.ndarray, rounded_weights: int = 0) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 """What a training pass holds in memory and brings back."""
 
 import numpy as np
+import pyarrow as pa
 
 from clickloom.functions.logistic import loss_sums
 from clickloom.operators.passes import TrainingBlocks, as_examples
@@ -29,3 +30,14 @@ def test_a_wide_model_fetches_one_short_total_per_pass(spark, monkeypatch):
     expected = loss_sums(as_examples(patterns.toArrow(), coordinates), weights)
     np.testing.assert_allclose(sums, expected, rtol=1e-7)
     np.testing.assert_allclose(sums[0], expected[0], rtol=1e-12)
+
+
+def test_a_task_receives_a_bounded_share_of_its_patterns_at_a_time(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with TrainingBlocks(one_slot_each(spark, 20_000, 1), {0: np.arange(20_001)}) as blocks:
+        received = blocks._blocks.mapInArrow(sizes, "size BIGINT").collect()
+    assert max(size for (size,) in received) < 100 * 50
