@@ -36,6 +36,7 @@ from clickloom.sources.folder_names import (
     shorten_names,
 )
 from clickloom.sources.quarantine import require_accepted
+from clickloom.sources.text_parts import write_text_parts
 from clickloom.sources.versions import resolve
 from clickloom.spec import DEFAULT_SPEC, FeatureSpec
 from clickloom.workspace import checkpoint
@@ -56,11 +57,14 @@ FILE_OF_SPLIT = "concat(split, '.tsv')"
 SPLIT_OF_FILE = "left(file_name, length(file_name) - length('.tsv'))"
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_lines(
+    lines: DataFrame, path: str, partition_by: Sequence[str] = (), many_folders: bool = False
+) -> None:
     """Write the column ``line`` as text files of bounded size.
 
     Sound records with a quoted line break go to small gzip parts of their own, which a marker
     announces. All other parts can be split anywhere, and no broken quote can reach past its line.
+    With ``many_folders``, a mounted file system is written in a way that costs less per folder.
     """
 
     def write(records: DataFrame, **options: object) -> None:
@@ -70,7 +74,11 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     seen, lines = Observation(), lines.select(*partition_by, "line")
     apart, long = F.expr(spans_lines("line")), F.expr(has_long_name(partition_by))
     counted = lines.observe(seen, F.count_if(apart).alias("apart"), F.count_if(long).alias("long"))
-    write(counted.where(~apart), maxRecordsPerFile=LINES_PER_FILE, compression="none")
+    if many_folders and partition_by and files.is_mounted(lines.sparkSession, path):
+        plain = shorten_names(counted.where(~apart), partition_by)
+        write_text_parts(plain, path, partition_by, LINES_PER_FILE)
+    else:
+        write(counted.where(~apart), maxRecordsPerFile=LINES_PER_FILE, compression="none")
     if seen.get.get("long"):
         save_long_names(lines, partition_by, path)
     if seen.get.get("apart"):
@@ -96,7 +104,7 @@ def read_lines(
 
     def scan(sources: list[str], line: str = "value", **options: object) -> DataFrame:
         text = spark.read.schema(schema).text(sources, lineSep="\n", **options)
-        if partition_by and not files.find(spark, f"{sources[0]}/{partition_by[0]}=*"):
+        if partition_by and not files.has_match(spark, f"{sources[0]}/{partition_by[0]}=*"):
             # Without any folder, Spark cannot tell that the other columns are partitions.
             text = small_table(spark, [], f"{schema}, _metadata {_FILE_METADATA}")
         place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
@@ -110,7 +118,7 @@ def read_lines(
     for path in marked:
         whole = f"explode({split_records('value')})"
         parts.append(scan([path], whole, wholetext=True, pathGlobFilter="*.gz"))
-        if files.find(spark, path + "/*" * len(partition_by) + "/*.txt"):
+        if files.has_match(spark, path + "/*" * len(partition_by) + "/*.txt"):
             parts.append(scan([path], pathGlobFilter="*.txt"))
     lines = reduce(lambda a, b: a.unionByName(b), (part.drop("place") for part in parts))
     for path in paths:
@@ -188,7 +196,7 @@ def write_log_folders(lines: DataFrame, folder: str, gather: bool = True) -> Non
     keys = ("config_id", "file_name")
     if gather:
         lines = lines.hint("rebalance", *keys)
-    write_lines(lines, f"{folder}/{LOGS_FOLDER}", keys)
+    write_lines(lines, f"{folder}/{LOGS_FOLDER}", keys, many_folders=gather)
 
 
 def read_log_folders(

@@ -35,6 +35,17 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern, without fetching each one that does."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a local or network-mounted disk rather than in a remote store."""
+    return qualify(spark, path).startswith("file:")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     system, location = _locate(spark, path)
