@@ -202,5 +202,6 @@ def read_exported_examples(spark: SparkSession, output_root: str) -> DataFrame:
         f"url_decode({config}) AS config_id", f"url_decode({split}) AS split", "content"
     )
     shards = restore_names(shards, ["config_id"], folder)
-    records = read_examples(shards, read_shard_schema(spark, folder)).drop("record_no")
+    schema = read_shard_schema(spark, folder)
+    records = read_examples(shards, schema, hold_back=False).drop("record_no")
     return require_accepted(records.selectExpr("*", f"{literal(folder)} AS rejected_text"))

@@ -90,11 +90,14 @@ def restore_types(schema: StructType) -> dict[str, str]:
     return {f.name: f"CAST({ident(f.name)} AS {f.dataType.simpleString()})" for f in schema}
 
 
-def read_examples(shards: DataFrame, schema: StructType) -> DataFrame:
+def read_examples(shards: DataFrame, schema: StructType, hold_back: bool = True) -> DataFrame:
     """One row per record: the shard's other columns, ``status``, ``record_no`` and the features.
 
     Every feature must hold one value, unless its field is nullable and it is absent. A damaged
     shard gives none of its records, but one row with the reason as its status.
+
+    A caller that fails on any damage can turn ``hold_back`` off. Records then leave as they are
+    decoded instead of waiting in memory, so a damaged shard may give some before its status row.
     """
     kinds = feature_kinds(schema)
     required = [not field.nullable for field in schema]
@@ -109,14 +112,19 @@ def read_examples(shards: DataFrame, schema: StructType) -> DataFrame:
             pool.report(shard[unusable], STATUSES.index("bad_example"))
             yield shard, [pa.array(record_no), *values]
 
-    def read(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
+    def decode_to_the_end(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
         runs, size = [], 0
         for shard, values in decode(pool):
             size += shard.nbytes + sum(column.nbytes for column in values)
             if size <= HELD_BYTES:
                 runs.append((shard, values))
+            else:
+                runs.clear()
         # Only now is it known which shards are sound to their end.
-        for shard, values in runs if size <= HELD_BYTES else decode(pool):
+        yield from runs if size <= HELD_BYTES else decode(pool)
+
+    def read(pool: _Pool) -> Iterator[tuple[np.ndarray, list]]:
+        for shard, values in decode_to_the_end(pool) if hold_back else decode(pool):
             keep = pool.status[shard] == 0
             yield shard[keep], [pool.status[shard[keep]], *(v.filter(keep) for v in values)]
         damaged = np.flatnonzero(pool.status)
