@@ -18,7 +18,7 @@ SHA-256 counts. Rows without an id, and texts without words, link with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ from clickloom.llm.expressions import pack, text_digest, text_of, unpack
 from clickloom.llm.shingles import Similarity
 from clickloom.llm.tasks import map_rows
 from clickloom.operators.lookup import attach, broadcast_if_small
-from clickloom.workspace import checkpoint, materialize, spread
+from clickloom.workspace import Store, checkpoint, materialize, spread, temporary_tables
 
 NEAR_DUPLICATE = Similarity(words=5, percent=80)
 
@@ -39,6 +39,9 @@ NEAR_DUPLICATE = Similarity(words=5, percent=80)
 ENTRIES_PER_DOCUMENT = 16
 BITMAP_WORDS = 8
 DOCUMENTS_PER_TASK = 100_000
+# Signatures outweigh their texts in a shuffle, so the bands take so many turns at being counted.
+BAND_TURNS = 3
+SETS_PER_TURN = 20_000
 
 
 class SimilarPairs(NamedTuple):
@@ -88,8 +91,10 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
     """Keep one row of the first document of each group, and all rows without an id."""
-    affected = _components(_Index(docs, similarity)).where("component_id < doc_id OR n_rows > 1")
-    affected = checkpoint(affected.select("doc_id", "digest", "component_id"))
+    with temporary_tables(docs.sparkSession) as store:
+        members = _components(_Index(docs, similarity, store))
+        affected = members.where("component_id < doc_id OR n_rows > 1")
+        affected = checkpoint(affected.select("doc_id", "digest", "component_id"))
     repeated_firsts = affected.where("component_id = doc_id").select("doc_id", "digest")
 
     rows = pack(docs, "doc_id", text_digest().alias("digest"))
@@ -109,28 +114,28 @@ class _Index:
             neighbours if it is 2.
     """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity):
-        self._similarity = similarity
+    def __init__(self, docs: DataFrame, similarity: Similarity, store: Store = materialize):
+        self._similarity, self.store = similarity, store
         texts = spread(docs.select("doc_id", "text")).select(
             F.col("doc_id").cast("long"),
             text_digest().alias("digest"),
             text_of().cast("binary").alias("text"),
         )
-        sketches = materialize(map_rows(texts, partial(_sketch, similarity), _SKETCH))
-        self.rows = sketches.where("own_band").select("doc_id", "digest", "n_shingles")
-        self.members = _classes_of_copies(self.rows)
-
-        contested = _contested(sketches, self.members)
-        self._texts = materialize(_one_row_each(texts, contested).select("doc_id", "text"))
+        with temporary_tables(docs.sparkSession) as briefly:
+            sketches = briefly(map_rows(texts, partial(_sketch, similarity), _SKETCH))
+            self.rows = store(sketches.where("own_band").select("doc_id", "digest", "n_shingles"))
+            self.members = store(_classes_of_copies(self.rows))
+            contested = _contested(sketches, self.members, briefly)
+        self._texts = store(_one_row_each(texts, contested).select("doc_id", "text"))
         partitions = map_rows(spread(self._texts), partial(_segment, similarity), _SEGMENTS)
-        self._segments = segments = materialize(
+        self._segments = segments = store(
             partitions.selectExpr(
                 "* EXCEPT (signature, subset)", "inline(arrays_zip(signature, subset))"
             )
         )
-        lists = materialize(segments.groupBy("signature").agg(F.count("*").alias("length")))
-        self.neighbours = _one_deletion_apart(segments, lists)
-        self.postings, self.probes = _allocate(segments, lists, self.neighbours)
+        lists = store(segments.groupBy("signature").agg(F.count("*").alias("length")))
+        self.neighbours = _one_deletion_apart(segments, lists, store)
+        self.postings, self.probes = _allocate(segments, lists, self.neighbours, store)
 
     def meet(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
         """Pair the lookups of ``left_id`` with the postings of ``right_id`` that could link.
@@ -143,9 +148,9 @@ class _Index:
         near = near.withColumn("signature", F.col("neighbour")).select(probes.columns)
         bitmaps = broadcast_if_small(checkpoint(_parity_bitmaps(self._segments)))
         left = probes.where("unit = 1").union(near)
-        left = materialize(left.join(bitmaps.toDF("left_id", "left_bits"), "left_id"))
+        left = self.store(left.join(bitmaps.toDF("left_id", "left_bits"), "left_id"))
         right = postings.join(left.select("signature").distinct(), "signature", "semi")
-        right = materialize(right.join(bitmaps.toDF("right_id", "right_bits"), "right_id"))
+        right = self.store(right.join(bitmaps.toDF("right_id", "right_bits"), "right_id"))
 
         bits = (f"bit_count(left_bits[{n}] ^ right_bits[{n}])" for n in range(BITMAP_WORDS))
         percent = self._similarity.percent
@@ -181,13 +186,32 @@ def _classes_of_copies(rows: DataFrame) -> DataFrame:
         .drop("copies")
     )
     members = docs.join(broadcast_if_small(checkpoint(copied)), "digest", "left")
-    return materialize(members.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    return members.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _contested(sketches: DataFrame, members: DataFrame) -> DataFrame:
+def _contested(sketches: DataFrame, members: DataFrame, store: Store) -> DataFrame:
     """``doc_id`` and ``digest`` of the representatives whose own subsets rule out no partner."""
     copies = broadcast_if_small(members.where("class_id < doc_id").select("doc_id"))
     sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").join(copies, "doc_id", "anti")
+    turns = (store(_undecided(sets.where(F.col("band").isin(bands)))) for bands in _turns(sketches))
+    # Counting subsets proves nothing for an id that may stand for several texts.
+    ids = reduce(lambda a, b: a.union(b), turns, members.where("n_rows > 1").select("doc_id"))
+    representatives = members.where("class_id = doc_id AND n_shingles > 0")
+    return checkpoint(representatives.join(ids, "doc_id", "semi").select("doc_id", "digest"))
+
+
+def _turns(sketches: DataFrame) -> list[list[int]]:
+    """The few bands in groups of similar volume. Sets of different bands share no signature."""
+    bands = sketches.groupBy("band").agg(F.sum("allowance"), F.count("*")).collect()
+    wanted = min(BAND_TURNS, sum(sets for _, _, sets in bands) // SETS_PER_TURN + 1)
+    turns: list[dict[int, int]] = [{} for _ in range(wanted)]
+    for band, volume, _ in sorted(bands, key=lambda row: row[1], reverse=True):
+        min(turns, key=lambda turn: sum(turn.values()))[band] = volume
+    return [list(turn) for turn in turns if turn]
+
+
+def _undecided(sets: DataFrame) -> DataFrame:
+    """The ``doc_id`` of the sets with too few subsets that nobody shares."""
     unshared = (
         sets.selectExpr("doc_id", "band", "explode(signatures) AS signature")
         .groupBy("signature")
@@ -199,10 +223,7 @@ def _contested(sketches: DataFrame, members: DataFrame) -> DataFrame:
     undecided = sets.join(unshared, ["doc_id", "band"], "left").where(
         "zeroifnull(unshared) <= allowance"
     )
-    # The count above proves nothing for an id that may stand for several texts.
-    ids = undecided.select("doc_id").union(members.where("n_rows > 1").select("doc_id"))
-    representatives = members.where("class_id = doc_id AND n_shingles > 0")
-    return checkpoint(representatives.join(ids, "doc_id", "semi").select("doc_id", "digest"))
+    return undecided.select("doc_id")
 
 
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -211,14 +232,14 @@ def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _allocate(
-    segments: DataFrame, lists: DataFrame, neighbours: DataFrame
+    segments: DataFrame, lists: DataFrame, neighbours: DataFrame, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The postings that another document could find, and each document's cheapest lookups."""
     near = neighbours.groupBy("signature").agg(F.sum("neighbour_length").alias("near_cost"))
     costs = lists.join(near, "signature", "left").selectExpr(
         "signature", "length - 1 AS equal_cost", "zeroifnull(near_cost) AS near_cost"
     )
-    costs = materialize(costs.where("equal_cost + near_cost > 0"))
+    costs = store(costs.where("equal_cost + near_cost > 0"))
 
     # A segment's second unit needs its first, so a cheaper second unit shares the cost of both.
     units = (
@@ -237,19 +258,19 @@ def _allocate(
         f"row_number() OVER ({one_set} ORDER BY price, signature, unit) <= allowance + 1 AS spent",
         f"ceil(avg(equal_cost) OVER ({one_set})) AS popularity",
     )
-    units = materialize(units.where("near_cost > 0 OR unit = 1 AND equal_cost > 0"))
+    units = store(units.where("near_cost > 0 OR unit = 1 AND equal_cost > 0"))
     postings = units.where("unit = 1").select("signature", "doc_id", "n_shingles")
     probes = units.where("spent AND IF(unit = 1, equal_cost, near_cost) > 0")
     return postings, probes.select(*postings.columns, "unit", "popularity")
 
 
-def _one_deletion_apart(segments: DataFrame, lists: DataFrame) -> DataFrame:
+def _one_deletion_apart(segments: DataFrame, lists: DataFrame, store: Store) -> DataFrame:
     """Pairs of indexed subsets that differ in one shingle, both ways round, with list lengths."""
     subsets = segments.groupBy("signature", "subset").agg(F.count("*").alias("longer_length"))
     deletions = subsets.selectExpr("*", "explode(subset) AS shingle").selectExpr(
         "signature AS longer", "longer_length", "signature ^ shingle AS signature"
     )
-    return materialize(deletions.join(lists, "signature")).selectExpr(
+    return store(deletions.join(lists, "signature")).selectExpr(
         """stack(2, longer, signature, length, signature, longer, longer_length)
            AS (signature, neighbour, neighbour_length)"""
     )
@@ -309,7 +330,9 @@ def _open_lookups(index: _Index, nodes: DataFrame, step: int) -> tuple[DataFrame
         standing.toDF("left_id", "left_size", "left_standing"), "left_id"
     )
     pivot = f"struct(right_standing, hash(signature, right_id, {step}) draw, right_id, right_size)"
-    equal = postings.groupBy("signature").agg(
+    # The join below implies this filter. Stating it lets both uses of the lists share one shuffle.
+    lists = postings.where("signature IS NOT NULL").groupBy("signature")
+    equal = lists.agg(
         F.lit(1).alias("unit"), F.count("*").alias("length"), F.max(F.expr(pivot)).alias("pivot")
     )
     near = (
@@ -317,9 +340,9 @@ def _open_lookups(index: _Index, nodes: DataFrame, step: int) -> tuple[DataFrame
         .groupBy("signature")
         .agg(F.lit(2), F.sum("length"), F.max("pivot"))
     )
-    pivots = equal.union(near).select("signature", "unit", "length", "pivot.*").drop("draw")
-    lookups = probes.join(materialize(pivots), ["signature", "unit"])
-    return postings, materialize(lookups.where("left_standing < right_standing"))
+    pivots = equal.where("length > 1").union(near).select("signature", "unit", "length", "pivot.*")
+    lookups = probes.join(index.store(pivots.drop("draw")), ["signature", "unit"])
+    return postings, index.store(lookups.where("left_standing < right_standing"))
 
 
 def _merge(nodes: DataFrame, links: DataFrame, tasks: int) -> DataFrame:

@@ -12,32 +12,33 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern, without fetching each one that does."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -48,20 +49,20 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into an existing folder, keeping its name."""
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, f"{folder}/{location.getName()}")[1]):
         raise OSError(f"cannot move {path} into {folder}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a file and any missing folders. An existing file is an error, never replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
 
@@ -73,7 +74,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 

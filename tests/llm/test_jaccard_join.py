@@ -1,12 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+import uuid
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickloom import workspace
 from clickloom.llm import jaccard_join, queries
 from clickloom.llm.components import smallest_reachable
 from clickloom.llm.shingles import Similarity
@@ -100,6 +102,16 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 5, 8, 9, 10]
 
 
+def test_dropping_near_duplicates_leaves_no_index_behind(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "scratch_folder", lambda *_: str(tmp_path / uuid.uuid4().hex))
+    monkeypatch.setattr(jaccard_join, "SETS_PER_TURN", 1)
+    texts = dict(enumerate(borderline_texts()))
+    kept = jaccard_join.drop_near_duplicates(documents(spark, texts.values()))
+    assert list(tmp_path.iterdir()) == []
+    roots = smallest_in_component(texts, all_links(texts, 5, 80))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(roots.values()))
+
+
 def test_rows_without_an_id_have_no_component(spark):
     docs = spark.createDataFrame([(None, "a b", "s")] * 2, DOCUMENTS)
     assert jaccard_join.similar_groups(docs).collect() == [(None, 1, None)] * 2
